@@ -1,7 +1,11 @@
 """Missing numbers, scaling and the precision at which scores are compared."""
 
+from collections.abc import Sequence
+
 # Scores are compared at nine decimals, so that rounding noise cannot flip a decision.
 SCORE_UNITS = 10**9
+# Approximate quantiles are off by at most one rank in this many.
+QUANTILE_ACCURACY = 1000
 
 
 def finite(value: str) -> str:
@@ -25,3 +29,9 @@ def min_max(value: str, low: str, high: str) -> str:
 def ratio(numerator: str, denominator: str) -> str:
     """A quotient that is 0 when there is nothing to divide by."""
     return f"coalesce(try_divide(double({numerator}), {denominator}), 0D)"
+
+
+def approximate_quantiles(value: str, quantiles: Sequence[float]) -> str:
+    """An aggregate that gives an array of quantiles from a small sketch."""
+    wanted = ", ".join(f"{quantile}D" for quantile in quantiles)
+    return f"percentile_approx({value}, array({wanted}), {QUANTILE_ACCURACY})"

@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from gapwise.features import Features
 from gapwise.functions.money import MICROS, money, to_micros
-from gapwise.functions.numbers import SCORE_UNITS
-from gapwise.functions.sql import array, derive
+from gapwise.functions.numbers import SCORE_UNITS, comparable
+from gapwise.functions.sql import derive
 from gapwise.operators.budget import approve, approve_at_one_price
-from gapwise.operators.costs import scheduled_cost
+from gapwise.operators.costs import cost_array, scheduled_cost
 from gapwise.operators.records import PACKED_GAPS, PACKED_INPUTS, PACKED_WIDTHS, packed
 from gapwise.operators.scaling import ObservedRange
 from gapwise.operators.scorers import Values
-from gapwise.operators.selection import select_features, with_request
+from gapwise.operators.selection import with_picks, with_request
 from gapwise.operators.sliding import random_merits, sliding_merits
 from gapwise.plans.recurrence import Recurrence, Rows, Stepper, scan
 from gapwise.plans.streams import Running, Streams
@@ -46,7 +46,8 @@ def acquire_records(
 
     The result is packed and filled, and also has the SQL expressions in ``keep``.
     """
-    columns = [*keep, *packed(features, truth=True)]
+    settings = [name for name in per_stream if name not in records.keys]
+    columns = [*keep, *settings, *packed(features, truth=True)]
     if policy.feedback or policy.scorer == "random" or per_stream:
         return acquire(records.select(*columns), policy, per_stream, snapshot_every)
     costs = policy.costs(len(features.names))
@@ -108,16 +109,25 @@ def fill_packed(records: DataFrame) -> DataFrame:
     ).drop(*TRUTH_INPUTS)
 
 
-def filled_columns(features: Features) -> list[str]:
-    """SQL for each feature column with its ``bought`` value from the ``true_`` column."""
-    return features.each(
-        "coalesce({value}, if(array_contains(bought, {position}), {truth}, NULL)) AS {value}"
-    )
+def feature_columns(features: Features) -> list[str]:
+    """The observed and provider's columns that `decision_columns` needs to have been kept."""
+    return features.each("{value}") + features.each("{truth}")
 
 
-def n_delivered(features: Features) -> str:
-    """SQL for the number of ``bought`` features whose ``true_`` column has a value."""
-    return features.count_where("array_contains(bought, {position}) AND {truth} IS NOT NULL")
+def decision_columns(features: Features) -> list[str]:
+    """SQL for a decided record as it is stored: its filled features, then its request by name."""
+    is_bought = "array_contains(bought, {position})"
+    return [
+        *features.each(f"if({is_bought}, {{truth}}, {{value}}) AS {{value}}"),
+        f"{features.count_where('{value} IS NULL')} AS n_missing",
+        f"{features.named('picks')} AS requested",
+        "cost",
+        "gain",
+        "approved",
+        f"{features.named('bought')} AS bought",
+        f"{features.count_where(f'{is_bought} AND {{truth}} IS NOT NULL')} AS n_filled",
+        "spent",
+    ]
 
 
 def buying(
@@ -226,7 +236,7 @@ def _requests(rows: DataFrame, policy: Policy) -> DataFrame:
         price = partial(scheduled_cost, policy.cost_strategy, base_cost=policy.base_cost)
         costs = F.transform("gaps", lambda _, position: price(position, F.size("gaps")))
     else:
-        costs = F.expr(array(map(money, policy.prices), "decimal(18,6)"))
-    picked = select_features(rows, policy.strategy, policy.k).withColumn("_costs", costs)
-    requests = with_request(picked, "_costs")
+        costs = F.expr(cost_array(policy.prices))
+    picked = with_picks(rows, policy.strategy, policy.k).withColumn("_costs", costs)
+    requests = derive(with_request(picked, "_costs"), gain=f"{comparable('gain')} / {SCORE_UNITS}")
     return requests.drop("_costs", "scores", "ranking", "n_scored", "known_merit")

@@ -6,8 +6,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapwise.functions.money import DEFAULT_COST, Amount, money, per_cost
-from gapwise.functions.sql import derive
+from gapwise.functions.money import DEFAULT_COST, MONEY, Amount, money, per_cost
+from gapwise.functions.sql import array, derive
 
 # Multiples of the base cost for the feature at a position, from 0, among a number of features.
 COST_SCHEDULES = {
@@ -33,6 +33,16 @@ def list_prices(prices: DataFrame, names: Sequence[str]) -> tuple[Decimal, ...]:
     return tuple(found.get(name, DEFAULT_COST) for name in names)
 
 
+def cost_array(costs: Sequence[Amount]) -> str:
+    """SQL for an array of feature costs."""
+    return array(map(money, costs), "decimal(18,6)")
+
+
+def total_cost(positions: str, costs: str) -> str:
+    """SQL for the exact cost of the features at an array of positions."""
+    return f"aggregate({positions}, cast(0 AS {MONEY}), (total, i) -> total + {costs}[i])"
+
+
 def with_merit(scores: DataFrame, prices: DataFrame, score: str = "aed") -> DataFrame:
     """Add each ``feature``'s list ``cost`` and its ``merit``, the score per unit of that cost."""
     priced = scores.join(prices.select("feature", "cost"), "feature", "left")

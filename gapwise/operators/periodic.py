@@ -1,10 +1,9 @@
 """Test-then-train with any MLlib classifier: each period is predicted from the periods before it.
 
-An *example* has an integer ``id``, a ``period``, a ``label`` and a ``vector`` of doubles. Vectors
-are built once, by rules that learn nothing from the data, so later periods cannot leak into them.
+An *example* has an ``id``, a ``period``, a ``label`` and whatever its vector is made from.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -28,7 +27,7 @@ def record_vector(features: Features) -> str:
     """SQL for a cleaned record's vector.
 
     A number gives its value, 0 for a gap, and a flag for the gap. A level is hashed to one of a
-    few flags, so unseen levels need no vocabulary.
+    few flags. Nothing is learned from the data, so nothing can leak from later periods.
     """
     slots = []
     for value in map(quoted, features.numeric):
@@ -44,18 +43,16 @@ def record_vector(features: Features) -> str:
 def predict_by_period(
     examples: DataFrame,
     classifier: Estimator,
-    vector: str = "vector",
+    vector: Callable[[date], str],
     lookback: int | None = None,
-    widths: Mapping[date, int] | None = None,
 ) -> DataFrame:
     """Give every example ``predicted`` and the ``chances`` of each class; null in the first period.
 
     Args:
         examples: One row per ``id``, with a text ``label``.
         classifier: An estimator that reads the default ``features`` and ``label`` columns.
-        vector: SQL for an example's vector.
+        vector: Gives SQL for the array of doubles that the model of a period works on.
         lookback: How many of the latest earlier periods to train on; all of them if not given.
-        widths: Per period, how many leading slots of the vector were known before it.
     """
     stored = pin(examples.hint("rebalance", "period"), partition_by=["period"])
     counts = aggregate(stored, ["period", "label"], n="count(*)").take(MAX_PERIOD_CLASSES + 1)
@@ -72,14 +69,12 @@ def predict_by_period(
         earlier = periods[max(index - lookback, 0) if lookback else 0 : index]
         seen = [row for row in counts if row.period in earlier]
         classes, n_rows = sorted({row.label for row in seen}), sum(row.n for row in seen)
-        slots = vector
-        if widths is not None:
-            slots = f"concat(slice({vector}, 1, {widths[periods[index]]}), array(0D))"
+        slots = vector(periods[index])
         training, testing = within(earlier, slots), within([periods[index]], slots)
         return _fit_and_predict(classifier, training, testing, classes, n_rows)
 
     later = [partial(predict, index) for index in range(1, len(periods))]
-    first = derive(within(periods[:1], vector).drop("vector"), **_UNPREDICTED)
+    first = derive(within(periods[:1], "NULL").drop("vector"), **_UNPREDICTED)
     return reduce(DataFrame.union, side_by_side(examples.sparkSession, later), first)
 
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType
 
-from gapwise.features import Features, true_column
+from gapwise.features import RECORD_COLUMNS, Features, true_column
 from gapwise.functions.numbers import finite
 from gapwise.functions.sql import array, derive, listed, quoted, text
 from gapwise.plans.streams import Streams, measure, order_streams
@@ -41,12 +41,13 @@ def distinct_records(records: DataFrame, features: Features) -> DataFrame:
 
 
 def check_provider(records: DataFrame, provider: DataFrame, features: Features) -> None:
-    """Refuse a provider table that lacks a feature or holds it in another type."""
-    wanted, offered = dict(records.dtypes), dict(provider.dtypes)
+    """Refuse a provider table whose features or types differ from those of the records."""
+    wanted = {name: kind for name, kind in records.dtypes if name in features.names}
+    offered = {name: kind for name, kind in provider.dtypes if name not in RECORD_COLUMNS}
     problems = [
-        f"{name} is {offered.get(name, 'absent')}, expected {wanted[name]}"
-        for name in features.names
-        if offered.get(name) != wanted[name]
+        f"{name} is {offered.get(name, 'absent')}, expected {wanted.get(name, 'absent')}"
+        for name in wanted | offered
+        if offered.get(name) != wanted.get(name)
     ]
     if problems:
         raise ValueError(f"the provider table does not match: {'; '.join(problems)}")
@@ -72,7 +73,8 @@ def record_streams(
     keys: Sequence[str] = STREAM,
 ) -> Streams:
     """Distinct, labelled and cleaned records in event order, with a provider's values if given."""
-    labelled = records.where(LABELLED)
+    columns = map(quoted, [*keys, *EVENT_ORDER, "label", *features.names])
+    labelled = records.where(LABELLED).selectExpr(*columns)
     if provider is None:
         return order_streams(clean(labelled, features), keys, EVENT_ORDER)
     paired = with_truth(distinct_records(labelled, features), provider, features)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from gapwise.features import Features
 from gapwise.functions.draws import DEFAULT_SEED, draw, to_unit, uniform
-from gapwise.functions.money import Amount, money, to_micros
+from gapwise.functions.money import Amount, from_micros, to_micros
 from gapwise.functions.sql import aggregate, array, attach, derive, quoted
 from gapwise.plans.streams import Running, Streams
 
@@ -16,7 +16,7 @@ def share(rate: Amount) -> str:
     """A rate from 0 to 1 as an exact SQL literal, so that 29% of 100 rows is 29."""
     if not 0 <= to_micros(rate) <= to_micros(1):
         raise ValueError(f"a rate must be between 0 and 1, not {rate}")
-    return money(rate)
+    return f"{from_micros(to_micros(rate)):f}"
 
 
 def draw_cutoffs(draws: DataFrame, by: Sequence[str]) -> DataFrame:

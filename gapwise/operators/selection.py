@@ -11,9 +11,9 @@ Rows need the arrays ``merits`` and ``gaps``. Nothing here shuffles.
 
 from pyspark.sql import DataFrame
 
-from gapwise.functions.money import MONEY
 from gapwise.functions.numbers import comparable, ratio
 from gapwise.functions.sql import derive
+from gapwise.operators.costs import total_cost
 
 STRATEGIES = ("k-best", "k-global-best", "k-max-mean")
 NO_PICKS = "cast(array() AS array<int>)"
@@ -56,7 +56,7 @@ def picks_of(strategy: str, k: int) -> str:
     return f"aggregate({best}, {NO_PICKS}, (taken, i) -> if({raises_mean}, taken || array(i), taken))"
 
 
-def select_features(rows: DataFrame, strategy: str, k: int) -> DataFrame:
+def with_picks(rows: DataFrame, strategy: str, k: int) -> DataFrame:
     """Rate every record and add its ``picks``."""
     return derive(rated(rows), picks=picks_of(strategy, k))
 
@@ -66,9 +66,8 @@ def with_request(rows: DataFrame, costs: str) -> DataFrame:
 
     ``costs`` is SQL for the array of feature costs.
     """
-    total = f"aggregate(picks, cast(0 AS {MONEY}), (total, i) -> total + {costs}[i])"
     return derive(
         rows,
-        cost=f"if(size(picks) > 0, {total}, NULL)",
+        cost=f"if(size(picks) > 0, {total_cost('picks', costs)}, NULL)",
         gain=f"if(size(picks) > 0, {quality('picks')} - {quality()}, NULL)",
     )

@@ -18,6 +18,8 @@ from gapwise.operators.scaling import scale_running
 from gapwise.plans.recurrence import Recurrence, Rows, Stepper, advance
 from gapwise.plans.streams import Streams
 
+DEFAULT_WINDOW = 100
+
 # Records are scored in steps small enough for a table of records by classes by levels.
 _MAX_STEP_ROWS = 256
 _MAX_STEP_CELLS = 4_000_000

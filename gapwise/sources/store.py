@@ -75,11 +75,22 @@ class StoredTable:
         self._write(_stamped(rows, number, "false") if self._key else rows, number, "full")
         return self
 
-    def upsert(self, rows: DataFrame, number: int | None = None, remove_if: str = "false") -> None:
-        """Replace the stored rows of every key in ``rows``, or remove them where asked to.
+    def has_reached(self, number: int) -> bool:
+        """Whether the version of that number, or a later one, is stored."""
+        return number < _next_number(self.versions())
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        number: int | None = None,
+        remove_if: str = "false",
+        insert_only_if: str = "false",
+    ) -> None:
+        """Replace the stored rows of every key in ``rows``.
 
         ``number`` is a rising batch or load number. One that is stored already changes nothing,
-        which makes a retry safe.
+        which makes a retry safe. The two SQL conditions mark rows that remove their key, and rows
+        that give way to a stored one.
         """
         if not self._key:
             raise ValueError(f"the table in {self._folder.path} needs a key to take upserts")
@@ -87,7 +98,7 @@ class StoredTable:
         number = _next_number(live) if number is None else number
         if number < _next_number(live):
             return
-        changes = _stamped(rows, number, remove_if)
+        changes = _stamped(rows, f"if({insert_only_if}, -1 - {number}, {number})", remove_if)
         if len(live) < MAX_LIVE_VERSIONS:
             self._write(changes, number, "changes")
         else:
@@ -118,5 +129,5 @@ def _next_number(live: Sequence[Version]) -> int:
     return live[0].number + 1 if live else 0
 
 
-def _stamped(rows: DataFrame, number: int, removed: str) -> DataFrame:
-    return derive(rows, _version=f"{number}L", _removed=removed)
+def _stamped(rows: DataFrame, precedence: int | str, removed: str) -> DataFrame:
+    return derive(rows, _version=f"bigint({precedence})", _removed=removed)

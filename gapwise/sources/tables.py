@@ -4,6 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gapwise.features import Features
+from gapwise.sources.csv import CsvLayout
+
 _MEASUREMENTS = (
     "x double, y double, mass double, tilt double, pores int,"
     " color string, shape string, maker string"
@@ -52,3 +55,11 @@ PREDICTION_LOG = InputTable(
     " label string, predicted string",
 )
 EMBEDDINGS = InputTable("embeddings", "vec_id bigint, embedding array<float>, label int")
+
+FEATURES = Features(("x", "y", "mass", "tilt", "pores"), ("color", "shape", "maker"))
+CSV_LAYOUT = CsvLayout(("x", "y", "color", "shape", "label"), numeric=("x", "y"), target="label")
+
+
+def observed_and_provider(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The records as observed, and the values that can be bought for them."""
+    return INSTANCES.read(spark, data_dir), TRUE_VALUES.read(spark, data_dir)

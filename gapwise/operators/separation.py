@@ -22,6 +22,8 @@ from gapwise.operators.records import LABELLED, distinct_records, to_cells
 
 FEATURE = ("feature_idx", "feature")
 PRESENT = "(num IS NOT NULL OR cat IS NOT NULL)"
+# The squared differences of all pairs of C means add up to C² times their variance.
+MEAN_DISTANCE = "count(*) * stddev_pop(mean)"
 
 Measure = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -51,17 +53,13 @@ def level_shares(statistics: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def numeric_separation(statistics: DataFrame, by: Sequence[str], scaled: bool) -> DataFrame:
-    """Score numbers, as they are or as if ``scaled`` to their range.
-
-    The squared differences of all pairs of C means add up to C² times their variance.
-    """
-    distance = "count(*) * stddev_pop(mean)"
+    """Score numbers, as they are or as if ``scaled`` to their range."""
     return aggregate(
         statistics.where("cat IS NULL"),
         by,
         n_classes="int(count(*))",
         n_values="sum(n)",
-        aed=ratio(distance, "max(high) - min(low)") if scaled else distance,
+        aed=ratio(MEAN_DISTANCE, "max(high) - min(low)") if scaled else MEAN_DISTANCE,
     )
 
 

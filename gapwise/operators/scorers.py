@@ -125,11 +125,11 @@ class _ClassLevels:
             del counts[level]
         if not counts:
             del self.counts[label], self.sizes[label]
-            self.changed.remove(label)
             self.distances = {pair: d for pair, d in self.distances.items() if label not in pair}
 
     def rescore(self) -> float | None:
         changed, sizes = self.changed, self.sizes
+        changed.intersection_update(sizes)
         while changed:
             a = changed.pop()
             counts_a, size_a = self.counts[a], sizes[a]

@@ -173,8 +173,9 @@ class Streams:
                     for name, total in carried.items()
                 },
             )
-            values = [total.merge(name, total.over(block, order)) for name, total in carried.items()]
-            return derive(rows.join(earlier, block), **dict(zip(totals, values))).drop(*carried)
+            values = [t.merge(name, t.over(block, order)) for name, t in carried.items()]
+            merged = derive(rows.join(earlier, block), **dict(zip(totals, values)))
+            return merged.drop("_block", *carried)
 
         return self.by_length(whole, in_blocks)
 

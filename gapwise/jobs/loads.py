@@ -7,18 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from gapwise.features import Features
 from gapwise.functions.sql import derive
 from gapwise.operators.acquisition import BOUGHT, buying, decision_columns, feature_columns
-from gapwise.operators.records import (
-    EVENT_ORDER,
-    LABELLED,
-    STREAM,
-    distinct_records,
-    packed,
-    with_truth,
-)
+from gapwise.operators.records import EVENT_ORDER, LABELLED, STREAM, clean, packed, with_truth
 from gapwise.operators.selection import NO_PICKS
 from gapwise.plans.cluster import pin, side_by_side
 from gapwise.plans.recurrence import scan
-from gapwise.plans.streams import measure, order_streams
+from gapwise.plans.streams import order_streams
 from gapwise.policy import Policy
 from gapwise.sources.store import StoredTable
 
@@ -61,25 +54,32 @@ def _decide(
     policy: Policy,
     saved: DataFrame | None,
 ) -> DataFrame:
-    labelled = load.where(LABELLED)
-    records = with_truth(distinct_records(labelled, features), provider, features)
-    if saved is None:
-        records = derive(records, late="false", n_decided="0L")
-    else:
-        records = derive(
-            records.join(saved.drop("state"), list(STREAM), "left"),
-            late=f"coalesce({_POSITION} <= last_record, false)",
-            n_decided="coalesce(n_decided, 0)",
-        )
-    keep = [*EVENT_ORDER, "late", *feature_columns(features)]
-    on_time = order_streams(
-        records.where("NOT late"), STREAM, EVENT_ORDER, measure(labelled, STREAM)
-    ).select(*keep, "n_decided", *packed(features, truth=True))
-    decided = scan(on_time, buying(policy), saved and saved.select(*STREAM, "state"), save=True)
-    late = records.where("late").selectExpr(
-        *STREAM, *keep, "string(label) AS label", f"{NO_PICKS} AS picks", "false AS approved"
+    def punctual(records: DataFrame) -> DataFrame:
+        return with_truth(_with_progress(records, saved).where("NOT late"), provider, features)
+
+    labelled = clean(load.where(LABELLED), features)
+    keep = [*EVENT_ORDER, "late", "n_decided", *feature_columns(features)]
+    on_time = order_streams(labelled, STREAM, EVENT_ORDER, punctual)
+    decided = scan(
+        on_time.select(*keep, *packed(features, truth=True)),
+        buying(policy, keeps_values=False),
+        states=saved and saved.select(*STREAM, "state"),
+        save=True,
     )
+    overtaken = _with_progress(labelled, saved).where("late").dropDuplicates(["record_id"])
+    late = derive(overtaken, label="string(label)", picks=NO_PICKS, approved="false")
     both = decided.derive(seq="seq + n_decided").frame.unionByName(late, allowMissingColumns=True)
     return derive(both, bought=BOUGHT).selectExpr(
         *STREAM, *EVENT_ORDER, "late", "seq", "label", *decision_columns(features), "state"
     )
+
+
+def _with_progress(records: DataFrame, saved: DataFrame | None) -> DataFrame:
+    """Add how many records of each stream were decided before, and whether one is ``late``."""
+    if saved is None:
+        return derive(records, late="false", n_decided="0L")
+    return derive(
+        records.join(saved.drop("state"), list(STREAM), "left"),
+        late=f"coalesce({_POSITION} <= last_record, false)",
+        n_decided="coalesce(n_decided, 0)",
+    ).drop("last_record")

@@ -6,14 +6,16 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 
 from gapwise.features import Features
-from gapwise.functions.sql import aggregate, array, text
+from gapwise.functions.sql import aggregate, array, quoted, text
 from gapwise.functions.times import week_start
 from gapwise.operators.metrics import overall_metrics
-from gapwise.operators.periodic import predict_by_period, record_vector
-from gapwise.operators.records import LABELLED, distinct_records
+from gapwise.operators.periodic import predict_by_period
+from gapwise.operators.records import LABELLED, distinct_records, to_cells
 from gapwise.sources.readings import labelled_samples, present_readings
 from gapwise.sources.store import publish
 
+# A level is common if it makes up one in this many values, which bounds how many can be.
+COMMON_ONE_IN = 20
 # Every name is a slot of every vector, so input with more names than this is refused.
 MAX_READING_NAMES = 10_000
 
@@ -23,7 +25,8 @@ def predict_daily(
 ) -> DataFrame:
     """Predict each ``event_day`` from earlier days: the last ``lookback`` with data, or all.
 
-    Stores and gives the ``predictions``, and stores each day's ``metrics``.
+    A number gives its value, 0 for a gap, and a flag for the gap. Each level that was common on an
+    earlier day gives a flag. Stores and gives the ``predictions``, and stores each day's ``metrics``.
     """
     features = Features.of(observed)
     examples = distinct_records(observed.where(LABELLED), features).selectExpr(
@@ -32,7 +35,14 @@ def predict_daily(
         "string(label) AS label",
         *features.each("{value}"),
     )
-    predicted = predict_by_period(examples, classifier, lambda _: record_vector(features), lookback)
+    common = _common_levels(examples, features)
+    numbers = Features(features.numeric).each("nvl(double({value}), 0D), double({value} IS NULL)")
+
+    def vector(day: date) -> str:
+        flags = [f"{quoted(name)} <=> {text(level)}" for name, level, debut in common if debut < day]
+        return array(["0D", *numbers, *(f"double({flag})" for flag in flags)], "double")
+
+    predicted = predict_by_period(examples, classifier, vector, lookback)
     return _store(predicted, "record_id", "event_day", output)
 
 
@@ -63,6 +73,17 @@ def predict_samples_weekly(
     return _store(predicted, "sample_id", "week_start", output)
 
 
+def _common_levels(examples: DataFrame, features: Features) -> list[tuple[str, str, date]]:
+    """The levels that ever had a fair share of a day's values, each with the first such day."""
+    if not features.categorical:
+        return []
+    cells = to_cells(examples, Features(categorical=features.categorical), ["period"])
+    counts = aggregate(cells.where("cat IS NOT NULL"), ["period", "feature", "cat"], n="count(*)")
+    totals = aggregate(counts, ["period", "feature"], total="sum(n)")
+    common = counts.join(totals, ["period", "feature"]).where(f"n * {COMMON_ONE_IN} >= total")
+    return sorted(aggregate(common, ["feature", "cat"], debut="min(period)").collect())
+
+
 def _store(predicted: DataFrame, identity: str, period: str, output: str) -> DataFrame:
     named = predicted.withColumnsRenamed({"id": identity, "period": period})
     stored = publish(output, predictions=named)["predictions"].read()

@@ -33,6 +33,10 @@ from gapwise.policy import Policy
 TRUTH_INPUTS = {"true_numbers": "true_numbers", "true_levels": "true_levels"}
 BOUGHT = "if(approved, picks, array())"
 
+_PACKED_VALUES = ("numbers", "levels", *TRUTH_INPUTS)
+# Scaled numbers are held within this, far beyond any real one, so that their squares are finite.
+_LARGEST_NUMBER = 1e150
+
 
 def acquire_records(
     records: Streams,
@@ -41,6 +45,7 @@ def acquire_records(
     keep: Sequence[str] = (),
     per_stream: Sequence[str] = (),
     snapshot_every: int | None = None,
+    keeps_values: bool = True,
 ) -> Streams:
     """Decide records that have feature columns and the provider's values; see `acquire`.
 
@@ -49,7 +54,8 @@ def acquire_records(
     settings = [name for name in per_stream if name not in records.keys]
     columns = [*keep, *settings, *packed(features, truth=True)]
     if policy.feedback or policy.scorer == "random" or per_stream:
-        return acquire(records.select(*columns), policy, per_stream, snapshot_every)
+        rows = records.select(*columns)
+        return acquire(rows, policy, per_stream, snapshot_every, keeps_values=keeps_values)
     costs = policy.costs(len(features.names))
     scored = sliding_merits(records, features, policy.window_size, costs, columns)
     return acquire_by_merits(scored, policy, snapshot_every).transform(fill_packed)
@@ -61,6 +67,7 @@ def acquire(
     per_stream: Sequence[str] = (),
     snapshot_every: int | None = None,
     n_scaled: int | None = None,
+    keeps_values: bool = True,
 ) -> Streams:
     """Decide packed records, and fill their ``numbers`` and ``levels`` with what they bought.
 
@@ -70,14 +77,18 @@ def acquire(
         per_stream: Columns that override the policy's settings of the same names.
         snapshot_every: At these intervals of ``seq``, ``merits`` holds the merits last used.
         n_scaled: How many leading numbers are scaled; all of them if not given.
+        keeps_values: False drops the packed values instead, for a caller that needs decisions only.
     """
     if policy.scorer == "random" and not per_stream:
         identity = [*records.keys, "seq"]
         scored = records.derive(gaps=PACKED_GAPS).transform(random_merits, identity, policy.seed)
-        return acquire_by_merits(scored, policy, snapshot_every).transform(fill_packed)
-    decided = scan(records, buying(policy, per_stream, snapshot_every, n_scaled))
-    rate = "budget_rate" if "budget_rate" in per_stream else money(policy.budget_rate)
-    return decided.derive(bought=BOUGHT, budget_rate=rate).transform(fill_packed)
+        scored = scored if keeps_values else scored.drop(*_PACKED_VALUES)
+        decided = acquire_by_merits(scored, policy, snapshot_every)
+    else:
+        loop = buying(policy, per_stream, snapshot_every, n_scaled, keeps_values)
+        rate = "budget_rate" if "budget_rate" in per_stream else money(policy.budget_rate)
+        decided = scan(records, loop).derive(bought=BOUGHT, budget_rate=rate)
+    return decided.transform(fill_packed) if keeps_values else decided
 
 
 def acquire_by_merits(
@@ -135,6 +146,7 @@ def buying(
     per_stream: Sequence[str] = (),
     snapshot_every: int | None = None,
     n_scaled: int | None = None,
+    keeps_values: bool = True,
 ) -> Recurrence:
     """The closed loop as a recurrence over packed records; the arguments are as for `acquire`."""
     if policy.scorer == "random" or not policy.feedback:
@@ -144,12 +156,14 @@ def buying(
         inputs=PACKED_INPUTS | TRUTH_INPUTS,
         outputs=Buyer.outputs,
         settings=PACKED_WIDTHS | {name: name for name in per_stream},
+        consumes=() if keeps_values else _PACKED_VALUES,
     )
 
 
 def as_values(numbers: np.ndarray, levels: np.ndarray) -> list[Values]:
     """Records in the form that a `Scorer` learns from."""
-    return np.hstack([np.where(np.isfinite(numbers), numbers, None), levels]).tolist()
+    bounded = numbers.clip(-_LARGEST_NUMBER, _LARGEST_NUMBER)
+    return np.hstack([np.where(np.isnan(numbers), None, bounded), levels]).tolist()
 
 
 class Buyer(Stepper):

@@ -10,12 +10,11 @@ from functools import partial, reduce
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gapwise.features import Features
-from gapwise.functions.sql import aggregate, array, derive, quoted, text
+from gapwise.functions.sql import aggregate, array, derive, text
 from gapwise.plans.cluster import pin, side_by_side
 
-LEVEL_BUCKETS = 32
 # Classes are listed per period outside the cluster, so a job with more than this is refused.
 MAX_PERIOD_CLASSES = 100_000
 _TRAINING_ROWS_PER_TASK = 25_000
@@ -23,23 +22,6 @@ _TRAINING_ROWS_PER_TASK = 25_000
 _UNPREDICTED = {"predicted": "string(NULL)", "chances": "cast(NULL AS map<string, double>)"}
 
 
-def record_vector(features: Features) -> str:
-    """SQL for a cleaned record's vector.
-
-    A number gives its value, 0 for a gap, and a flag for the gap. A level is hashed to one of a
-    few flags. Nothing is learned from the data, so nothing can leak from later periods.
-    """
-    slots = []
-    for value in map(quoted, features.numeric):
-        slots += [f"nvl(double({value}), 0D)", f"double({value} IS NULL)"]
-    parts = [array(slots, "double")]
-    for value in map(quoted, features.categorical):
-        bucket = f"int(pmod(xxhash64({value}), {LEVEL_BUCKETS}))"
-        zeros = f"array_repeat(0D, {LEVEL_BUCKETS - 1})"
-        parts.append(f"array_insert({zeros}, {bucket} + 1, double({value} IS NOT NULL))")
-    return f"concat({', '.join(parts)})"
-
-
 def predict_by_period(
     examples: DataFrame,
     classifier: Estimator,
@@ -60,44 +42,40 @@ def predict_by_period(
         raise ValueError(f"over {MAX_PERIOD_CLASSES} combinations of period and class")
     periods = sorted({row.period for row in counts})
 
-    def within(chosen: Sequence[date], slots: str) -> DataFrame:
-        dates = ", ".join(f"DATE'{period}'" for period in chosen) or "NULL"
-        rows = stored.where(f"period IN ({dates})")
-        return rows.selectExpr("id", "period", "label", f"{slots} AS vector")
+    def within(chosen: Sequence[date]) -> DataFrame:
+        dates = ", ".join(f"DATE'{period}'" for period in chosen)
+        return stored.where(f"period IN ({dates or 'NULL'})")
 
     def predict(index: int) -> DataFrame:
         earlier = periods[max(index - lookback, 0) if lookback else 0 : index]
         seen = [row for row in counts if row.period in earlier]
-        classes, n_rows = sorted({row.label for row in seen}), sum(row.n for row in seen)
-        slots = vector(periods[index])
-        training, testing = within(earlier, slots), within([periods[index]], slots)
-        return _fit_and_predict(classifier, training, testing, classes, n_rows)
+        # MLlib samples per partition. A layout that follows from the training rows alone makes
+        # the model independent of other periods, the input order and the size of the cluster.
+        n_tasks = 1 + sum(row.n for row in seen) // _TRAINING_ROWS_PER_TASK
+        training = within(earlier).repartition(n_tasks, "id").sortWithinPartitions("id")
+        features = array_to_vector(F.expr(vector(periods[index])))
+        return _fit_and_predict(
+            classifier,
+            training.withColumn("features", features),
+            within([periods[index]]).withColumn("features", features),
+            classes=sorted({row.label for row in seen}),
+        )
 
     later = [partial(predict, index) for index in range(1, len(periods))]
-    first = derive(within(periods[:1], "NULL").drop("vector"), **_UNPREDICTED)
+    first = derive(within(periods[:1]).select("id", "period", "label"), **_UNPREDICTED)
     return reduce(DataFrame.union, side_by_side(examples.sparkSession, later), first)
 
 
 def _fit_and_predict(
-    classifier: Estimator,
-    training: DataFrame,
-    testing: DataFrame,
-    classes: Sequence[str],
-    n_rows: int,
+    classifier: Estimator, training: DataFrame, testing: DataFrame, classes: Sequence[str]
 ) -> DataFrame:
     names = array(map(text, classes), "string")
     if len(classes) == 1:
         scored = derive(testing, prediction="0", probability="array(1D)")
     else:
-        # MLlib samples per partition. A layout that follows from the training rows alone makes
-        # the model independent of other periods, the input order and the size of the cluster.
-        laid_out = training.repartition(1 + n_rows // _TRAINING_ROWS_PER_TASK, "id")
-        indexed = derive(
-            laid_out.sortWithinPartitions("id"), label=f"array_position({names}, label) - 1D"
-        )
+        indexed = derive(training, label=f"array_position({names}, label) - 1D")
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
-        model = classifier.copy().fit(_with_features(indexed.withMetadata("label", nominal)))
-        scored = model.transform(_with_features(testing))
+        scored = classifier.copy().fit(indexed.withMetadata("label", nominal)).transform(testing)
         if "probability" in scored.columns:
             scored = scored.withColumn("probability", vector_to_array("probability"))
         else:
@@ -110,7 +88,3 @@ def _fit_and_predict(
         f"{names}[int(prediction)] AS predicted",
         f"map_from_arrays({names}, probability) AS chances",
     )
-
-
-def _with_features(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector("vector"))

@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType, FloatType
 from gapwise.features import RECORD_COLUMNS, Features, true_column
 from gapwise.functions.numbers import finite
 from gapwise.functions.sql import array, derive, listed, quoted, text
-from gapwise.plans.streams import Streams, measure, order_streams
+from gapwise.plans.streams import Streams, order_streams
 
 STREAM = ("stream_id",)
 EVENT_ORDER = ("event_ts", "record_id")
@@ -74,11 +74,14 @@ def record_streams(
 ) -> Streams:
     """Distinct, labelled and cleaned records in event order, with a provider's values if given."""
     columns = map(quoted, [*keys, *EVENT_ORDER, "label", *features.names])
-    labelled = records.where(LABELLED).selectExpr(*columns)
+    labelled = clean(records.where(LABELLED).selectExpr(*columns), features)
     if provider is None:
-        return order_streams(clean(labelled, features), keys, EVENT_ORDER)
-    paired = with_truth(distinct_records(labelled, features), provider, features)
-    return order_streams(paired.drop("has_truth"), keys, EVENT_ORDER, measure(labelled, keys))
+        return order_streams(labelled, keys, EVENT_ORDER)
+    check_provider(records, provider, features)
+    truth = as_truth(provider, features).drop("has_truth")
+    return order_streams(
+        labelled, keys, EVENT_ORDER, lambda rows: rows.join(truth, "record_id", "left")
+    )
 
 
 def first_records(records: DataFrame, n: int, order: Sequence[str] = EVENT_ORDER) -> DataFrame:

@@ -8,6 +8,8 @@ from gapwise.plans.recurrence import Resumable
 
 Values = list[float | str | None]
 
+_FIXED_POINT = 2.0**60
+
 
 class Scorer(Resumable, ABC):
     """Rates one stream's features. Subclass it to buy by a measure of your own."""
@@ -29,22 +31,17 @@ class WindowSeparation(Scorer):
 
     def __init__(self, n_numeric: int, n_categorical: int, window_size: int):
         self.window_size, self.window = window_size, deque()
-        self.features = [_ClassMeans() for _ in range(n_numeric)]
-        self.features += [_ClassLevels() for _ in range(n_categorical)]
+        self.numeric = _ClassMeans(n_numeric)
+        self.categorical = [(n_numeric + i, _ClassLevels()) for i in range(n_categorical)]
 
     def learn(self, label: str, values: Values) -> None:
         self.window.append((label, values))
-        for feature, value in zip(self.features, values):
-            if value is not None:
-                feature.add(label, value)
+        self._count(label, values, 1)
         if len(self.window) > self.window_size:
-            label, values = self.window.popleft()
-            for feature, value in zip(self.features, values):
-                if value is not None:
-                    feature.remove(label, value)
+            self._count(*self.window.popleft(), -1)
 
     def scores(self) -> list[float | None]:
-        return [feature.rescore() if feature.changed else feature.score for feature in self.features]
+        return self.numeric.scores() + [levels.score() for _, levels in self.categorical]
 
     def snapshot(self) -> dict:
         return {"window": list(self.window)}
@@ -53,6 +50,12 @@ class WindowSeparation(Scorer):
         for label, values in saved["window"]:
             self.learn(label, values)
 
+    def _count(self, label: str, values: Values, step: int) -> None:
+        self.numeric.count(label, values, step)
+        for position, levels in self.categorical:
+            if values[position] is not None:
+                levels.count(label, values[position], step)
+
 
 class MeanSpread(Scorer):
     """A scorer to plug in: a number's highest class mean less its lowest, over all records."""
@@ -75,73 +78,66 @@ class MeanSpread(Scorer):
 
 
 class _ClassMeans:
-    """A numeric feature's window. Only the classes that ``changed`` are averaged again."""
+    """The class means of all numbers. Sums are fixed-point, so a value leaves without a trace."""
 
-    def __init__(self):
-        self.values, self.means = defaultdict(deque), {}
-        self.changed, self.score = set(), None
-
-    def add(self, label: str, value: float) -> None:
-        self.values[label].append(value)
-        self.changed.add(label)
-
-    def remove(self, label: str, value: float) -> None:
-        self.values[label].popleft()
-        self.changed.add(label)
-
-    def rescore(self) -> float | None:
-        while self.changed:
-            label = self.changed.pop()
-            if values := self.values[label]:
-                self.means[label] = sum(values) / len(values)
-            else:
-                del self.values[label]
-                self.means.pop(label, None)
-        means = sorted(self.means.values())
-        n = len(means)
-        self.score = sqrt(n) * dist(means, [sum(means) / n] * n) if n else None
-        return self.score
+    def __init__(self, n_numeric: int):
+        self.features = [({}, {}) for _ in range(n_numeric)]
+
+    def count(self, label: str, values: Values, step: int) -> None:
+        unit = step * _FIXED_POINT
+        for (sums, means), value in zip(self.features, values):
+            if value is not None:
+                total, n = sums.get(label, (0, 0))
+                total, n = sums[label] = total + int(value * unit), n + step
+                if n:
+                    means[label] = float(total) / n
+                else:
+                    del sums[label], means[label]
+
+    def scores(self) -> list[float | None]:
+        scores = []
+        for _, means in self.features:
+            ranked, n = sorted(means.values()), len(means)
+            spread = dist(ranked, [sum(ranked) / n] * n) if n else None
+            scores.append(spread and spread * sqrt(n) / _FIXED_POINT)
+        return scores
 
 
 class _ClassLevels:
-    """A categorical feature's window. Only pairs with a class that ``changed`` are compared again."""
+    """One feature's level counts. Only pairs with a class that ``changed`` are compared again."""
 
     def __init__(self):
-        self.counts, self.sizes, self.distances = defaultdict(dict), defaultdict(int), {}
-        self.changed, self.score = set(), None
-
-    def add(self, label: str, level: str) -> None:
-        counts = self.counts[label]
-        counts[level] = counts.get(level, 0) + 1
-        self.sizes[label] += 1
-        self.changed.add(label)
+        self.counts, self.sizes = defaultdict(dict), defaultdict(int)
+        self.changed, self.distances = set(), {}
 
-    def remove(self, label: str, level: str) -> None:
+    def count(self, label: str, level: str, step: int) -> None:
         counts = self.counts[label]
-        counts[level] -= 1
-        self.sizes[label] -= 1
-        self.changed.add(label)
-        if not counts[level]:
+        if n := counts.get(level, 0) + step:
+            counts[level] = n
+        else:
             del counts[level]
-        if not counts:
+        if counts:
+            self.sizes[label] += step
+            self.changed.add(label)
+        else:
             del self.counts[label], self.sizes[label]
+            self.changed.discard(label)
             self.distances = {pair: d for pair, d in self.distances.items() if label not in pair}
 
-    def rescore(self) -> float | None:
-        changed, sizes = self.changed, self.sizes
-        changed.intersection_update(sizes)
+    def score(self) -> float | None:
+        changed, sizes, distances = self.changed, self.sizes, self.distances
         while changed:
             a = changed.pop()
             counts_a, size_a = self.counts[a], sizes[a]
+            levels_a, n_levels_a = counts_a.keys(), len(counts_a)
             for b, counts_b in self.counts.items():
-                if b == a or b in changed:
+                if counts_b is counts_a or b in changed:
                     continue
-                size_b, shared, overlap = sizes[b], counts_a.keys() & counts_b.keys(), 0
+                size_b, shared, overlap = sizes[b], levels_a & counts_b.keys(), 0
                 for level in shared:
                     in_a, in_b = counts_a[level] * size_b, counts_b[level] * size_a
                     overlap += in_a if in_a < in_b else in_b
-                n_levels = len(counts_a) + len(counts_b) - len(shared)
+                n_levels = n_levels_a + len(counts_b) - len(shared)
                 distance = (2 - 2 * overlap / (size_a * size_b)) / n_levels
-                self.distances[(a, b) if a < b else (b, a)] = distance
-        self.score = fsum(self.distances.values()) if sizes else None
-        return self.score
+                distances[(a, b) if a < b else (b, a)] = distance
+        return fsum(distances.values()) if sizes else None

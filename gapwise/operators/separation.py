@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 
 from gapwise.features import Features
 from gapwise.functions.numbers import comparable, ratio
-from gapwise.functions.sql import aggregate, derive, listed
+from gapwise.functions.sql import aggregate, derive, listed, quoted
 from gapwise.operators.costs import with_merit
-from gapwise.operators.records import LABELLED, distinct_records, to_cells
+from gapwise.operators.records import LABELLED, clean, to_cells
 
 FEATURE = ("feature_idx", "feature")
 PRESENT = "(num IS NOT NULL OR cat IS NOT NULL)"
@@ -30,14 +30,16 @@ Measure = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 def labelled_cells(records: DataFrame, features: Features, keep: Sequence[str] = ()) -> DataFrame:
     """The present cells of the distinct labelled records."""
-    distinct = distinct_records(records.where(LABELLED), features)
-    return to_cells(distinct, features, ["record_id", *keep, "label"]).where(PRESENT)
+    identity = ["record_id", *keep, "label"]
+    needed = records.where(LABELLED).selectExpr(*identity, *features.each("{value}"))
+    return to_cells(clean(needed, features).distinct(), features, identity).where(PRESENT)
 
 
 def class_statistics(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     """All that the scores need: one row per class of a number, or per class and level (``cat``)."""
+    known = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in [*by, "label"])
     return aggregate(
-        cells.where(PRESENT).dropna(subset=[*by, "label"]),
+        cells.where(f"{PRESENT} AND {known}"),
         [*by, "label", "cat"],
         n="count(*)",
         mean="avg(num)",
@@ -127,7 +129,8 @@ def rank_features(scores: DataFrame, by: Sequence[str], score: str = "merit") ->
 
 
 def _class_sizes(levels: DataFrame, by: Sequence[str]) -> DataFrame:
-    return aggregate(levels, [*by, "label"], n_values="sum(n)", n_levels="count(*)")
+    # Both figures read `n`, so every user of the counts has the same plan and Spark makes them once.
+    return aggregate(levels, [*by, "label"], n_values="sum(n)", n_levels="count_if(n > 0)")
 
 
 def _overlap_corrections(statistics: DataFrame, by: Sequence[str]) -> DataFrame:

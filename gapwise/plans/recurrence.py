@@ -120,18 +120,25 @@ def advance(
     window = f"OVER (PARTITION BY {listed(group)} ORDER BY seq)"
     opens = f"lag(seq) {window} IS NULL"
     carried = [column for column in rows.schema if column.name not in recurrence.consumes]
+    names = {column.name for column in carried}
+    computed = {name: f"_in_{name}" for name, sql in recurrence.inputs.items() if sql not in names}
     spread = rows.repartition(tasks, *group)
     started = spread.join(states, list(group), "left") if states else spread
     # The window is also what obliges Spark to hand over each group together and in order.
     marked = started.selectExpr(
         *(quoted(column.name) for column in carried),
-        f"{struct(recurrence.inputs)} AS _inputs",
+        *(f"{recurrence.inputs[name]} AS {column}" for name, column in computed.items()),
         f"if({opens}, {recurrence.settings_json}, NULL) AS _settings",
         f"if({opens}, state, NULL) AS _state" if states else "string(NULL) AS _state",
         f"lead(seq) {window} IS NULL AS _save" if save else "false AS _save",
     )
     added = StructType.fromDDL(f"{recurrence.output_ddl}, state string")
-    run = partial(_run_batches, recurrence, to_arrow_schema(added))
+    run = partial(
+        _run_batches,
+        replace(recurrence, inputs=recurrence.inputs | computed),
+        len(carried),
+        to_arrow_schema(added),
+    )
     advanced = marked.mapInArrow(run, StructType(carried + added.fields))
     return recurrence.with_money(advanced if save else advanced.drop("state"))
 
@@ -182,11 +189,12 @@ def _plain(value: Resumable | np.ndarray) -> object:
 
 
 def _run_batches(
-    recurrence: Recurrence, added: pa.Schema, batches: Iterator[pa.RecordBatch]
+    recurrence: Recurrence, n_carried: int, added: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Run a partition. Here the recurrence's inputs are plain columns of the batches."""
     stepper = None
     for batch in filter(len, batches):
-        inputs = {name: _slicer(batch["_inputs"].field(name)) for name in recurrence.inputs}
+        inputs = {name: _slicer(batch[column]) for name, column in recurrence.inputs.items()}
         settings, saved, save = (
             batch[name].to_numpy(zero_copy_only=False) for name in ("_settings", "_state", "_save")
         )
@@ -197,7 +205,7 @@ def _run_batches(
             pieces.append(stepper.advance({name: cut(start, end) for name, cut in inputs.items()}))
             if save[end - 1]:
                 states[end - 1] = to_json(stepper)
-        result = batch.drop_columns(["_inputs", "_settings", "_state", "_save"])
+        result = batch.select(range(n_carried))
         for name in recurrence.outputs:
             column = _to_arrow([piece[name] for piece in pieces], added.field(name).type)
             result = result.append_column(name, column)

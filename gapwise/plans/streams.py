@@ -160,7 +160,9 @@ class Streams:
         group, order = [*self.keys, *by], ["seq", *then]
 
         def whole(rows: DataFrame) -> DataFrame:
-            return derive(rows, **{name: t.over(group, order) for name, t in totals.items()})
+            # Shuffling by stream alone lets later steps follow without another shuffle.
+            together = rows.repartition(self.sizes.tasks, *self.keys)
+            return derive(together, **{name: t.over(group, order) for name, t in totals.items()})
 
         def in_blocks(rows: DataFrame) -> DataFrame:
             block = [*group, "_block"]
@@ -215,18 +217,22 @@ class Streams:
 
 
 def order_streams(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sizes: Sizes | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> Streams:
     """Number the rows of each stream. Rows equal in ``keys`` and ``order`` are copies: one stays.
 
-    Pass ``sizes`` when they can be measured on something cheaper than ``rows``.
+    ``prepare`` is a join or filter to do before the rows are shuffled by stream. A large group of
+    copies makes its stream long, and so collapses before ``prepare`` sees it.
     """
-    sizes = sizes or measure(rows, keys)
+    sizes = measure(rows, keys)
     if sizes.is_long is None:
-        return Streams(tuple(keys), sizes, _number_whole(rows, keys, order, sizes.tasks))
-    short = _number_whole(rows.where(f"NOT {sizes.is_long}"), keys, order, sizes.tasks)
+        return Streams(tuple(keys), sizes, _number_whole(prepare(rows), keys, order, sizes.tasks))
+    short = _number_whole(prepare(rows.where(f"NOT {sizes.is_long}")), keys, order, sizes.tasks)
     distinct_long = rows.where(sizes.is_long).dropDuplicates([*keys, *order])
-    long = _number_in_ranges(distinct_long, keys, order, sizes.tasks)
+    long = _number_in_ranges(prepare(distinct_long), keys, order, sizes.tasks)
     return Streams(tuple(keys), sizes, short, long)
 
 

@@ -99,7 +99,9 @@ def acquire_with_plugins(spark: SparkSession, data_dir: str) -> DataFrame:
     policy = Policy(scorer=MeanSpread, budget_policy=partial(RuleAccount, overdraft_rule))
     records = record_streams(observed, FEATURES, provider)
     rated = records.transform(with_rate, STREAM_SETTINGS.read(spark, data_dir))
-    decided = acquire_records(rated, FEATURES, policy, ["record_id"], per_stream=["budget_rate"])
+    decided = acquire_records(
+        rated, FEATURES, policy, keep=["record_id"], per_stream=["budget_rate"], keeps_values=False
+    )
     return decided.frame.selectExpr(*_RECORD, f"{FEATURES.named('bought')} AS bought", _SPENT)
 
 

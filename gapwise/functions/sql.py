@@ -46,11 +46,6 @@ def aggregate(rows: DataFrame, by: Sequence[str], /, **columns: str) -> DataFram
     return rows.groupBy(*map(quoted, by)).agg(*aggregates)
 
 
-def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give each row its group's value from a summary with one other column.
-
-    Without ``by`` the summary is a single value for the whole table.
-    """
-    if by:
-        return rows.join(summary, list(by), "left")
+def attach(rows: DataFrame, summary: DataFrame) -> DataFrame:
+    """Give every row the single value of a summary of the whole table."""
     return rows.withColumn(summary.columns[0], summary.scalar())

@@ -1,7 +1,7 @@
 """Backtests on complete data sets: hide values, buy them back, then test and train a classifier."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,7 +64,8 @@ def csv_data_sets(lines: DataFrame, layout: CsvLayout, output: str) -> DataSets:
     numbers = array(map(quoted, features.numeric), "double")
     rows = (
         order_streams(records, file, ["line_no"])
-        .transform(one_hot, features.categorical, levels, file)
+        .join(levels)
+        .transform(one_hot, features.categorical)
         .select("line_no", "label", f"{numbers} || cast(dummies AS array<double>) AS numbers")
     )
     names = f"{Features(features.numeric).name_array} || coalesce({DUMMY_NAMES}, array())"
@@ -111,14 +112,20 @@ def backtest_samples(
     return _backtest(sample_data_sets(samples), output, rate, seed, policy, predict)
 
 
-def hide_values(rows: Streams, identity: str, rate: str, seed: int | str) -> Streams:
+def hide_values(data: DataSets, rate: str, seed: int | str) -> Streams:
     """Blank an exact share of every feature, keeping the originals as the provider's values.
 
     Each data set then starts with an unblanked copy of one of its rows.
     """
-    cutoffs = mask_cutoffs(rows.frame, rows.keys, identity, "size(numbers)", rate, seed)
+    rows, identity, data_set = data.rows, data.identity, data.names.drop("features").columns
+    # Every data set draws from a seed of its own, since the same line number occurs in every file.
+    seed = draw(seed, "data set", *data_set)
+    widths = data.names.selectExpr(*data_set, "size(features) AS n_features")
+    counted = rows.select(identity).overall(n="count(*)").join(widths).frame
+    cutoffs = pin(mask_cutoffs(counted, rows.keys, identity, "n_features", rate, seed))
     no_levels = array([], "string")
-    hidden = rows.transform(with_mask, cutoffs, rows.keys, identity, seed).derive(
+    masked = rows.join(cutoffs).transform(with_mask, identity, seed)
+    hidden = masked.derive(
         numbers="transform(numbers, (value, i) -> if(array_contains(masked, i), NULL, value))",
         true_numbers="numbers",
         levels=no_levels,
@@ -140,7 +147,7 @@ def sweep_missingness(
     over all runs, a run being one data set under one seed.
     """
     variants = data.rows.repeat(missing_rate=[*map(share, missing_rates)], seed=[*map(str, seeds)])
-    hidden = hide_values(variants, data.identity, "missing_rate", _own_seed(data, "seed"))
+    hidden = hide_values(replace(data, rows=variants), "missing_rate", "seed")
     runs = hidden.repeat(cost_strategy=[*map(text, COST_SCHEDULES)])
     decided = acquire(runs, policy, per_stream=["cost_strategy"], n_scaled=data.n_scaled)
     return aggregate(
@@ -169,7 +176,7 @@ def _backtest(
     data: DataSets, output: str, rate: str, seed: int, policy: Policy, predict: Predictor
 ) -> DataFrame:
     keys = list(data.rows.keys)
-    hidden = hide_values(data.rows, data.identity, rate, _own_seed(data, seed))
+    hidden = hide_values(data, rate, seed)
     decided = acquire(hidden, policy, snapshot_every=SNAPSHOT_EVERY, n_scaled=data.n_scaled)
     keep = [data.identity, "copied", "masked", "size(numbers) AS n_features"]
     steps = pin(evaluate(decided, predict, keep).frame)
@@ -192,11 +199,6 @@ def _backtest(
     )
 
 
-def _own_seed(data: DataSets, seed: int | str) -> str:
-    """SQL for a seed per data set, since the same line number occurs in every file."""
-    return draw(seed, "data set", *data.rows.keys)
-
-
 def _feature_kinds(spark: SparkSession, features: Features) -> DataFrame:
     names = spark.sql(f"SELECT posexplode({features.name_array}) AS (feature_idx, feature)")
     kind = f"if(feature_idx < {len(features.numeric)}, 'numeric', 'categorical')"

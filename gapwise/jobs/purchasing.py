@@ -48,9 +48,8 @@ def plan_purchases(
         .transform(with_picks, strategy, k)
         .transform(with_request, cost_array(costs))
         .select("record_id", "picks", "cost", "gain")
-        .transform(with_rate, settings)
     )
-    decided = approve(requests, SimpleAccount).frame.where(IS_REQUEST)
+    decided = approve(with_rate(requests, settings), SimpleAccount).frame.where(IS_REQUEST)
     table = decided.selectExpr(
         "record_id",
         *STREAM,
@@ -83,7 +82,7 @@ def plan_pooled_budget(
     queue = order_table(candidates, ["turn", "record_id", "feature_idx"])
     budget = aggregate(records, (), budget=f"count(*) * {money(budget_rate)}")
     purchases = (
-        attach(queue.running({"spent": Running("sum", "cost")}).frame, budget, ())
+        attach(queue.running({"spent": Running("sum", "cost")}).frame, budget)
         .where("spent <= budget")
         .select("record_id", "feature", *STREAM, "merit", "cost", "spent")
     )

@@ -1,21 +1,27 @@
-"""Fill a whole table one value per record at a time, rescoring the features in between."""
+"""Fill a whole table one value per record at a time, rescoring the features in between.
 
-from collections.abc import Mapping, Sequence
+Merits are shared by the whole table, so what a record buys depends only on its *pattern*: which
+features it has, which the provider could deliver and which nobody has. The records are therefore
+summarised by pattern once, and the passes run on those summaries instead of the table.
+"""
+
+from itertools import count
 
 from pyspark.sql import DataFrame
 
 from gapwise.features import Features
-from gapwise.functions.numbers import SCORE_UNITS, comparable, ratio
-from gapwise.functions.sql import aggregate, derive, quoted, text
-from gapwise.operators.costs import list_prices
+from gapwise.functions.numbers import comparable
+from gapwise.functions.sql import aggregate, attach, derive, quoted
+from gapwise.operators.costs import with_cost, with_merit
 from gapwise.operators.records import LABELLED, distinct_records, to_cells, with_truth
-from gapwise.operators.separation import class_statistics, separation
+from gapwise.operators.selection import quality, rated
+from gapwise.operators.separation import FEATURE, class_statistics, separation
 from gapwise.plans.cluster import pin
 from gapwise.sources.store import publish
 
-_REPORT = (
-    "round_no int, feature string, merit double, n_bought bigint, n_filled bigint, spent double"
-)
+# A pattern has one letter per feature.
+_KNOWN, _ON_OFFER, _UNKNOWN = "'k'", "'o'", "'u'"
+_NO_PURCHASES = "cast(array() AS array<struct<round_no: int, i: int, merit: double>>)"
 
 
 def fill_until_settled(
@@ -23,76 +29,89 @@ def fill_until_settled(
 ) -> DataFrame:
     """Let each record buy its best gap for as long as that raises its mean merit, with no budget.
 
-    No record buys a feature twice, so there is at most one pass per feature. A pass only adds a
-    projection to one stored table; nothing is rewritten until the ``filled`` table at the end.
-    Gives what each pass (``round_no``) bought of each feature.
+    Stores the ``filled`` table, and gives what each pass (``round_no``) bought of each feature.
     """
     features = Features.of(observed)
-    costs = dict(zip(features.names, list_prices(prices, features.names)))
     paired = with_truth(distinct_records(observed.where(LABELLED), features), provider, features)
-    records = derive(pin(paired), bought="cast(array() AS array<string>)")
-    spans = _spans(records, features)
-    merits, changed, report = {}, features.names, []
-    for number in range(1, len(features.names) + 1):
-        for name, score in _scores(records, features, changed, spans).items():
-            merits[name] = score / float(costs[name]) if costs[name] > 0 else score
-        records = _buy_best(records, features, merits)
-        purchases = _purchases(records, features).collect()
-        if not purchases:
+    letters = features.each(f"nvl2({{value}}, {_KNOWN}, nvl2({{truth}}, {_ON_OFFER}, {_UNKNOWN}))")
+    records = pin(derive(paired, _pattern=f"concat({', '.join(letters)})"))
+    potential = pin(_potential_statistics(records, features))
+    patterns = aggregate(records, ["_pattern"], n_records="count(*)", purchases=_NO_PURCHASES)
+
+    has_new_values = True
+    for number in count(1):
+        if has_new_values:
+            patterns = attach(patterns, _merits(potential, patterns, prices, len(features.names)))
+        patterns = pin(_buy_best(patterns, number))
+        latest = _purchases(patterns).where(f"round_no = {number}")
+        (has_new_values,) = latest.selectExpr("any(is_filled)").first()
+        if has_new_values is None:
             break
-        changed = [name for name, _, n_filled in purchases if n_filled]
-        report += [
-            (number, name, merits[name], n_bought, n_filled, float(n_bought * costs[name]))
-            for name, n_bought, n_filled in purchases
-        ]
-    publish(output, filled=records.selectExpr(*map(quoted, observed.columns), "bought"))
-    return observed.sparkSession.createDataFrame(report, _REPORT)
-
-
-def _spans(records: DataFrame, features: Features) -> str:
-    """SQL for the observed range of a cell's ``feature``. Bought values never widen it."""
-    cells = to_cells(records, features, ()).where("num IS NOT NULL")
-    spans = aggregate(cells, ["feature"], span="max(num) - min(num)").collect()
-    cases = " ".join(f"WHEN {text(name)} THEN double('{span!r}')" for name, span in spans)
-    return f"CASE feature {cases} END" if spans else "0D"
-
-
-def _scores(
-    records: DataFrame, features: Features, names: Sequence[str], spans: str
-) -> dict[str, float]:
-    if not names:
-        return {}
-    chosen = Features(
-        tuple(name for name in features.numeric if name in names),
-        tuple(name for name in features.categorical if name in names),
-    )
-    statistics = class_statistics(to_cells(records, chosen, ["label"]), ["feature"])
-    scores = separation(derive(statistics, low="0D", high=spans), ["feature"])
-    return dict(scores.select("feature", "aed").collect())
-
-
-def _buy_best(records: DataFrame, features: Features, merits: Mapping[str, float]) -> DataFrame:
-    """Add each record's ``_pick`` and fill it. All records share one ranking, so it is a CASE."""
-    rated = {name: f"double('{merits[name]!r}')" for name in features.names if name in merits}
-    total = "".join(f" + nvl2({quoted(name)}, {merit}, 0D)" for name, merit in rated.items())
-    count = "".join(f" + nvl2({quoted(name)}, 1, 0)" for name in rated)
-    choices = " ".join(
-        f"WHEN {quoted(name)} IS NULL AND NOT array_contains(bought, {text(name)})"
-        f" THEN if({comparable(rated[name])} > _quality, {text(name)}, NULL)"
-        for name in sorted(rated, key=lambda name: -round(merits[name] * SCORE_UNITS))
+
+    publish(output, filled=_filled(records, patterns, features, observed.columns))
+    return _report(patterns, prices, features)
+
+
+def _potential_statistics(records: DataFrame, features: Features) -> DataFrame:
+    """Class statistics of the observed values, and per pattern those of the values on offer."""
+    completed = dict(zip(features.names, features.each("coalesce({value}, {truth})")))
+    cells = to_cells(derive(records, **completed), features, ["label", "_pattern"])
+    source = f"if(substr(_pattern, feature_idx + 1, 1) = {_KNOWN}, '', _pattern)"
+    return class_statistics(derive(cells, _pattern=source), [*FEATURE, "_pattern"])
+
+
+def _merits(
+    potential: DataFrame, patterns: DataFrame, prices: DataFrame, n_features: int
+) -> DataFrame:
+    """The array of ``merits`` from the values held now. Bought values never widen a range."""
+    held = potential.join(patterns.select("_pattern", "purchases"), "_pattern", "left")
+    statistics = aggregate(
+        held.where("_pattern = '' OR array_contains(purchases.i, feature_idx)"),
+        [*FEATURE, "label", "cat"],
+        n="sum(n)",
+        mean="sum(n * mean) / sum(n)",
+        low="min(if(_pattern = '', low, NULL))",
+        high="max(if(_pattern = '', high, NULL))",
     )
-    judged = derive(records, _quality=comparable(ratio(f"0D{total}", f"0{count}")))
-    pick = f"CASE {choices} END" if choices else "string(NULL)"
-    # As a generator the pick is not copied into the expressions of every later pass.
-    picked = derive(judged, _pick=f"explode(array({pick}))")
-    return derive(
-        picked,
-        **dict(zip(features.names, features.each("if(_pick = {name}, {truth}, {value})"))),
-        bought="if(_pick IS NULL, bought, bought || array(_pick))",
+    by_position = "map_from_entries(collect_list(struct(feature_idx, merit)))"
+    scored = aggregate(with_merit(separation(statistics, FEATURE), prices), (), found=by_position)
+    return scored.selectExpr(f"transform(sequence(0, {n_features - 1}), i -> found[i]) AS merits")
+
+
+def _buy_best(patterns: DataFrame, number: int) -> DataFrame:
+    is_new = "NOT array_contains(purchases.i, i)"
+    is_gap = f"letter = {_UNKNOWN} OR letter = {_ON_OFFER} AND {is_new}"
+    judged = rated(derive(patterns, gaps=f"transform(split(_pattern, ''), (letter, i) -> {is_gap})"))
+    helps = f"{comparable('merits[best]')} > {comparable(quality())}"
+    purchase = f"named_struct('round_no', {number}, 'i', best, 'merit', merits[best])"
+    return derive(judged, best=f"get(filter(ranking, i -> gaps[i] AND {is_new}), 0)").selectExpr(
+        "_pattern",
+        "n_records",
+        "merits",
+        f"if({helps}, purchases || array({purchase}), purchases) AS purchases",
     )
 
 
-def _purchases(records: DataFrame, features: Features) -> DataFrame:
-    filled = features.count_where("_pick = {name} AND {truth} IS NOT NULL")
-    buyers = records.where("_pick IS NOT NULL")
-    return aggregate(buyers, ["_pick"], n_bought="count(*)", n_filled=f"sum({filled})")
+def _purchases(patterns: DataFrame) -> DataFrame:
+    made = patterns.selectExpr("_pattern", "n_records", "inline(purchases)")
+    return derive(made, is_filled=f"substr(_pattern, i + 1, 1) = {_ON_OFFER}")
+
+
+def _filled(
+    records: DataFrame, patterns: DataFrame, features: Features, columns: list[str]
+) -> DataFrame:
+    buyers = records.join(patterns.selectExpr("_pattern", "purchases.i AS bought"), "_pattern")
+    values = features.each("if(array_contains(bought, {position}), {truth}, {value})")
+    filled = derive(buyers, **dict(zip(features.names, values)), bought=features.named("bought"))
+    return filled.selectExpr(*map(quoted, columns), "bought")
+
+
+def _report(patterns: DataFrame, prices: DataFrame, features: Features) -> DataFrame:
+    totals = aggregate(
+        derive(_purchases(patterns), feature=f"{features.name_array}[i]"),
+        ["round_no", "feature", "merit"],
+        n_bought="sum(n_records)",
+        n_filled="sum(if(is_filled, n_records, 0))",
+    )
+    spent = "double(n_bought * cost) AS spent"
+    return with_cost(totals, prices).selectExpr(*totals.columns, spent)

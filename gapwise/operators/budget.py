@@ -20,6 +20,7 @@ from gapwise.plans.recurrence import Recurrence, Rows, Stepper, scan
 from gapwise.plans.streams import Running, Streams, order_streams
 
 DEFAULT_RATE = 1
+RATE_OR_DEFAULT = f"coalesce(budget_rate, {money(DEFAULT_RATE)})"
 IS_REQUEST = "gain IS NOT NULL"
 RATE_SETTING = {"rate": "budget_rate"}
 
@@ -36,11 +37,14 @@ def request_streams(log: DataFrame) -> Streams:
     return ordered.select("entry_id", "gain", "cost")
 
 
-def with_rate(rows: DataFrame, settings: DataFrame) -> DataFrame:
+def valid_rates(settings: DataFrame) -> DataFrame:
+    """The ``budget_rate`` of the streams that have one of at least 0."""
+    return settings.where("budget_rate >= 0").select(*STREAM, "budget_rate")
+
+
+def with_rate(streams: Streams, settings: DataFrame) -> Streams:
     """Add each stream's ``budget_rate``; the default stands in for an absent or negative one."""
-    rates = settings.where("budget_rate >= 0").select(*STREAM, "budget_rate")
-    rated = rows.join(rates, list(STREAM), "left")
-    return derive(rated, budget_rate=f"coalesce(budget_rate, {money(DEFAULT_RATE)})")
+    return streams.join(valid_rates(settings)).derive(budget_rate=RATE_OR_DEFAULT)
 
 
 def ledger(streams: Streams, paid: str = "cost") -> Streams:

@@ -43,9 +43,12 @@ def total_cost(positions: str, costs: str) -> str:
     return f"aggregate({positions}, cast(0 AS {MONEY}), (total, i) -> total + {costs}[i])"
 
 
+def with_cost(rows: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add the list ``cost`` of each row's ``feature``, as `list_prices` finds it."""
+    priced = rows.join(prices.select("feature", "cost"), "feature", "left")
+    return derive(priced, cost=f"coalesce(cost, {money(DEFAULT_COST)})")
+
+
 def with_merit(scores: DataFrame, prices: DataFrame, score: str = "aed") -> DataFrame:
-    """Add each ``feature``'s list ``cost`` and its ``merit``, the score per unit of that cost."""
-    priced = scores.join(prices.select("feature", "cost"), "feature", "left")
-    return derive(
-        priced, cost=f"coalesce(cost, {money(DEFAULT_COST)})", merit=per_cost(score, "cost")
-    )
+    """Add each feature's list ``cost`` and its ``merit``, the score per unit of that cost."""
+    return derive(with_cost(scores, prices), merit=per_cost(score, "cost"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from gapwise.features import Features
-from gapwise.functions.sql import aggregate, array, attach, derive, listed, quoted
+from gapwise.functions.sql import aggregate, array, derive, listed, quoted
 from gapwise.operators.records import to_cells
 
 # Each encoded record has a slot for every level, so a wider column is refused, never cut short.
@@ -26,17 +26,15 @@ def vocabulary(records: DataFrame, columns: Sequence[str], by: Sequence[str] = (
     return aggregate(checked, by, vocabulary=entries)
 
 
-def one_hot(
-    records: DataFrame, columns: Sequence[str], levels: DataFrame, by: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``dummies`` and ``dummies_drop_first`` by the `vocabulary` given as ``levels``.
+def one_hot(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn the `vocabulary` that each record was given into ``dummies`` and ``dummies_drop_first``.
 
     A null value gives zeros for all the dummies of its column.
     """
     values = array((f"string({quoted(name)})" for name in columns), "string")
     dummies = f"transform(vocabulary, dummy -> tinyint({values}[dummy.feature_idx] <=> dummy.cat))"
     follows_own_column = "get(vocabulary, i - 1).feature_idx <=> vocabulary[i].feature_idx"
-    encoded = derive(attach(records, levels, by), dummies=f"coalesce({dummies}, array())")
+    encoded = derive(records, dummies=f"coalesce({dummies}, array())")
     return derive(
         encoded, dummies_drop_first=f"filter(dummies, (dummy, i) -> {follows_own_column})"
     ).drop("vocabulary")

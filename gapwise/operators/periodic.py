@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from gapwise.plans.cluster import pin, side_by_side
 
 # Classes are listed per period outside the cluster, so a job with more than this is refused.
 MAX_PERIOD_CLASSES = 100_000
-_TRAINING_ROWS_PER_TASK = 25_000
+_TRAINING_ROWS_PER_TASK = 50_000
 
 _UNPREDICTED = {"predicted": "string(NULL)", "chances": "cast(NULL AS map<string, double>)"}
 
@@ -73,9 +73,7 @@ def _fit_and_predict(
     if len(classes) == 1:
         scored = derive(testing, prediction="0", probability="array(1D)")
     else:
-        indexed = derive(training, label=f"array_position({names}, label) - 1D")
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
-        scored = classifier.copy().fit(indexed.withMetadata("label", nominal)).transform(testing)
+        scored = _fit(classifier, training, names, len(classes)).transform(testing)
         if "probability" in scored.columns:
             scored = scored.withColumn("probability", vector_to_array("probability"))
         else:
@@ -88,3 +86,13 @@ def _fit_and_predict(
         f"{names}[int(prediction)] AS predicted",
         f"map_from_arrays({names}, probability) AS chances",
     )
+
+
+def _fit(classifier: Estimator, training: DataFrame, names: str, n_classes: int) -> Model:
+    indexed = training.selectExpr(f"array_position({names}, label) - 1D AS label", "features")
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
+    examples = indexed.withMetadata("label", nominal).persist()
+    try:
+        return classifier.copy().fit(examples)
+    finally:
+        examples.unpersist()

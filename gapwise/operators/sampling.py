@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame
 from gapwise.features import Features
 from gapwise.functions.draws import DEFAULT_SEED, draw, to_unit, uniform
 from gapwise.functions.money import Amount, from_micros, to_micros
-from gapwise.functions.sql import aggregate, array, attach, derive, quoted
+from gapwise.functions.sql import aggregate, array, attach, derive, listed, quoted
 from gapwise.plans.streams import Running, Streams
 
+# The rank that a `draw` can expect among `n`. Near the rank `quota`, the chance that it is off by
+# more than the margin is below 1e-15.
+_PLACE = f"{to_unit('draw')} * n"
+_MARGIN = "(12 * sqrt(quota) + 60)"
+
 
 def share(rate: Amount) -> str:
     """A rate from 0 to 1 as an exact SQL literal, so that 29% of 100 rows is 29."""
@@ -24,12 +29,11 @@ def draw_cutoffs(draws: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Draws are uniform, so the cutoff lies in a narrow band around a known place (Meng, 2013). Draws
     below the band are only counted, before the shuffle, and only those in it are ranked: about the
-    root of the quota. A miss has a chance below 1e-15 and fails the job.
+    root of the quota. Should the band miss the cutoff, the job fails.
     """
-    place, margin = f"{to_unit('draw')} * n", "(12 * sqrt(quota) + 60)"
-    near = draws.where(f"quota > 0 AND {place} <= quota + {margin}")
+    near = draws.where(f"quota > 0 AND {_PLACE} <= quota + {_MARGIN}")
     counts = aggregate(
-        derive(near, cutoff=f"if({place} < quota - {margin}, NULL, draw)"),
+        derive(near, cutoff=f"if({_PLACE} < quota - {_MARGIN}, NULL, draw)"),
         [*by, "quota", "cutoff"],
         n="count(*)",
     )
@@ -41,11 +45,18 @@ def draw_cutoffs(draws: DataFrame, by: Sequence[str]) -> DataFrame:
 def sample_exactly(
     rows: DataFrame, by: Sequence[str], identity: str, size: int, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """A uniform sample of ``size`` rows per group, or all of a smaller group of ``n`` rows."""
-    counted = rows.join(aggregate(rows, by, n="count(*)"), list(by))
-    drawn = derive(counted, draw=draw(seed, "sample", *by, identity), quota=f"least(n, {size})")
-    chosen = drawn.join(draw_cutoffs(drawn, by), list(by)).where("draw <= cutoff")
-    return chosen.drop("draw", "quota", "cutoff")
+    """A uniform sample of ``size`` rows per group, or all of a smaller group of ``n`` rows.
+
+    Only the slightly more than ``size`` rows with the smallest draws are shuffled and ranked.
+    """
+    # Stored counts have a known size, by which Spark decides whether to broadcast them.
+    counted = rows.join(pin(aggregate(rows, by, n="count(*)")), list(by))
+    drawn = derive(counted, draw=draw(seed, "sample", *by, identity), quota=str(size))
+    ranked = derive(
+        drawn.where(f"{_PLACE} <= quota + {_MARGIN}"),
+        rank=f"row_number() OVER (PARTITION BY {listed(by)} ORDER BY draw)",
+    )
+    return ranked.where("rank <= quota").drop("draw", "quota", "rank")
 
 
 def mask_cutoffs(
@@ -58,9 +69,10 @@ def mask_cutoffs(
 ) -> DataFrame:
     """Per group, what `with_mask` needs to choose ``floor(n * rate)`` rows for every feature.
 
-    ``n_features``, ``rate`` and ``seed`` may be SQL that is constant within a group.
+    Rows need ``n``, the size of their group. ``n_features``, ``rate`` and ``seed`` may be SQL that
+    is constant within a group.
     """
-    cells = attach(rows, aggregate(rows, by, n="count(*)"), by).selectExpr(
+    cells = rows.selectExpr(
         *by,
         identity,
         "n",
@@ -71,25 +83,20 @@ def mask_cutoffs(
     return aggregate(cutoffs, by, cutoffs="sort_array(collect_list(struct(i, cutoff))).cutoff")
 
 
-def with_mask(
-    rows: DataFrame,
-    cutoffs: DataFrame,
-    by: Sequence[str],
-    identity: str,
-    seed: int | str = DEFAULT_SEED,
-) -> DataFrame:
-    """Add ``masked``, the positions of the features for which `mask_cutoffs` chose the row."""
+def with_mask(rows: DataFrame, identity: str, seed: int | str = DEFAULT_SEED) -> DataFrame:
+    """Turn each row's `mask_cutoffs` into ``masked``, the positions of its chosen features."""
     chosen = f"(cutoff, i) -> if({draw(seed, 'mask', 'i', identity)} <= cutoff, i, NULL)"
     masked = f"coalesce(array_compact(transform(cutoffs, {chosen})), array())"
-    return derive(attach(rows, cutoffs, by), masked=masked).drop("cutoffs")
+    return derive(rows, masked=masked).drop("cutoffs")
 
 
 def blank_exact_share(
     records: DataFrame, features: Features, rate: Amount, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Blank exactly ``floor(n * rate)`` cells of every feature, naming them in ``masked``."""
-    cutoffs = mask_cutoffs(records, (), "record_id", len(features.names), share(rate), seed)
-    return _blank(with_mask(records, cutoffs, (), "record_id", seed), features)
+    counted = attach(records, aggregate(records, (), n="count(*)"))
+    cutoffs = mask_cutoffs(counted, (), "record_id", len(features.names), share(rate), seed)
+    return _blank(with_mask(attach(records, cutoffs), "record_id", seed), features)
 
 
 def blank_by_chance(

@@ -81,12 +81,14 @@ class _ClassMeans:
     """The class means of all numbers. Sums are fixed-point, so a value leaves without a trace."""
 
     def __init__(self, n_numeric: int):
-        self.features = [({}, {}) for _ in range(n_numeric)]
+        self.features = [(position, {}, {}) for position in range(n_numeric)]
+        self.changed, self.latest = {}, [None] * n_numeric
 
     def count(self, label: str, values: Values, step: int) -> None:
         unit = step * _FIXED_POINT
-        for (sums, means), value in zip(self.features, values):
+        for (position, sums, means), value in zip(self.features, values):
             if value is not None:
+                self.changed[position] = means
                 total, n = sums.get(label, (0, 0))
                 total, n = sums[label] = total + int(value * unit), n + step
                 if n:
@@ -95,12 +97,12 @@ class _ClassMeans:
                     del sums[label], means[label]
 
     def scores(self) -> list[float | None]:
-        scores = []
-        for _, means in self.features:
+        for position, means in self.changed.items():
             ranked, n = sorted(means.values()), len(means)
             spread = dist(ranked, [sum(ranked) / n] * n) if n else None
-            scores.append(spread and spread * sqrt(n) / _FIXED_POINT)
-        return scores
+            self.latest[position] = spread and spread * sqrt(n) / _FIXED_POINT
+        self.changed.clear()
+        return self.latest
 
 
 class _ClassLevels:

@@ -117,20 +117,23 @@ def advance(
     A group starts from its ``state`` in ``states``, if it has one. With ``save``, the last row of
     each group carries the state after it in a column of that name.
     """
-    window = f"OVER (PARTITION BY {listed(group)} ORDER BY seq)"
-    opens = f"lag(seq) {window} IS NULL"
     carried = [column for column in rows.schema if column.name not in recurrence.consumes]
-    names = {column.name for column in carried}
+    names = [column.name for column in carried]
     computed = {name: f"_in_{name}" for name, sql in recurrence.inputs.items() if sql not in names}
-    spread = rows.repartition(tasks, *group)
-    started = spread.join(states, list(group), "left") if states else spread
-    # The window is also what obliges Spark to hand over each group together and in order.
-    marked = started.selectExpr(
-        *(quoted(column.name) for column in carried),
-        *(f"{recurrence.inputs[name]} AS {column}" for name, column in computed.items()),
-        f"if({opens}, {recurrence.settings_json}, NULL) AS _settings",
-        f"if({opens}, state, NULL) AS _state" if states else "string(NULL) AS _state",
-        f"lead(seq) {window} IS NULL AS _save" if save else "false AS _save",
+    # A state travels as one extra row without a `seq`, which sorts to the front of its group.
+    led = rows.unionByName(states, allowMissingColumns=True) if states else rows
+    # The window also obliges Spark to hand over each group together and in order.
+    window = f"OVER (PARTITION BY {listed(group)} ORDER BY seq)"
+    marked = (
+        led.repartition(tasks, *group)
+        .selectExpr(
+            *map(quoted, names),
+            *(f"{recurrence.inputs[name]} AS {column}" for name, column in computed.items()),
+            f"if(lag(seq) {window} IS NULL, {recurrence.settings_json}, NULL) AS _settings",
+            f"lag(state) {window} AS _state" if states else "string(NULL) AS _state",
+            f"lead(seq) {window} IS NULL AS _save" if save else "false AS _save",
+        )
+        .where("seq IS NOT NULL")
     )
     added = StructType.fromDDL(f"{recurrence.output_ddl}, state string")
     run = partial(

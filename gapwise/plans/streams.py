@@ -143,6 +143,19 @@ class Streams:
     def drop(self, *columns: str) -> "Streams":
         return self.transform(lambda rows: rows.drop(*columns))
 
+    def join(self, table: DataFrame) -> "Streams":
+        """Give every row the columns of its stream's one row in ``table``, or nulls without one.
+
+        Long streams are few (see `measure`), so their rows of the table are broadcast to them.
+        """
+        on, types = [key for key in self.keys if key in table.columns], dict(self.frame.dtypes)
+        short = self.short and self.short.join(table, on, "left")
+        if self.long is None:
+            return replace(self, short=short)
+        typed = derive(table, **{key: f"cast({quoted(key)} AS {types[key]})" for key in on})
+        few = F.broadcast(typed.where(self.sizes.is_long))
+        return replace(self, short=short, long=self.long.join(few, on, "left"))
+
     def repeat(self, /, **choices: Sequence[str]) -> "Streams":
         """Make one independent copy of every stream per combination of the given SQL values."""
         copies = self
@@ -182,11 +195,11 @@ class Streams:
         return self.by_length(whole, in_blocks)
 
     def overall(self, /, **totals: str) -> "Streams":
-        """Give every row the SQL aggregates of its whole stream."""
-        window = f"OVER (PARTITION BY {listed(self.keys)})"
+        """Give every row the SQL aggregates of its whole stream; for long ones, as `join` does."""
+        keys, window = list(self.keys), f"OVER (PARTITION BY {listed(self.keys)})"
         return self.by_length(
             lambda rows: derive(rows, **{name: f"{sql} {window}" for name, sql in totals.items()}),
-            lambda rows: rows.join(aggregate(rows, self.keys, **totals), list(self.keys)),
+            lambda rows: rows.join(F.broadcast(aggregate(rows, keys, **totals)), keys),
         )
 
     def sliding(

@@ -70,7 +70,7 @@ def acquire_sharded(spark: SparkSession, data_dir: str) -> DataFrame:
     observed, provider = observed_and_provider(spark, data_dir)
     daily, shard = derive(observed, event_day="date(event_ts)"), [*STREAM, "event_day"]
     filled = run_acquisition(daily, provider, scratch_folder(spark), keys=shard)
-    return purchase_totals(filled, shard)
+    return purchase_totals(filled, shard).drop("received")
 
 
 def acquire_configured(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,19 +78,11 @@ def acquire_configured(spark: SparkSession, data_dir: str) -> DataFrame:
     observed, provider = observed_and_provider(spark, data_dir)
     settings = STREAM_SETTINGS.read(spark, data_dir)
     filled = run_configured(observed, provider, settings, scratch_folder(spark))
-    accepted = with_rate(purchase_totals(filled, STREAM), settings).selectExpr(
-        *STREAM,
-        "'ok' AS status",
-        *("n_records", "n_requests", "n_approved", "n_bought", "spent"),
-        "double(n_records * budget_rate) AS received",
-    )
-    rejected = aggregate(
-        observed.where(LABELLED).join(rejected_settings(settings), list(STREAM), "semi"),
-        STREAM,
-        status="'rejected'",
-        n_records="count(DISTINCT record_id)",
-    )
-    return accepted.unionByName(rejected, allowMissingColumns=True)
+    totals = purchase_totals(filled, STREAM).drop("n_filled")
+    accepted = totals.selectExpr(*STREAM, "'ok' AS status", "* EXCEPT (stream_id)")
+    lengths = aggregate(observed.where(LABELLED), STREAM, n_records="count(DISTINCT record_id)")
+    rejected = lengths.join(rejected_settings(settings), list(STREAM), "semi")
+    return accepted.unionByName(derive(rejected, status="'rejected'"), allowMissingColumns=True)
 
 
 def acquire_with_plugins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +90,7 @@ def acquire_with_plugins(spark: SparkSession, data_dir: str) -> DataFrame:
     observed, provider = observed_and_provider(spark, data_dir)
     policy = Policy(scorer=MeanSpread, budget_policy=partial(RuleAccount, overdraft_rule))
     records = record_streams(observed, FEATURES, provider)
-    rated = records.transform(with_rate, STREAM_SETTINGS.read(spark, data_dir))
+    rated = with_rate(records, STREAM_SETTINGS.read(spark, data_dir))
     decided = acquire_records(
         rated, FEATURES, policy, keep=["record_id"], per_stream=["budget_rate"], keeps_values=False
     )

@@ -100,7 +100,7 @@ def gain_cutoff_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _entries(spark: SparkSession, data_dir: str) -> Streams:
     entries = budget.request_streams(REQUEST_LOG.read(spark, data_dir))
-    return entries.transform(budget.with_rate, STREAM_SETTINGS.read(spark, data_dir))
+    return budget.with_rate(entries, STREAM_SETTINGS.read(spark, data_dir))
 
 
 def _requests(decided: Streams, faced: str) -> DataFrame:

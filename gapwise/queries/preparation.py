@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwise.features import Features
-from gapwise.functions.sql import array, derive
+from gapwise.functions.sql import array, attach, derive
 from gapwise.jobs.datasets import DEFAULT_MISSING_RATE, export_drift_data_set, load_csv
 from gapwise.operators import encoding
 from gapwise.operators.costs import COST_SCHEDULES, scheduled_cost
@@ -124,7 +124,7 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = pin(encoding.vocabulary(records, ENCODED))
     names = levels.selectExpr(f"posexplode({encoding.DUMMY_NAMES}) AS (position, name)")
     publish(scratch_folder(spark), dummies=names)
-    encoded = encoding.one_hot(records.distinct(), ENCODED, levels)
+    encoded = encoding.one_hot(attach(records.distinct(), levels), ENCODED)
     return encoded.select("record_id", "dummies", "dummies_drop_first")
 
 
@@ -194,9 +194,8 @@ def feature_union(spark: SparkSession, data_dir: str) -> DataFrame:
     observed = INSTANCES.read(spark, data_dir)
     scaled = scale_running(record_streams(observed, FEATURES), FEATURES.numeric).frame
     vector = f"{array(FEATURES.numeric, 'double')} || cast(dummies AS array<double>)"
-    return encoding.one_hot(scaled, ENCODED, encoding.vocabulary(observed, ENCODED)).selectExpr(
-        "record_id", *STREAM, "seq", "label", f"{vector} AS features"
-    )
+    encoded = encoding.one_hot(attach(scaled, encoding.vocabulary(observed, ENCODED)), ENCODED)
+    return encoded.selectExpr("record_id", *STREAM, "seq", "label", f"{vector} AS features")
 
 
 def running_impute(spark: SparkSession, data_dir: str) -> DataFrame:

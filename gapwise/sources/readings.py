@@ -61,7 +61,8 @@ def flatten_samples(samples: DataFrame, lists: DataFrame) -> Streams:
     reading = finite(_last_reading("name"))
     return (
         order_streams(samples, DATASET, ["event_ts", "sample_id"])
-        .transform(lambda rows: _latest_first(rows).join(lists, DATASET, "left"))
+        .transform(_latest_first)
+        .join(lists)
         .select(
             "sample_id",
             "label",

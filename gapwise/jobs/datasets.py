@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gapwise.features import Features
 from gapwise.functions.draws import DEFAULT_SEED, draw
 from gapwise.functions.money import Amount
-from gapwise.functions.sql import aggregate, array, quoted, text
+from gapwise.functions.sql import aggregate, array, derive, text
 from gapwise.jobs.backtest import Predictor, evaluate, store_history
 from gapwise.jobs.experiments import outcomes
 from gapwise.operators.acquisition import acquire
@@ -16,21 +16,42 @@ from gapwise.operators.costs import COST_SCHEDULES
 from gapwise.operators.drift import drifting_records
 from gapwise.operators.encoding import DUMMY_NAMES, one_hot, vocabulary
 from gapwise.operators.history import SNAPSHOT_EVERY, run_history
+from gapwise.operators.records import packed, with_cells
 from gapwise.operators.sampling import mask_cutoffs, prepend_copy, share, with_mask
 from gapwise.operators.tree import predict_tree
 from gapwise.plans.cluster import pin
 from gapwise.plans.streams import Streams, order_streams
 from gapwise.policy import Policy
 from gapwise.sources.csv import CsvLayout, export_csv, infer_layout, parse_lines, read_export
-from gapwise.sources.readings import feature_lists, flatten_samples, labelled_samples
+from gapwise.sources.readings import feature_lists, flatten_samples, labelled_samples, order_samples
 from gapwise.sources.store import publish
 
 DEFAULT_MISSING_RATE = 0.25
 
 
+@dataclass(frozen=True)
+class Trial:
+    """How a complete data set is turned into a test of a policy.
+
+    Attributes:
+        missing_rate: The exact share of every feature that is hidden.
+        seed: Decides which cells are hidden and which record is copied to the front.
+        max_records: Use only so many records from the start of each data set; all if not given.
+        encode: Whether each dummy is hidden and bought on its own, or its whole category at once.
+    """
+
+    missing_rate: Amount = DEFAULT_MISSING_RATE
+    seed: int = DEFAULT_SEED
+    max_records: int | None = None
+    encode: bool = True
+
+    def __post_init__(self):
+        share(self.missing_rate)
+
+
 @dataclass(frozen=True)
 class DataSets:
-    """Ordered data sets whose ``rows`` have an ``identity`` column, a label and ``numbers``.
+    """Ordered data sets of packed ``rows``, which an ``identity`` column tells apart.
 
     ``names`` lists each one's ``features``. Numbers after the first ``n_scaled`` are dummies.
     """
@@ -56,37 +77,51 @@ def load_csv(lines: DataFrame, layout: CsvLayout, output: str) -> tuple[DataFram
     return stored["records"].read(), stored["quarantine"].read()
 
 
-def csv_data_sets(lines: DataFrame, layout: CsvLayout, output: str) -> DataSets:
+def csv_data_sets(
+    lines: DataFrame, layout: CsvLayout, output: str, trial: Trial = Trial()
+) -> DataSets:
     """Load CSV files as `load_csv` does, and encode each by its own levels."""
     records, _ = load_csv(lines, layout, output)
     features, file = layout.features, ["file_id"]
-    levels = pin(vocabulary(records, features.categorical, file))
-    numbers = array(map(quoted, features.numeric), "double")
-    rows = (
-        order_streams(records, file, ["line_no"])
-        .join(levels)
+    rows = order_streams(records, file, ["line_no"])
+    if trial.max_records is not None:
+        rows = rows.head(trial.max_records)
+        records = rows.frame
+    files = records.select(*file).distinct()
+    if not (trial.encode and features.categorical):
+        names = derive(files, features=features.name_array)
+        return DataSets(rows.select("line_no", *packed(features)), "line_no", names)
+
+    levels, numeric = pin(vocabulary(records, features.categorical, file)), Features(features.numeric)
+    encoded = (
+        rows.join(levels)
         .transform(one_hot, features.categorical)
-        .select("line_no", "label", f"{numbers} || cast(dummies AS array<double>) AS numbers")
+        .select("line_no", "dummies", *packed(numeric))
+        .derive(numbers="numbers || cast(dummies AS array<double>)")
+        .drop("dummies")
     )
-    names = f"{Features(features.numeric).name_array} || coalesce({DUMMY_NAMES}, array())"
-    files = records.select(*file).distinct().join(levels, file, "left")
-    lists = files.selectExpr(*file, f"{names} AS features")
-    return DataSets(rows, "line_no", lists, len(features.numeric))
+    all_names = f"{numeric.name_array} || coalesce({DUMMY_NAMES}, array()) AS features"
+    names = files.join(levels, file, "left").selectExpr(*file, all_names)
+    return DataSets(encoded, "line_no", names, len(features.numeric))
 
 
-def sample_data_sets(samples: DataFrame) -> DataSets:
+def sample_data_sets(samples: DataFrame, trial: Trial = Trial()) -> DataSets:
     """Flatten samples of named readings. Input of any other shape is refused."""
     labelled = labelled_samples(samples)
+    ordered = order_samples(labelled)
+    if trial.max_records is not None:
+        ordered = ordered.head(trial.max_records)
+        labelled = ordered.frame
     lists = pin(feature_lists(labelled))
-    return DataSets(flatten_samples(labelled, lists), "sample_id", lists)
+    rows = flatten_samples(ordered, lists).derive(levels=array([], "string"))
+    return DataSets(rows, "sample_id", lists)
 
 
 def backtest_csv(
     lines: DataFrame,
     target: str | CsvLayout,
     output: str,
-    missing_rate: Amount = DEFAULT_MISSING_RATE,
-    seed: int = DEFAULT_SEED,
+    trial: Trial = Trial(),
     policy: Policy = Policy(),
     predict: Predictor = predict_tree,
 ) -> DataFrame:
@@ -94,22 +129,19 @@ def backtest_csv(
 
     ``target`` is the class column, or a whole layout if the header is not to be inferred.
     """
-    rate = share(missing_rate)
     layout = target if isinstance(target, CsvLayout) else infer_layout(lines, target)
-    return _backtest(csv_data_sets(lines, layout, output), output, rate, seed, policy, predict)
+    return _backtest(csv_data_sets(lines, layout, output, trial), output, trial, policy, predict)
 
 
 def backtest_samples(
     samples: DataFrame,
     output: str,
-    missing_rate: Amount = DEFAULT_MISSING_RATE,
-    seed: int = DEFAULT_SEED,
+    trial: Trial = Trial(),
     policy: Policy = Policy(),
     predict: Predictor = predict_tree,
 ) -> DataFrame:
     """Like `backtest_csv`, for data sets of named readings."""
-    rate = share(missing_rate)
-    return _backtest(sample_data_sets(samples), output, rate, seed, policy, predict)
+    return _backtest(sample_data_sets(samples, trial), output, trial, policy, predict)
 
 
 def hide_values(data: DataSets, rate: str, seed: int | str) -> Streams:
@@ -123,15 +155,11 @@ def hide_values(data: DataSets, rate: str, seed: int | str) -> Streams:
     widths = data.names.selectExpr(*data_set, "size(features) AS n_features")
     counted = rows.select(identity).overall(n="count(*)").join(widths).frame
     cutoffs = pin(mask_cutoffs(counted, rows.keys, identity, "n_features", rate, seed))
-    no_levels = array([], "string")
     masked = rows.join(cutoffs).transform(with_mask, identity, seed)
     hidden = masked.derive(
-        numbers="transform(numbers, (value, i) -> if(array_contains(masked, i), NULL, value))",
-        true_numbers="numbers",
-        levels=no_levels,
-        true_levels=no_levels,
+        **with_cells("masked", "NULL", "NULL"), true_numbers="numbers", true_levels="levels"
     )
-    return prepend_copy(hidden, identity, {"numbers": "true_numbers"}, seed)
+    return prepend_copy(hidden, identity, {"numbers": "true_numbers", "levels": "true_levels"}, seed)
 
 
 def sweep_missingness(
@@ -173,14 +201,14 @@ def export_drift_data_set(
 
 
 def _backtest(
-    data: DataSets, output: str, rate: str, seed: int, policy: Policy, predict: Predictor
+    data: DataSets, output: str, trial: Trial, policy: Policy, predict: Predictor
 ) -> DataFrame:
     keys = list(data.rows.keys)
-    hidden = hide_values(data, rate, seed)
+    hidden = hide_values(data, share(trial.missing_rate), trial.seed)
     decided = acquire(hidden, policy, snapshot_every=SNAPSHOT_EVERY, n_scaled=data.n_scaled)
-    keep = [data.identity, "copied", "masked", "size(numbers) AS n_features"]
+    keep = [data.identity, "copied", "masked", "size(numbers) + size(levels) AS n_features"]
     steps = pin(evaluate(decided, predict, keep).frame)
-    settings = policy.describe() | {"missing_rate": rate, "mask_seed": seed}
+    settings = policy.describe() | {f"trial_{name}": value for name, value in vars(trial).items()}
     store_history(run_history(steps, keys, "n_features"), keys, data.names, output, settings)
     named = steps.where("seq > 0").join(data.names, keys, "left")
     return named.selectExpr(

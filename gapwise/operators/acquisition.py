@@ -21,7 +21,7 @@ from gapwise.functions.numbers import SCORE_UNITS, comparable
 from gapwise.functions.sql import derive
 from gapwise.operators.budget import approve, approve_at_one_price
 from gapwise.operators.costs import cost_array, scheduled_cost
-from gapwise.operators.records import PACKED_GAPS, PACKED_INPUTS, PACKED_WIDTHS, packed
+from gapwise.operators.records import PACKED_GAPS, PACKED_INPUTS, PACKED_WIDTHS, packed, with_cells
 from gapwise.operators.scaling import ObservedRange
 from gapwise.operators.scorers import Values
 from gapwise.operators.selection import with_picks, with_request
@@ -53,7 +53,7 @@ def acquire_records(
     """
     settings = [name for name in per_stream if name not in records.keys]
     columns = [*keep, *settings, *packed(features, truth=True)]
-    if policy.feedback or policy.scorer == "random" or per_stream:
+    if policy.feedback or policy.scorer != "aed" or per_stream:
         rows = records.select(*columns)
         return acquire(rows, policy, per_stream, snapshot_every, keeps_values=keeps_values)
     costs = policy.costs(len(features.names))
@@ -111,13 +111,8 @@ def acquire_by_merits(
 
 def fill_packed(records: DataFrame) -> DataFrame:
     """Copy the ``bought`` values from a packed record's twins, which are dropped."""
-    number = "(v, i) -> if(array_contains(bought, i), true_numbers[i], v)"
-    level = "(v, i) -> if(array_contains(bought, size(numbers) + i), true_levels[i], v)"
-    return derive(
-        records,
-        numbers=f"if(approved, transform(numbers, {number}), numbers)",
-        levels=f"if(approved, transform(levels, {level}), levels)",
-    ).drop(*TRUTH_INPUTS)
+    filled = derive(records, **with_cells("bought", "true_numbers[i]", "true_levels[i]"))
+    return filled.drop(*TRUTH_INPUTS)
 
 
 def feature_columns(features: Features) -> list[str]:
@@ -149,8 +144,8 @@ def buying(
     keeps_values: bool = True,
 ) -> Recurrence:
     """The closed loop as a recurrence over packed records; the arguments are as for `acquire`."""
-    if policy.scorer == "random" or not policy.feedback:
-        raise ValueError("this job needs a policy whose scorer learns from bought values")
+    if policy.scorer == "random":
+        raise ValueError("the random scorer runs only on stored records under one shared policy")
     return Recurrence(
         partial(Buyer, policy, snapshot_every, n_scaled),
         inputs=PACKED_INPUTS | TRUTH_INPUTS,
@@ -212,7 +207,7 @@ class Buyer(Stepper):
         if picks:
             cost = sum([self.costs[i] for i in picks])
             approved = self.account.request(self.seen, gain, cost)
-        if approved:
+        if approved and self.policy.feedback:
             for i in picks:
                 values[i] = offered[i]
         self.scorer.learn(label, values)

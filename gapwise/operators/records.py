@@ -109,3 +109,13 @@ def packed(features: Features, truth: bool = False) -> list[str]:
         columns.append(f"{array(numbers, 'double')} AS {column_of('numbers')}")
         columns.append(f"{array(levels, 'string')} AS {column_of('levels')}")
     return columns
+
+
+def with_cells(positions: str, number: str, level: str) -> dict[str, str]:
+    """SQL for ``numbers`` and ``levels`` with new values, by index ``i``, at feature positions."""
+    numbers = f"(v, i) -> if(array_contains({positions}, i), {number}, v)"
+    levels = f"(v, i) -> if(array_contains({positions}, size(numbers) + i), {level}, v)"
+    return {
+        name: f"if(size({positions}) > 0, transform({name}, {change}), {name})"
+        for name, change in (("numbers", numbers), ("levels", levels))
+    }

@@ -118,8 +118,12 @@ def advance(
     each group carries the state after it in a column of that name.
     """
     carried = [column for column in rows.schema if column.name not in recurrence.consumes]
-    names = [column.name for column in carried]
-    computed = {name: f"_in_{name}" for name, sql in recurrence.inputs.items() if sql not in names}
+    # Each expression is sent once and goes by its position, which any column name survives.
+    sent = [quoted(column.name) for column in carried]
+    inputs = {
+        name: quoted(sql) if quoted(sql) in sent else sql for name, sql in recurrence.inputs.items()
+    }
+    sent = list(dict.fromkeys([*sent, *inputs.values()]))
     # A state travels as one extra row without a `seq`, which sorts to the front of its group.
     led = rows.unionByName(states, allowMissingColumns=True) if states else rows
     # The window also obliges Spark to hand over each group together and in order.
@@ -127,8 +131,8 @@ def advance(
     marked = (
         led.repartition(tasks, *group)
         .selectExpr(
-            *map(quoted, names),
-            *(f"{recurrence.inputs[name]} AS {column}" for name, column in computed.items()),
+            *(f"{sql} AS _{position}" for position, sql in enumerate(sent)),
+            "seq",
             f"if(lag(seq) {window} IS NULL, {recurrence.settings_json}, NULL) AS _settings",
             f"lag(state) {window} AS _state" if states else "string(NULL) AS _state",
             f"lead(seq) {window} IS NULL AS _save" if save else "false AS _save",
@@ -136,12 +140,8 @@ def advance(
         .where("seq IS NOT NULL")
     )
     added = StructType.fromDDL(f"{recurrence.output_ddl}, state string")
-    run = partial(
-        _run_batches,
-        replace(recurrence, inputs=recurrence.inputs | computed),
-        len(carried),
-        to_arrow_schema(added),
-    )
+    positions = {name: sent.index(sql) for name, sql in inputs.items()}
+    run = partial(_run_batches, recurrence, positions, len(carried), to_arrow_schema(added))
     advanced = marked.mapInArrow(run, StructType(carried + added.fields))
     return recurrence.with_money(advanced if save else advanced.drop("state"))
 
@@ -192,12 +192,15 @@ def _plain(value: Resumable | np.ndarray) -> object:
 
 
 def _run_batches(
-    recurrence: Recurrence, n_carried: int, added: pa.Schema, batches: Iterator[pa.RecordBatch]
+    recurrence: Recurrence,
+    positions: Mapping[str, int],
+    n_carried: int,
+    added: pa.Schema,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Run a partition. Here the recurrence's inputs are plain columns of the batches."""
     stepper = None
     for batch in filter(len, batches):
-        inputs = {name: _slicer(batch[column]) for name, column in recurrence.inputs.items()}
+        inputs = {name: _slicer(batch[position]) for name, position in positions.items()}
         settings, saved, save = (
             batch[name].to_numpy(zero_copy_only=False) for name in ("_settings", "_state", "_save")
         )

@@ -20,7 +20,9 @@ SPLIT_SETTING = "spark.gapwise.minRowsToSplit"
 DEFAULT_SPLIT_ROWS = 20_000
 MAX_BLOCK_ROWS = 250_000
 MAX_TASK_ROWS = 5_000_000
-BLOCKS_PER_TASK = 4
+LONG_STREAMS_PER_TASK = 4
+# Blocks reach their tasks by hash, which only evens out when there are several for each.
+BLOCKS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ def measure(rows: DataFrame, keys: Sequence[str]) -> Sizes:
     """
     spark = rows.sparkSession
     width, split_rows = shuffle_width(spark), _split_rows(spark)
-    most_long = BLOCKS_PER_TASK * width
+    most_long = LONG_STREAMS_PER_TASK * width
     fingerprint = f"xxhash64({listed(keys)})"
     keyless = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)
     largest = (
@@ -61,12 +63,9 @@ def measure(rows: DataFrame, keys: Sequence[str]) -> Sizes:
     limit = max(split_rows, total // most_long)
     long = ", ".join(f"{stream}L" for stream, n in lengths.items() if n > limit)
     busy_tasks = min(width, max(spark.sparkContext.defaultParallelism, total // split_rows))
-    return Sizes(
-        longest=max(lengths.values(), default=0),
-        block_rows=min(limit, MAX_BLOCK_ROWS),
-        tasks=max(busy_tasks, total // MAX_TASK_ROWS),
-        is_long=f"{fingerprint} IN ({long})" if long else None,
-    )
+    longest, tasks = max(lengths.values(), default=0), max(busy_tasks, total // MAX_TASK_ROWS)
+    is_long = f"{fingerprint} IN ({long})" if long else None
+    return Sizes(longest, _block_rows(spark, longest, tasks), tasks, is_long)
 
 
 @dataclass(frozen=True)
@@ -143,6 +142,11 @@ class Streams:
     def drop(self, *columns: str) -> "Streams":
         return self.transform(lambda rows: rows.drop(*columns))
 
+    def head(self, n: int) -> "Streams":
+        """The first ``n`` rows of every stream."""
+        sizes = replace(self.sizes, longest=min(self.sizes.longest, max(n, 1)))
+        return replace(self.where(f"seq < {n}"), sizes=sizes)
+
     def join(self, table: DataFrame) -> "Streams":
         """Give every row the columns of its stream's one row in ``table``, or nulls without one.
 
@@ -258,8 +262,12 @@ def order_table(rows: DataFrame, order: Sequence[str]) -> Streams:
     tasks = shuffle_width(spark)
     long = _number_in_ranges(derive(rows, _table="0"), keys, order, tasks)
     n_rows = long.count()
-    block_rows = max(_split_rows(spark), n_rows // (BLOCKS_PER_TASK * tasks))
-    return Streams(keys, Sizes(n_rows, min(block_rows, MAX_BLOCK_ROWS), tasks, "true"), None, long)
+    return Streams(keys, Sizes(n_rows, _block_rows(spark, n_rows, tasks), tasks, "true"), None, long)
+
+
+def _block_rows(spark: SparkSession, longest: int, tasks: int) -> int:
+    even = longest // (BLOCKS_PER_TASK * tasks)
+    return min(max(even, _split_rows(spark) // 4, 1), MAX_BLOCK_ROWS)
 
 
 def _split_rows(spark: SparkSession) -> int:

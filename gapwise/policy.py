@@ -68,8 +68,6 @@ class Policy:
             value = getattr(self, name)
             if value is not None and Decimal(str(value)) < minimum:
                 raise ValueError(f"{name} must be at least {minimum}, not {value}")
-        if callable(self.scorer) and not self.feedback:
-            raise ValueError("a scorer of your own learns from bought values, so it needs feedback")
 
     def costs(self, n_features: int) -> list[Decimal]:
         """The price of each feature."""

@@ -29,6 +29,7 @@ from gapwise.sources.readings import (
     feature_positions,
     flatten_samples,
     labelled_samples,
+    order_samples,
 )
 from gapwise.sources.store import publish
 from gapwise.sources.tables import (
@@ -71,7 +72,7 @@ def records_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = labelled_samples(SPARSE_RECORDS.read(spark, data_dir))
     lists = pin(feature_lists(samples))
     publish(scratch_folder(spark), features=feature_positions(lists))
-    return flatten_samples(samples, lists).frame.selectExpr(
+    return flatten_samples(order_samples(samples), lists).frame.selectExpr(
         "sample_id", "dataset_id", "seq", "label", "numbers AS readings"
     )
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gapwise.features import Features
+from gapwise.features import RECORD_COLUMNS, Features
 from gapwise.functions.numbers import finite
 from gapwise.functions.sql import aggregate, derive, quoted, text
 from gapwise.plans.streams import order_streams
@@ -34,7 +34,10 @@ _ROWS_PER_FILE = 1_000_000
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """The header that files must have, which of its columns are numbers, and the class column."""
+    """The header that files must have, which of its columns are numbers, and the class column.
+
+    Columns that identify or order a record, such as an exported ``seq``, are not features.
+    """
 
     header: tuple[str, ...]
     numeric: tuple[str, ...]
@@ -47,7 +50,7 @@ class CsvLayout:
 
     @property
     def features(self) -> Features:
-        names = [name for name in self.header if name != self.target]
+        names = [name for name in self.header if name not in (self.target, *RECORD_COLUMNS)]
         return Features(
             tuple(name for name in names if name in self.numeric),
             tuple(name for name in names if name not in self.numeric),

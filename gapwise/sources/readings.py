@@ -56,19 +56,16 @@ def feature_positions(lists: DataFrame) -> DataFrame:
     )
 
 
-def flatten_samples(samples: DataFrame, lists: DataFrame) -> Streams:
-    """Order each data set and give every sample ``numbers``, with one slot per feature."""
-    reading = finite(_last_reading("name"))
-    return (
-        order_streams(samples, DATASET, ["event_ts", "sample_id"])
-        .transform(_latest_first)
-        .join(lists)
-        .select(
-            "sample_id",
-            "label",
-            f"coalesce(transform(features, name -> {reading}), array()) AS numbers",
-        )
-    )
+def order_samples(samples: DataFrame) -> Streams:
+    """Each data set's distinct samples in the order they were taken."""
+    return order_streams(samples, DATASET, ["event_ts", "sample_id"])
+
+
+def flatten_samples(samples: Streams, lists: DataFrame) -> Streams:
+    """Give every sample ``numbers``, with one slot per feature of its data set."""
+    numbers = f"coalesce(transform(features, name -> {finite(_last_reading('name'))}), array())"
+    listed = samples.transform(_latest_first).join(lists)
+    return listed.select("sample_id", "label", f"{numbers} AS numbers")
 
 
 def present_readings(samples: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Decide which missing values are worth paying for. Input tables are Parquet unless said otherwise."""
+"""Decide which missing values are worth paying for. Input tables are read as Parquet."""
 
 import inspect
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
@@ -34,9 +34,10 @@ from gapwise.streaming.buying import acquire_in_event_order, acquire_on_arrival
 from gapwise.streaming.outputs import Outputs
 
 CLASSIFIERS = {"bayes": predict_naive_bayes, "tree": predict_tree}
+_TOPICS = (acquisition, backtests, budgets, live, prediction, preparation, scoring, selection)
 QUERIES = {
     name: function
-    for module in (acquisition, backtests, budgets, live, prediction, preparation, scoring, selection)
+    for module in _TOPICS
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

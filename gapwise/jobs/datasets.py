@@ -19,7 +19,7 @@ from gapwise.operators.history import SNAPSHOT_EVERY, run_history
 from gapwise.operators.records import packed, with_cells
 from gapwise.operators.sampling import mask_cutoffs, prepend_copy, share, with_mask
 from gapwise.operators.tree import predict_tree
-from gapwise.plans.cluster import pin
+from gapwise.plans.cluster import look_up, pin
 from gapwise.plans.streams import Streams, order_streams
 from gapwise.policy import Policy
 from gapwise.sources.csv import CsvLayout, export_csv, infer_layout, parse_lines, read_export
@@ -92,7 +92,8 @@ def csv_data_sets(
         names = derive(files, features=features.name_array)
         return DataSets(rows.select("line_no", *packed(features)), "line_no", names)
 
-    levels, numeric = pin(vocabulary(records, features.categorical, file)), Features(features.numeric)
+    levels = pin(vocabulary(records, features.categorical, file))
+    numeric = Features(features.numeric)
     encoded = (
         rows.join(levels)
         .transform(one_hot, features.categorical)
@@ -159,7 +160,8 @@ def hide_values(data: DataSets, rate: str, seed: int | str) -> Streams:
     hidden = masked.derive(
         **with_cells("masked", "NULL", "NULL"), true_numbers="numbers", true_levels="levels"
     )
-    return prepend_copy(hidden, identity, {"numbers": "true_numbers", "levels": "true_levels"}, seed)
+    unblanked = {"numbers": "true_numbers", "levels": "true_levels"}
+    return prepend_copy(hidden, identity, unblanked, seed)
 
 
 def sweep_missingness(
@@ -210,7 +212,7 @@ def _backtest(
     steps = pin(evaluate(decided, predict, keep).frame)
     settings = policy.describe() | {f"trial_{name}": value for name, value in vars(trial).items()}
     store_history(run_history(steps, keys, "n_features"), keys, data.names, output, settings)
-    named = steps.where("seq > 0").join(data.names, keys, "left")
+    named = look_up(steps.where("seq > 0"), data.names, keys, "left")
     return named.selectExpr(
         *keys,
         "seq AS step",

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from gapwise.features import Features
 from gapwise.functions.sql import derive
 from gapwise.operators.acquisition import BOUGHT, buying, decision_columns, feature_columns
-from gapwise.operators.records import EVENT_ORDER, LABELLED, STREAM, clean, packed, with_truth
+from gapwise.operators.records import EVENT_ORDER, STREAM, packed, record_streams
 from gapwise.operators.selection import NO_PICKS
 from gapwise.plans.cluster import pin, side_by_side
 from gapwise.plans.recurrence import scan
-from gapwise.plans.streams import order_streams
+from gapwise.plans.streams import Streams
 from gapwise.policy import Policy
 from gapwise.sources.store import StoredTable
 
@@ -54,32 +54,29 @@ def _decide(
     policy: Policy,
     saved: DataFrame | None,
 ) -> DataFrame:
-    def punctual(records: DataFrame) -> DataFrame:
-        return with_truth(_with_progress(records, saved).where("NOT late"), provider, features)
-
-    labelled = clean(load.where(LABELLED), features)
+    records = _with_progress(record_streams(load, features, provider), saved)
     keep = [*EVENT_ORDER, "late", "n_decided", *feature_columns(features)]
-    on_time = order_streams(labelled, STREAM, EVENT_ORDER, punctual)
+    on_time = records.where("NOT late").derive(seq="seq - n_late")
     decided = scan(
         on_time.select(*keep, *packed(features, truth=True)),
         buying(policy, keeps_values=False),
         states=saved and saved.select(*STREAM, "state"),
         save=True,
+    ).derive(seq="seq + n_decided")
+    late = records.frame.where("late").selectExpr(
+        *STREAM, *keep, "string(label) AS label", f"{NO_PICKS} AS picks", "false AS approved"
     )
-    overtaken = _with_progress(labelled, saved).where("late").dropDuplicates(["record_id"])
-    late = derive(overtaken, label="string(label)", picks=NO_PICKS, approved="false")
-    both = decided.derive(seq="seq + n_decided").frame.unionByName(late, allowMissingColumns=True)
-    return derive(both, bought=BOUGHT).selectExpr(
+    both = derive(decided.frame.unionByName(late, allowMissingColumns=True), bought=BOUGHT)
+    return both.selectExpr(
         *STREAM, *EVENT_ORDER, "late", "seq", "label", *decision_columns(features), "state"
     )
 
 
-def _with_progress(records: DataFrame, saved: DataFrame | None) -> DataFrame:
-    """Add how many records of each stream were decided before, and whether one is ``late``."""
+def _with_progress(records: Streams, saved: DataFrame | None) -> Streams:
+    """Mark the ``late`` records, which lead their stream, and count those decided before."""
     if saved is None:
-        return derive(records, late="false", n_decided="0L")
-    return derive(
-        records.join(saved.drop("state"), list(STREAM), "left"),
-        late=f"coalesce({_POSITION} <= last_record, false)",
-        n_decided="coalesce(n_decided, 0)",
-    ).drop("last_record")
+        return records.derive(late="false", n_late="0", n_decided="0L")
+    compared = records.join(saved.drop("state")).derive(
+        late=f"coalesce({_POSITION} <= last_record, false)", n_decided="coalesce(n_decided, 0)"
+    )
+    return compared.overall(n_late="count_if(late)")

@@ -21,6 +21,7 @@ from gapwise.operators.records import (
 from gapwise.operators.selection import with_picks, with_request
 from gapwise.operators.separation import PRESENT, table_merits
 from gapwise.operators.sliding import DEFAULT_WINDOW, sliding_merits
+from gapwise.plans.cluster import look_up
 from gapwise.plans.streams import Running, order_table
 from gapwise.sources.store import StoredTable, publish
 
@@ -78,7 +79,8 @@ def plan_pooled_budget(
         *STREAM, "feature_idx", "merit", "greatest(cost, 0) AS cost"
     )
     gaps = to_cells(records, features, ["record_id", *STREAM]).where(f"NOT {PRESENT}")
-    candidates = derive(gaps.join(merits, [*STREAM, "feature_idx"]), turn=f"-{comparable('merit')}")
+    rated = look_up(gaps.drop("num", "cat"), merits, [*STREAM, "feature_idx"])
+    candidates = derive(rated, turn=f"-{comparable('merit')}")
     queue = order_table(candidates, ["turn", "record_id", "feature_idx"])
     budget = aggregate(records, (), budget=f"count(*) * {money(budget_rate)}")
     purchases = (

@@ -26,7 +26,7 @@ def predict_daily(
     """Predict each ``event_day`` from earlier days: the last ``lookback`` with data, or all.
 
     A number gives its value, 0 for a gap, and a flag for the gap. Each level that was common on an
-    earlier day gives a flag. Stores and gives the ``predictions``, and stores each day's ``metrics``.
+    earlier day gives a flag. Stores the ``predictions``, which it gives, and daily ``metrics``.
     """
     features = Features.of(observed)
     examples = distinct_records(observed.where(LABELLED), features).selectExpr(
@@ -39,8 +39,9 @@ def predict_daily(
     numbers = Features(features.numeric).each("nvl(double({value}), 0D), double({value} IS NULL)")
 
     def vector(day: date) -> str:
-        flags = [f"{quoted(name)} <=> {text(level)}" for name, level, debut in common if debut < day]
-        return array(["0D", *numbers, *(f"double({flag})" for flag in flags)], "double")
+        known = [(name, level) for name, level, debut in common if debut < day]
+        flags = [f"double({quoted(name)} <=> {text(level)})" for name, level in known]
+        return array(["0D", *numbers, *flags], "double")
 
     predicted = predict_by_period(examples, classifier, vector, lookback)
     return _store(predicted, "record_id", "event_day", output)

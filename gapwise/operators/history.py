@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from gapwise.functions.numbers import comparable
 from gapwise.functions.sql import aggregate, derive
 from gapwise.operators.selection import RANKING
+from gapwise.plans.cluster import look_up
 from gapwise.plans.streams import Running, Streams, order_streams
 
 SNAPSHOT_EVERY = 10
@@ -56,9 +57,8 @@ def merit_series(history: DataFrame, keep: Sequence[str], names: str) -> DataFra
 
 def active_series(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The merit series of the features that were ever active in their stream."""
-    return series.join(
-        series.where(_IS_ACTIVE).select(*keys, "feature").distinct(), [*keys, "feature"], "semi"
-    )
+    feature = [*keys, "feature"]
+    return look_up(series, series.where(_IS_ACTIVE).select(*feature).distinct(), feature, "semi")
 
 
 def merit_spread(series: DataFrame, keys: Sequence[str]) -> DataFrame:

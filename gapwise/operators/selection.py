@@ -53,7 +53,8 @@ def picks_of(strategy: str, k: int) -> str:
     if strategy == "k-best":
         return best
     raises_mean = f"{comparable('merits[i]')} > {comparable(quality('taken'))}"
-    return f"aggregate({best}, {NO_PICKS}, (taken, i) -> if({raises_mean}, taken || array(i), taken))"
+    take = f"(taken, i) -> if({raises_mean}, taken || array(i), taken)"
+    return f"aggregate({best}, {NO_PICKS}, {take})"
 
 
 def with_picks(rows: DataFrame, strategy: str, k: int) -> DataFrame:

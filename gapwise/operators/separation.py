@@ -19,6 +19,7 @@ from gapwise.functions.numbers import comparable, ratio
 from gapwise.functions.sql import aggregate, derive, listed, quoted
 from gapwise.operators.costs import with_merit
 from gapwise.operators.records import LABELLED, clean, to_cells
+from gapwise.plans.cluster import look_up
 
 FEATURE = ("feature_idx", "feature")
 PRESENT = "(num IS NOT NULL OR cat IS NOT NULL)"
@@ -51,7 +52,7 @@ def class_statistics(cells: DataFrame, by: Sequence[str]) -> DataFrame:
 def level_shares(statistics: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add each level's ``share`` of its class, and the class's ``n_levels``."""
     levels = statistics.where("cat IS NOT NULL")
-    return derive(levels.join(_class_sizes(levels, by), [*by, "label"]), share="n / n_values")
+    return derive(look_up(levels, _class_sizes(levels, by), [*by, "label"]), share="n / n_values")
 
 
 def numeric_separation(statistics: DataFrame, by: Sequence[str], scaled: bool) -> DataFrame:
@@ -115,7 +116,7 @@ def table_merits(
 ) -> DataFrame:
     """Each feature's ``score`` and ``merit`` over a whole table, or per value of ``by``.
 
-    ``measure(cells, by)`` may be any function that turns present cells into one ``score`` per group.
+    ``measure(cells, by)`` may be any function that turns cells into one ``score`` per group.
     """
     scores = measure(labelled_cells(records, features, by), [*by, *FEATURE])
     return with_merit(scores, prices, "score")
@@ -129,7 +130,7 @@ def rank_features(scores: DataFrame, by: Sequence[str], score: str = "merit") ->
 
 
 def _class_sizes(levels: DataFrame, by: Sequence[str]) -> DataFrame:
-    # Both figures read `n`, so every user of the counts has the same plan and Spark makes them once.
+    # Both figures read `n`, so all users of the counts share a plan and Spark makes them once.
     return aggregate(levels, [*by, "label"], n_values="sum(n)", n_levels="count_if(n > 0)")
 
 

@@ -27,6 +27,15 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], object]]) -
         return [action.result() for action in running]
 
 
+def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a summary with one row per key, where one key may hold many of the rows.
+
+    Adaptive execution broadcasts the summary if it proves small, and splits hot keys otherwise.
+    It can split only when both sides are freshly shuffled, so the summary gives up its layout.
+    """
+    return rows.join(table.hint("rebalance"), list(on), how)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder in the shared checkpoint area. It lasts as long as the application."""
     folder = Folder(spark, f"{_scratch_root(spark)}/gapwise-{uuid.uuid4().hex}")

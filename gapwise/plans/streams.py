@@ -262,7 +262,8 @@ def order_table(rows: DataFrame, order: Sequence[str]) -> Streams:
     tasks = shuffle_width(spark)
     long = _number_in_ranges(derive(rows, _table="0"), keys, order, tasks)
     n_rows = long.count()
-    return Streams(keys, Sizes(n_rows, _block_rows(spark, n_rows, tasks), tasks, "true"), None, long)
+    sizes = Sizes(n_rows, _block_rows(spark, n_rows, tasks), tasks, is_long="true")
+    return Streams(keys, sizes, None, long)
 
 
 def _block_rows(spark: SparkSession, longest: int, tasks: int) -> int:

@@ -21,6 +21,7 @@ from gapwise.operators.separation import (
     rank_features,
     table_merits,
 )
+from gapwise.plans.cluster import look_up
 from gapwise.sources.readings import (
     DATASET,
     feature_lists,
@@ -134,14 +135,10 @@ def sparse_k_best(spark: SparkSession, data_dir: str) -> DataFrame:
     rankings = aggregate(merits, DATASET, ranking=f"sort_array(collect_list({entry}))")
     contenders = f"slice(ranking, 1, size(known) + {SPARSE_PICKS})"
     absent = f"filter({contenders}, ranked -> NOT array_contains(known, ranked.feature))"
-    picks = f"posexplode(slice({absent}, 1, {SPARSE_PICKS})) AS (i, picked)"
-    return (
-        present_readings(samples)
-        .selectExpr("sample_id", *DATASET, "entries.feature AS known")
-        .join(rankings, DATASET)
-        .selectExpr("sample_id", *DATASET, picks)
-        .selectExpr("sample_id", "picked.feature", *DATASET, "i + 1 AS pick", "picked.merit")
-    )
+    picks = f"posexplode(slice({absent}, 1, {SPARSE_PICKS})) AS (i, best)"
+    known = present_readings(samples).selectExpr("sample_id", *DATASET, "entries.feature AS known")
+    picked = look_up(known, rankings, DATASET).selectExpr("sample_id", *DATASET, picks)
+    return picked.selectExpr("sample_id", "best.feature", *DATASET, "i + 1 AS pick", "best.merit")
 
 
 def _stream_statistics(spark: SparkSession, data_dir: str, features: Features) -> DataFrame:

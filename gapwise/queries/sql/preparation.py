@@ -79,7 +79,7 @@ FROM ranged GROUP BY ALL"""
 IMPUTED_RECORDS = f"""
 WITH {RECORDS},
 imputed AS (
-    SELECT *, coalesce(num, avg(num) OVER (PARTITION BY stream_id, feature ORDER BY seq)) AS observed
-    FROM cells)
+    SELECT *, coalesce(num, avg(num) OVER w) AS observed
+    FROM cells WINDOW w AS (PARTITION BY stream_id, feature ORDER BY seq))
 SELECT record_id, stream_id, seq, {_OBSERVED}, count(observed) FILTER (gap)::INTEGER AS n_imputed
 FROM imputed GROUP BY ALL"""

@@ -4,7 +4,8 @@ NAMES = "['x', 'y', 'mass', 'tilt', 'pores', 'color', 'shape', 'maker']"
 
 _FINITE = """
     CASE WHEN isfinite(x) THEN x END AS x, CASE WHEN isfinite(y) THEN y END AS y,
-    CASE WHEN isfinite(mass) THEN mass END AS mass, CASE WHEN isfinite(tilt) THEN tilt END AS tilt"""
+    CASE WHEN isfinite(mass) THEN mass END AS mass,
+    CASE WHEN isfinite(tilt) THEN tilt END AS tilt"""
 
 _AS_CELLS = f"""
     unnest(range(8))::INTEGER AS feature_idx, unnest({NAMES}) AS feature,
@@ -58,7 +59,8 @@ def scores(cells: str, by: str) -> str:
     """Defines ``scores``: the class separation of each group, summed over its pairs of classes."""
     return f"""
 scored_cells AS (SELECT {by}, label, num, cat FROM {cells}),
-means AS (SELECT {by}, label, avg(num) AS mean FROM scored_cells WHERE num IS NOT NULL GROUP BY ALL),
+means AS (
+    SELECT {by}, label, avg(num) AS mean FROM scored_cells WHERE num IS NOT NULL GROUP BY ALL),
 shares AS (
     SELECT {by}, label, cat, count(*) / sum(count(*)) OVER (PARTITION BY {by}, label) AS share
     FROM scored_cells WHERE cat IS NOT NULL GROUP BY {by}, label, cat),

@@ -148,7 +148,8 @@ def decide(
         seen.append(learned | {name: scale(learned[name], ends[name]) for name in scaled})
         request = {"picks": picks, "total_cost": cost, "gain": gain, "approved": approved}
         outcome = {"bought": picks if approved else [], "spent": budget.spent, "observed": row}
-        decided.append(filled | request | outcome | {"seq": seq, "scores": scores, "merits": merits})
+        rating = {"seq": seq, "scores": scores, "merits": merits}
+        decided.append(filled | rating | request | outcome)
     return decided
 
 
@@ -160,10 +161,10 @@ def default_runs(tables):
 @cache
 def observed_runs(tables):
     """Every stream at list prices, with merits from the last 100 observed records."""
-    costs = {name: tables.prices[name] for name in NAMES}
+    costs, score = {name: tables.prices[name] for name in NAMES}, window_scores(100)
     return {
         key: decide(
-            stream, Budget("simple", tables.rate(key)), window_scores(100), costs=costs, feedback=False
+            stream, Budget("simple", tables.rate(key)), score, costs=costs, feedback=False
         )
         for key, stream in tables.streams.items()
     }

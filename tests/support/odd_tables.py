@@ -17,7 +17,7 @@ ENTRIES = pa.list_(pa.struct({"feature": pa.string(), "reading": pa.float64()}))
 START = datetime(2025, 3, 8, 22)
 HOUR, TICK = timedelta(hours=1), timedelta(microseconds=1)
 ODD_TEXTS = [
-    *("", " ", " red", "Red", "NULL", "NaN", "0042", "é", "é", "ｏ", "🔷", "#1", "it's"),
+    *("", " ", " red", "Red", "NULL", "NaN", "0042", "é", "e\u0301", "ｏ", "🔷", "#1", "it's"),
     *('say "hi"', '"', '""', "a,b", "back\\slash\\", "two\nlines", "cr\r\nlf", "cr\r", "x" * 4000),
 ]
 # Deliberately damaged lines, next to well-formed ones that look damaged.
@@ -51,7 +51,8 @@ def write_odd_tables(folder):
         ),
         "csv_lines": ({"file_id": ID, "line_no": ID, "line_text": text}, _lines(dice)),
         "sparse_records": (
-            {"sample_id": ID, "dataset_id": ID, "event_ts": TIME, "label": text, "entries": ENTRIES},
+            {"sample_id": ID, "dataset_id": ID, "event_ts": TIME}
+            | {"label": text, "entries": ENTRIES},
             _with_copies(dice, _samples(dice, ids)),
         ),
         "request_log": (
@@ -70,7 +71,8 @@ def write_odd_tables(folder):
     }
     for name, (columns, rows) in tables.items():
         shuffled = [dict(zip(columns, row, strict=True)) for row in dice.sample(rows, len(rows))]
-        pq.write_table(pa.Table.from_pylist(shuffled, pa.schema(columns)), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(shuffled, pa.schema(columns))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -209,5 +211,6 @@ def _vectors(dice):
     vectors = [(-1, None, 1), (-2, [], 2), (-3, [9.0] * 9, None), (-4, [0.0, 1.0, *[nan] * 5], 0)]
     for identity in range(60):
         values = [dice.gauss(identity % 3, 1), 1.0, dice.random(), dice.random(), dice.random()]
-        vectors.append((identity, _blanked(dice, values, 0.1)[: dice.randrange(2, 6)], identity % 3))
+        vector = _blanked(dice, values, 0.1)[: dice.randrange(2, 6)]
+        vectors.append((identity, vector, identity % 3))
     return vectors

@@ -99,9 +99,10 @@ class Tables:
         """Per data set, its feature names and its samples with their ``values`` by name."""
         samples = []
         for row in self.distinct("sparse_records", "sample_id"):
-            named = [entry for entry in row["entries"] or [] if entry and entry["feature"] is not None]
+            named = [e for e in row["entries"] or [] if e and e["feature"] is not None]
+            values = {entry["feature"]: usable(entry["reading"]) for entry in named}
             if row["label"] is not None:
-                samples.append(row | {"values": {e["feature"]: usable(e["reading"]) for e in named}})
+                samples.append(row | {"values": values})
         return {
             key: (list(dict.fromkeys(name for row in rows for name in row["values"])), rows)
             for key, rows in in_order(samples, ["dataset_id"], ["event_ts", "sample_id"]).items()

@@ -61,7 +61,7 @@ def test_many_upserts_are_folded_into_one_version(spark, tmp_path, monkeypatch):
 
 
 def test_a_new_export_replaces_the_old_and_loses_nothing(spark, tmp_path):
-    texts = [None, *ODD_TEXTS, "\t", "\r", "\n", "\r\n", "\0", "﻿a", " a ", '\\"', '",', "text"]
+    texts = [None, *ODD_TEXTS, "\t", "\r", "\n", "\r\n", "\0", "\ufeffa", " a ", '\\"', '",', "text"]
     numbers = [None, 0.1 + 0.2, 5e-324, -1.7976931348623157e308, 1e22, 2.0**-44]
     rows = [(text, numbers[i % 6], i, text) for i, text in enumerate(texts)]
     table = spark.createDataFrame(rows, "text string, number double, id int, last string")
@@ -108,7 +108,7 @@ def test_other_input_than_labelled_readings_is_refused(spark):
 
 
 def test_feature_kinds_come_from_the_schema(spark):
-    table = spark.sql("SELECT 1 AS record_id, 'a' AS label, 'b' AS t, true AS f, 1.5 AS d, 2 AS bin")
+    table = spark.sql("SELECT 'a' AS label, 'b' AS t, true AS f, 1.5 AS d, 2 AS bin")
     assert Features.of(table, as_categorical=["bin"]) == Features(("f", "d"), ("t", "bin"))
     with pytest.raises(ValueError, match="not a number or text"):
         Features.of(table.selectExpr("array(d) AS nested"))

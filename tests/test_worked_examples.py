@@ -23,6 +23,7 @@ from gapwise.policy import Policy
 from tests.support.checks import collected
 
 UNIT = 10**6
+CELLS = "label string, num double, cat string"
 
 
 def one_stream(spark, rows, schema):
@@ -33,14 +34,14 @@ def one_stream(spark, rows, schema):
 
 def test_numeric_separation_of_three_classes(spark):
     values = [("A", 0.0), ("A", 0.2), ("B", 0.5), ("B", None), ("C", 0.9)]
-    cells = spark.createDataFrame([(*v, None) for v in values], "label string, num double, cat string")
+    cells = spark.createDataFrame([(*value, None) for value in values], CELLS)
     (row,) = collected(numeric_separation(class_statistics(cells, []), [], scaled=False))
     assert row == {"n_classes": 3, "n_values": 4, "aed": approx(0.96**0.5)}
 
 
 def test_categorical_separation_counts_pairs_that_share_nothing(spark):
     values = [(label, None, level) for label, level in zip("AAABBC", "rrbrgg")]
-    cells = spark.createDataFrame(values, "label string, num double, cat string")
+    cells = spark.createDataFrame(values, CELLS)
     (row,) = collected(categorical_separation(class_statistics(cells, []), []))
     assert row == {"n_classes": 3, "n_values": 6, "aed": approx(1.5)}
 
@@ -69,7 +70,8 @@ def test_random_merits_leave_known_features_out_of_every_ranking(spark):
 
 def test_a_refused_request_does_not_block_later_ones():
     account = SimpleAccount(1)
-    decisions = [account.request(seq, 0, cost * UNIT) for seq, cost in enumerate([1, 2, 2, 1, 3, 2])]
+    costs = [1, 2, 2, 1, 3, 2]
+    decisions = [account.request(seq, 0, cost * UNIT) for seq, cost in enumerate(costs)]
     assert decisions == [False, False, True, True, False, True]
     assert account.spent == 5 * UNIT
 
@@ -122,7 +124,8 @@ def test_kappa_is_zero_while_chance_agreement_is_total(spark):
 def test_the_best_feature_changes_within_one_window_of_a_drift(spark):
     records = drifting_records(spark, 2000, 1000).selectExpr("*", "0 AS stream_id", "seq AS place")
     features = Features(("x", "y"), ("color", "shape"))
-    scored = sliding_merits(order_streams(records, ["stream_id"], ["place"]), features, 200, [1] * 4)
+    stream = order_streams(records, ["stream_id"], ["place"])
+    scored = sliding_merits(stream, features, 200, [1] * 4)
     rows = collected(scored.frame.where("seq >= 200").orderBy("seq"))
     leaders = [features.names[np.argmax(row["merits"])] for row in rows]
     assert set(leaders[:800]) == {"x"} and set(leaders[1000:]) == {"color"}

@@ -111,11 +111,13 @@ def advance(
     tasks: int,
     states: DataFrame | None = None,
     save: bool = False,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Add a recurrence's outputs to groups of bounded size, each taken in ``seq`` order.
 
     A group starts from its ``state`` in ``states``, if it has one. With ``save``, the last row of
-    each group carries the state after it in a column of that name.
+    each group carries the state after it in a column of that name. ``few_groups`` spreads them by
+    range, since hashing would put some of them into the same task.
     """
     carried = [column for column in rows.schema if column.name not in recurrence.consumes]
     # Each expression is sent once and goes by its position, which any column name survives.
@@ -126,10 +128,11 @@ def advance(
     sent = list(dict.fromkeys([*sent, *inputs.values()]))
     # A state travels as one extra row without a `seq`, which sorts to the front of its group.
     led = rows.unionByName(states, allowMissingColumns=True) if states else rows
+    spread = led.repartitionByRange if few_groups else led.repartition
     # The window also obliges Spark to hand over each group together and in order.
     window = f"OVER (PARTITION BY {listed(group)} ORDER BY seq)"
     marked = (
-        led.repartition(tasks, *group)
+        spread(tasks, *group)
         .selectExpr(
             *(f"{sql} AS _{position}" for position, sql in enumerate(sent)),
             "seq",
@@ -170,7 +173,8 @@ def scan(
     paths = [f"{folder}/{segment}" for segment in range(n_segments)]
     for segment, path in enumerate(paths):
         rows = segments.where(f"_segment = {segment}").drop("_segment")
-        done = derive(advance(rows, keys, recurrence, tasks, relayed, save=True), _long="true")
+        leg = advance(rows, keys, recurrence, tasks, relayed, save=True, few_groups=True)
+        done = derive(leg, _long="true")
         if segment == 0 and streams.short:
             short = advance(streams.short, keys, recurrence, tasks, states, save)
             done = done.unionByName(derive(short, _long="false"), allowMissingColumns=True)

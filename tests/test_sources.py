@@ -61,7 +61,8 @@ def test_many_upserts_are_folded_into_one_version(spark, tmp_path, monkeypatch):
 
 
 def test_a_new_export_replaces_the_old_and_loses_nothing(spark, tmp_path):
-    texts = [None, *ODD_TEXTS, "\t", "\r", "\n", "\r\n", "\0", "\ufeffa", " a ", '\\"', '",', "text"]
+    controls = ["\t", "\r", "\n", "\r\n", "\0", "﻿a"]
+    texts = [None, *ODD_TEXTS, *controls, " a ", '\\"', '",', "text"]
     numbers = [None, 0.1 + 0.2, 5e-324, -1.7976931348623157e308, 1e22, 2.0**-44]
     rows = [(text, numbers[i % 6], i, text) for i, text in enumerate(texts)]
     table = spark.createDataFrame(rows, "text string, number double, id int, last string")

@@ -26,7 +26,7 @@ from gapwise.queries import (
     selection,
 )
 from gapwise.session import open_session
-from gapwise.sources.csv import read_lines
+from gapwise.sources.csv import join_parts, read_lines
 from gapwise.sources.feed import Feed
 from gapwise.sources.store import publish
 from gapwise.sources.tables import INSTANCES
@@ -87,6 +87,7 @@ def _backtest(spark: SparkSession, args: Namespace) -> None:
 def _backtest_csv(spark: SparkSession, args: Namespace) -> None:
     """Hide values of labelled CSV files, buy them back and report the effect."""
     lines, predict = read_lines(spark, args.input), CLASSIFIERS[args.classifier]
+    lines = join_parts(lines) if args.parts else lines
     backtest_csv(lines, args.target, args.output, args.trial, args.policy, predict)
     write_report(spark, args.output, f"{args.output}/report", "file_id string")
 
@@ -145,6 +146,7 @@ def _parser() -> ArgumentParser:
     command(_backtest, *records).add_argument("--classifier", choices=CLASSIFIERS, default="bayes")
     on_csv = command(_backtest_csv, "input")
     on_csv.add_argument("--target", required=True, help="the class column")
+    on_csv.add_argument("--parts", action="store_true", help="a folder's files are one data set")
     for options in (on_csv, command(_backtest_samples, "input")):
         options.add_argument("--classifier", choices=CLASSIFIERS, default="tree")
         options.add_argument("--missing-rate", type=Decimal)

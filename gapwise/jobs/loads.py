@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gapwise.features import Features
 from gapwise.functions.sql import derive
 from gapwise.operators.acquisition import BOUGHT, buying, decision_columns, feature_columns
-from gapwise.operators.records import EVENT_ORDER, STREAM, packed, record_streams
+from gapwise.operators.records import EVENT_ORDER, STREAM, TEXT_LABEL, packed, record_streams
 from gapwise.operators.selection import NO_PICKS
 from gapwise.plans.cluster import pin, side_by_side
 from gapwise.plans.recurrence import scan
@@ -64,7 +64,7 @@ def _decide(
         save=True,
     ).derive(seq="seq + n_decided")
     late = records.frame.where("late").selectExpr(
-        *STREAM, *keep, "string(label) AS label", f"{NO_PICKS} AS picks", "false AS approved"
+        *STREAM, *keep, TEXT_LABEL, f"{NO_PICKS} AS picks", "false AS approved"
     )
     both = derive(decided.frame.unionByName(late, allowMissingColumns=True), bought=BOUGHT)
     return both.selectExpr(

@@ -10,7 +10,7 @@ from gapwise.functions.sql import aggregate, array, quoted, text
 from gapwise.functions.times import week_start
 from gapwise.operators.metrics import overall_metrics
 from gapwise.operators.periodic import predict_by_period
-from gapwise.operators.records import LABELLED, distinct_records, to_cells
+from gapwise.operators.records import LABELLED, TEXT_LABEL, distinct_records, to_cells
 from gapwise.sources.readings import labelled_samples, present_readings
 from gapwise.sources.store import publish
 
@@ -32,7 +32,7 @@ def predict_daily(
     examples = distinct_records(observed.where(LABELLED), features).selectExpr(
         "record_id AS id",
         "date(event_ts) AS period",
-        "string(label) AS label",
+        TEXT_LABEL,
         *features.each("{value}"),
     )
     common = _common_levels(examples, features)

@@ -20,8 +20,15 @@ from gapwise.functions.money import MICROS, money, to_micros
 from gapwise.functions.numbers import SCORE_UNITS, comparable
 from gapwise.functions.sql import derive
 from gapwise.operators.budget import approve, approve_at_one_price
-from gapwise.operators.costs import cost_array, scheduled_cost
-from gapwise.operators.records import PACKED_GAPS, PACKED_INPUTS, PACKED_WIDTHS, packed, with_cells
+from gapwise.operators.costs import COST_SCHEDULES, cost_array
+from gapwise.operators.records import (
+    PACKED_GAPS,
+    PACKED_INPUTS,
+    PACKED_WIDTHS,
+    TEXT_LABEL,
+    packed,
+    with_cells,
+)
 from gapwise.operators.scaling import ObservedRange
 from gapwise.operators.scorers import Values
 from gapwise.operators.selection import with_picks, with_request
@@ -51,14 +58,15 @@ def acquire_records(
 
     The result is packed and filled, and also has the SQL expressions in ``keep``.
     """
-    settings = [name for name in per_stream if name not in records.keys]
-    columns = [*keep, *settings, *packed(features, truth=True)]
+    values = packed(features, truth=True)
     if policy.feedback or policy.scorer != "aed" or per_stream:
-        rows = records.select(*columns)
+        settings = [name for name in per_stream if name not in records.keys]
+        rows = records.select(*keep, *settings, *values)
         return acquire(rows, policy, per_stream, snapshot_every, keeps_values=keeps_values)
-    costs = policy.costs(len(features.names))
-    scored = sliding_merits(records, features, policy.window_size, costs, columns)
-    return acquire_by_merits(scored, policy, snapshot_every).transform(fill_packed)
+    costs, values = policy.costs(len(features.names)), values if keeps_values else [TEXT_LABEL]
+    scored = sliding_merits(records, features, policy.window_size, costs, [*keep, *values])
+    decided = acquire_by_merits(scored, policy, snapshot_every)
+    return decided.transform(fill_packed) if keeps_values else decided
 
 
 def acquire(
@@ -242,8 +250,9 @@ class Buyer(Stepper):
 
 def _requests(rows: DataFrame, policy: Policy) -> DataFrame:
     if policy.prices is None:
-        price = partial(scheduled_cost, policy.cost_strategy, base_cost=policy.base_cost)
-        costs = F.transform("gaps", lambda _, position: price(position, F.size("gaps")))
+        multiple = COST_SCHEDULES[policy.cost_strategy]
+        base = F.lit(to_micros(policy.base_cost)).cast("bigint")
+        costs = F.transform("gaps", lambda _, position: base * multiple(position, F.size("gaps")))
     else:
         costs = F.expr(cost_array(policy.prices))
     picked = with_picks(rows, policy.strategy, policy.k).withColumn("_costs", costs)

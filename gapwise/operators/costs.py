@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapwise.functions.money import DEFAULT_COST, MONEY, Amount, money, per_cost
+from gapwise.functions.money import DEFAULT_COST, Amount, as_money, money, per_cost, to_micros
 from gapwise.functions.sql import array, derive
 
 # Multiples of the base cost for the feature at a position, from 0, among a number of features.
@@ -34,13 +34,13 @@ def list_prices(prices: DataFrame, names: Sequence[str]) -> tuple[Decimal, ...]:
 
 
 def cost_array(costs: Sequence[Amount]) -> str:
-    """SQL for an array of feature costs."""
-    return array(map(money, costs), "decimal(18,6)")
+    """SQL for an array of feature costs in millionths, which add up faster than decimals."""
+    return array((f"{to_micros(cost)}L" for cost in costs), "bigint")
 
 
 def total_cost(positions: str, costs: str) -> str:
-    """SQL for the exact cost of the features at an array of positions."""
-    return f"aggregate({positions}, cast(0 AS {MONEY}), (total, i) -> total + {costs}[i])"
+    """SQL for the money that the features at some positions of a `cost_array` cost."""
+    return as_money(f"aggregate({positions}, 0L, (total, p) -> total + {costs}[p])")
 
 
 def with_cost(rows: DataFrame, prices: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ STREAM = ("stream_id",)
 EVENT_ORDER = ("event_ts", "record_id")
 LABELLED = "label IS NOT NULL"
 UNLABELLED = "label IS NULL"
+TEXT_LABEL = "string(label) AS label"
 
 PACKED_INPUTS = {"label": "label", "numbers": "numbers", "levels": "levels"}
 PACKED_WIDTHS = {"n_numeric": "size(numbers)", "n_categorical": "size(levels)"}
@@ -102,7 +103,7 @@ def to_cells(records: DataFrame, features: Features, keep: Sequence[str]) -> Dat
 
 def packed(features: Features, truth: bool = False) -> list[str]:
     """SQL for ``label``, ``numbers`` and ``levels``, and for their ``true_`` twins if asked."""
-    columns = ["string(label) AS label"]
+    columns = [TEXT_LABEL]
     for column_of in (str, true_column) if truth else (str,):
         numbers = [f"double({quoted(column_of(name))})" for name in features.numeric]
         levels = [f"string({quoted(column_of(name))})" for name in features.categorical]

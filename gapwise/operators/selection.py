@@ -65,7 +65,7 @@ def with_picks(rows: DataFrame, strategy: str, k: int) -> DataFrame:
 def with_request(rows: DataFrame, costs: str) -> DataFrame:
     """Add the total ``cost`` and quality ``gain`` of the picks; both are null without any.
 
-    ``costs`` is SQL for the array of feature costs.
+    ``costs`` is SQL for a `cost_array`.
     """
     return derive(
         rows,

@@ -11,6 +11,7 @@ from dataclasses import dataclass, field, replace
 from decimal import Decimal
 from functools import partial
 from itertools import chain, pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from gapwise.functions.money import MICROS, as_money
 from gapwise.functions.sql import derive, listed, quoted, struct
-from gapwise.plans.cluster import pin, scratch_folder
+from gapwise.plans.cluster import pin, scratch_folder, side_by_side
 from gapwise.plans.streams import Streams
 
 SEGMENT_SETTING = "spark.gapwise.segmentRows"
@@ -157,38 +158,43 @@ def scan(
     No row can be decided before the one ahead of it, so a long stream cannot run in parallel with
     itself. It runs as a relay instead: every segment is a job of its own that starts from the
     stored state of the last. No task holds the whole stream, and a lost one costs one segment.
+    The short streams keep the rest of the cluster busy meanwhile.
     """
-    keys, tasks = streams.keys, streams.sizes.tasks
+    run_whole = partial(advance, streams.short, streams.keys, recurrence, streams.sizes.tasks)
     if streams.long is None:
-        return streams.transform(advance, keys, recurrence, tasks, states, save)
+        return replace(streams, short=run_whole(states, save))
+    long, short = side_by_side(
+        streams.long.sparkSession,
+        [
+            lambda: _relay(streams, recurrence, states, save),
+            lambda: streams.short and pin(run_whole(states, save)),
+        ],
+    )
+    return replace(streams, short=short, long=long, stored=True)
+
 
-    spark = streams.long.sparkSession
+def _relay(
+    streams: Streams, recurrence: Recurrence, states: DataFrame | None, save: bool
+) -> DataFrame:
+    spark, keys, sizes = streams.long.sparkSession, streams.keys, streams.sizes
     size = int(spark.conf.get(SEGMENT_SETTING, None) or DEFAULT_SEGMENT_ROWS)
-    n_segments = -(-streams.sizes.longest // size)
     segments = derive(streams.long, _segment=f"seq div {size}")
-    if n_segments > 1:
+    if sizes.longest > size:
         segments = pin(segments, partition_by=["_segment"])
 
-    folder, relayed = scratch_folder(spark), states
-    paths = [f"{folder}/{segment}" for segment in range(n_segments)]
-    for segment, path in enumerate(paths):
+    folder, states = scratch_folder(spark), states and states.where(sizes.is_long)
+    for segment in range(ceil(sizes.longest / size)):
         rows = segments.where(f"_segment = {segment}").drop("_segment")
-        leg = advance(rows, keys, recurrence, tasks, relayed, save=True, few_groups=True)
-        done = derive(leg, _long="true")
-        if segment == 0 and streams.short:
-            short = advance(streams.short, keys, recurrence, tasks, states, save)
-            done = done.unionByName(derive(short, _long="false"), allowMissingColumns=True)
-        done.write.parquet(path)
-        read = spark.read.schema(done.schema).parquet
-        relayed = read(path).where("_long AND state IS NOT NULL").select(*keys, "state")
-
-    result = read(*paths) if save else read(*paths).drop("state")
-    short, long = (result.where(side).drop("_long") for side in ("NOT _long", "_long"))
-    scanned = replace(streams, short=streams.short and short, long=long, stored=True)
-    if save and n_segments > 1:
-        ended = scanned.overall(_end="max(seq)")
-        return ended.derive(state="if(seq = _end, state, NULL)").drop("_end")
-    return scanned
+        leg = advance(rows, keys, recurrence, sizes.tasks, states, save=True, few_groups=True)
+        leg.write.parquet(f"{folder}/{segment}")
+        read = spark.read.schema(leg.schema).parquet
+        states = read(f"{folder}/{segment}").where("state IS NOT NULL").select(*keys, "state")
+
+    done = read(folder, recursiveFileLookup=True)
+    if not save:
+        return done.drop("state")
+    ended = Streams(keys, sizes, None, done).overall(_end="max(seq)").long
+    return derive(ended, state="if(seq = _end, state, NULL)").drop("_end")
 
 
 def _plain(value: Resumable | np.ndarray) -> object:

@@ -20,7 +20,8 @@ SPLIT_SETTING = "spark.gapwise.minRowsToSplit"
 DEFAULT_SPLIT_ROWS = 20_000
 MAX_BLOCK_ROWS = 250_000
 MAX_TASK_ROWS = 5_000_000
-LONG_STREAMS_PER_TASK = 4
+# A stream is long only with more than one row in this many, so there are fewer than this many.
+MAX_LONG_STREAMS = 10_000
 # Blocks reach their tasks by hash, which only evens out when there are several for each.
 BLOCKS_PER_TASK = 8
 
@@ -30,6 +31,7 @@ class Sizes:
     """What a counting pass found out about a table's streams.
 
     ``is_long`` is a SQL condition that picks the rows of long streams, or None without any.
+    ``longest`` bounds their length.
     """
 
     longest: int
@@ -41,29 +43,26 @@ class Sizes:
 def measure(rows: DataFrame, keys: Sequence[str]) -> Sizes:
     """Find the streams that would take over a quarter of a task's fair share of the rows.
 
-    There cannot be more of them than four per task, which bounds what is fetched. Only the key
-    columns are read, and they are counted before the shuffle.
+    Only the key columns are read, and they are counted before the shuffle.
     """
-    spark = rows.sparkSession
-    width, split_rows = shuffle_width(spark), _split_rows(spark)
-    most_long = LONG_STREAMS_PER_TASK * width
+    spark, split_rows = rows.sparkSession, _split_rows(rows.sparkSession)
     fingerprint = f"xxhash64({listed(keys)})"
     keyless = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)
     largest = (
         rows.selectExpr(f"{fingerprint} AS stream", f"{keyless} AS keyless")
         .rollup("stream")
         .agg(F.expr("count(*) AS n"), F.expr("any(keyless) AS keyless"))
+        .where(f"stream IS NULL OR n > {split_rows}")
         .orderBy(F.expr("-n"))
-        .take(most_long + 1)
+        .take(MAX_LONG_STREAMS)
     )
     if any(found.keyless for found in largest):
         raise ValueError(f"every row needs a value in {', '.join(keys)}")
     lengths = {found.stream: found.n for found in largest}
     total = lengths.pop(None, 0)
-    limit = max(split_rows, total // most_long)
+    longest, tasks = max(lengths.values(), default=0), _tasks(spark, total)
+    limit = max(split_rows, total // min(4 * tasks, MAX_LONG_STREAMS))
     long = ", ".join(f"{stream}L" for stream, n in lengths.items() if n > limit)
-    busy_tasks = min(width, max(spark.sparkContext.defaultParallelism, total // split_rows))
-    longest, tasks = max(lengths.values(), default=0), max(busy_tasks, total // MAX_TASK_ROWS)
     is_long = f"{fingerprint} IN ({long})" if long else None
     return Sizes(longest, _block_rows(spark, longest, tasks), tasks, is_long)
 
@@ -150,7 +149,7 @@ class Streams:
     def join(self, table: DataFrame) -> "Streams":
         """Give every row the columns of its stream's one row in ``table``, or nulls without one.
 
-        Long streams are few (see `measure`), so their rows of the table are broadcast to them.
+        There are at most `MAX_LONG_STREAMS` long streams, so their rows of it are broadcast.
         """
         on, types = [key for key in self.keys if key in table.columns], dict(self.frame.dtypes)
         short = self.short and self.short.join(table, on, "left")
@@ -266,6 +265,12 @@ def order_table(rows: DataFrame, order: Sequence[str]) -> Streams:
     return Streams(keys, sizes, None, long)
 
 
+def _tasks(spark: SparkSession, n_rows: int) -> int:
+    """The session's shuffle width, narrowed for a small table and widened for a huge one."""
+    busy = max(spark.sparkContext.defaultParallelism, n_rows // _split_rows(spark))
+    return max(min(shuffle_width(spark), busy), n_rows // MAX_TASK_ROWS)
+
+
 def _block_rows(spark: SparkSession, longest: int, tasks: int) -> int:
     even = longest // (BLOCKS_PER_TASK * tasks)
     return min(max(even, _split_rows(spark) // 4, 1), MAX_BLOCK_ROWS)
@@ -300,6 +305,6 @@ def _number_in_ranges(
     shifts = aggregate(placed, piece, n="count(*)", first_place="min(_place)").selectExpr(
         *piece, f"{rows_before} - first_place AS _shift"
     )
-    # A piece begins where a range or a long stream does, so there are a few per task at most.
+    # A piece begins where a range or a long stream does, which bounds how many there are.
     shifted = placed.join(F.broadcast(shifts), piece)
     return derive(shifted, seq="_place + _shift").drop("_range", "_place", "_shift")

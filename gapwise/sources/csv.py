@@ -59,7 +59,7 @@ class CsvLayout:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as a table of lines, with each file's path as its ``file_id``."""
-    lines = spark.read.text(path).selectExpr(
+    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file_id",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS place",
@@ -69,6 +69,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return ordered.frame.selectExpr("file_id", "seq AS line_no", "line_text")
 
 
+def join_parts(lines: DataFrame) -> DataFrame:
+    """Treat the files of each folder, in name order, as parts of one file with one header."""
+    parts = lines.selectExpr(
+        "regexp_replace(file_id, '/[^/]*$', '') AS file_id",
+        "if(line_no = 0, '', file_id) AS part",
+        "line_no",
+        "line_text",
+    )
+    ordered = order_streams(parts, ["file_id"], ["part", "line_no"])
+    return ordered.frame.selectExpr("file_id", "seq AS line_no", "line_text")
+
+
 def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """Give every line after the header a ``status`` and, if it is ``ok``, typed values.
 

@@ -20,6 +20,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Jobs this small end before the JVM's optimising compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # A zone whose clocks jump within the test data; no result may depend on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

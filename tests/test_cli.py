@@ -14,15 +14,15 @@ def test_generated_files_are_backtested_and_reported(spark, tmp_path, options, n
     def stored(name):
         return collected(StoredTable(spark, tmp_path / "run" / name).read())
 
-    main(f"drift-data --size 4000 --output {tmp_path}/data".split())
-    files = StoredTable(spark, tmp_path / "data/records").versions()[0].path
-    backtest = f"backtest-csv --input {files} --target label --output {tmp_path}/run"
-    main(f"{backtest} --max-records 60 --missing-rate 0.5 {options}".split())
+    main(f"drift-data --size 80 --output {tmp_path}/data".split())
+    paths = f"--input {tmp_path}/data/records --parts --output {tmp_path}/run"
+    trial = "--target label --max-records 60 --missing-rate 0.5"
+    main(f"backtest-csv {paths} {trial} {options}".split())
 
     kinds = {row["feature"]: row["kind"] for row in stored("feature_kinds")}
     assert kinds == {"x": "numeric", "y": "numeric", "color": "categorical", "shape": "categorical"}
     history = stored("history")
-    assert {row["step"] for row in history} == set(range(0, 61, 10))
+    assert sorted(row["step"] for row in history) == list(range(0, 61, 10))
     assert len(stored("merit_history")) == n_features * len(history)
     assert len(stored("report/performance")) == len(stored("report/budget")) == len(history)
     assert len(stored("report/merits")) == 7 * len(stored("report/merit_spread")) > 0

@@ -86,8 +86,13 @@ def record_streams(
 
 
 def first_records(records: DataFrame, n: int, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
-    """The first ``n`` distinct records of a whole table, numbered by ``seq``, for a trial run."""
-    first = records.dropDuplicates(list(order)).orderBy(*order).limit(n)
+    """The first ``n`` distinct records of a whole table, numbered by ``seq``, for a trial run.
+
+    Twice as many rows nearly always hold enough. Only if they do not is the whole table shuffled.
+    """
+    earliest = pin(records.orderBy(*order).limit(2 * n).dropDuplicates(list(order)))
+    distinct = earliest if earliest.count() >= n else records.dropDuplicates(list(order))
+    first = distinct.orderBy(*order).limit(n)
     return derive(first, seq=f"row_number() OVER (ORDER BY {listed(order)}) - 1L")
 
 

@@ -183,7 +183,7 @@ def _relay(
         segments = pin(segments, partition_by=["_segment"])
 
     folder, states = scratch_folder(spark), states and states.where(sizes.is_long)
-    for segment in range(ceil(sizes.longest / size)):
+    for segment in range(max(ceil(sizes.longest / size), 1)):
         rows = segments.where(f"_segment = {segment}").drop("_segment")
         leg = advance(rows, keys, recurrence, sizes.tasks, states, save=True, few_groups=True)
         leg.write.parquet(f"{folder}/{segment}")

@@ -35,10 +35,15 @@ class Sizes:
     """
 
     longest: int
-    block_rows: int
+    split_rows: int
     tasks: int
     is_long: str | None
 
+    @property
+    def block_rows(self) -> int:
+        even = self.longest // (BLOCKS_PER_TASK * self.tasks)
+        return min(max(even, self.split_rows // 4, 1), MAX_BLOCK_ROWS)
+
 
 def measure(rows: DataFrame, keys: Sequence[str]) -> Sizes:
     """Find the streams that would take over a quarter of a task's fair share of the rows.
@@ -64,7 +69,7 @@ def measure(rows: DataFrame, keys: Sequence[str]) -> Sizes:
     limit = max(split_rows, total // min(4 * tasks, MAX_LONG_STREAMS))
     long = ", ".join(f"{stream}L" for stream, n in lengths.items() if n > limit)
     is_long = f"{fingerprint} IN ({long})" if long else None
-    return Sizes(longest, _block_rows(spark, longest, tasks), tasks, is_long)
+    return Sizes(longest, split_rows, tasks, is_long)
 
 
 @dataclass(frozen=True)
@@ -143,7 +148,7 @@ class Streams:
 
     def head(self, n: int) -> "Streams":
         """The first ``n`` rows of every stream."""
-        sizes = replace(self.sizes, longest=min(self.sizes.longest, max(n, 1)))
+        sizes = replace(self.sizes, longest=min(self.sizes.longest, n))
         return replace(self.where(f"seq < {n}"), sizes=sizes)
 
     def join(self, table: DataFrame) -> "Streams":
@@ -248,8 +253,8 @@ def order_streams(
         return Streams(tuple(keys), sizes, _number_whole(prepare(rows), keys, order, sizes.tasks))
     short = _number_whole(prepare(rows.where(f"NOT {sizes.is_long}")), keys, order, sizes.tasks)
     distinct_long = rows.where(sizes.is_long).dropDuplicates([*keys, *order])
-    long = _number_in_ranges(prepare(distinct_long), keys, order, sizes.tasks)
-    return Streams(tuple(keys), sizes, short, long)
+    long, longest = _number_in_ranges(prepare(distinct_long), keys, order, sizes.tasks)
+    return Streams(tuple(keys), replace(sizes, longest=longest), short, long)
 
 
 def order_table(rows: DataFrame, order: Sequence[str]) -> Streams:
@@ -259,10 +264,8 @@ def order_table(rows: DataFrame, order: Sequence[str]) -> Streams:
     """
     spark, keys = rows.sparkSession, ("_table",)
     tasks = shuffle_width(spark)
-    long = _number_in_ranges(derive(rows, _table="0"), keys, order, tasks)
-    n_rows = long.count()
-    sizes = Sizes(n_rows, _block_rows(spark, n_rows, tasks), tasks, is_long="true")
-    return Streams(keys, sizes, None, long)
+    long, n_rows = _number_in_ranges(derive(rows, _table="0"), keys, order, tasks)
+    return Streams(keys, Sizes(n_rows, _split_rows(spark), tasks, is_long="true"), None, long)
 
 
 def _tasks(spark: SparkSession, n_rows: int) -> int:
@@ -271,11 +274,6 @@ def _tasks(spark: SparkSession, n_rows: int) -> int:
     return max(min(shuffle_width(spark), busy), n_rows // MAX_TASK_ROWS)
 
 
-def _block_rows(spark: SparkSession, longest: int, tasks: int) -> int:
-    even = longest // (BLOCKS_PER_TASK * tasks)
-    return min(max(even, _split_rows(spark) // 4, 1), MAX_BLOCK_ROWS)
-
-
 def _split_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SPLIT_SETTING, None) or DEFAULT_SPLIT_ROWS)
 
@@ -294,17 +292,22 @@ def _number_whole(
 
 def _number_in_ranges(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], tasks: int
-) -> DataFrame:
-    """Sort into even ranges, count within each, and shift by the sizes of the earlier ranges."""
+) -> tuple[DataFrame, int]:
+    """Sort into even ranges, count within each, and shift by the sizes of the earlier ranges.
+
+    Also gives the length of the longest stream.
+    """
     ranged = rows.repartitionByRange(tasks, *keys, *order).sortWithinPartitions(*keys, *order)
     placed = pin(
         derive(ranged, _range="spark_partition_id()", _place="monotonically_increasing_id()")
     )
-    piece = [*keys, "_range"]
-    rows_before = Running("sum", "n", before=True).over(keys, ["_range"])
-    shifts = aggregate(placed, piece, n="count(*)", first_place="min(_place)").selectExpr(
-        *piece, f"{rows_before} - first_place AS _shift"
+    piece, end = [*keys, "_range"], Running("sum", "n").over(keys, ["_range"])
+    # A piece begins where a range or a long stream does, which bounds how many are fetched.
+    pieces = (
+        aggregate(placed, piece, n="count(*)", first_place="min(_place)")
+        .selectExpr(*piece, f"{end} - n - first_place AS _shift", f"{end} AS _end")
+        .toArrow()
     )
-    # A piece begins where a range or a long stream does, which bounds how many there are.
-    shifted = placed.join(F.broadcast(shifts), piece)
-    return derive(shifted, seq="_place + _shift").drop("_range", "_place", "_shift")
+    shifted = placed.join(F.broadcast(rows.sparkSession.createDataFrame(pieces)), piece)
+    numbered = derive(shifted, seq="_place + _shift").drop("_range", "_place", "_shift", "_end")
+    return numbered, max(pieces["_end"].to_pylist(), default=0)

@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from gapwise.plans.streams import Running, measure, order_streams
+from gapwise.operators.records import first_records
+from gapwise.plans.streams import SPLIT_SETTING, Running, measure, order_streams
 from gapwise.queries import budgets, prediction, preparation, scoring, selection
 from tests.support.checks import collected
 
@@ -42,6 +43,11 @@ def test_rows_without_a_stream_are_refused(spark):
         measure(skewed(spark), ["value"])
 
 
+def test_the_first_records_are_found_behind_any_number_of_copies(spark):
+    rows = spark.range(300).selectExpr("greatest(id, 200) AS id")
+    assert first_records(rows, 2, ["id"]).collect() == [(200, 0), (201, 1)]
+
+
 def test_blocks_give_the_results_of_plain_windows(spark, splitting_spark):
     totals = {
         f"{kind}_{before}": Running(kind, "value", before)
@@ -63,7 +69,7 @@ def test_blocks_give_the_results_of_plain_windows(spark, splitting_spark):
 
 def test_no_task_gets_most_of_a_long_stream(splitting_spark):
     session = splitting_spark.newSession()
-    session.conf.set("spark.gapwise.minRowsToSplit", "70")
+    session.conf.set(SPLIT_SETTING, "70")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     summed = ordered(session).running({"total": Running("sum", "value")}).long
     tasks = summed.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("total"))

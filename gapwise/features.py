@@ -14,7 +14,7 @@ RECORD_COLUMNS = ("record_id", "stream_id", "event_ts", "arrived_ts", "ready_ts"
 # Columns that the operators add beside the features, which therefore cannot name one.
 WORKING_COLUMNS = frozenset(
     "accuracy approved bought budget_rate cost gain gaps kappa late levels load merits numbers"
-    " picks predicted ranking requested scores spent stale state threshold".split()
+    " period picks predicted ranking requested scores spent stale state threshold".split()
 )
 
 

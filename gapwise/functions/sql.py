@@ -21,8 +21,9 @@ def listed(names: Iterable[str]) -> str:
 
 
 def text(value: str) -> str:
-    """A string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string literal. Dollar signs are escaped too, or Spark would expand ``${setting}``."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+    return f"'{escaped}'"
 
 
 def array(items: Iterable[str], element_type: str) -> str:

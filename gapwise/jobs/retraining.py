@@ -30,7 +30,7 @@ def predict_daily(
     """
     features = Features.of(observed)
     examples = distinct_records(observed.where(LABELLED), features).selectExpr(
-        "record_id AS id",
+        "record_id AS example_id",
         "date(event_ts) AS period",
         TEXT_LABEL,
         *features.each("{value}"),
@@ -55,7 +55,7 @@ def predict_samples_weekly(
     A week's features are the names with a reading before it, and a missing reading counts as 0.
     """
     examples = present_readings(labelled_samples(samples)).selectExpr(
-        "sample_id AS id",
+        "sample_id AS example_id",
         f"{week_start('event_ts')} AS period",
         "label",
         "map_from_entries(entries) AS readings",
@@ -86,7 +86,7 @@ def _common_levels(examples: DataFrame, features: Features) -> list[tuple[str, s
 
 
 def _store(predicted: DataFrame, identity: str, period: str, output: str) -> DataFrame:
-    named = predicted.withColumnsRenamed({"id": identity, "period": period})
+    named = predicted.withColumnsRenamed({"example_id": identity, "period": period})
     stored = publish(output, predictions=named)["predictions"].read()
     publish(output, metrics=overall_metrics(stored, [period]))
     return stored

@@ -1,6 +1,6 @@
 """Test-then-train with any MLlib classifier: each period is predicted from the periods before it.
 
-An *example* has an ``id``, a ``period``, a ``label`` and whatever its vector is made from.
+An *example* has an ``example_id``, a ``period``, a ``label`` and whatever its vector is made from.
 """
 
 from collections.abc import Callable, Sequence
@@ -31,7 +31,7 @@ def predict_by_period(
     """Give every example ``predicted`` and the ``chances`` of each class; null in the first period.
 
     Args:
-        examples: One row per ``id``, with a text ``label``.
+        examples: One row per ``example_id``, with a text ``label``.
         classifier: An estimator that reads the default ``features`` and ``label`` columns.
         vector: Gives SQL for the array of doubles that the model of a period works on.
         lookback: How many of the latest earlier periods to train on; all of them if not given.
@@ -52,17 +52,17 @@ def predict_by_period(
         # MLlib samples per partition. A layout that follows from the training rows alone makes
         # the model independent of other periods, the input order and the size of the cluster.
         n_tasks = 1 + sum(row.n for row in seen) // _TRAINING_ROWS_PER_TASK
-        training = within(earlier).repartition(n_tasks, "id").sortWithinPartitions("id")
+        training = within(earlier).repartition(n_tasks, "example_id")
         features = array_to_vector(F.expr(vector(periods[index])))
         return _fit_and_predict(
             classifier,
-            training.withColumn("features", features),
+            training.sortWithinPartitions("example_id").withColumn("features", features),
             within([periods[index]]).withColumn("features", features),
             classes=sorted({row.label for row in seen}),
         )
 
     later = [partial(predict, index) for index in range(1, len(periods))]
-    first = derive(within(periods[:1]).select("id", "period", "label"), **_UNPREDICTED)
+    first = derive(within(periods[:1]).select("example_id", "period", "label"), **_UNPREDICTED)
     return reduce(DataFrame.union, side_by_side(examples.sparkSession, later), first)
 
 
@@ -80,7 +80,7 @@ def _fit_and_predict(
             certain = f"transform({names}, (name, i) -> double(i = prediction))"
             scored = derive(scored, probability=certain)
     return scored.selectExpr(
-        "id",
+        "example_id",
         "period",
         "label",
         f"{names}[int(prediction)] AS predicted",

@@ -1,7 +1,7 @@
 """Scorers that learn from one record at a time, for merits that depend on earlier purchases."""
 
 from abc import ABC, abstractmethod
-from collections import defaultdict, deque
+from collections import deque
 from math import dist, fsum, sqrt
 
 from gapwise.plans.recurrence import Resumable
@@ -105,41 +105,61 @@ class _ClassMeans:
         return self.latest
 
 
+class _Class:
+    """A class's level counts, and per other class the pair's name and ``common`` levels."""
+
+    def __init__(self):
+        self.counts, self.size, self.common = {}, 0, {}
+
+
 class _ClassLevels:
-    """One feature's level counts. Only pairs with a class that ``changed`` are compared again."""
+    """One categorical feature. Only pairs with a class that ``changed`` are compared again."""
 
     def __init__(self):
-        self.counts, self.sizes = defaultdict(dict), defaultdict(int)
-        self.changed, self.distances = set(), {}
+        self.classes, self.changed, self.distances = {}, set(), {}
 
     def count(self, label: str, level: str, step: int) -> None:
-        counts = self.counts[label]
-        if n := counts.get(level, 0) + step:
-            counts[level] = n
-        else:
-            del counts[level]
-        if counts:
-            self.sizes[label] += step
-            self.changed.add(label)
-        else:
-            del self.counts[label], self.sizes[label]
-            self.changed.discard(label)
-            self.distances = {pair: d for pair, d in self.distances.items() if label not in pair}
+        own = self.classes.get(label) or self._admit(label)
+        n = own.counts[level] = own.counts.get(level, 0) + step
+        own.size += step
+        self.changed.add(own)
+        if n == step:
+            for other, (_, levels) in own.common.items():
+                if level in other.counts:
+                    levels.add(level)
+        elif n == 0:
+            del own.counts[level]
+            for _, levels in own.common.values():
+                levels.discard(level)
+            if not own.size:
+                self._dismiss(label)
 
     def score(self) -> float | None:
-        changed, sizes, distances = self.changed, self.sizes, self.distances
+        changed, distances = self.changed, self.distances
         while changed:
             a = changed.pop()
-            counts_a, size_a = self.counts[a], sizes[a]
-            levels_a, n_levels_a = counts_a.keys(), len(counts_a)
-            for b, counts_b in self.counts.items():
-                if counts_b is counts_a or b in changed:
+            counts_a, size_a = a.counts, a.size
+            for b, (pair, levels) in a.common.items():
+                if b in changed:
                     continue
-                size_b, shared, overlap = sizes[b], levels_a & counts_b.keys(), 0
-                for level in shared:
+                counts_b, size_b, overlap = b.counts, b.size, 0
+                for level in levels:
                     in_a, in_b = counts_a[level] * size_b, counts_b[level] * size_a
                     overlap += in_a if in_a < in_b else in_b
-                n_levels = n_levels_a + len(counts_b) - len(shared)
-                distance = (2 - 2 * overlap / (size_a * size_b)) / n_levels
-                distances[(a, b) if a < b else (b, a)] = distance
-        return fsum(distances.values()) if sizes else None
+                n_levels = len(counts_a) + len(counts_b) - len(levels)
+                distances[pair] = (2.0 - 2 * overlap / (size_a * size_b)) / n_levels
+        return fsum(distances.values()) if self.classes else None
+
+    def _admit(self, label: str) -> _Class:
+        new = _Class()
+        for other_label, other in self.classes.items():
+            new.common[other] = other.common[new] = frozenset((label, other_label)), set()
+        self.classes[label] = new
+        return new
+
+    def _dismiss(self, label: str) -> None:
+        gone = self.classes.pop(label)
+        self.changed.remove(gone)
+        for other in gone.common:
+            pair, _ = other.common.pop(gone)
+            self.distances.pop(pair, None)

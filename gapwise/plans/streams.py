@@ -45,6 +45,12 @@ class Sizes:
         return min(max(even, self.split_rows // 4, 1), MAX_BLOCK_ROWS)
 
 
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """The session's shuffle width, narrowed for a small table and widened for a huge one."""
+    busy = max(spark.sparkContext.defaultParallelism, n_rows // _split_rows(spark))
+    return max(min(shuffle_width(spark), busy), n_rows // MAX_TASK_ROWS)
+
+
 def measure(rows: DataFrame, keys: Sequence[str]) -> Sizes:
     """Find the streams that would take over a quarter of a task's fair share of the rows.
 
@@ -65,7 +71,7 @@ def measure(rows: DataFrame, keys: Sequence[str]) -> Sizes:
         raise ValueError(f"every row needs a value in {', '.join(keys)}")
     lengths = {found.stream: found.n for found in largest}
     total = lengths.pop(None, 0)
-    longest, tasks = max(lengths.values(), default=0), _tasks(spark, total)
+    longest, tasks = max(lengths.values(), default=0), task_count(spark, total)
     limit = max(split_rows, total // min(4 * tasks, MAX_LONG_STREAMS))
     long = ", ".join(f"{stream}L" for stream, n in lengths.items() if n > limit)
     is_long = f"{fingerprint} IN ({long})" if long else None
@@ -268,12 +274,6 @@ def order_table(rows: DataFrame, order: Sequence[str]) -> Streams:
     return Streams(keys, Sizes(n_rows, _split_rows(spark), tasks, is_long="true"), None, long)
 
 
-def _tasks(spark: SparkSession, n_rows: int) -> int:
-    """The session's shuffle width, narrowed for a small table and widened for a huge one."""
-    busy = max(spark.sparkContext.defaultParallelism, n_rows // _split_rows(spark))
-    return max(min(shuffle_width(spark), busy), n_rows // MAX_TASK_ROWS)
-
-
 def _split_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SPLIT_SETTING, None) or DEFAULT_SPLIT_ROWS)
 

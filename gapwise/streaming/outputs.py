@@ -1,6 +1,7 @@
 """Where live jobs write, exactly once across stops and restarts."""
 
 from collections.abc import Callable, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -8,16 +9,20 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from gapwise.plans.cluster import PARTITIONS_SETTING, shuffle_width
 from gapwise.sources.store import StoredTable
 
+_STARTING = Lock()
+
 
 class Outputs:
     """A folder of tables, each fed by a streaming query with its own checkpoint.
 
     ``trigger`` is as for ``DataStreamWriter.trigger``. By default a job works through what has
-    arrived and stops; starting it again on the same folder resumes it.
+    arrived and stops; starting it again on the same folder resumes it. A query's state keeps its
+    first number of ``partitions`` for good; the default is the session's shuffle width.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, **trigger):
+    def __init__(self, spark: SparkSession, folder: str, partitions: int | None = None, **trigger):
         self._spark, self._folder = spark, folder
+        self._partitions = partitions or shuffle_width(spark)
         self._trigger = trigger or {"availableNow": True}
         self._readers: dict[str, Callable[[], DataFrame]] = {}
         self.running: list[StreamingQuery] = []
@@ -99,16 +104,16 @@ class Outputs:
         self._start(name, rows.writeStream.outputMode("update").foreachBatch(handle))
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
-        """Start a query. Its state keeps its first number of partitions for good.
-
-        That is the session's setting, or one per core in place of Spark's blanket default.
-        """
         conf, checkpoint = self._spark.conf, f"{self._folder}/_checkpoints/{name}"
         writer = writer.trigger(**self._trigger).option("checkpointLocation", checkpoint)
-        is_chosen = conf.get(PARTITIONS_SETTING, None) is not None
-        conf.set(PARTITIONS_SETTING, shuffle_width(self._spark))
-        try:
-            self.running.append(writer.start())
-        finally:
-            if not is_chosen:
-                conf.unset(PARTITIONS_SETTING)
+        # A query copies the session's settings as it starts, so the change is needed only so long.
+        with _STARTING:
+            before = conf.get(PARTITIONS_SETTING, None)
+            conf.set(PARTITIONS_SETTING, self._partitions)
+            try:
+                self.running.append(writer.start())
+            finally:
+                if before is None:
+                    conf.unset(PARTITIONS_SETTING)
+                else:
+                    conf.set(PARTITIONS_SETTING, before)

@@ -2,7 +2,9 @@
 
 import math
 import re
+import statistics
 from collections import Counter, defaultdict
+from datetime import timedelta
 from fractions import Fraction
 from functools import cache
 from itertools import combinations
@@ -11,6 +13,7 @@ from tests.support.checks import grouped
 from tests.support.tables import NAMES, NUMERIC
 
 UNIT_COSTS = dict.fromkeys(NAMES, 1)
+UNDECIDED = {"late": True, "seq": None, "bought": [], "spent": None}
 
 
 def mean(values):
@@ -301,3 +304,76 @@ def scan_lines(lines):
                 values = [float(field) if is_number(field) else None for field in fields[:2]]
                 values += [field or None for field in fields[2:]]
             yield line | {"status": status} | dict(zip(columns, values))
+
+
+def merit_series(runs):
+    return [
+        row | {"feature": name, "merit": merit}
+        for run in runs.values()
+        for row in merit_snapshots(run)
+        for name, merit in zip(NAMES, row["merits"])
+    ]
+
+
+def active(series):
+    groups = grouped(series, "stream_id", "feature").values()
+    return [group for group in groups if any(round(row["merit"], 9) > 0.001 for row in group)]
+
+
+def spreads(series):
+    for group in active(series):
+        merits = [row["merit"] for row in group]
+        units = [round(merit * 10**9) for merit in merits]
+        low, span = min(units), max(units) - min(units)
+        bins = Counter(min(10 * (unit - low) // span, 9) if span else 0 for unit in units)
+        yield group[0] | {
+            "n_snapshots": len(merits),
+            "min_merit": min(merits),
+            "median_merit": statistics.median(merits),
+            "max_merit": max(merits),
+            "histogram": [bins[i] for i in range(10)],
+        }
+
+
+def table_merits(records, prices):
+    """Per feature with a value among the records, its separation, merit and place."""
+    scored = {}
+    for name in NAMES:
+        if classes := by_class(records, name):
+            aed = separation(classes, scaled=True)
+            scored[name] = (
+                {"feature": name, "kind": "numeric" if name in NUMERIC else "categorical"}
+                | {"aed": aed, "cost": prices[name], "merit": per_cost(aed, prices[name])}
+                | {"n_values": sum(map(len, classes.values()))}
+            )
+    order = ranking({name: row["merit"] for name, row in scored.items()})
+    return [row | {"place": order.index(name) + 1} for name, row in scored.items()]
+
+
+def monday(moment):
+    return moment.date() - timedelta(moment.weekday())
+
+
+def decided_entries(entries, budget):
+    for entry in entries:
+        approved = entry["asks"] and budget.ask(entry["seq"], entry["gain"], entry["cost"])
+        yield entry | {
+            "approved": approved,
+            "spent": budget.spent,
+            "threshold": budget.threshold,
+            "received": entry["seq"] * budget.rate,
+            "debt": budget.spent - (entry["seq"] + 1) * budget.rate,
+        }
+
+
+def decided_requests(tables, rule, clock="event_ts"):
+    return [
+        entry
+        for key, entries in tables.entries(clock).items()
+        for entry in decided_entries(entries, Budget(rule, tables.rate(key)))
+        if entry["asks"]
+    ]
+
+
+def with_metrics_so_far(run):
+    return [row | agreement(run[: i + 1]) for i, row in enumerate(run)]

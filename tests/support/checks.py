@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 from decimal import Decimal
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 
@@ -51,3 +52,31 @@ def assert_plausible(count, trials, chance):
 
 def collected(frame):
     return frame.toArrow().to_pylist()
+
+
+def assert_near_quantile(estimate, values, share):
+    assert any(is_close(estimate, value) for value in values)
+    assert sum(value < estimate - 1e-9 for value in values) <= (share + 0.01) * len(values) + 1
+    assert sum(value <= estimate + 1e-9 for value in values) >= (share - 0.01) * len(values) - 1
+
+
+def assert_predicted_from_earlier(rows, period):
+    known = set()
+    for _, group in sorted(grouped(rows, period).items()):
+        assert {row["predicted"] for row in group} <= (known or {None})
+        known |= {row["label"] for row in group}
+
+
+def without(rows, *names):
+    return [{name: value for name, value in row.items() if name not in names} for row in rows]
+
+
+def assert_masked_independently(rows, records, names):
+    masks = {row["record_id"]: row["masked"] for row in rows}
+    expected = [
+        record | dict.fromkeys(masks[key]) | {"masked": [n for n in names if n in masks[key]]}
+        for key, record in records.items()
+    ]
+    assert_rows(rows, expected, "record_id")
+    for a, b in combinations(names, 2):
+        assert_plausible(sum(a in mask and b in mask for mask in masks.values()), len(rows), 1 / 16)

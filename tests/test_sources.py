@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from gapwise.features import Features
+from gapwise.functions.sql import text
 from gapwise.operators import encoding
 from gapwise.sources import store
 from gapwise.sources.csv import (
@@ -64,7 +65,7 @@ def test_a_new_export_replaces_the_old_and_loses_nothing(spark, tmp_path):
     controls = ["\t", "\r", "\n", "\r\n", "\0", "﻿a"]
     texts = [None, *ODD_TEXTS, *controls, " a ", '\\"', '",', "text"]
     numbers = [None, 0.1 + 0.2, 5e-324, -1.7976931348623157e308, 1e22, 2.0**-44]
-    rows = [(text, numbers[i % 6], i, text) for i, text in enumerate(texts)]
+    rows = [(value, numbers[i % 6], i, value) for i, value in enumerate(texts)]
     table = spark.createDataFrame(rows, "text string, number double, id int, last string")
     export_csv(table.limit(2), tmp_path)
     files = Path(export_csv(table, tmp_path)).glob("*.csv")
@@ -72,6 +73,11 @@ def test_a_new_export_replaces_the_old_and_loses_nothing(spark, tmp_path):
     assert read_export(spark, tmp_path, table.schema).orderBy("id").collect() == rows
 
 
+def test_any_text_survives_as_a_sql_literal(spark):
+    texts = [*ODD_TEXTS, "${spark.app.name}", "\\u0041", "\\%", "a' || 'b", "--", ":name", "\0"]
+    assert list(spark.range(1).selectExpr(*map(text, texts)).first()) == texts
+
+
 def test_files_are_read_as_numbered_lines_and_their_layout_is_inferred(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "256")

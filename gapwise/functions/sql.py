@@ -36,6 +36,11 @@ def struct(fields: Mapping[str, str]) -> str:
     return f"named_struct({', '.join(f'{text(name)}, {sql}' for name, sql in fields.items())})"
 
 
+def once(value: str) -> str:
+    """A column that is computed once per row, and not copied into each filter that uses it."""
+    return f"explode(array({value}))"
+
+
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns, each given as a SQL expression over the existing ones."""
     return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
@@ -47,6 +52,12 @@ def aggregate(rows: DataFrame, by: Sequence[str], /, **columns: str) -> DataFram
     return rows.groupBy(*map(quoted, by)).agg(*aggregates)
 
 
+def at_most(rows: DataFrame, limit: int, by: Sequence[str], message: str) -> DataFrame:
+    """Fail with a SQL ``message`` if a group has too many rows to be gathered into an array."""
+    counted = derive(rows, _n=f"count(*) OVER (PARTITION BY {listed(by)})")
+    return counted.where(f"assert_true(_n <= {limit}, {message}) IS NULL").drop("_n")
+
+
 def attach(rows: DataFrame, summary: DataFrame) -> DataFrame:
     """Give every row the single value of a summary of the whole table."""
     return rows.withColumn(summary.columns[0], summary.scalar())

@@ -6,12 +6,12 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 
 from gapwise.features import Features
-from gapwise.functions.sql import aggregate, array, quoted, text
+from gapwise.functions.sql import aggregate, array, derive, quoted, text
 from gapwise.functions.times import week_start
 from gapwise.operators.metrics import overall_metrics
 from gapwise.operators.periodic import predict_by_period
 from gapwise.operators.records import LABELLED, TEXT_LABEL, distinct_records, to_cells
-from gapwise.sources.readings import labelled_samples, present_readings
+from gapwise.sources.readings import labelled_samples, with_slots
 from gapwise.sources.store import publish
 
 # A level is common if it makes up one in this many values, which bounds how many can be.
@@ -52,23 +52,21 @@ def predict_samples_weekly(
 ) -> DataFrame:
     """Like `predict_daily`, for samples of named readings and by ``week_start``.
 
-    A week's features are the names with a reading before it, and a missing reading counts as 0.
+    A week's features are the names that occurred before it, and a missing reading counts as 0.
     """
-    examples = present_readings(labelled_samples(samples)).selectExpr(
-        "sample_id AS example_id",
-        f"{week_start('event_ts')} AS period",
-        "label",
-        "map_from_entries(entries) AS readings",
-    )
-    mentions = examples.selectExpr("period", "explode(map_keys(readings)) AS name")
+    labelled = derive(labelled_samples(samples), period=week_start("event_ts"))
+    mentions = labelled.selectExpr("period", "explode(entries.feature) AS name")
     debuts = aggregate(mentions, ["name"], debut="min(period)").take(MAX_READING_NAMES + 1)
     if len(debuts) > MAX_READING_NAMES:
         raise ValueError(f"the samples have over {MAX_READING_NAMES} different readings")
+    debuts.sort(key=lambda row: (row.debut, row.name))
+    names = array((text(row.name) for row in debuts), "string")
+    examples = with_slots(labelled.dropDuplicates(["sample_id"]), names, missing="0D").selectExpr(
+        "sample_id AS example_id", "period", "label", "numbers"
+    )
 
     def vector(week: date) -> str:
-        known = array((text(name) for name, debut in sorted(debuts) if debut < week), "string")
-        slots = f"transform({known}, name -> nvl(double(try_element_at(readings, name)), 0D))"
-        return f"{slots} || array(double(size(readings)))"
+        return f"array(0D) || slice(numbers, 1, {sum(row.debut < week for row in debuts)})"
 
     predicted = predict_by_period(examples, classifier, vector, lookback)
     return _store(predicted, "sample_id", "week_start", output)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from gapwise.features import Features
-from gapwise.functions.sql import aggregate, array, derive, listed, quoted
+from gapwise.functions.sql import aggregate, array, at_most, derive, quoted
 from gapwise.operators.records import to_cells
 
 # Each encoded record has a slot for every level, so a wider column is refused, never cut short.
@@ -18,10 +18,9 @@ DUMMY_NAMES = "transform(vocabulary, dummy -> concat(dummy.feature, '_', dummy.c
 
 def vocabulary(records: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group, the ``vocabulary``: one entry per dummy, by column and then by code point."""
+    refusal = f"concat(feature, ' has over {MAX_LEVELS} levels to encode')"
     levels = _levels(records, columns, by).distinct()
-    n_levels = f"count(*) OVER (PARTITION BY {listed([*by, 'feature'])})"
-    refusal = f"raise_error(concat(feature, ' has over {MAX_LEVELS} levels to encode'))"
-    checked = derive(levels, cat=f"if({n_levels} <= {MAX_LEVELS}, cat, {refusal})")
+    checked = at_most(levels, MAX_LEVELS, [*by, "feature"], refusal)
     entries = "sort_array(collect_list(struct(feature_idx, feature, cat)))"
     return aggregate(checked, by, vocabulary=entries)
 

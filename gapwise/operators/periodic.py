@@ -33,7 +33,7 @@ def predict_by_period(
     Args:
         examples: One row per ``example_id``, with a text ``label``.
         classifier: An estimator that reads the default ``features`` and ``label`` columns.
-        vector: Gives SQL for the array of doubles that the model of a period works on.
+        vector: Gives SQL for the non-empty array of doubles that a period's model works on.
         lookback: How many of the latest earlier periods to train on; all of them if not given.
     """
     stored = pin(examples.hint("rebalance", "period"), partition_by=["period"])

@@ -5,7 +5,7 @@ Learners work on *packed* records, whose features are the arrays ``numbers`` and
 streams with different features can share a job.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType
@@ -68,22 +68,27 @@ def with_truth(records: DataFrame, provider: DataFrame, features: Features) -> D
     return records.join(as_truth(provider, features), "record_id", "left")
 
 
+def with_offers(records: DataFrame, provider: DataFrame, features: Features) -> DataFrame:
+    """Like `with_truth`, keeping only the values that a cleaned record lacks and so could buy."""
+    offers = features.each("if({value} IS NULL, {truth}, NULL)")
+    paired = with_truth(records, provider, features).drop("has_truth")
+    return derive(paired, **dict(zip(map(true_column, features.names), offers)))
+
+
 def record_streams(
     records: DataFrame,
     features: Features,
     provider: DataFrame | None = None,
     keys: Sequence[str] = STREAM,
+    pair: Callable[[DataFrame, DataFrame, Features], DataFrame] = with_offers,
 ) -> Streams:
-    """Distinct, labelled and cleaned records in event order, with a provider's values if given."""
+    """Distinct, labelled and cleaned records in event order, paired with a provider if given."""
     columns = map(quoted, [*keys, *EVENT_ORDER, "label", *features.names])
     labelled = clean(records.where(LABELLED).selectExpr(*columns), features)
     if provider is None:
         return order_streams(labelled, keys, EVENT_ORDER)
     check_provider(records, provider, features)
-    truth = as_truth(provider, features).drop("has_truth")
-    return order_streams(
-        labelled, keys, EVENT_ORDER, lambda rows: rows.join(truth, "record_id", "left")
-    )
+    return order_streams(labelled, keys, EVENT_ORDER, lambda rows: pair(rows, provider, features))
 
 
 def first_records(records: DataFrame, n: int, order: Sequence[str] = EVENT_ORDER) -> DataFrame:

@@ -179,7 +179,7 @@ def align_truth(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed and true numbers scaled by the range that their stream has shown so far."""
     observed, provider = observed_and_provider(spark, data_dir)
-    records = record_streams(observed, FEATURES, provider)
+    records = record_streams(observed, FEATURES, provider, pair=with_truth)
     return scale_running(records, FEATURES.numeric, truth=True).frame.selectExpr(
         "record_id",
         *STREAM,

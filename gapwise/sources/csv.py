@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from gapwise.features import RECORD_COLUMNS, Features
 from gapwise.functions.numbers import finite
-from gapwise.functions.sql import aggregate, derive, quoted, text
+from gapwise.functions.sql import aggregate, derive, once, quoted, text
 from gapwise.plans.streams import order_streams
 from gapwise.sources.store import StoredTable
 
@@ -189,8 +189,7 @@ def _split(lines: DataFrame) -> DataFrame:
              WHEN {ended} RLIKE {text(_WELL_FORMED)}
              THEN transform(regexp_extract_all({ended}, {text(f"({_FIELD}),")}), f -> {unquote})
         END"""
-    # As a generator the line is split once, and not again by every filter on its fields.
-    return derive(lines, fields=f"explode(array({fields}))")
+    return derive(lines, fields=once(fields))
 
 
 def _number(field: str) -> str:

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, MapType, NumericType, StringType, StructType
 
 from gapwise.functions.numbers import finite
-from gapwise.functions.sql import aggregate, derive
+from gapwise.functions.sql import aggregate, at_most, derive, once, struct
 from gapwise.plans.streams import Streams, order_streams
 
 DATASET = ["dataset_id"]
+# A data set's names are held in one array, so a wider one is refused, never cut short.
+MAX_FEATURES = 1_000_000
+
 _COLUMNS = ("sample_id", "dataset_id", "event_ts", "label", "entries")
 
 
@@ -44,9 +47,9 @@ def feature_lists(samples: DataFrame) -> DataFrame:
     firsts = aggregate(
         mentions, [*DATASET, "feature"], debut="min(struct(event_ts, sample_id, place))"
     )
-    return aggregate(
-        firsts, DATASET, features="sort_array(collect_list(struct(debut, feature))).feature"
-    )
+    refusal = f"concat('data set ', dataset_id, ' has over {MAX_FEATURES} features')"
+    features = "sort_array(collect_list(struct(debut, feature))).feature"
+    return aggregate(at_most(firsts, MAX_FEATURES, DATASET, refusal), DATASET, features=features)
 
 
 def feature_positions(lists: DataFrame) -> DataFrame:
@@ -63,17 +66,38 @@ def order_samples(samples: DataFrame) -> Streams:
 
 def flatten_samples(samples: Streams, lists: DataFrame) -> Streams:
     """Give every sample ``numbers``, with one slot per feature of its data set."""
-    numbers = f"coalesce(transform(features, name -> {finite(_last_reading('name'))}), array())"
-    listed = samples.transform(_latest_first).join(lists)
-    return listed.select("sample_id", "label", f"{numbers} AS numbers")
+    named = samples.join(lists).transform(with_slots, "coalesce(features, array())")
+    return named.select("sample_id", "label", "numbers")
+
+
+def with_slots(samples: DataFrame, names: str, missing: str = "double(NULL)") -> DataFrame:
+    """Add ``numbers``, with a slot for each name in a SQL array that holds all those in use.
+
+    Only a sample's own entries are looked up; the slots between them are filled in runs. Of
+    several entries with one name, the last counts.
+    """
+    entry = struct(
+        {
+            "place": f"int(array_position({names}, e.feature))",
+            "age": "-i",
+            "value": f"nvl({finite('double(e.reading)')}, {missing})",
+        }
+    )
+    skipped = "(e.place - nvl(get(_placed, i - 1).place, 0) - 1)"
+    run = f"if({skipped} < 0, array(), array_repeat({missing}, {skipped}) || array(e.value))"
+    rest = f"array_repeat({missing}, size({names}) - nvl(array_max(_placed.place), 0))"
+    placed = derive(samples, _placed=f"sort_array(transform(entries, (e, i) -> {entry}))")
+    numbers = f"flatten(transform(_placed, (e, i) -> {run})) || {rest}"
+    return derive(placed, numbers=numbers).drop("_placed")
 
 
 def present_readings(samples: DataFrame) -> DataFrame:
-    """Distinct samples whose ``entries`` hold each name once, and only with a usable reading."""
-    counts = "array_position(_names, e.feature) = size(_names) - i"
-    usable = f"filter(entries, (e, i) -> {finite('e.reading')} IS NOT NULL AND {counts})"
-    distinct = _latest_first(samples.dropDuplicates(["sample_id"]))
-    return derive(distinct, entries=usable).drop("_names", "_readings")
+    """Distinct samples whose ``entries`` hold only each name's last entry, if it has a reading."""
+    is_last = "array_position(_latest_first, e.feature) = size(entries) - i"
+    usable = f"filter(entries, (e, i) -> {finite('e.reading')} IS NOT NULL AND {is_last})"
+    distinct = samples.dropDuplicates(["sample_id"])
+    named = derive(distinct, _latest_first=once("reverse(entries.feature)"))
+    return derive(named, entries=usable).drop("_latest_first")
 
 
 def reading_cells(samples: DataFrame) -> DataFrame:
@@ -83,19 +107,6 @@ def reading_cells(samples: DataFrame) -> DataFrame:
     )
 
 
-def _latest_first(samples: DataFrame) -> DataFrame:
-    """Add the names and readings back to front, since a name's last entry is the one to count."""
-    return samples.selectExpr(
-        "*",
-        "inline(array(struct(reverse(entries.feature), reverse(entries.reading))))"
-        " AS (_names, _readings)",
-    )
-
-
-def _last_reading(name: str) -> str:
-    return f"double(get(_readings, int(array_position(_names, {name})) - 1))"
-
-
 def _holds_named_readings(kind: DataType) -> bool:
     name = reading = None
     if isinstance(kind, MapType):

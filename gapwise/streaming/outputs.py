@@ -1,6 +1,7 @@
 """Where live jobs write, exactly once across stops and restarts."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,19 +102,31 @@ class Outputs:
             finally:
                 batch.unpersist()
 
-        self._start(name, rows.writeStream.outputMode("update").foreachBatch(handle))
+        # Updates come only with data, so there is no need for batches that just move the watermark.
+        writer = rows.writeStream.outputMode("update").foreachBatch(handle)
+        self._start(name, writer, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
 
-    def _start(self, name: str, writer: DataStreamWriter) -> None:
-        conf, checkpoint = self._spark.conf, f"{self._folder}/_checkpoints/{name}"
+    def _start(
+        self, name: str, writer: DataStreamWriter, settings: dict[str, str] | None = None
+    ) -> None:
+        checkpoint = f"{self._folder}/_checkpoints/{name}"
         writer = writer.trigger(**self._trigger).option("checkpointLocation", checkpoint)
-        # A query copies the session's settings as it starts, so the change is needed only so long.
-        with _STARTING:
-            before = conf.get(PARTITIONS_SETTING, None)
-            conf.set(PARTITIONS_SETTING, self._partitions)
-            try:
-                self.running.append(writer.start())
-            finally:
-                if before is None:
-                    conf.unset(PARTITIONS_SETTING)
+        with _temporarily(self._spark, {PARTITIONS_SETTING: self._partitions} | (settings or {})):
+            self.running.append(writer.start())
+
+
+@contextmanager
+def _temporarily(spark: SparkSession, settings: dict[str, str | int]) -> Iterator[None]:
+    """Change the session's settings for as long as a starting query takes to copy them."""
+    with _STARTING:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
                 else:
-                    conf.set(PARTITIONS_SETTING, before)
+                    spark.conf.set(name, value)

@@ -1,11 +1,14 @@
 """The layout of ordered work: long streams are spread out, and splitting changes no result."""
 
 import re
+from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from gapwise.operators.records import first_records
+from gapwise.plans.cluster import CHECKPOINT_SETTING, pin, scratch_folder
 from gapwise.plans.streams import SPLIT_SETTING, Running, measure, order_streams
 from gapwise.queries import budgets, prediction, preparation, scoring, selection
 from tests.support.checks import collected
@@ -31,6 +34,18 @@ def plan_of(frame, capsys):
     return capsys.readouterr().out
 
 
+def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
+    (file,) = pin(spark.range(1, numPartitions=1)).inputFiles()
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    assert urlparse(file).path.startswith(urlparse(shared).path)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_only_streams_beyond_a_fair_share_are_long(spark, splitting_spark):
     assert measure(skewed(spark), ["stream_id"]).is_long is None
     sizes = measure(skewed(splitting_spark), ["stream_id"])

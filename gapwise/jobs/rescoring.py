@@ -82,10 +82,10 @@ def _buy_best(patterns: DataFrame, number: int) -> DataFrame:
     is_new = "NOT array_contains(purchases.i, i)"
     is_gap = f"letter = {_UNKNOWN} OR letter = {_ON_OFFER} AND {is_new}"
     gaps = f"transform(split(_pattern, ''), (letter, i) -> {is_gap})"
-    judged = rated(derive(patterns, gaps=gaps))
+    ranked = rated(derive(patterns, gaps=gaps))
     helps = f"{comparable('merits[best]')} > {comparable(quality())}"
     purchase = f"named_struct('round_no', {number}, 'i', best, 'merit', merits[best])"
-    return derive(judged, best=f"get(filter(ranking, i -> gaps[i] AND {is_new}), 0)").selectExpr(
+    return derive(ranked, best=f"get(filter(ranking, i -> gaps[i] AND {is_new}), 0)").selectExpr(
         "_pattern",
         "n_records",
         "merits",

@@ -67,7 +67,9 @@ def merit_spread(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     ranked = order_streams(series, feature, ["merit", "step"]).overall(
         n="count(*)", low="min(merit)", high="max(merit)", active=f"any({_IS_ACTIVE})"
     )
-    merit, low, high = (f"bigint({comparable(name)})" for name in ("merit", "low", "high"))
+    merit, low, high = (
+        f"try_cast({comparable(name)} AS decimal(34,0))" for name in ("merit", "low", "high")
+    )
     place = f"({merit} - {low}) * {HISTOGRAM_BINS} div greatest({high} - {low}, 1)"
     binned = derive(ranked.frame.where("active"), bin=f"least({place}, {HISTOGRAM_BINS - 1})")
     return aggregate(

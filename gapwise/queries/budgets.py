@@ -57,8 +57,8 @@ def custom_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 def percentile_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request's gain is in the top fifth of its stream's recent gains."""
     entries = budget.request_streams(REQUEST_LOG.read(spark, data_dir))
-    judged = budget.top_share_filter(entries, INITIAL_SHARE, RECENT_GAINS)
-    return judged.select(*_ENTRY, "n_gains", "cutoff", "passed")
+    requests = budget.top_share_filter(entries, INITIAL_SHARE, RECENT_GAINS)
+    return requests.select(*_ENTRY, "n_gains", "cutoff", "passed")
 
 
 def budget_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,7 +117,7 @@ def test_values_that_were_not_bought_are_never_read(policy, seed):
 
 @generated
 @given(seeds, st.integers(0, 89))
-def test_a_record_is_judged_without_its_label_or_later_records(seed, place):
+def test_a_record_is_decided_without_its_label_or_later_records(seed, place):
     records = stream(seed)
     altered = [*records[:place], records[place] | {"label": "!"}, *stream(seed + 1)]
     eager_tree = growing_tree(TreeSettings(grace_period=10, risk=0.5, tie=0.5))

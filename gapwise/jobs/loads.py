@@ -1,17 +1,17 @@
 """Acquisition as scheduled loads, each continuing from the state that the last one saved."""
 
+from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gapwise.features import Features
 from gapwise.functions.sql import derive
-from gapwise.operators.acquisition import BOUGHT, buying, decision_columns, feature_columns
-from gapwise.operators.records import EVENT_ORDER, STREAM, TEXT_LABEL, packed, record_streams
-from gapwise.operators.selection import NO_PICKS
+from gapwise.operators.acquisition import BOUGHT, Buyer, buying, decision_columns, feature_columns
+from gapwise.operators.records import EVENT_ORDER, STREAM, packed, record_streams
 from gapwise.plans.cluster import pin, side_by_side
-from gapwise.plans.recurrence import scan
-from gapwise.plans.streams import Streams
+from gapwise.plans.recurrence import Rows, Stepper, scan, take
 from gapwise.policy import Policy
 from gapwise.sources.store import StoredTable
 
@@ -39,8 +39,8 @@ def process_load(
         return
     saved = streams.read(before=number) if streams.versions(before=number) else None
     decided = pin(derive(_decide(load, provider, features, policy, saved), load=f"{number}L"))
-    reached = decided.where("state IS NOT NULL").selectExpr(
-        *STREAM, f"{_POSITION} AS last_record", "seq + 1 AS n_decided", "state"
+    reached = decided.where("state IS NOT NULL AND NOT late").selectExpr(
+        *STREAM, f"{_POSITION} AS last_record", "state"
     )
     # A late row may be a repeat of a stored record, whose decision must stand.
     store_records = partial(results.upsert, decided.drop("state"), number, insert_only_if="late")
@@ -54,29 +54,38 @@ def _decide(
     policy: Policy,
     saved: DataFrame | None,
 ) -> DataFrame:
-    records = _with_progress(record_streams(load, features, provider), saved)
-    keep = [*EVENT_ORDER, "late", "n_decided", *feature_columns(features)]
-    on_time = records.where("NOT late").derive(seq="seq - n_late")
-    decided = scan(
-        on_time.select(*keep, *packed(features, truth=True)),
-        buying(policy, keeps_values=False),
-        states=saved and saved.select(*STREAM, "state"),
-        save=True,
-    ).derive(seq="seq + n_decided")
-    late = records.frame.where("late").selectExpr(
-        *STREAM, *keep, TEXT_LABEL, f"{NO_PICKS} AS picks", "false AS approved"
+    records, late = record_streams(load, features, provider), "false"
+    if saved is not None:
+        records = records.join(saved.drop("state"))
+        late = f"coalesce({_POSITION} <= last_record, false)"
+    loop = buying(policy, keeps_values=False)
+    resuming = replace(
+        loop,
+        start=partial(_ResumedBuyer, loop.start),
+        inputs=loop.inputs | {"late": "late"},
+        outputs=loop.outputs | {"_seq": "bigint"},
     )
-    both = derive(decided.frame.unionByName(late, allowMissingColumns=True), bought=BOUGHT)
-    return both.selectExpr(
+    rows = records.select(
+        *EVENT_ORDER, f"{late} AS late", *feature_columns(features), *packed(features, truth=True)
+    )
+    decided = scan(rows, resuming, saved and saved.drop("last_record"), save=True).frame
+    return derive(decided, seq="_seq", bought=BOUGHT).selectExpr(
         *STREAM, *EVENT_ORDER, "late", "seq", "label", *decision_columns(features), "state"
     )
 
 
-def _with_progress(records: Streams, saved: DataFrame | None) -> Streams:
-    """Mark the ``late`` records, which lead their stream, and count those decided before."""
-    if saved is None:
-        return records.derive(late="false", n_late="0", n_decided="0L")
-    compared = records.join(saved.drop("state")).derive(
-        late=f"coalesce({_POSITION} <= last_record, false)", n_decided="coalesce(n_decided, 0)"
-    )
-    return compared.overall(n_late="count_if(late)")
+class _ResumedBuyer(Stepper):
+    """Passes over the late records, which lead their stream, and numbers the rest across loads."""
+
+    remembers = ("buyer",)
+
+    def __init__(self, open_buyer: Callable[..., Buyer], **widths: int):
+        self.buyer = open_buyer(**widths)
+
+    def advance(self, rows: Rows) -> dict[str, list]:
+        n_late, first = int(rows["late"].sum()), self.buyer.seen
+        decided = dict.fromkeys(Buyer.outputs, ())
+        if n_late < len(rows["late"]):
+            decided = self.buyer.advance(take(rows, slice(n_late, None)))
+        decided["_seq"] = range(first, self.buyer.seen)
+        return {name: [None] * n_late + list(values) for name, values in decided.items()}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from gapwise.functions.sql import aggregate, derive
 from gapwise.operators.records import PACKED_INPUTS, PACKED_WIDTHS
 from gapwise.plans.cluster import pin
-from gapwise.plans.recurrence import Recurrence, Rows, Stepper, advance
+from gapwise.plans.recurrence import Recurrence, Rows, Stepper, advance, take
 from gapwise.plans.streams import Running, Streams
 
 VARIANCE_FLOOR = 0.01
@@ -70,8 +70,7 @@ class NaiveBayes(Stepper):
         step = max(_MAX_STEP_CELLS // (n_classes * (self.origin.shape[1] + 1)), 1)
         predicted = []
         for start in range(0, len(rows["label"]), step):
-            part = {name: values[start : start + step] for name, values in rows.items()}
-            prior, likelihood = self.score_then_learn(part)
+            prior, likelihood = self.score_then_learn(take(rows, slice(start, start + step)))
             predicted.extend(self.best(prior + likelihood))
         return {"predicted": predicted}
 

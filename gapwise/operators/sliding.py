@@ -15,7 +15,7 @@ from gapwise.functions.draws import DEFAULT_SEED, uniform
 from gapwise.functions.money import Amount, money, per_cost
 from gapwise.functions.sql import array, derive, quoted
 from gapwise.operators.scaling import scale_running
-from gapwise.plans.recurrence import Recurrence, Rows, Stepper, advance
+from gapwise.plans.recurrence import Recurrence, Rows, Stepper, advance, take
 from gapwise.plans.streams import Streams
 
 DEFAULT_WINDOW = 100
@@ -84,7 +84,7 @@ class SlidingSeparation(Stepper):
         if self.tail:
             first = len(self.tail["label"])
             rows = {name: np.concatenate([self.tail[name], rows[name]]) for name in rows}
-        self.tail = {name: values[-self.window_size :] for name, values in rows.items()}
+        self.tail = take(rows, slice(-self.window_size, None))
 
         in_view = min(len(rows["label"]), self.window_size + _MAX_STEP_ROWS)
         cells_per_row = min(len(set(rows["label"])), in_view) * in_view

@@ -12,7 +12,7 @@ from math import log, log2, sqrt
 import numpy as np
 
 from gapwise.operators.bayes import NaiveBayes, predictions
-from gapwise.plans.recurrence import Recurrence, Rows, Stepper, scan
+from gapwise.plans.recurrence import Recurrence, Rows, Stepper, scan, take
 from gapwise.plans.streams import Streams
 
 # Numbers are tried at these distances from their mean, in standard deviations.
@@ -65,10 +65,10 @@ class TreeNode(Stepper):
         predicted, grace = [], self.settings.grace_period
         while self.test is None and len(rows["label"]):
             room = grace - int(self.model.sizes.sum()) % grace
-            predicted.extend(self._predict_here(_take(rows, slice(room))))
+            predicted.extend(self._predict_here(take(rows, slice(room))))
             if room <= len(rows["label"]):
                 self._consider_split()
-            rows = _take(rows, slice(room, None))
+            rows = take(rows, slice(room, None))
         if len(rows["label"]):
             predicted.extend(self._predict_below(rows))
         return {"predicted": predicted}
@@ -92,7 +92,7 @@ class TreeNode(Stepper):
         predicted = np.empty(len(values), object)
         for branch, child in enumerate(self.children):
             chosen = branches == branch
-            predicted[chosen] = child.advance(_take(rows, chosen))["predicted"]
+            predicted[chosen] = child.advance(take(rows, chosen))["predicted"]
         return predicted
 
     def _consider_split(self) -> None:
@@ -146,10 +146,6 @@ class TreeNode(Stepper):
         return child
 
 
-def _take(rows: Rows, which: slice | np.ndarray) -> Rows:
-    return {name: values[which] for name, values in rows.items()}
-
-
 def _bits(counts: np.ndarray) -> np.ndarray:
     """The entropy of class counts along the last axis, times their number."""
     shares = counts / np.maximum(counts.sum(axis=-1, keepdims=True), 1e-12)

@@ -22,10 +22,12 @@ from pyspark.sql.types import StructType
 from gapwise.functions.money import MICROS, as_money
 from gapwise.functions.sql import derive, listed, quoted, struct
 from gapwise.plans.cluster import pin, scratch_folder, side_by_side
-from gapwise.plans.streams import Streams
+from gapwise.plans.streams import MAX_TASK_ROWS, Streams
 
 SEGMENT_SETTING = "spark.gapwise.segmentRows"
-DEFAULT_SEGMENT_ROWS = 100_000
+# Every segment costs a job, so segments grow with a long stream, up to what one task may hold.
+MIN_SEGMENT_ROWS = 100_000
+PREFERRED_SEGMENTS = 200
 
 Rows = Mapping[str, np.ndarray]
 
@@ -100,6 +102,11 @@ class Recurrence:
         return derive(rows, **amounts) if amounts else rows
 
 
+def take(rows: Rows, which: slice | np.ndarray) -> Rows:
+    """The same selection of rows from every column."""
+    return {name: values[which] for name, values in rows.items()}
+
+
 def to_json(value: object) -> str:
     """Write plain values, arrays and resumable objects as JSON. Floats keep all their digits."""
     return json.dumps(value, default=_plain, separators=(",", ":"))
@@ -128,8 +135,10 @@ def advance(
     }
     sent = list(dict.fromkeys([*sent, *inputs.values()]))
     # A state travels as one extra row without a `seq`, which sorts to the front of its group.
-    led = rows.unionByName(states, allowMissingColumns=True) if states else rows
-    spread = led.repartitionByRange if few_groups else led.repartition
+    # Laid out like rows that are grouped already, it spares them another shuffle.
+    if states is not None:
+        rows = rows.unionByName(states.repartition(tasks, *group), allowMissingColumns=True)
+    spread = rows.repartitionByRange if few_groups else rows.repartition
     # The window also obliges Spark to hand over each group together and in order.
     window = f"OVER (PARTITION BY {listed(group)} ORDER BY seq)"
     marked = (
@@ -177,7 +186,8 @@ def _relay(
     streams: Streams, recurrence: Recurrence, states: DataFrame | None, save: bool
 ) -> DataFrame:
     spark, keys, sizes = streams.long.sparkSession, streams.keys, streams.sizes
-    size = int(spark.conf.get(SEGMENT_SETTING, None) or DEFAULT_SEGMENT_ROWS)
+    fitting = min(max(sizes.longest // PREFERRED_SEGMENTS, MIN_SEGMENT_ROWS), MAX_TASK_ROWS)
+    size = int(spark.conf.get(SEGMENT_SETTING, None) or fitting)
     segments = derive(streams.long, _segment=f"seq div {size}")
     if sizes.longest > size:
         segments = pin(segments, partition_by=["_segment"])

@@ -59,16 +59,20 @@ class StoredTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the given version."""
-        paths = [version.path for version in self.versions(before)]
-        if not paths:
-            raise FileNotFoundError(f"nothing is stored in {self._folder.path}")
-        rows = self._spark.read.load(paths, self._format, self._schema, **self._options)
-        if len(paths) > 1:
+        live = self.versions(before)
+        rows = self._load(live)
+        if len(live) > 1:
             rows = self._latest_per_key(rows)
         if "_version" in rows.columns:
             rows = rows.where("NOT _removed").drop("_version", "_removed")
         return rows
 
+    def last_changes(self) -> DataFrame:
+        """The rows that the latest upsert replaced or removed others with."""
+        latest = self.versions()[:1]
+        rows = self._load(latest).where(f"_version = {latest[0].number}")
+        return rows.drop("_version", "_removed")
+
     def replace(self, rows: DataFrame) -> "StoredTable":
         """Make ``rows`` the table's whole content."""
         number = _next_number(self.versions())
@@ -105,6 +109,12 @@ class StoredTable:
             merged = _stamped(self.read(), number - 1, "false").unionByName(changes)
             self._write(self._latest_per_key(merged), number, "full")
 
+    def _load(self, versions: Sequence[Version]) -> DataFrame:
+        if not versions:
+            raise FileNotFoundError(f"nothing is stored in {self._folder.path}")
+        paths = [version.path for version in versions]
+        return self._spark.read.load(paths, self._format, self._schema, **self._options)
+
     def _latest_per_key(self, rows: DataFrame) -> DataFrame:
         if not self._key:
             raise ValueError(f"the table in {self._folder.path} holds upserts: give its key")

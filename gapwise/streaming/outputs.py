@@ -7,7 +7,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gapwise.plans.cluster import PARTITIONS_SETTING, shuffle_width
+from gapwise.plans.cluster import PARTITIONS_SETTING, look_up, shuffle_width
 from gapwise.sources.store import StoredTable
 
 _STARTING = Lock()
@@ -46,7 +46,7 @@ class Outputs:
     ) -> None:
         """Keep a `StoredTable` up to date with the rows that each batch changes."""
         table = self._table(name, key)
-        self._on_change(name, rows, lambda batch, number: table.upsert(batch, number, remove_if))
+        self._on_change(name, rows, lambda batch, number: _store(table, batch, number, remove_if))
 
     def summarise(
         self,
@@ -63,9 +63,13 @@ class Outputs:
         stored_parts, table = self._table(f"{name}_parts", part_key), self._table(name, key)
 
         def refresh(batch: DataFrame, number: int) -> None:
-            stored_parts.upsert(batch, number)
-            affected = stored_parts.read().join(batch.select(*key).distinct(), list(key), "semi")
-            table.upsert(summary(affected), number)
+            _store(stored_parts, batch, number)
+            changed = stored_parts.last_changes().select(*key).distinct()
+            affected = look_up(stored_parts.read(), changed, key, "semi").persist()
+            try:
+                table.upsert(summary(affected), number)
+            finally:
+                affected.unpersist()
 
         self._on_change(name, parts, refresh)
 
@@ -93,17 +97,8 @@ class Outputs:
     def _on_change(
         self, name: str, rows: DataFrame, store: Callable[[DataFrame, int], None]
     ) -> None:
-        def handle(batch: DataFrame, number: int) -> None:
-            # State is committed only by computing a batch in full, even one already stored.
-            batch.persist()
-            try:
-                if batch.count() or number == 0:
-                    store(batch, number)
-            finally:
-                batch.unpersist()
-
         # Updates come only with data, so there is no need for batches that just move the watermark.
-        writer = rows.writeStream.outputMode("update").foreachBatch(handle)
+        writer = rows.writeStream.outputMode("update").foreachBatch(store)
         self._start(name, writer, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
 
     def _start(
@@ -115,6 +110,14 @@ class Outputs:
             self.running.append(writer.start())
 
 
+def _store(table: StoredTable, batch: DataFrame, number: int, remove_if: str = "false") -> None:
+    """Compute a batch exactly once, which commits its state, even if an earlier try stored it."""
+    if table.has_reached(number):
+        batch.write.format("noop").mode("append").save()
+    else:
+        table.upsert(batch, number, remove_if)
+
+
 @contextmanager
 def _temporarily(spark: SparkSession, settings: dict[str, str | int]) -> Iterator[None]:
     """Change the session's settings for as long as a starting query takes to copy them."""

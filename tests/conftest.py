@@ -11,8 +11,12 @@ from gapwise.session import open_session
 from tests.support.odd_tables import write_odd_tables
 from tests.support.tables import Tables
 
-# Limits so low that the larger test streams are cut into blocks and relayed in segments.
-SMALL_BLOCKS = {SPLIT_SETTING: "70", SEGMENT_SETTING: "200"}
+# Limits so low that the larger test streams span several blocks, segments and Arrow batches.
+SMALL_BLOCKS = {
+    SPLIT_SETTING: "70",
+    SEGMENT_SETTING: "200",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
+}
 
 
 @pytest.fixture(scope="session")

@@ -29,7 +29,8 @@ def spark():
         # A zone whose clocks jump within the test data; no result may depend on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = open_session("local[*]", settings)
+    # Tasks get a second attempt, as they do on a cluster.
+    session = open_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,10 +1,13 @@
 """The command line, from generating a data set to the report on it."""
 
+import shutil
+
 import pytest
 
 from gapwise.cli import main
 from gapwise.sources.store import StoredTable
 from tests.support.checks import collected
+from tests.support.tables import Tables
 
 
 @pytest.mark.parametrize(
@@ -30,6 +33,35 @@ def test_generated_files_are_backtested_and_reported(spark, tmp_path, options, n
     assert not stored("quarantine")
 
 
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("acquire {records} --settings {data}/stream_settings.parquet", "rejected"),
+        ("load {records} --number 1 --no-feedback", "streams"),
+        ("backtest {records} --classifier tree --cost-strategy decreasing", "report/merits"),
+        (
+            "backtest-samples --input {data}/sparse_records.parquet --max-records 30",
+            "report/merits",
+        ),
+    ],
+)
+def test_commands_store_their_tables(spark, folders, tmp_path, command, table):
+    data = folders("odd")
+    records = f"--observed {data}/instances.parquet --provider {data}/true_values.parquet"
+    main(f"{command.format(records=records, data=data)} --output {tmp_path}".split())
+    assert not StoredTable(spark, tmp_path / table).read().isEmpty()
+
+
+def test_the_live_command_resumes_without_deciding_anything_twice(spark, folders, tmp_path):
+    data, inbox = folders("odd"), tmp_path / "inbox"
+    inbox.mkdir()
+    shutil.copy(f"{data}/instances.parquet", inbox)
+    paths = f"--observed {inbox} --provider {data}/true_values.parquet --output {tmp_path}/out"
+    for _ in range(2):
+        main(f"live {paths}".split())
+    assert spark.read.parquet(f"{tmp_path}/out/filled").count() == len(Tables.at(data).labelled)
+
+
 def test_a_ready_made_query_is_stored_under_its_name(spark, folders, tmp_path):
     main(f"query aed_numeric --data {folders('odd')} --output {tmp_path}".split())
     assert "aed" in StoredTable(spark, tmp_path / "aed_numeric").read().columns

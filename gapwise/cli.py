@@ -1,7 +1,7 @@
 """Decide which missing values are worth paying for. Input tables are read as Parquet."""
 
 import inspect
-from argparse import ArgumentParser, BooleanOptionalAction, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from decimal import Decimal
@@ -158,7 +158,12 @@ def _parser() -> ArgumentParser:
     options.add_argument("--switch-at", type=int, help="halfway if not given")
     options.add_argument("--seed", type=int)
 
-    command(_query, "data", buys=False).add_argument("name", choices=QUERIES, metavar="name")
+    options = command(_query, "data", buys=False)
+    options.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
+    options.formatter_class = RawDescriptionHelpFormatter
+    options.epilog = "\n".join(
+        f"{name}: {query.__doc__.splitlines()[0]}" for name, query in QUERIES.items()
+    )
     return parser
 
 

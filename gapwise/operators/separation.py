@@ -57,12 +57,15 @@ def level_shares(statistics: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def numeric_separation(statistics: DataFrame, by: Sequence[str], scaled: bool) -> DataFrame:
     """Score numbers, as they are or as if ``scaled`` to their range."""
+    classes = f"OVER (PARTITION BY {listed(by)})" if by else "OVER ()"
+    span = f"max(high) {classes} - min(low) {classes}"
+    # Means are divided by the range before they are squared, which a wild value would overflow.
     return aggregate(
-        statistics.where("cat IS NULL"),
+        derive(statistics.where("cat IS NULL"), mean=ratio("mean", span), span=span),
         by,
         n_classes="int(count(*))",
         n_values="sum(n)",
-        aed=ratio(MEAN_DISTANCE, "max(high) - min(low)") if scaled else MEAN_DISTANCE,
+        aed=MEAN_DISTANCE if scaled else f"{MEAN_DISTANCE} * max(span)",
     )
 
 

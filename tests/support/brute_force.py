@@ -150,9 +150,9 @@ def decide(
         learned = filled if feedback else row
         seen.append(learned | {name: scale(learned[name], ends[name]) for name in scaled})
         request = {"picks": picks, "total_cost": cost, "gain": gain, "approved": approved}
-        outcome = {"bought": picks if approved else [], "spent": budget.spent, "observed": row}
+        result = {"bought": picks if approved else [], "spent": budget.spent, "observed": row}
         rating = {"seq": seq, "scores": scores, "merits": merits}
-        decided.append(filled | rating | request | outcome)
+        decided.append(filled | rating | request | result)
     return decided
 
 

@@ -39,6 +39,11 @@ def test_numeric_separation_of_three_classes(spark):
     assert row == {"n_classes": 3, "n_values": 4, "aed": approx(0.96**0.5)}
 
 
+def test_a_wild_value_does_not_overflow_the_separation(spark):
+    cells = spark.createDataFrame([("A", 0.0, None), ("B", 0.0, None), ("B", 1e300, None)], CELLS)
+    assert numeric_separation(class_statistics(cells, []), [], scaled=True).first().aed == 0.5
+
+
 def test_categorical_separation_counts_pairs_that_share_nothing(spark):
     values = [(label, None, level) for label, level in zip("AAABBC", "rrbrgg")]
     cells = spark.createDataFrame(values, CELLS)

@@ -15,11 +15,10 @@ from gapwise.operators.records import (
     as_truth,
     distinct_records,
     record_streams,
-    to_cells,
     with_truth,
 )
 from gapwise.operators.selection import with_picks, with_request
-from gapwise.operators.separation import PRESENT, table_merits
+from gapwise.operators.separation import PRESENT, labelled_cells, table_merits
 from gapwise.operators.sliding import DEFAULT_WINDOW, sliding_merits
 from gapwise.plans.cluster import look_up
 from gapwise.plans.streams import Running, order_table
@@ -74,15 +73,15 @@ def plan_pooled_budget(
     Buying stops at the first cell that does not fit. Stores and gives the ``purchases``.
     """
     features = Features.of(observed)
-    records = distinct_records(observed.where(LABELLED), features)
     merits = table_merits(observed, features, prices, STREAM).selectExpr(
         *STREAM, "feature_idx", "merit", "greatest(cost, 0) AS cost"
     )
-    gaps = to_cells(records, features, ["record_id", *STREAM]).where(f"NOT {PRESENT}")
+    gaps = labelled_cells(observed, features, STREAM).where(f"NOT {PRESENT}")
     rated = look_up(gaps.drop("num", "cat"), merits, [*STREAM, "feature_idx"])
     candidates = derive(rated, turn=f"-{comparable('merit')}")
     queue = order_table(candidates, ["turn", "record_id", "feature_idx"])
-    budget = aggregate(records, (), budget=f"count(*) * {money(budget_rate)}")
+    earned = f"count(DISTINCT record_id) * {money(budget_rate)}"
+    budget = aggregate(observed.where(LABELLED), (), budget=earned)
     purchases = (
         attach(queue.running({"spent": Running("sum", "cost")}).frame, budget)
         .where("spent <= budget")

@@ -53,10 +53,9 @@ def sample_exactly(
     # Stored counts have a known size, by which Spark decides whether to broadcast them.
     counted = rows.join(pin(aggregate(rows, by, n="count(*)")), list(by))
     drawn = derive(counted, draw=draw(seed, "sample", *by, identity), quota=str(size))
-    ranked = derive(
-        drawn.where(f"{_PLACE} <= quota + {_MARGIN}"),
-        rank=f"row_number() OVER (PARTITION BY {listed(by)} ORDER BY draw)",
-    )
+    # Ranking must not lean on the join's layout, or Spark could not split a large group there.
+    near = drawn.where(f"{_PLACE} <= quota + {_MARGIN}").hint("rebalance")
+    ranked = derive(near, rank=f"row_number() OVER (PARTITION BY {listed(by)} ORDER BY draw)")
     return ranked.where("rank <= quota").drop("draw", "quota", "rank")
 
 

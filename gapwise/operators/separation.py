@@ -30,10 +30,10 @@ Measure = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 def labelled_cells(records: DataFrame, features: Features, keep: Sequence[str] = ()) -> DataFrame:
-    """The present cells of the distinct labelled records."""
+    """All cells of the distinct labelled records, gaps included."""
     identity = ["record_id", *keep, "label"]
     needed = records.where(LABELLED).selectExpr(*identity, *features.each("{value}"))
-    return to_cells(clean(needed, features).distinct(), features, identity).where(PRESENT)
+    return to_cells(clean(needed, features).distinct(), features, identity)
 
 
 def class_statistics(cells: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -121,7 +121,7 @@ def table_merits(
 
     ``measure(cells, by)`` may be any function that turns cells into one ``score`` per group.
     """
-    scores = measure(labelled_cells(records, features, by), [*by, *FEATURE])
+    scores = measure(labelled_cells(records, features, by).where(PRESENT), [*by, *FEATURE])
     return with_merit(scores, prices, "score")
 
 

@@ -13,6 +13,7 @@ from gapwise.operators.records import STREAM
 from gapwise.operators.sampling import sample_exactly
 from gapwise.operators.separation import (
     MEAN_DISTANCE,
+    PRESENT,
     categorical_separation,
     class_statistics,
     labelled_cells,
@@ -88,7 +89,7 @@ def custom_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_merits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric class separation estimated from a random sample of fixed size per class."""
-    cells = labelled_cells(INSTANCES.read(spark, data_dir), _NUMERIC)
+    cells = labelled_cells(INSTANCES.read(spark, data_dir), _NUMERIC).where(PRESENT)
     sample = sample_exactly(cells, ["feature", "label"], "record_id", SAMPLE_PER_CLASS)
     classes = aggregate(sample, ["feature", "label", "n"], drawn="count(*)", mean="avg(num)")
     return aggregate(

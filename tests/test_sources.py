@@ -57,12 +57,13 @@ def test_many_upserts_are_folded_into_one_version(spark, tmp_path, monkeypatch):
     table = StoredTable(spark, tmp_path, key=["key"])
     for change in ({"a": 1, "b": 1}, {"c": 2}, {"a": 3, "b": 0}, {"c": 4}):
         table.upsert(pairs(spark, **change), remove_if="value = 0")
+        assert dict(table.last_changes().collect()) == change
     assert [version.number for version in table.versions()] == [3, 2]
     assert content(table) == {"a": 3, "c": 4}
 
 
 def test_a_new_export_replaces_the_old_and_loses_nothing(spark, tmp_path):
-    controls = ["\t", "\r", "\n", "\r\n", "\0", "﻿a"]
+    controls = ["\t", "\r", "\n", "\r\n", "\0", "\N{BYTE ORDER MARK}a"]
     texts = [None, *ODD_TEXTS, *controls, " a ", '\\"', '",', "text"]
     numbers = [None, 0.1 + 0.2, 5e-324, -1.7976931348623157e308, 1e22, 2.0**-44]
     rows = [(value, numbers[i % 6], i, value) for i, value in enumerate(texts)]

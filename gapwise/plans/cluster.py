@@ -2,18 +2,23 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from gapwise.sources.folders import Folder
+from gapwise.sources.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 CONCURRENT_ACTIONS = 8
 
+Pin = Callable[..., DataFrame]
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, or its cores if it names none."""
@@ -36,16 +41,49 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
     return rows.join(table.hint("rebalance"), list(on), how)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change some of a session's settings for the length of a block."""
+    earlier = {name: spark.conf.get(name, None) for name in values}
+    changed = [name for name, value in values.items() if value != earlier[name]]
+    for name in changed:
+        spark.conf.set(name, values[name])
+    try:
+        yield
+    finally:
+        for name in changed:
+            if earlier[name] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, earlier[name])
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder in the shared checkpoint area. It lasts as long as the application."""
-    folder = Folder(spark, f"{_scratch_root(spark)}/gapwise-{uuid.uuid4().hex}")
-    folder.create_temporary()
-    return folder.path
+    return TemporaryFolder(spark, _scratch_root(spark)).path
 
 
 def pin(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once into shared storage, so that rereads and lost executors cost a scan."""
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    return _pin_in(scratch_folder(rows.sparkSession), rows, partition_by)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Pin]:
+    """Give a job of many steps a ``pin`` whose tables are removed when the block is left.
+
+    Within the block, each step's shuffle files are also let go as soon as the step is stored.
+    """
+    folder = TemporaryFolder(spark, _scratch_root(spark))
+    try:
+        with settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+            yield partial(_pin_in, folder.path)
+    finally:
+        folder.remove()
+
+
+def _pin_in(folder: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    path = f"{folder}/rows-{uuid.uuid4().hex[:12]}"
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

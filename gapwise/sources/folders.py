@@ -1,5 +1,7 @@
 """Folder operations on whichever Hadoop file system a path belongs to."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -12,16 +14,13 @@ class Folder:
         self._root = self._to_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The absolute path with its file system's scheme, which means the same on any machine."""
+        return self._files.makeQualified(self._root).toString()
+
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._root):
-            raise FileExistsError(self.path)
-        self.create()
-        self._files.deleteOnExit(self._root)
-
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self._files.exists(self._root):
@@ -37,3 +36,16 @@ class Folder:
         self._files.setTimes(origin, modified_ms, -1)
         if not self._files.rename(origin, self._to_path(self._root, name)):
             raise OSError(f"cannot move {source} into {self.path}")
+
+
+class TemporaryFolder(Folder):
+    """A new folder with a unique name, which goes when the application ends or on ``remove``."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/gapwise-{uuid.uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)

@@ -5,8 +5,9 @@ a 128-bit rolling hash, and a conversation goes if its last hash is an earlier h
 equal conversations the smallest ``conv_id`` stays. Only built-in functions are used.
 
 Input rows have ``conv_id``, ``turn``, ``role`` and ``text``. Turns are ordered by ``turn``, with
-null last and ties by role and text; only that order matters, not the numbers. Repeated rows count
-once. A null text is empty, a null role is "unknown", and rows without a ``conv_id`` are left out.
+null last and ties by role and then by a hash of the text; only that order matters, not the numbers.
+Repeated rows count once. A null text is empty, a null role is "unknown", and rows without a
+``conv_id`` are left out.
 """
 
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapwise.functions.sql import aggregate, derive
-from gapwise.plans.cluster import look_up, pin
+from gapwise.plans.cluster import look_up, pin, workspace
 
 # Turns are gathered in parts of this many turn numbers, so an endless chat is shared by many tasks.
 PART_TURNS = 4096
@@ -36,10 +37,7 @@ class ChatTemplate:
 
 def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """The ``conv_id`` of each conversation that no other continues, and its ``n_copies``."""
-    prefixes = pin(_prefix_hashes(_parts(turns, part_turns)))
-    wholes = aggregate(prefixes.where("is_last"), _HASH, conv_id="min(conv_id)", n_copies="count(*)")
-    continued = prefixes.where("NOT is_last").select(*_HASH).distinct()
-    return wholes.join(continued, _HASH, "left_anti").drop(*_HASH)
+    return _maximal(_prefix_hashes(turns, part_turns))
 
 
 def format_chats(
@@ -50,7 +48,10 @@ def format_chats(
     ``loss_spans`` holds the ``start`` and ``end``, in code points of ``text``, of what the trained
     role says, with the mark that closes its turn.
     """
-    kept = look_up(_parts(turns, part_turns), maximal_conversations(turns, part_turns), ["conv_id"])
+    prefixes = _prefix_hashes(turns, part_turns)
+    kept_parts = look_up(prefixes.select(*_PART).distinct(), _maximal(prefixes), ["conv_id"])
+    # Only hashes have moved so far. Texts are shuffled once, for both gathering and joining.
+    kept = _parts(turns, part_turns, "text").join(kept_parts, _PART)
 
     def dressed(turn):
         head = F.concat(F.lit(template.before_role), turn["role"], F.lit(template.after_role))
@@ -58,7 +59,7 @@ def format_chats(
         trained = turn["role"] == template.trained_role
         return F.struct(head.alias("head"), body.alias("body"), trained.alias("trained"))
 
-    next_end = "(ends, turn) -> ends || array(ends[size(ends) - 1] + length(turn.head || turn.body))"
+    next_end = "(ends, turn) -> ends || array(array_max(ends) + length(turn.head || turn.body))"
     span = "named_struct('start', ends[i] + length(turn.head), 'end', ends[i + 1])"
     return (
         kept.withColumn("turns", F.transform("turns", dressed))
@@ -75,44 +76,49 @@ def format_chats(
     )
 
 
-def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """The distinct turns of each part in order. Unnumbered ones end the last part."""
+def _maximal(prefixes: DataFrame) -> DataFrame:
+    wholes = prefixes.where("is_last")
+    distinct = aggregate(wholes, _HASH, conv_id="min(conv_id)", n_copies="count(*)")
+    continued = prefixes.where("NOT is_last").select(*_HASH).distinct()
+    return distinct.join(continued, _HASH, "left_anti").drop(*_HASH)
+
+
+def _parts(turns: DataFrame, part_turns: int, *keep: str) -> DataFrame:
+    """The distinct, hashed turns of each part in order. Unnumbered ones end the last part."""
     if part_turns < 1:
         raise ValueError("a part must hold at least one turn")
-    rows = turns.dropna(subset="conv_id").selectExpr(
-        "conv_id",
-        f"turn DIV {part_turns} AS part",
-        "struct(turn IS NULL AS unnumbered, turn, nvl(role, 'unknown') AS role,"
-        " nvl(text, '') AS text) AS said",
-    )
+    digests = (f"xxhash64('{half}', role, text) AS {half}" for half in _HASH)
+    said = ", ".join(["turn IS NULL AS unnumbered", "turn", "role", *digests, *keep])
+    filled = turns.dropna(subset="conv_id").fillna({"role": "unknown", "text": ""})
+    part = f"turn DIV {part_turns} AS part"
+    rows = filled.selectExpr("conv_id", "turn", part, f"struct({said}) AS said")
     last_parts = aggregate(rows, ["conv_id"], part="nvl(max(part), 0)")
-    unnumbered = look_up(rows.where("said.turn IS NULL").drop("part"), last_parts, ["conv_id"])
-    placed = rows.where("said.turn IS NOT NULL").unionByName(unnumbered)
-    return aggregate(placed, ["conv_id", "part"], turns="sort_array(collect_set(said))")
+    unnumbered = look_up(rows.where("turn IS NULL").drop("part"), last_parts, ["conv_id"])
+    placed = rows.where("turn IS NOT NULL").unionByName(unnumbered)
+    return aggregate(placed, _PART, turns="sort_array(collect_set(said))")
 
 
-def _prefix_hashes(parts: DataFrame) -> DataFrame:
+def _prefix_hashes(turns: DataFrame, part_turns: int) -> DataFrame:
     """Roll a hash over each conversation: the XOR of its turns so far, each hashed with its place.
 
     Within a part it is a running XOR, and each part starts from the XOR of the parts before it.
     Only one short row for each part is ever grouped by conversation.
     """
-    in_order = "OVER (PARTITION BY conv_id ORDER BY part)"
-    digests = (f"xxhash64('{half}', turn.role, turn.text) AS {half}" for half in _HASH)
-    turns = pin(
-        parts.selectExpr(*_PART, "posexplode(turns) AS (i, turn)").selectExpr(*_PART, "i", *digests)
-    )
-    extents = aggregate(turns, _PART, n="count(*)").selectExpr(
-        *_PART, f"sum(n) {in_order} - n AS before", "sum(n) OVER (PARTITION BY conv_id) AS n_turns"
-    )
-    terms = derive(
-        turns.join(extents, _PART),
-        is_last="before + i = n_turns - 1",
-        **{half: f"xxhash64(before + i, {half})" for half in _HASH},
-    )
-    carries = aggregate(terms, _PART, **{half: f"bit_xor({half})" for half in _HASH}).selectExpr(
-        *_PART, *(f"bit_xor({half}) {in_order} ^ {half} AS {half}_before" for half in _HASH)
-    )
+    whole, in_order = "OVER (PARTITION BY conv_id)", "OVER (PARTITION BY conv_id ORDER BY part)"
     in_part = "OVER (PARTITION BY conv_id, part ORDER BY i)"
-    rolled = (f"{half}_before ^ bit_xor({half}) {in_part} AS {half}" for half in _HASH)
-    return terms.join(carries, _PART).selectExpr("conv_id", "is_last", *rolled)
+    with workspace(turns.sparkSession) as keep:
+        placed = _parts(turns, part_turns).selectExpr(*_PART, "posexplode(turns) AS (i, turn)")
+        hashed = keep(placed.select(*_PART, "i", *(f"turn.{half}" for half in _HASH)))
+        extents = aggregate(hashed, _PART, n="count(*)").selectExpr(
+            *_PART, f"sum(n) {in_order} - n AS before", f"sum(n) {whole} AS n_turns"
+        )
+        terms = derive(
+            hashed.join(extents, _PART),
+            is_last="before + i = n_turns - 1",
+            **{half: f"xxhash64(before + i, {half})" for half in _HASH},
+        )
+        totals = aggregate(terms, _PART, **{half: f"bit_xor({half})" for half in _HASH})
+        carried = (f"bit_xor({half}) {in_order} ^ {half} AS {half}_before" for half in _HASH)
+        rolled = (f"{half}_before ^ bit_xor({half}) {in_part} AS {half}" for half in _HASH)
+        prefixes = terms.join(totals.selectExpr(*_PART, *carried), _PART)
+        return pin(prefixes.selectExpr(*_PART, "is_last", *rolled))

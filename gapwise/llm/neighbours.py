@@ -39,7 +39,7 @@ _RANKED_AT_ONCE = 1024
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """Unit-length pivots, and a stored table with the vectors and inverted files of each segment."""
+    """Unit-length pivots, and a stored table of each segment's vectors and inverted files."""
 
     pivots: np.ndarray
     depth: int
@@ -56,14 +56,15 @@ def build_index(
 ) -> PermutationIndex:
     """Post every ``embedding`` under its ``depth`` nearest pivots, by angle.
 
-    The pivots are the only thing fitted on a sample: ``n_pivots`` seeded, distinct vectors.
+    The pivots are the first ``n_pivots`` distinct vectors of a seeded sample of twice as many.
     """
     if not 1 <= depth <= n_pivots <= 2**14:
         raise ValueError("the depth must be at least 1, and at most the up to 16,384 pivots")
     rows = _usable(vectors)
     n_rows, width = rows.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    drawn = rows.select("embedding").distinct().orderBy(F.expr(draw(seed, "pivot", "embedding")))
-    pivots = _directions(_matrix(drawn.limit(n_pivots).toArrow()["embedding"], width or 1))
+    drawn = rows.orderBy(F.expr(draw(seed, "pivot", "embedding", "vec_id"))).limit(2 * n_pivots)
+    sample = _directions(_matrix(drawn.toArrow()["embedding"], width or 1))
+    pivots = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])[:n_pivots]]
     n_segments = max(math.ceil(n_rows / segment_rows), 1)
     dealt = rows.withColumn("segment", _dealt(n_segments)).groupBy("segment")
     segments = dealt.applyInArrow(lambda own: _invert(pivots, depth, own), _SEGMENTS)

@@ -13,7 +13,8 @@ BRACKETS = ChatTemplate("[", "]", ";")
 
 @pytest.mark.parametrize("part_turns", [2, 4096])
 def test_only_conversations_that_no_other_continues_stay(spark, part_turns):
-    rng, sayings = random.Random(1), [("user", "a"), ("user", "b"), ("assistant", "a"), ("usera", "")]
+    rng = random.Random(1)
+    sayings = [("user", "a"), ("user", "b"), ("assistant", "a"), ("usera", "")]
     chats = {conv_id: tuple(rng.choices(sayings, k=rng.randint(1, 6))) for conv_id in range(400)}
     rows = [
         (conv_id, turn, *saying)
@@ -22,7 +23,8 @@ def test_only_conversations_that_no_other_continues_stay(spark, part_turns):
     ]
     turns = spark.createDataFrame(rng.sample(rows + rows[::7], len(rows + rows[::7])), TURNS)
     expected = {}
-    for chat in set(chats.values()) - {chat[:n] for chat in chats.values() for n in range(len(chat))}:
+    continued = {chat[:n] for chat in chats.values() for n in range(len(chat))}
+    for chat in set(chats.values()) - continued:
         copies = [conv_id for conv_id in chats if chats[conv_id] == chat]
         expected[min(copies)] = len(copies)
     assert dict(maximal_conversations(turns, part_turns).collect()) == expected
@@ -36,16 +38,16 @@ def test_odd_turns_are_rendered_with_the_spans_to_train_on(spark):
         (2, 6, "assistant", "héllo"),
         (2, 6, "assistant", "héllo"),
         (2, 7, "user", "b"),
-        (2, 7, "user", "a"),
+        (2, 7, "tool", "a"),
         (2, None, "assistant", None),
         (3, None, None, long),
         (None, 0, "user", "no id"),
     ]
-    turns = spark.createDataFrame(rows, TURNS).selectExpr("*", "1 part", "2 turns", "3 said", "4 high")
+    turns = spark.createDataFrame(rows, TURNS).selectExpr("*", "1 part", "2 turns", "3 said")
     found = by_id(format_chats(turns, BRACKETS), "conv_id")
     assert found.keys() == {2, 3} and found[3]["text"] == f"[unknown]{long};"
     text = found[2]["text"]
-    assert text == "[user]hi 🙂;[assistant]héllo;[user]a;[user]b;[assistant];"
+    assert text == "[user]hi 🙂;[assistant]héllo;[tool]a;[user]b;[assistant];"
     assert [text[span["start"] : span["end"]] for span in found[2]["loss_spans"]] == ["héllo;", ";"]
 
 
@@ -53,7 +55,8 @@ def test_a_long_conversation_comes_in_parts(spark):
     turns = spark.range(25).selectExpr("1L conv_id", "id turn", "'user' role", "string(id) text")
     parts = by_id(format_chats(turns, BRACKETS, part_turns=10), "part")
     assert [parts[part]["n_turns"] for part in range(3)] == [10, 10, 5]
-    assert "".join(parts[part]["text"] for part in range(3)) == "".join(f"[user]{i};" for i in range(25))
+    whole = "".join(f"[user]{i};" for i in range(25))
+    assert "".join(parts[part]["text"] for part in range(3)) == whole
 
 
 def test_an_empty_table(spark):

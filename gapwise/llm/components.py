@@ -34,7 +34,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node, and its smaller neighbours, at the smallest of them."""
     moved = look_up(edges, _smallest_neighbours(edges), ["node"])
-    return moved.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root").distinct()
+    pointed = moved.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
+    return pointed.distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -281,5 +281,6 @@ def _answer(code: LogFrequencyCode, batches: Iterable[pa.RecordBatch]) -> Iterat
                 counts = _Counts.of_shard(*parts)
             asked = rows.select(["block", "shard", "keys"]).drop_null()
             keys, bounds = from_lists(asked["keys"])
-            found = (to_lists(part, bounds) for part in counts.look_up(code, keys.view(np.uint64)))
-            yield pa.record_batch([*asked.columns[:2], *found], ["block", "shard", "levels", "exact"])
+            levels, exact = counts.look_up(code, keys.view(np.uint64))
+            found = {"levels": to_lists(levels, bounds), "exact": to_lists(exact, bounds)}
+            yield pa.record_batch({"block": asked["block"], "shard": asked["shard"], **found})

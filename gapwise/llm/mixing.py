@@ -104,7 +104,8 @@ def plan_mix(
             "shard", "party", f"({first_block} + seat) % n_blocks block", "seat DIV n_blocks copy"
         )
     )
-    pieces = blocks.join(_block_contents(inventory.documents, sources, settings), ["party", "block"])
+    contents = _block_contents(inventory.documents, sources, settings)
+    pieces = blocks.join(contents, ["party", "block"])
     return MixPlan(sources.drop("n_blocks"), quotas, blocks, pieces.drop("party", "block"))
 
 

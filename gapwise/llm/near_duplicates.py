@@ -132,7 +132,8 @@ def _led_members(nodes: DataFrame, keep: Pin) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     theirs = sets.join(pairs.selectExpr("leader AS node").distinct(), "node", "left_semi")
-    both = look_up(pairs.join(sets, "node"), theirs.toDF("leader", "n_theirs", "theirs"), ["leader"])
+    led = theirs.toDF("leader", "n_theirs", "theirs")
+    both = look_up(pairs.join(sets, "node"), led, ["leader"])
     common = F.size(F.array_intersect("shingles", "theirs")).cast("bigint")
     similar = similarity.is_met(common, F.col("n_shingles"), F.col("n_theirs"))
     return both.where(similar).select("node", "leader")
@@ -194,7 +195,8 @@ def _tiled(unsettled: DataFrame, sets: DataFrame):
         "if(total > 1, ceil(largest.weight), 0) AS n_large",
     )
     part = F.expr(
-        "if(label = largest, n_small + pmod(xxhash64(node), n_large), pmod(xxhash64(node), n_small))"
+        "if(label = largest, n_small + pmod(xxhash64(node), n_large),"
+        " pmod(xxhash64(node), n_small))"
     )
     others = F.expr("explode(sequence(0, n_small - 1 + if(part < n_small, n_large, 0)))")
     return (

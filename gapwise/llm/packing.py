@@ -67,7 +67,8 @@ def pack(pieces: DataFrame, capacity: int, key: Sequence[str] = ("doc_id", "star
     ranked by a hash of ``key``, which may hold nulls. Repeated rows each get a place of their own,
     and no pieces give no sequences.
     """
-    stored = pin(pieces.select(F.struct("*").alias("row"), "length", F.xxhash64(*key).alias("draw")))
+    draw = F.xxhash64(*key).alias("draw")
+    stored = pin(pieces.select(F.struct("*").alias("row"), "length", draw))
     histogram = dict(stored.groupBy("length").count().take(capacity + 1))
     slots = pieces.sparkSession.createDataFrame(_slots(shortest_pack_first(histogram, capacity)))
     ranked = with_offsets(stored, "rank", "length", F.col("draw"), F.lit(1))
@@ -83,7 +84,7 @@ def pack(pieces: DataFrame, capacity: int, key: Sequence[str] = ("doc_id", "star
 
 
 def assemble(packed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
-    """One row for each sequence: ``ids``, ``n_tokens``, and its pieces' ``doc_ids`` and ``offsets``.
+    """One row per sequence: ``ids``, ``n_tokens``, and its pieces' ``doc_ids`` and ``offsets``.
 
     ``ids`` is padded to the capacity, unless ``n_tokens`` is a power of two.
     """
@@ -110,7 +111,8 @@ def _slots(patterns: Sequence[Pattern]) -> pa.Table:
     for _, runs, n_packs in patterns:
         offset = 0
         for length, repeats in runs:
-            slots.append((length, ranks[length], n_packs * repeats, repeats, first_sequence, offset))
+            own_ranks = ranks[length], n_packs * repeats
+            slots.append((length, *own_ranks, repeats, first_sequence, offset))
             ranks[length] += n_packs * repeats
             offset += length * repeats
         first_sequence += n_packs

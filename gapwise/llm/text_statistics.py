@@ -29,7 +29,8 @@ STATISTICS = {
 
 
 def _bytes_of(characters: str, beyond_ascii: bool = False) -> np.ndarray:
-    return np.isin(np.arange(256), list(characters.encode())) | (np.arange(256) > 127) & beyond_ascii
+    values = np.arange(256)
+    return np.isin(values, list(characters.encode())) | (values > 127) & beyond_ascii
 
 
 _CHARACTER_CLASSES = {

@@ -42,7 +42,9 @@ ARCHIVE_BYTES = 1 << 30
 
 _ARROW_SCHEMES = {"file", "hdfs", "s3", "gs", "abfs", "abfss"}
 _BATCH_BYTES = 4 << 20
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORDS = pa.schema(
     {

@@ -61,7 +61,8 @@ def odd_texts() -> list[str | None]:
     rng = random.Random(7)
     base, passage = prose(rng, 300), prose(rng, 60)
     return [
-        *(None, "", " \t\r\n\x0b\x0c ", None, "one", "ONE", "one two", "two one", "a b c", "A b\nC"),
+        *(None, "", " \t\r\n\x0b\x0c ", None),
+        *("one", "ONE", "one two", "two one", "a b c", "A b\nC"),
         *("é É ß İ 字 🙂 é ́x", "no break em\x85next\x00nul\x1cfile", "x" * 5000),
         *("y" * 63 + tail for tail in ("", "a", "b", "aa", "ab")),
         *("same line\nsame line\nsame line \n\n \n \nsame line\r\nsame line", "ha " * 40),

@@ -11,10 +11,11 @@ VECTORS = "vec_id long, embedding array<float>"
 
 
 def test_reranking_everything_is_exact_across_segments_and_blocks(spark):
-    usable = dict(enumerate(np.random.default_rng(1).integers(1, 4, (90, 3)).astype(float).tolist()))
+    usable = dict(enumerate(np.random.default_rng(1).choice([1.0, 2.0, 3.0], (90, 3)).tolist()))
     odd = [None, [], [0.0, 0.0, -0.0], [1.0, None, 1.0], [math.nan, 1.0, 1.0], [math.inf, 1.0, 1.0]]
-    rows = [*usable.items(), *enumerate(odd, 100), (None, [9.0] * 3), (0, usable[0]), (1, [0.5] * 3)]
-    vectors = spark.createDataFrame([*rows, (-1, [9.0])], VECTORS).selectExpr("*", "1 segment", "2 score")
+    rows = [*usable.items(), *enumerate(odd, 100)]
+    rows += [(None, [9.0] * 3), (0, usable[0]), (1, [0.5] * 3), (-1, [9.0])]
+    vectors = spark.createDataFrame(rows, VECTORS).selectExpr("*", "1 segment", "2 score")
     usable[-1] = [9.0, 0, 0]
     index = build_index(vectors, n_pivots=8, depth=3, segment_rows=25)
     found = search(index, vectors, k=7, rerank_share=1, block_rows=40).collect()
@@ -34,7 +35,8 @@ def test_a_share_measured_on_few_queries_reaches_the_recall_on_all(spark):
     found = {(row["query_id"], row["vec_id"]) for row in listed(search(index, queries, 10, share))}
     scores = points[:400] @ points.T
     np.fill_diagonal(scores, -np.inf)
-    truth = {(query, other) for query, row in enumerate(np.argsort(-scores)[:, :10]) for other in row}
+    nearest = np.argsort(-scores)[:, :10]
+    truth = {(query, other) for query, row in enumerate(nearest) for other in row}
     assert share < 0.1 and len(found & truth) >= 0.95 * len(truth)
 
 

@@ -52,7 +52,8 @@ def test_rules_learn_nothing_from_an_empty_table(spark, graded):
 def test_scores_are_posteriors_of_shrunk_gaussians_and_hold_on_unseen_texts(spark, graded):
     features = document_features(frame(spark, graded, clashing=True))
     seen = [(doc_id, int(doc_id % 5 > 0)) for doc_id in range(200)]
-    labels = spark.createDataFrame([*seen, *seen[:9], (201, None), (202, 7), (None, 1), (999, 0)], LABELS)
+    odd = [*seen[:9], (201, None), (202, 7), (None, 1), (999, 0)]
+    labels = spark.createDataFrame(seen + odd, LABELS)
     model = fit_discriminant(features, labels, pooling=0.2, shrinkage=0.9)
     points = np.array([row["features"] for _, row in sorted(by_id(features).items())])
     classes = [points[[i for i, quality in seen if quality == label]] for label in (0, 1)]
@@ -76,7 +77,8 @@ def test_scores_are_posteriors_of_shrunk_gaussians_and_hold_on_unseen_texts(spar
 def test_without_both_classes_every_text_gets_the_prior(spark, labels, score):
     features = document_features(frame(spark, ODD_ROWS))
     model = fit_discriminant(features, spark.createDataFrame(labels, LABELS))
-    assert [row["score"] for row in listed(score_quality(features, model))] == pytest.approx([score] * 5)
+    scores = [row["score"] for row in listed(score_quality(features, model))]
+    assert scores == pytest.approx([score] * len(ODD_ROWS))
     assert not listed(score_quality(document_features(frame(spark, [])), model))
 
 

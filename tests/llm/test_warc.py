@@ -38,7 +38,8 @@ def test_damage_is_reported_and_reading_goes_on(status):
 def test_members_longer_than_a_read_and_headers_of_other_writers():
     noise = random.Random(1).randbytes(300_000) + bytes(3_000_000)
     digest = hashlib.sha256(b"abc").hexdigest()
-    head = f"WARC/1.0\r\ncontent-length:3\r\nX-Note: a\r\n\tb\r\nWARC-Block-Digest: SHA-256:{digest}"
+    head = "WARC/1.0\r\ncontent-length:3\r\nX-Note: a\r\n\tb\r\n"
+    head += f"WARC-Block-Digest: SHA-256:{digest}"
     other = gzip.compress(f"{head}\r\n\r\nabc\r\n\r\n".encode())
     large, foreign = read_records(io.BytesIO(gzip_member({}, noise) + other))
     assert (large.status, large.payload) == ("ok", noise)
@@ -49,12 +50,13 @@ def test_pages_come_back_from_many_small_archives(spark, tmp_path):
     shared, folder = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 100, tmp_path / "a b%20c"
     htmls = {1: None, 2: "", 3: shared, 4: shared, -5: shared, 6: "x" * 3_000_000}
     htmls |= {page_id: f"page {page_id}" for page_id in range(10, 40)}
-    rows = [(page_id, f"http://example.org/{page_id} \r\nA: b", html) for page_id, html in htmls.items()]
+    rows = [(id_, f"http://example.org/{id_} \r\nA: b", html) for id_, html in htmls.items()]
     rows += [rows[3], (None, "", "no id"), (7, None, "no url")]
-    pages = spark.createDataFrame(rows, PAGES).selectExpr("*", "1 payload", "2 digest", "3 original")
+    pages = spark.createDataFrame(rows, PAGES).selectExpr("*", "1 payload", "2 digest", "3 size")
     archives = listed(write_archives(pages, str(folder), archive_bytes=2000))
     assert len(archives) == len(list(folder.iterdir())) > 3
-    assert all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1") for file in folder.iterdir())
+    for file in folder.iterdir():
+        assert gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1")
     records = by_id(read_archives(spark, str(folder)), "record_id")
     assert len(records) == len(htmls) + 1 and records["<urn:page:7>"]["url"] == "urn:page:7"
     for page_id, html in htmls.items():

@@ -26,7 +26,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of near copies, by five-word shingles and a similarity of 0.8."""
+    """Keep the first of each group of near copies: 0.8 similar in their five-word shingles."""
     return drop_near_duplicates(docs.select(*COLUMNS))
 
 

@@ -69,14 +69,14 @@ def pin(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Pin]:
+def workspace(spark: SparkSession, release_shuffles: bool = True) -> Iterator[Pin]:
     """Give a job of many steps a ``pin`` whose tables are removed when the block is left.
 
-    Within the block, each step's shuffle files are also let go as soon as the step is stored.
+    With ``release_shuffles``, the session meanwhile drops each query's shuffle files as it ends.
     """
     folder = TemporaryFolder(spark, _scratch_root(spark))
     try:
-        with settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+        with settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"} if release_shuffles else {}):
             yield partial(_pin_in, folder.path)
     finally:
         folder.remove()

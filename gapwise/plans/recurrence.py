@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from gapwise.functions.money import MICROS, as_money
 from gapwise.functions.sql import derive, listed, quoted, struct
-from gapwise.plans.cluster import pin, scratch_folder, side_by_side
+from gapwise.plans.cluster import pin, scratch_folder, side_by_side, workspace
 from gapwise.plans.streams import MAX_TASK_ROWS, Streams
 
 SEGMENT_SETTING = "spark.gapwise.segmentRows"
@@ -119,13 +119,13 @@ def advance(
     tasks: int,
     states: DataFrame | None = None,
     save: bool = False,
-    few_groups: bool = False,
+    lane: str | None = None,
 ) -> DataFrame:
     """Add a recurrence's outputs to groups of bounded size, each taken in ``seq`` order.
 
     A group starts from its ``state`` in ``states``, if it has one. With ``save``, the last row of
-    each group carries the state after it in a column of that name. ``few_groups`` spreads them by
-    range, since hashing would put some of them into the same task.
+    each group carries the state after it in a column of that name. ``lane`` is SQL that numbers a
+    few groups, since hashing would put some of them into the same task.
     """
     carried = [column for column in rows.schema if column.name not in recurrence.consumes]
     # Each expression is sent once and goes by its position, which any column name survives.
@@ -138,20 +138,20 @@ def advance(
     # Laid out like rows that are grouped already, it spares them another shuffle.
     if states is not None:
         rows = rows.unionByName(states.repartition(tasks, *group), allowMissingColumns=True)
-    spread = rows.repartitionByRange if few_groups else rows.repartition
+    if lane is None:
+        rows = rows.repartition(tasks, *group)
+    else:
+        rows = derive(rows, _lane=f"int(({lane}) % {tasks})").repartitionById(tasks, "_lane")
+        group = ["_lane", *group]
     # The window also obliges Spark to hand over each group together and in order.
     window = f"OVER (PARTITION BY {listed(group)} ORDER BY seq)"
-    marked = (
-        spread(tasks, *group)
-        .selectExpr(
-            *(f"{sql} AS _{position}" for position, sql in enumerate(sent)),
-            "seq",
-            f"if(lag(seq) {window} IS NULL, {recurrence.settings_json}, NULL) AS _settings",
-            f"lag(state) {window} AS _state" if states else "string(NULL) AS _state",
-            f"lead(seq) {window} IS NULL AS _save" if save else "false AS _save",
-        )
-        .where("seq IS NOT NULL")
-    )
+    marked = rows.selectExpr(
+        *(f"{sql} AS _{position}" for position, sql in enumerate(sent)),
+        "seq",
+        f"if(lag(seq) {window} IS NULL, {recurrence.settings_json}, NULL) AS _settings",
+        f"lag(state) {window} AS _state" if states else "string(NULL) AS _state",
+        f"lead(seq) {window} IS NULL AS _save" if save else "false AS _save",
+    ).where("seq IS NOT NULL")
     added = StructType.fromDDL(f"{recurrence.output_ddl}, state string")
     positions = {name: sent.index(sql) for name, sql in inputs.items()}
     run = partial(_run_batches, recurrence, positions, len(carried), to_arrow_schema(added))
@@ -179,28 +179,55 @@ def scan(
             lambda: streams.short and pin(run_whole(states, save)),
         ],
     )
-    return replace(streams, short=short, long=long, stored=True)
+    return replace(streams, short=short, long=long, stored=not _passengers(streams, recurrence))
+
+
+def _passengers(streams: Streams, recurrence: Recurrence) -> set[str]:
+    """The columns that a recurrence neither reads nor consumes."""
+    used = {*streams.keys, "seq", *recurrence.inputs.values(), *recurrence.settings.values()}
+    return set(streams.long.columns) - used - set(recurrence.consumes)
 
 
 def _relay(
     streams: Streams, recurrence: Recurrence, states: DataFrame | None, save: bool
 ) -> DataFrame:
-    spark, keys, sizes = streams.long.sparkSession, streams.keys, streams.sizes
-    fitting = min(max(sizes.longest // PREFERRED_SEGMENTS, MIN_SEGMENT_ROWS), MAX_TASK_ROWS)
+    """Only what the recurrence reads goes through the legs. The rest rejoins it in parallel."""
+    spark, longest = streams.long.sparkSession, streams.sizes.longest
+    fitting = min(max(longest // PREFERRED_SEGMENTS, MIN_SEGMENT_ROWS), MAX_TASK_ROWS)
     size = int(spark.conf.get(SEGMENT_SETTING, None) or fitting)
-    segments = derive(streams.long, _segment=f"seq div {size}")
-    if sizes.longest > size:
+    segments, n_legs = derive(streams.long, _segment=f"seq div {size}"), ceil(longest / size)
+    run = partial(_run_legs, streams, n_legs=max(n_legs, 1), states=states, save=save)
+    if not _passengers(streams, recurrence):
+        with workspace(spark, release_shuffles=False) as keep:
+            return run(keep(segments, ["_segment"]) if n_legs > 1 else segments, recurrence)
+    position = [*streams.keys, "seq"]
+    if n_legs > 1 or not streams.stored:
         segments = pin(segments, partition_by=["_segment"])
+    others = [name for name in segments.columns if name not in position]
+    outputs = run(segments, replace(recurrence, consumes=others))
+    return segments.drop("_segment", *recurrence.consumes).join(outputs, position)
 
+
+def _run_legs(
+    streams: Streams,
+    segments: DataFrame,
+    recurrence: Recurrence,
+    n_legs: int,
+    states: DataFrame | None,
+    save: bool,
+) -> DataFrame:
+    spark, keys, sizes = segments.sparkSession, streams.keys, streams.sizes
     folder, states = scratch_folder(spark), states and states.where(sizes.is_long)
-    for segment in range(max(ceil(sizes.longest / size), 1)):
+    for segment in range(n_legs):
         rows = segments.where(f"_segment = {segment}").drop("_segment")
-        leg = advance(rows, keys, recurrence, sizes.tasks, states, save=True, few_groups=True)
-        leg.write.parquet(f"{folder}/{segment}")
-        read = spark.read.schema(leg.schema).parquet
-        states = read(f"{folder}/{segment}").where("state IS NOT NULL").select(*keys, "state")
-
-    done = read(folder, recursiveFileLookup=True)
+        leg = advance(rows, keys, recurrence, sizes.tasks, states, save=True, lane=sizes.lane)
+        # The rows that hand over a state get files of their own, which are all the next leg reads.
+        marked = derive(leg, _hands_over="int(state IS NOT NULL)")
+        marked.write.parquet(f"{folder}/{segment}", partitionBy="_hands_over")
+        written = spark.read.schema(marked.schema).parquet(f"{folder}/{segment}")
+        states = written.where("_hands_over = 1").select(*keys, "state")
+
+    done = spark.read.schema(leg.schema).parquet(folder, recursiveFileLookup=True)
     if not save:
         return done.drop("state")
     ended = Streams(keys, sizes, None, done).overall(_end="max(seq)").long

@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwise.functions.sql import aggregate, derive, listed, quoted
-from gapwise.plans.cluster import pin, shuffle_width
+from gapwise.plans.cluster import look_up, pin, shuffle_width
 
 SPLIT_SETTING = "spark.gapwise.minRowsToSplit"
 DEFAULT_SPLIT_ROWS = 20_000
 MAX_BLOCK_ROWS = 250_000
 MAX_TASK_ROWS = 5_000_000
-# A stream is long only with more than one row in this many, so there are fewer than this many.
-MAX_LONG_STREAMS = 10_000
+# A stream is long only with more than one row in this many, or more than a task may hold.
+LONG_ONE_IN = 10_000
+# Up to this many long streams are given a task each. More spread well enough by hash.
+MAX_NUMBERED_LANES = 256
 # Blocks reach their tasks by hash, which only evens out when there are several for each.
 BLOCKS_PER_TASK = 8
 
@@ -31,13 +33,15 @@ class Sizes:
     """What a counting pass found out about a table's streams.
 
     ``is_long`` is a SQL condition that picks the rows of long streams, or None without any.
-    ``longest`` bounds their length.
+    ``longest`` bounds their length, and ``lane`` is SQL for a number that tells them apart.
     """
 
     longest: int
     split_rows: int
     tasks: int
     is_long: str | None
+    lane: str = "0"
+    has_short: bool = True
 
     @property
     def block_rows(self) -> int:
@@ -59,23 +63,30 @@ def measure(rows: DataFrame, keys: Sequence[str]) -> Sizes:
     spark, split_rows = rows.sparkSession, _split_rows(rows.sparkSession)
     fingerprint = f"xxhash64({listed(keys)})"
     keyless = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)
-    largest = (
+    by_length = (
         rows.selectExpr(f"{fingerprint} AS stream", f"{keyless} AS keyless")
         .rollup("stream")
         .agg(F.expr("count(*) AS n"), F.expr("any(keyless) AS keyless"))
         .where(f"stream IS NULL OR n > {split_rows}")
         .orderBy(F.expr("-n"))
-        .take(MAX_LONG_STREAMS)
     )
+    largest = by_length.take(LONG_ONE_IN)
+    if largest and largest[0].n > (LONG_ONE_IN - 1) * MAX_TASK_ROWS:
+        largest = by_length.take(largest[0].n // MAX_TASK_ROWS + 1)
     if any(found.keyless for found in largest):
         raise ValueError(f"every row needs a value in {', '.join(keys)}")
     lengths = {found.stream: found.n for found in largest}
     total = lengths.pop(None, 0)
     longest, tasks = max(lengths.values(), default=0), task_count(spark, total)
-    limit = max(split_rows, total // min(4 * tasks, MAX_LONG_STREAMS))
-    long = ", ".join(f"{stream}L" for stream, n in lengths.items() if n > limit)
-    is_long = f"{fingerprint} IN ({long})" if long else None
-    return Sizes(longest, split_rows, tasks, is_long)
+    limit = max(split_rows, min(total // min(4 * tasks, LONG_ONE_IN), MAX_TASK_ROWS))
+    long = {f"{stream}L": n for stream, n in lengths.items() if n > limit}
+    if not long:
+        return Sizes(longest, split_rows, tasks, None)
+    lane = f"pmod({fingerprint}, {tasks})"
+    if len(long) <= MAX_NUMBERED_LANES:
+        lane = f"array_position(array({', '.join(long)}), {fingerprint})"
+    is_long = f"{fingerprint} IN ({', '.join(long)})"
+    return Sizes(longest, split_rows, tasks, is_long, lane, sum(long.values()) < total)
 
 
 @dataclass(frozen=True)
@@ -160,22 +171,24 @@ class Streams:
     def join(self, table: DataFrame) -> "Streams":
         """Give every row the columns of its stream's one row in ``table``, or nulls without one.
 
-        There are at most `MAX_LONG_STREAMS` long streams, so their rows of it are broadcast.
+        The long streams' rows of it are broadcast if they prove small; if not, Spark splits them.
         """
         on, types = [key for key in self.keys if key in table.columns], dict(self.frame.dtypes)
         short = self.short and self.short.join(table, on, "left")
         if self.long is None:
             return replace(self, short=short)
         typed = derive(table, **{key: f"cast({quoted(key)} AS {types[key]})" for key in on})
-        few = F.broadcast(typed.where(self.sizes.is_long))
-        return replace(self, short=short, long=self.long.join(few, on, "left"))
+        long = look_up(self.long, typed.where(self.sizes.is_long), on, "left")
+        return replace(self, short=short, long=long)
 
     def repeat(self, /, **choices: Sequence[str]) -> "Streams":
         """Make one independent copy of every stream per combination of the given SQL values."""
-        copies = self
+        copies, lane = self, self.sizes.lane
         for name, values in choices.items():
-            copies = copies.derive(**{name: f"explode(array({', '.join(values)}))"})
-        return replace(copies, keys=(*self.keys, *choices))
+            options = f"array({', '.join(values)})"
+            copies = copies.derive(**{name: f"explode({options})"})
+            lane = f"({lane}) * {len(values)} + array_position({options}, {name})"
+        return replace(copies, keys=(*self.keys, *choices), sizes=replace(self.sizes, lane=lane))
 
     def running(
         self, totals: Mapping[str, Running], by: Sequence[str] = (), then: Sequence[str] = ()
@@ -209,7 +222,10 @@ class Streams:
         return self.by_length(whole, in_blocks)
 
     def overall(self, /, **totals: str) -> "Streams":
-        """Give every row the SQL aggregates of its whole stream; for long ones, as `join` does."""
+        """Give every row scalar SQL aggregates of its whole stream.
+
+        Those of long streams are broadcast: a few values for each stream that `measure` listed.
+        """
         keys, window = list(self.keys), f"OVER (PARTITION BY {listed(self.keys)})"
         return self.by_length(
             lambda rows: derive(rows, **{name: f"{sql} {window}" for name, sql in totals.items()}),
@@ -257,7 +273,9 @@ def order_streams(
     sizes = measure(rows, keys)
     if sizes.is_long is None:
         return Streams(tuple(keys), sizes, _number_whole(prepare(rows), keys, order, sizes.tasks))
-    short = _number_whole(prepare(rows.where(f"NOT {sizes.is_long}")), keys, order, sizes.tasks)
+    short = None
+    if sizes.has_short:
+        short = _number_whole(prepare(rows.where(f"NOT {sizes.is_long}")), keys, order, sizes.tasks)
     distinct_long = rows.where(sizes.is_long).dropDuplicates([*keys, *order])
     long, longest = _number_in_ranges(prepare(distinct_long), keys, order, sizes.tasks)
     return Streams(tuple(keys), replace(sizes, longest=longest), short, long)

@@ -4,6 +4,7 @@ import inspect
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from gapwise.jobs.backtest import run_backtest, write_report
 from gapwise.jobs.datasets import Trial, backtest_csv, backtest_samples, export_drift_data_set
 from gapwise.jobs.loads import process_load
 from gapwise.operators.bayes import predict_naive_bayes
-from gapwise.operators.tree import predict_tree
+from gapwise.operators.refitting import predict_tree
 from gapwise.policy import CHOICES, SCORERS, Policy
 from gapwise.queries import (
     acquisition,
@@ -26,7 +27,7 @@ from gapwise.queries import (
     selection,
 )
 from gapwise.session import open_session
-from gapwise.sources.csv import join_parts, read_lines
+from gapwise.sources.csv import CsvInference, join_parts, read_lines
 from gapwise.sources.feed import Feed
 from gapwise.sources.store import publish
 from gapwise.sources.tables import INSTANCES
@@ -73,7 +74,7 @@ def _live(spark: SparkSession, args: Namespace) -> None:
     trigger = {"processingTime": args.every} if args.every else {}
     outputs = Outputs(spark, args.output, **trigger)
     start = acquire_in_event_order if args.event_order else acquire_on_arrival
-    feed = Feed(spark, args.observed, args.schema)
+    feed = Feed(spark, args.observed, args.schema, delay=timedelta(seconds=args.delay))
     start(feed, spark.read.parquet(args.provider), outputs, args.policy)
     outputs.wait()
 
@@ -88,7 +89,8 @@ def _backtest_csv(spark: SparkSession, args: Namespace) -> None:
     """Hide values of labelled CSV files, buy them back and report the effect."""
     lines, predict = read_lines(spark, args.input), CLASSIFIERS[args.classifier]
     lines = join_parts(lines) if args.parts else lines
-    backtest_csv(lines, args.target, args.output, args.trial, args.policy, predict)
+    layout = CsvInference(args.target or -1, tuple(args.ignore), args.numeric_share)
+    backtest_csv(lines, layout, args.output, args.trial, args.policy, predict)
     write_report(spark, args.output, f"{args.output}/report", "file_id string")
 
 
@@ -141,11 +143,14 @@ def _parser() -> ArgumentParser:
     options = command(_live, *records)
     options.add_argument("--schema", default=INSTANCES.schema, help="of the arriving files")
     options.add_argument("--event-order", action="store_true", help="decide by event time")
+    options.add_argument("--delay", type=float, default=1, help="seconds of disorder to wait out")
     options.add_argument("--every", help="keep running with this trigger, such as '1 minute'")
 
     command(_backtest, *records).add_argument("--classifier", choices=CLASSIFIERS, default="bayes")
     on_csv = command(_backtest_csv, "input")
-    on_csv.add_argument("--target", required=True, help="the class column")
+    on_csv.add_argument("--target", help="the class column; each file's last if not given")
+    on_csv.add_argument("--ignore", nargs="+", default=(), help="columns that are no features")
+    on_csv.add_argument("--numeric-share", type=float, default=0.9, help="in a numeric column")
     on_csv.add_argument("--parts", action="store_true", help="a folder's files are one data set")
     for options in (on_csv, command(_backtest_samples, "input")):
         options.add_argument("--classifier", choices=CLASSIFIERS, default="tree")

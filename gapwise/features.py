@@ -11,11 +11,21 @@ from gapwise.functions.sql import array, quoted, text
 # Columns that identify, order or grade a record. Every other column is a feature.
 RECORD_COLUMNS = ("record_id", "stream_id", "event_ts", "arrived_ts", "ready_ts", "seq", "label")
 
-# Columns that the operators add beside the features, which therefore cannot name one.
+# Columns that the operators add beside the features. Theirs are also those with a working prefix.
 WORKING_COLUMNS = frozenset(
-    "accuracy approved bought budget_rate cost gain gaps kappa late levels load merits numbers"
-    " period picks predicted ranking requested scores spent stale state threshold".split()
+    "accuracy approved bought budget_policy budget_rate cost cost_strategy draws gain gaps"
+    " has_truth k kappa late levels load merits n_filled n_gaps n_imputed n_missing numbers period"
+    " picks predicted ranking reason requested scorer scores spent stale state strategy threshold"
+    " window_size".split()
 )
+SHIELD = "feature_"
+_WORKING_PREFIXES = ("_", "true_", SHIELD)
+
+
+def shielded(name: str) -> str:
+    """The column of a feature in results: ``feature_cost`` for ``cost``, which they use already."""
+    clashes = name.lower() in WORKING_COLUMNS or name.lower().startswith(_WORKING_PREFIXES)
+    return SHIELD + name if clashes else name
 
 
 def true_column(feature: str) -> str:
@@ -25,10 +35,11 @@ def true_column(feature: str) -> str:
 
 @dataclass(frozen=True)
 class Features:
-    """Feature names by kind.
+    """Feature columns by kind.
 
     Numeric features come first. That order numbers them (``feature_idx``), lays out every
-    per-feature array and breaks ties between equal merits.
+    per-feature array and breaks ties between equal merits. Columns are `shielded`; prices,
+    purchases and merits go by a feature's own name.
     """
 
     numeric: tuple[str, ...] = ()
@@ -46,12 +57,10 @@ class Features:
         for field in table.schema:
             if field.name in exclude:
                 continue
-            if field.name.lower() in WORKING_COLUMNS:
-                raise ValueError(f"rename the feature {field.name!r}: results use that name")
             if field.name in as_categorical or isinstance(field.dataType, StringType):
-                categorical.append(field.name)
+                categorical.append(shielded(field.name))
             elif isinstance(field.dataType, (NumericType, BooleanType)):
-                numeric.append(field.name)
+                numeric.append(shielded(field.name))
             else:
                 kind = field.dataType.simpleString()
                 raise ValueError(f"the feature {field.name!r} is a {kind}, not a number or text")
@@ -61,16 +70,28 @@ class Features:
     def names(self) -> tuple[str, ...]:
         return self.numeric + self.categorical
 
+    @property
+    def own_names(self) -> tuple[str, ...]:
+        """The names that the features came with."""
+        return tuple(name.removeprefix(SHIELD) for name in self.names)
+
     @property
     def name_array(self) -> str:
-        """SQL for the array of all names."""
-        return array(map(text, self.names), "string")
+        """SQL for the array of all own names."""
+        return array(map(text, self.own_names), "string")
 
     @property
     def gaps(self) -> str:
         """SQL for the array that tells of each feature whether a cleaned record lacks it."""
         return array((f"{quoted(name)} IS NULL" for name in self.names), "boolean")
 
+    def shield(self, table: DataFrame) -> DataFrame:
+        """Rename a table's features to their columns, unless that has been done."""
+        if set(self.names) <= set(table.columns):
+            return table
+        columns = dict(zip(self.own_names, self.names))
+        return table.toDF(*(columns.get(name, name) for name in table.columns))
+
     def named(self, positions: str) -> str:
         """SQL that turns an array of feature positions into names."""
         return f"transform({positions}, i -> {self.name_array}[i])"
@@ -79,9 +100,9 @@ class Features:
         """Fill in ``{value}``, ``{truth}``, ``{name}`` and ``{position}`` for every feature."""
         return [
             template.format(
-                value=quoted(name), truth=quoted(true_column(name)), name=text(name), position=i
+                value=quoted(name), truth=quoted(true_column(name)), name=text(own), position=i
             )
-            for i, name in enumerate(self.names)
+            for i, (name, own) in enumerate(zip(self.names, self.own_names))
         ]
 
     def count_where(self, condition: str) -> str:

@@ -14,20 +14,37 @@ from gapwise.jobs.experiments import outcomes
 from gapwise.operators.acquisition import acquire
 from gapwise.operators.costs import COST_SCHEDULES
 from gapwise.operators.drift import drifting_records
-from gapwise.operators.encoding import DUMMY_NAMES, one_hot, vocabulary
+from gapwise.operators.encoding import MAX_LEVELS, dummies_of, vocabulary_of_cells
 from gapwise.operators.history import SNAPSHOT_EVERY, run_history
-from gapwise.operators.records import packed, with_cells
+from gapwise.operators.records import clean, packed, with_cells
+from gapwise.operators.refitting import predict_tree
 from gapwise.operators.sampling import mask_cutoffs, prepend_copy, share, with_mask
-from gapwise.operators.tree import predict_tree
 from gapwise.plans.cluster import look_up, pin
 from gapwise.plans.streams import Streams, order_streams
 from gapwise.policy import Policy
-from gapwise.sources.csv import CsvLayout, export_csv, infer_layout, parse_lines, read_export
-from gapwise.sources.readings import feature_lists, flatten_samples, labelled_samples, order_samples
-from gapwise.sources.store import publish
+from gapwise.sources.csv import (
+    CsvInference,
+    CsvLayout,
+    export_csv,
+    file_layouts,
+    pack_lines,
+    parse_lines,
+    profile_columns,
+    read_export,
+)
+from gapwise.sources.readings import (
+    MAX_FEATURES,
+    feature_lists,
+    flatten_samples,
+    labelled_samples,
+    order_samples,
+)
+from gapwise.sources.store import StoredTable, publish
 
 DEFAULT_MISSING_RATE = 0.25
 
+_POSITIONS = ("masked", "bought")
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -38,12 +55,16 @@ class Trial:
         seed: Decides which cells are hidden and which record is copied to the front.
         max_records: Use only so many records from the start of each data set; all if not given.
         encode: Whether each dummy is hidden and bought on its own, or its whole category at once.
+        max_levels: A column with more levels to encode fails the job, as each gets a slot.
+        max_features: So does a data set of samples with more names.
     """
 
     missing_rate: Amount = DEFAULT_MISSING_RATE
     seed: int = DEFAULT_SEED
     max_records: int | None = None
     encode: bool = True
+    max_levels: int = MAX_LEVELS
+    max_features: int = MAX_FEATURES
 
     def __post_init__(self):
         share(self.missing_rate)
@@ -53,13 +74,14 @@ class Trial:
 class DataSets:
     """Ordered data sets of packed ``rows``, which an ``identity`` column tells apart.
 
-    ``names`` lists each one's ``features``. Numbers after the first ``n_scaled`` are dummies.
+    ``names`` lists each one's ``features``, and perhaps the ``columns`` that they came from.
+    ``layout`` names the columns of ``rows`` that tell a buyer how the features are packed.
     """
 
     rows: Streams
     identity: str
     names: DataFrame
-    n_scaled: int | None = None
+    layout: tuple[str, ...] = ()
 
 
 def load_csv(lines: DataFrame, layout: CsvLayout, output: str) -> tuple[DataFrame, DataFrame]:
@@ -67,43 +89,46 @@ def load_csv(lines: DataFrame, layout: CsvLayout, output: str) -> tuple[DataFram
 
     The table ``feature_kinds`` reports which features are numeric and which categorical.
     """
-    parsed = parse_lines(lines, layout)
-    stored = publish(
-        output,
-        records=parsed.where("status = 'ok'").drop("line_text", "status"),
-        quarantine=parsed.where("status != 'ok'").select(*lines.columns, "status"),
-        feature_kinds=_feature_kinds(lines.sparkSession, layout.features),
-    )
-    return stored["records"].read(), stored["quarantine"].read()
+    kinds = _feature_kinds(lines.sparkSession, layout.features)
+    return _store_lines(parse_lines(lines, layout), output, feature_kinds=kinds)
 
 
 def csv_data_sets(
-    lines: DataFrame, layout: CsvLayout, output: str, trial: Trial = Trial()
+    lines: DataFrame, layout: CsvLayout | CsvInference, output: str, trial: Trial = Trial()
 ) -> DataSets:
-    """Load CSV files as `load_csv` does, and encode each by its own levels."""
-    records, _ = load_csv(lines, layout, output)
-    features, file = layout.features, ["file_id"]
-    rows = order_streams(records, file, ["line_no"])
-    if trial.max_records is not None:
-        rows = rows.head(trial.max_records)
-        records = rows.frame
-    files = records.select(*file).distinct()
-    if not (trial.encode and features.categorical):
-        names = derive(files, features=features.name_array)
-        return DataSets(rows.select("line_no", *packed(features)), "line_no", names)
-
-    levels = pin(vocabulary(records, features.categorical, file))
-    numeric = Features(features.numeric)
-    encoded = (
-        rows.join(levels)
-        .transform(one_hot, features.categorical)
-        .select("line_no", "dummies", *packed(numeric))
-        .derive(numbers="numbers || cast(dummies AS array<double>)")
-        .drop("dummies")
-    )
-    all_names = f"{numeric.name_array} || coalesce({DUMMY_NAMES}, array()) AS features"
-    names = files.join(levels, file, "left").selectExpr(*file, all_names)
-    return DataSets(encoded, "line_no", names, len(features.numeric))
+    """Load CSV files as `load_csv` does. Inferred layouts are reported in the table ``columns``."""
+    if isinstance(layout, CsvLayout):
+        features, (records, _) = layout.features, load_csv(lines, layout, output)
+        files = lines.where("line_no = 0").select("file_id").distinct()
+        names = derive(files, features=features.name_array, n_numeric=str(len(features.numeric)))
+        records = records.selectExpr("file_id", "line_no", *packed(features))
+    else:
+        columns = publish(output, columns=profile_columns(lines, layout))["columns"].read()
+        names = pin(file_layouts(columns))
+        records, _ = _store_lines(pack_lines(lines, names), output)
+    return _data_sets(records, names, trial)
+
+
+def table_data_sets(
+    table: DataFrame, target: str, order: str, output: str, trial: Trial = Trial()
+) -> DataSets:
+    """Take a typed table as file 0, with its unique column ``order`` as ``line_no``.
+
+    All other columns but the ``target`` are features, and the table ``columns`` reports them.
+    """
+    spark, by_position = table.sparkSession, table.toDF(*map(str, range(len(table.columns))))
+    label, line_no = (str(table.columns.index(name)) for name in (target, order))
+    features = Features.of(by_position, exclude=[label, line_no])
+    kinds = {line_no: "ignored", label: "target"}
+    kinds |= dict.fromkeys(features.categorical, "categorical")
+    kinds |= dict.fromkeys(features.numeric, "numeric")
+    described = [(0, i, name, kinds[str(i)]) for i, name in enumerate(table.columns)]
+    schema = "file_id int, column_idx int, column_name string, kind string"
+    columns = publish(output, columns=spark.createDataFrame(described, schema))["columns"].read()
+    named = clean(by_position.withColumnsRenamed({label: "label", line_no: "line_no"}), features)
+    status = "if(label IS NULL, 'no_label', nvl2(line_no, 'ok', 'no_order')) AS status"
+    rows = named.selectExpr("0 AS file_id", "line_no", "'' AS line_text", status, *packed(features))
+    return _data_sets(_store_lines(rows, output)[0], file_layouts(columns), trial)
 
 
 def sample_data_sets(samples: DataFrame, trial: Trial = Trial()) -> DataSets:
@@ -113,14 +138,14 @@ def sample_data_sets(samples: DataFrame, trial: Trial = Trial()) -> DataSets:
     if trial.max_records is not None:
         ordered = ordered.head(trial.max_records)
         labelled = ordered.frame
-    lists = pin(feature_lists(labelled))
+    lists = pin(feature_lists(labelled, trial.max_features))
     rows = flatten_samples(ordered, lists).derive(levels=array([], "string"))
     return DataSets(rows, "sample_id", lists)
 
 
 def backtest_csv(
     lines: DataFrame,
-    target: str | CsvLayout,
+    target: str | int | CsvInference | CsvLayout,
     output: str,
     trial: Trial = Trial(),
     policy: Policy = Policy(),
@@ -128,12 +153,26 @@ def backtest_csv(
 ) -> DataFrame:
     """Backtest each CSV file on its own, store the history, and give one row per record.
 
-    ``target`` is the class column, or a whole layout if the header is not to be inferred.
+    ``target`` is the class column, by name or position, or says in full how to find the layout.
     """
-    layout = target if isinstance(target, CsvLayout) else infer_layout(lines, target)
+    layout = CsvInference(target) if isinstance(target, (str, int)) else target
     return _backtest(csv_data_sets(lines, layout, output, trial), output, trial, policy, predict)
 
 
+def backtest_table(
+    table: DataFrame,
+    target: str,
+    order: str,
+    output: str,
+    trial: Trial = Trial(),
+    policy: Policy = Policy(),
+    predict: Predictor = predict_tree,
+) -> DataFrame:
+    """Like `backtest_csv`, for a typed table with any column names; see `table_data_sets`."""
+    data = table_data_sets(table, target, order, output, trial)
+    return _backtest(data, output, trial, policy, predict)
+
+
 def backtest_samples(
     samples: DataFrame,
     output: str,
@@ -150,7 +189,8 @@ def hide_values(data: DataSets, rate: str, seed: int | str) -> Streams:
 
     Each data set then starts with an unblanked copy of one of its rows.
     """
-    rows, identity, data_set = data.rows, data.identity, data.names.drop("features").columns
+    rows, identity = data.rows, data.identity
+    data_set = [key for key in rows.keys if key in data.names.columns]
     # Every data set draws from a seed of its own, since the same line number occurs in every file.
     seed = draw(seed, "data set", *data_set)
     widths = data.names.selectExpr(*data_set, "size(features) AS n_features")
@@ -179,7 +219,7 @@ def sweep_missingness(
     variants = data.rows.repeat(missing_rate=[*map(share, missing_rates)], seed=[*map(str, seeds)])
     hidden = hide_values(replace(data, rows=variants), "missing_rate", "seed")
     runs = hidden.repeat(cost_strategy=[*map(text, COST_SCHEDULES)])
-    decided = acquire(runs, policy, per_stream=["cost_strategy"], n_scaled=data.n_scaled)
+    decided = acquire(runs, policy, per_stream=["cost_strategy", *data.layout])
     return aggregate(
         outcomes(decided, predict),
         ["missing_rate", "cost_strategy"],
@@ -202,25 +242,63 @@ def export_drift_data_set(
     return read_export(spark, f"{output}/records", records.schema)
 
 
+def _store_lines(parsed: DataFrame, output: str, **more: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse once, into the table ``lines``, and give its records and its ``quarantine``."""
+    slim = derive(parsed, line_text="if(status = 'ok', NULL, line_text)")
+    table = StoredTable(parsed.sparkSession, f"{output}/lines", partition_by="status")
+    lines = table.replace(slim).read()
+    refused = lines.where("status != 'ok'").select("file_id", "line_no", "line_text", "status")
+    quarantine = publish(output, quarantine=refused, **more)["quarantine"].read()
+    return lines.where("status = 'ok'").drop("line_text", "status"), quarantine
+
+
+def _data_sets(records: DataFrame, names: DataFrame, trial: Trial) -> DataSets:
+    """Order each file's packed records, and encode it by its own levels if the trial says so."""
+    rows, file = order_streams(records, ["file_id"], ["line_no"]), ["file_id"]
+    if trial.max_records is not None:
+        rows = rows.head(trial.max_records)
+        records = rows.frame
+    if not trial.encode:
+        if "columns" not in names.columns:
+            return DataSets(rows, "line_no", names)
+        places = "transform(columns, own -> array_position(sort_array(columns), own) - 1) AS places"
+        placed = rows.join(names.selectExpr(*file, places))
+        return DataSets(placed, "line_no", names.select(*file, "features", "columns"), ("places",))
+
+    cells = records.selectExpr(*file, "posexplode(levels) AS (feature_idx, cat)").dropna()
+    cells = derive(cells, feature="concat('categorical column ', feature_idx, ' of ', file_id)")
+    levels = pin(vocabulary_of_cells(cells, file, trial.max_levels))
+    encoded = rows.join(levels).derive(
+        n_scaled="size(numbers)",
+        numbers=f"numbers || cast({dummies_of('levels')} AS array<double>)",
+        levels=array([], "string"),
+    )
+    dummy = "dummy -> concat(features[n_numeric + dummy.feature_idx], '_', dummy.cat)"
+    all_names = f"slice(features, 1, n_numeric) || nvl(transform(vocabulary, {dummy}), array())"
+    names = names.join(levels, file, "left").selectExpr(*file, f"{all_names} AS features")
+    return DataSets(encoded.drop("vocabulary"), "line_no", pin(names), ("n_scaled",))
+
+
 def _backtest(
     data: DataSets, output: str, trial: Trial, policy: Policy, predict: Predictor
 ) -> DataFrame:
     keys = list(data.rows.keys)
     hidden = hide_values(data, share(trial.missing_rate), trial.seed)
-    decided = acquire(hidden, policy, snapshot_every=SNAPSHOT_EVERY, n_scaled=data.n_scaled)
+    decided = acquire(hidden, policy, data.layout, SNAPSHOT_EVERY)
     keep = [data.identity, "copied", "masked", "size(numbers) + size(levels) AS n_features"]
     steps = pin(evaluate(decided, predict, keep).frame)
     settings = policy.describe() | {f"trial_{name}": value for name, value in vars(trial).items()}
     store_history(run_history(steps, keys, "n_features"), keys, data.names, output, settings)
     named = look_up(steps.where("seq > 0"), data.names, keys, "left")
+    by_column = [f"transform({name}, i -> columns[i]) AS {name}_columns" for name in _POSITIONS]
     return named.selectExpr(
         *keys,
         "seq AS step",
         data.identity,
         "label",
         "copied",
-        "transform(masked, i -> features[i]) AS masked",
-        "transform(bought, i -> features[i]) AS bought",
+        *(f"transform({name}, i -> features[i]) AS {name}" for name in _POSITIONS),
+        *(by_column if "columns" in named.columns else ()),
         "double(spent) AS spent",
         "double((seq + 1) * budget_rate) AS received",
         "predicted",

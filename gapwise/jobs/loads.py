@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gapwise.features import Features
 from gapwise.functions.sql import derive
-from gapwise.operators.acquisition import BOUGHT, Buyer, buying, decision_columns, feature_columns
+from gapwise.operators.acquisition import (
+    BOUGHT,
+    Buyer,
+    buying,
+    decision_columns,
+    exact_columns,
+    fill_packed,
+)
 from gapwise.operators.records import EVENT_ORDER, STREAM, packed, record_streams
 from gapwise.plans.cluster import pin, side_by_side
 from gapwise.plans.recurrence import Rows, Stepper, scan, take
@@ -58,19 +65,18 @@ def _decide(
     if saved is not None:
         records = records.join(saved.drop("state"))
         late = f"coalesce({_POSITION} <= last_record, false)"
-    loop = buying(policy, keeps_values=False)
+    loop = buying(policy)
     resuming = replace(
         loop,
         start=partial(_ResumedBuyer, loop.start),
         inputs=loop.inputs | {"late": "late"},
         outputs=loop.outputs | {"_seq": "bigint"},
     )
-    rows = records.select(
-        *EVENT_ORDER, f"{late} AS late", *feature_columns(features), *packed(features, truth=True)
-    )
+    values = [*exact_columns(features, load), *packed(features, truth=True)]
+    rows = records.select(*EVENT_ORDER, f"{late} AS late", *values)
     decided = scan(rows, resuming, saved and saved.drop("last_record"), save=True).frame
-    return derive(decided, seq="_seq", bought=BOUGHT).selectExpr(
-        *STREAM, *EVENT_ORDER, "late", "seq", "label", *decision_columns(features), "state"
+    return fill_packed(derive(decided, seq="_seq", bought=BOUGHT)).selectExpr(
+        *STREAM, *EVENT_ORDER, "late", "seq", "label", *decision_columns(features, load), "state"
     )
 
 

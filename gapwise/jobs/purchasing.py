@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from gapwise.features import RECORD_COLUMNS, Features
+from gapwise.features import Features
 from gapwise.functions.money import Amount, money
 from gapwise.functions.numbers import comparable
 from gapwise.functions.sql import aggregate, attach, derive, quoted
@@ -24,8 +24,6 @@ from gapwise.plans.cluster import look_up
 from gapwise.plans.streams import Running, order_table
 from gapwise.sources.store import StoredTable, publish
 
-_PURCHASE_COLUMNS = ("bought", "n_filled")
-
 
 def plan_purchases(
     observed: DataFrame,
@@ -41,7 +39,7 @@ def plan_purchases(
     Stores and gives the ``decisions``, one per request, and the ``purchases``, one per cell.
     """
     features = Features.of(observed)
-    costs = list_prices(prices, features.names)
+    costs = list_prices(prices, features.own_names)
     records = record_streams(observed, features)
     requests = (
         sliding_merits(records, features, window_size, costs, keep=["record_id"])
@@ -102,8 +100,7 @@ def merge_purchases(table: StoredTable, purchases: DataFrame, provider: DataFram
 
     Only records with a new purchase are written, so merging the same list again changes nothing.
     """
-    records = table.read()
-    features = Features.of(records, exclude=[*RECORD_COLUMNS, *_PURCHASE_COLUMNS])
+    records, features = table.read(), Features.of(provider)
     ordered = aggregate(purchases, ["record_id"], _ordered="sort_array(collect_set(feature))")
     changed = derive(records.join(ordered, "record_id"), _new="array_except(_ordered, bought)")
     fills = "array_contains(_new, {name}) AND {value} IS NULL AND {truth} IS NOT NULL"

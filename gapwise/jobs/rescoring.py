@@ -48,7 +48,7 @@ def fill_until_settled(
         if has_new_values is None:
             break
 
-    publish(output, filled=_filled(records, patterns, features, observed.columns))
+    publish(output, filled=_filled(records, patterns, features, features.shield(observed).columns))
     return _report(patterns, prices, features)
 
 

@@ -1,86 +1,125 @@
 """One classifier for all streams, retrained on a calendar and scored period by period."""
 
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gapwise.features import Features
-from gapwise.functions.sql import aggregate, array, derive, quoted, text
+from gapwise.functions.numbers import finite
+from gapwise.functions.sql import aggregate, array, derive, text
 from gapwise.functions.times import week_start
 from gapwise.operators.metrics import overall_metrics
-from gapwise.operators.periodic import predict_by_period
-from gapwise.operators.records import LABELLED, TEXT_LABEL, distinct_records, to_cells
-from gapwise.sources.readings import labelled_samples, with_slots
+from gapwise.operators.periodic import MAX_CLASSES, predict_by_period
+from gapwise.operators.records import LABELLED, distinct_records, packed
+from gapwise.plans.cluster import look_up, workspace
+from gapwise.plans.streams import Running
+from gapwise.sources.readings import labelled_samples
 from gapwise.sources.store import publish
 
-# A level is common if it makes up one in this many values, which bounds how many can be.
-COMMON_ONE_IN = 20
-# Every name is a slot of every vector, so input with more names than this is refused.
-MAX_READING_NAMES = 10_000
+READING_SLOTS = 1024
+# A level's class shares start from this many records, spread evenly over the classes.
+_PRIOR_RECORDS = 2
 
 
 def predict_daily(
-    observed: DataFrame, classifier: Estimator, output: str, lookback: int | None = None
+    observed: DataFrame,
+    classifier: Estimator,
+    output: str,
+    lookback: int | None = None,
+    max_classes: int = MAX_CLASSES,
 ) -> DataFrame:
     """Predict each ``event_day`` from earlier days: the last ``lookback`` with data, or all.
 
-    A number gives its value, 0 for a gap, and a flag for the gap. Each level that was common on an
-    earlier day gives a flag. Stores the ``predictions``, which it gives, and daily ``metrics``.
+    A number gives its value, or 0 for a gap. A level gives the share of each class among its
+    records of all earlier days, so every level counts however many there are. Every feature also
+    gives a flag for a gap. Stores the ``predictions``, which it gives, and daily ``metrics``.
     """
     features = Features.of(observed)
-    examples = distinct_records(observed.where(LABELLED), features).selectExpr(
-        "record_id AS example_id",
-        "date(event_ts) AS period",
-        TEXT_LABEL,
-        *features.each("{value}"),
+    numeric, categorical = range(len(features.numeric)), range(len(features.categorical))
+    records = distinct_records(observed.where(LABELLED), features).selectExpr(
+        "record_id AS example_id", "date(event_ts) AS period", *packed(features)
     )
-    common = _common_levels(examples, features)
-    numbers = Features(features.numeric).each("nvl(double({value}), 0D), double({value} IS NULL)")
 
-    def vector(day: date) -> str:
-        known = [(name, level) for name, level, debut in common if debut < day]
-        flags = [f"double({quoted(name)} <=> {text(level)})" for name, level in known]
-        return array(["0D", *numbers, *flags], "double")
-
-    predicted = predict_by_period(examples, classifier, vector, lookback)
+    def vector(classes: Sequence[str]) -> Column:
+        parts = [f"nvl(numbers[{i}], 0D), double(numbers[{i}] IS NULL)" for i in numeric]
+        parts += [f"double(levels[{i}] IS NULL)" for i in categorical]
+        parts += [
+            f"(nvl(_earlier_{i}.counts[{text(name)}], 0) + {_PRIOR_RECORDS / len(classes)}D)"
+            f" / (nvl(_earlier_{i}.total, 0) + {_PRIOR_RECORDS})"
+            for i in categorical
+            for name in classes
+        ]
+        return array_to_vector(F.expr(array(["0D", *parts], "double")))
+
+    with workspace(observed.sparkSession, release_shuffles=False) as keep:
+        examples = keep(records)
+        history = keep(_level_history(examples))
+        for i in categorical:
+            own = history.where(f"i = {i}").drop("i").withColumnRenamed("earlier", f"_earlier_{i}")
+            leveled = derive(examples, level=f"levels[{i}]")
+            examples = look_up(leveled, own, ["period", "level"], "left").drop("level")
+        predicted = predict_by_period(examples, classifier, vector, lookback, max_classes)
     return _store(predicted, "record_id", "event_day", output)
 
 
 def predict_samples_weekly(
-    samples: DataFrame, classifier: Estimator, output: str, lookback: int | None = None
+    samples: DataFrame,
+    classifier: Estimator,
+    output: str,
+    lookback: int | None = None,
+    max_classes: int = MAX_CLASSES,
+    n_slots: int = READING_SLOTS,
 ) -> DataFrame:
     """Like `predict_daily`, for samples of named readings and by ``week_start``.
 
-    A week's features are the names that occurred before it, and a missing reading counts as 0.
+    Names are hashed into the ``n_slots`` of a sparse vector, so there may be any number of them.
+    A missing reading counts as 0, and a sample's readings that share a slot add up.
     """
-    labelled = derive(labelled_samples(samples), period=week_start("event_ts"))
-    mentions = labelled.selectExpr("period", "explode(entries.feature) AS name")
-    debuts = aggregate(mentions, ["name"], debut="min(period)").take(MAX_READING_NAMES + 1)
-    if len(debuts) > MAX_READING_NAMES:
-        raise ValueError(f"the samples have over {MAX_READING_NAMES} different readings")
-    debuts.sort(key=lambda row: (row.debut, row.name))
-    names = array((text(row.name) for row in debuts), "string")
-    examples = with_slots(labelled.dropDuplicates(["sample_id"]), names, missing="0D").selectExpr(
-        "sample_id AS example_id", "period", "label", "numbers"
+    sample = ["example_id", "period", "label"]
+    entries = labelled_samples(samples).dropDuplicates(["sample_id"]).selectExpr(
+        "sample_id AS example_id",
+        f"{week_start('event_ts')} AS period",
+        "label",
+        "posexplode_outer(entries) AS (place, entry)",
     )
+    last = finite("double(max_by(entry.reading, place))")
+    readings = aggregate(derive(entries, name="entry.feature"), [*sample, "name"], reading=last)
+    slotted = derive(readings, slot=f"int(pmod(xxhash64(name), {n_slots}))")
+    slots = aggregate(slotted, [*sample, "slot"], reading="sum(reading)")
+    cells = "sort_array(collect_list(nvl2(reading, struct(slot, reading), NULL)))"
+    examples, vector = aggregate(slots, sample, cells=cells), _sparse_vector("cells", n_slots)
+    predicted = predict_by_period(examples, classifier, lambda _: vector, lookback, max_classes)
+    return _store(predicted, "sample_id", "week_start", output)
 
-    def vector(week: date) -> str:
-        return f"array(0D) || slice(numbers, 1, {sum(row.debut < week for row in debuts)})"
 
-    predicted = predict_by_period(examples, classifier, vector, lookback)
-    return _store(predicted, "sample_id", "week_start", output)
+def _level_history(examples: DataFrame) -> DataFrame:
+    """For each level and period that has it, its records of each class in all earlier periods."""
+    level = ["i", "level"]
+    cells = examples.selectExpr("period", "label", "posexplode(levels) AS (i, level)")
+    counts = aggregate(cells.where("level IS NOT NULL"), [*level, "period", "label"], n="count(*)")
+    classes = "collect_set(label) OVER (PARTITION BY i, level)"
+    by_period = aggregate(
+        derive(counts, classes=classes),
+        [*level, "period"],
+        classes="first(classes)",
+        counts="map_from_entries(collect_list(struct(label, n)))",
+    )
+    before = Running("sum", "counts[label]", before=True).over([*level, "label"], ["period"])
+    summed = derive(derive(by_period, label="explode(classes)"), n=before)
+    earlier = "struct(map_from_entries(collect_list(struct(label, n))) AS counts, sum(n) AS total)"
+    return aggregate(summed.where("n > 0"), [*level, "period"], earlier=earlier)
 
 
-def _common_levels(examples: DataFrame, features: Features) -> list[tuple[str, str, date]]:
-    """The levels that ever had a fair share of a day's values, each with the first such day."""
-    if not features.categorical:
-        return []
-    cells = to_cells(examples, Features(categorical=features.categorical), ["period"])
-    counts = aggregate(cells.where("cat IS NOT NULL"), ["period", "feature", "cat"], n="count(*)")
-    totals = aggregate(counts, ["period", "feature"], total="sum(n)")
-    common = counts.join(totals, ["period", "feature"]).where(f"n * {COMMON_ONE_IN} >= total")
-    return sorted(aggregate(common, ["feature", "cat"], debut="min(period)").collect())
+def _sparse_vector(cells: str, size: int) -> Column:
+    """No built-in function makes a sparse vector, but the JSON reader does, without Python."""
+    fields = f"'type', 0, 'size', {size}, 'indices', {cells}.slot, 'values', {cells}.reading"
+    written = F.expr(f"to_json(named_struct('vector', named_struct({fields})))")
+    return F.from_json(written, StructType().add("vector", VectorUDT()))["vector"]
 
 
 def _store(predicted: DataFrame, identity: str, period: str, output: str) -> DataFrame:

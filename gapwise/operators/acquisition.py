@@ -10,15 +10,16 @@ order. Merits that learn from purchases close a loop, which `Buyer` follows reco
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapwise.features import Features
+from gapwise.features import Features, true_column
 from gapwise.functions.money import MICROS, money, to_micros
 from gapwise.functions.numbers import SCORE_UNITS, comparable
-from gapwise.functions.sql import derive
+from gapwise.functions.sql import derive, quoted
 from gapwise.operators.budget import approve, approve_at_one_price
 from gapwise.operators.costs import COST_SCHEDULES, cost_array
 from gapwise.operators.records import (
@@ -27,18 +28,20 @@ from gapwise.operators.records import (
     PACKED_WIDTHS,
     TEXT_LABEL,
     packed,
+    unpacked,
     with_cells,
 )
 from gapwise.operators.scaling import ObservedRange
 from gapwise.operators.scorers import Values
-from gapwise.operators.selection import with_picks, with_request
-from gapwise.operators.sliding import random_merits, sliding_merits
+from gapwise.operators.selection import picks_by_rule, with_picks, with_request
+from gapwise.operators.sliding import drawn_merits, random_merits, sliding_merits
 from gapwise.plans.recurrence import Recurrence, Rows, Stepper, scan
 from gapwise.plans.streams import Running, Streams
 from gapwise.policy import Policy
 
 TRUTH_INPUTS = {"true_numbers": "true_numbers", "true_levels": "true_levels"}
 BOUGHT = "if(approved, picks, array())"
+N_GAPS = f"size(array_remove({PACKED_GAPS}, false))"
 
 _PACKED_VALUES = ("numbers", "levels", *TRUTH_INPUTS)
 # Scaled numbers are held within this, far beyond any real one, so that their squares are finite.
@@ -61,7 +64,8 @@ def acquire_records(
     values = packed(features, truth=True)
     if policy.feedback or policy.scorer != "aed" or per_stream:
         settings = [name for name in per_stream if name not in records.keys]
-        rows = records.select(*keep, *settings, *values)
+        identity = ["record_id"] if policy.scorer == "random" or "scorer" in per_stream else []
+        rows = records.select(*dict.fromkeys([*keep, *identity]), *settings, *values)
         return acquire(rows, policy, per_stream, snapshot_every, keeps_values=keeps_values)
     costs, values = policy.costs(len(features.names)), values if keeps_values else [TEXT_LABEL]
     scored = sliding_merits(records, features, policy.window_size, costs, [*keep, *values])
@@ -74,7 +78,6 @@ def acquire(
     policy: Policy,
     per_stream: Sequence[str] = (),
     snapshot_every: int | None = None,
-    n_scaled: int | None = None,
     keeps_values: bool = True,
 ) -> Streams:
     """Decide packed records, and fill their ``numbers`` and ``levels`` with what they bought.
@@ -82,18 +85,18 @@ def acquire(
     Args:
         records: Packed records with their ``true_`` twins.
         policy: How to buy.
-        per_stream: Columns that override the policy's settings of the same names.
+        per_stream: Columns that override the policy's settings of the same names, or that give
+            a `Buyer` its ``n_scaled`` and ``places``.
         snapshot_every: At these intervals of ``seq``, ``merits`` holds the merits last used.
-        n_scaled: How many leading numbers are scaled; all of them if not given.
         keeps_values: False drops the packed values instead, for a caller that needs decisions only.
     """
+    identity = ["record_id"] if "record_id" in records.frame.columns else [*records.keys, "seq"]
     if policy.scorer == "random" and not per_stream:
-        identity = [*records.keys, "seq"]
         scored = records.derive(gaps=PACKED_GAPS).transform(random_merits, identity, policy.seed)
         scored = scored if keeps_values else scored.drop(*_PACKED_VALUES)
         decided = acquire_by_merits(scored, policy, snapshot_every)
     else:
-        loop = buying(policy, per_stream, snapshot_every, n_scaled, keeps_values)
+        loop = buying(policy, per_stream, snapshot_every, keeps_values, identity)
         rate = "budget_rate" if "budget_rate" in per_stream else money(policy.budget_rate)
         decided = scan(records, loop).derive(bought=BOUGHT, budget_rate=rate)
     return decided.transform(fill_packed) if keeps_values else decided
@@ -123,23 +126,28 @@ def fill_packed(records: DataFrame) -> DataFrame:
     return filled.drop(*TRUTH_INPUTS)
 
 
-def feature_columns(features: Features) -> list[str]:
-    """The observed and provider's columns that `decision_columns` needs to have been kept."""
-    return features.each("{value}") + features.each("{truth}")
+def exact_columns(features: Features, table: DataFrame) -> list[str]:
+    """The columns that `decision_columns` needs to have been kept, as packing could round them."""
+    wide = Features(tuple(_too_wide_to_pack(features, table)))
+    return wide.each("{value}") + wide.each("{truth}")
 
 
-def decision_columns(features: Features) -> list[str]:
-    """SQL for a decided record as it is stored: its filled features, then its request by name."""
-    is_bought = "array_contains(bought, {position})"
+def decision_columns(features: Features, table: DataFrame) -> list[str]:
+    """SQL for a filled record as it is stored: its features as typed in ``table``, its request."""
+    kinds, values = dict(features.shield(table).dtypes), unpacked(features)
+    for name in _too_wide_to_pack(features, table):
+        exact = f"nvl({quoted(name)}, {quoted(true_column(name))})"
+        values[name] = f"nvl2({values[name]}, {exact}, NULL)"
+    n_filled = f"size(filter(bought, i -> NOT {PACKED_GAPS}[i]))"
     return [
-        *features.each(f"if({is_bought}, {{truth}}, {{value}}) AS {{value}}"),
-        f"{features.count_where('{value} IS NULL')} AS n_missing",
+        *(f"cast({value} AS {kinds[name]}) AS {quoted(name)}" for name, value in values.items()),
+        f"{N_GAPS} + {n_filled} AS n_missing",
         f"{features.named('picks')} AS requested",
         "cost",
         "gain",
         "approved",
         f"{features.named('bought')} AS bought",
-        f"{features.count_where(f'{is_bought} AND {{truth}} IS NOT NULL')} AS n_filled",
+        f"{n_filled} AS n_filled",
         "spent",
     ]
 
@@ -148,15 +156,19 @@ def buying(
     policy: Policy,
     per_stream: Sequence[str] = (),
     snapshot_every: int | None = None,
-    n_scaled: int | None = None,
     keeps_values: bool = True,
+    identity: Sequence[str] = ("record_id",),
 ) -> Recurrence:
-    """The closed loop as a recurrence over packed records; the arguments are as for `acquire`."""
-    if policy.scorer == "random":
-        raise ValueError("the random scorer runs only on stored records under one shared policy")
+    """The closed loop as a recurrence over packed records; the arguments are as for `acquire`.
+
+    The random scorer draws by a record's ``identity``, so stored, live and resumed runs agree.
+    """
+    inputs = PACKED_INPUTS | TRUTH_INPUTS
+    if policy.scorer == "random" or "scorer" in per_stream:
+        inputs["draws"] = drawn_merits(PACKED_GAPS, identity, policy.seed)
     return Recurrence(
-        partial(Buyer, policy, snapshot_every, n_scaled),
-        inputs=PACKED_INPUTS | TRUTH_INPUTS,
+        partial(Buyer, policy, snapshot_every),
+        inputs,
         outputs=Buyer.outputs,
         settings=PACKED_WIDTHS | {name: name for name in per_stream},
         consumes=() if keeps_values else _PACKED_VALUES,
@@ -170,7 +182,11 @@ def as_values(numbers: np.ndarray, levels: np.ndarray) -> list[Values]:
 
 
 class Buyer(Stepper):
-    """One stream's closed loop. Of the provider's values it reads only those that it buys."""
+    """One stream's closed loop. Of the provider's values it reads only those that it buys.
+
+    Only the first ``n_scaled`` numbers are scaled. ``places`` says where each packed feature stood
+    among the columns, which sets prices and breaks ties. A record without a label teaches nothing.
+    """
 
     remembers = ("seen", "range", "scorer", "account", "merits")
     outputs = {
@@ -186,13 +202,16 @@ class Buyer(Stepper):
         self,
         policy: Policy,
         snapshot_every: int | None,
-        n_scaled: int | None,
         n_numeric: int,
         n_categorical: int,
+        n_scaled: int | None = None,
+        places: Sequence[int] | None = None,
         **overrides,
     ):
         self.policy, self.snapshot_every = replace(policy, **overrides), snapshot_every
-        costs = self.policy.costs(n_numeric + n_categorical)
+        self.places = places or range(n_numeric + n_categorical)
+        by_place = self.policy.costs(len(self.places))
+        costs = [by_place[place] for place in self.places]
         self.costs = [to_micros(cost) for cost in costs]
         self.divisors = [float(cost) if cost > 0 else 1.0 for cost in costs]
         self.range = ObservedRange(n_numeric if n_scaled is None else n_scaled)
@@ -204,13 +223,17 @@ class Buyer(Stepper):
         numbers, true_numbers = self.range.scale(rows["numbers"], rows["true_numbers"])
         observed = as_values(numbers, rows["levels"])
         offered = as_values(true_numbers, rows["true_levels"])
-        return dict(zip(Buyer.outputs, zip(*map(self._decide, rows["label"], observed, offered))))
+        drawn = repeat(None)
+        if self.policy.scorer == "random":
+            drawn = np.where(np.isnan(rows["draws"]), None, rows["draws"]).tolist()
+        decisions = map(self._decide, rows["label"], observed, offered, drawn)
+        return dict(zip(Buyer.outputs, zip(*decisions)))
 
-    def _decide(self, label: str, values: Values, offered: Values) -> tuple:
+    def _decide(self, label: str | None, values: Values, offered: Values, drawn: Values) -> tuple:
         picks, cost, gain, approved = [], None, None, False
         if None in values:
             scores = zip(self.scorer.scores(), self.divisors)
-            self.merits = [score and score / divisor for score, divisor in scores]
+            self.merits = drawn or [score and score / divisor for score, divisor in scores]
             picks, gain = self._request(values)
         if picks:
             cost = sum([self.costs[i] for i in picks])
@@ -218,7 +241,8 @@ class Buyer(Stepper):
         if approved and self.policy.feedback:
             for i in picks:
                 values[i] = offered[i]
-        self.scorer.learn(label, values)
+        if label is not None and drawn is None:
+            self.scorer.learn(label, values)
         is_snapshot = self.snapshot_every and self.seen % self.snapshot_every == 0
         self.seen += 1
         return picks, cost, gain, approved, self.account.spent, self.merits if is_snapshot else None
@@ -234,11 +258,15 @@ class Buyer(Stepper):
             if values[i] is not None:
                 total, count = total + merit, count + 1
             if known_compete or values[i] is None:
-                contenders.append((-round(merit * SCORE_UNITS), i))
+                contenders.append((-round(merit * SCORE_UNITS), self.places[i], i))
+        best = [(deficit, i) for deficit, _, i in sorted(contenders)[:k]]
+        if callable(strategy):
+            gaps = [value is None for value in values]
+            best = [(None, i) for i in picks_by_rule(strategy, merits, gaps, self.costs)]
 
         picks = []
         before = quality = total / count if count else 0.0
-        for deficit, i in sorted(contenders)[:k]:
+        for deficit, i in best:
             if strategy == "k-max-mean" and -deficit <= round(quality * SCORE_UNITS):
                 break
             if values[i] is None:
@@ -248,6 +276,11 @@ class Buyer(Stepper):
         return picks, round((quality - before) * SCORE_UNITS) / SCORE_UNITS if picks else None
 
 
+def _too_wide_to_pack(features: Features, table: DataFrame) -> list[str]:
+    kinds = dict(features.shield(table).dtypes)
+    return [name for name in features.numeric if kinds[name].startswith(("bigint", "decimal"))]
+
+
 def _requests(rows: DataFrame, policy: Policy) -> DataFrame:
     if policy.prices is None:
         multiple = COST_SCHEDULES[policy.cost_strategy]
@@ -255,6 +288,6 @@ def _requests(rows: DataFrame, policy: Policy) -> DataFrame:
         costs = F.transform("gaps", lambda _, position: base * multiple(position, F.size("gaps")))
     else:
         costs = F.expr(cost_array(policy.prices))
-    picked = with_picks(rows, policy.strategy, policy.k).withColumn("_costs", costs)
+    picked = with_picks(rows.withColumn("_costs", costs), policy.strategy, policy.k, "_costs")
     requests = derive(with_request(picked, "_costs"), gain=f"{comparable('gain')} / {SCORE_UNITS}")
     return requests.drop("_costs", "scores", "ranking", "n_scored", "known_merit")

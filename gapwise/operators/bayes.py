@@ -26,7 +26,8 @@ def predict_naive_bayes(records: Streams) -> Streams:
     """Replace the ``numbers`` and ``levels`` of packed records by ``predicted``.
 
     Numbers are normal per class, and level counts are smoothed by one. A feature counts only if
-    every class so far has a value for it. Ties go to the smallest label.
+    every class so far has a value for it. Ties go to the smallest label. A record without a label
+    is predicted, and teaches nothing.
     """
     keys, sizes = records.keys, records.sizes
 
@@ -77,6 +78,8 @@ class NaiveBayes(Stepper):
     def score_then_learn(self, rows: Rows) -> tuple[np.ndarray, np.ndarray]:
         """The log prior and log likelihood of every row and class, from the rows before it."""
         own = self.admit(rows["label"])
+        if not self.classes:
+            return np.zeros((2, len(own), 0))
         sizes = _totals_before(self.sizes, own, 1)
         with np.errstate(all="ignore"):
             terms = [self._densities(rows["numbers"], own), self._frequencies(rows["levels"], own)]
@@ -86,23 +89,26 @@ class NaiveBayes(Stepper):
 
     def best(self, scores: np.ndarray) -> np.ndarray:
         """The winning label of each row of scores, or None if no class had been seen."""
+        if not self.classes:
+            return np.full(len(scores), None)
         labels = np.array(sorted(self.classes), object)
         top = scores.max(axis=1, keepdims=True)
         tied = scores[:, [self.classes[label] for label in labels]] >= top - TIE_MARGIN
         return np.where(top[:, 0] > -np.inf, labels[tied.argmax(axis=1)], None)
 
     def admit(self, labels: Sequence[str]) -> np.ndarray:
-        """The class number of each label, making room for new ones."""
-        own = np.array([self.classes.setdefault(label, len(self.classes)) for label in labels])
+        """The class number of each label, or -1 for none, making room for new ones."""
+        known = self.classes
+        own = np.array([-1 if own is None else known.setdefault(own, len(known)) for own in labels])
         if new := len(self.classes) - len(self.sizes):
             for name in ("sizes", "origin", "moments", "n_present"):
-                known = getattr(self, name)
-                setattr(self, name, np.concatenate([known, np.zeros((new, *known.shape[1:]))]))
+                held = getattr(self, name)
+                setattr(self, name, np.concatenate([held, np.zeros((new, *held.shape[1:]))]))
         return own
 
     def _densities(self, numbers: np.ndarray, own: np.ndarray) -> np.ndarray:
         """Log densities by row, class and number; NaN without a value on either side."""
-        present = ~np.isnan(numbers)
+        present = ~np.isnan(numbers) & (own >= 0)[:, None]
         row, feature = np.nonzero(present & (self.moments[own, 0] == 0))
         _, debut = np.unique(own[row] * numbers.shape[1] + feature, return_index=True)
         self.origin[own[row[debut]], feature[debut]] = numbers[row[debut], feature[debut]]
@@ -124,6 +130,9 @@ class NaiveBayes(Stepper):
                 if level is None:
                     counts += absent
                     continue
+                if label < 0:
+                    counts += (table.get(level, []) + [0] * n_classes)[:n_classes]
+                    continue
                 tally = table.setdefault(level, [])
                 if len(tally) < n_classes:
                     self.n_levels[feature] += not tally
@@ -163,6 +172,7 @@ def _totals_before(totals: np.ndarray, own: np.ndarray, amounts: np.ndarray | in
     history = np.zeros((len(own) + 1, *totals.shape))
     history[0] = totals
     history[np.arange(1, len(history)), own] = amounts
+    history[1:][own < 0] = 0
     np.cumsum(history, axis=0, out=history)
     totals[...] = history[-1]
     return history[:-1]
@@ -183,7 +193,7 @@ def _earlier_statistics(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
         aggregate(
             cells,
             [*slot, "label", "_block"],
-            n="count(value)",
+            n="count(value, label)",
             mean="avg(value)",
             variance="var_pop(value)",
         )
@@ -194,7 +204,8 @@ def _earlier_statistics(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     wanted = tallies.select(*slot, "_block").distinct().join(debuts, slot).where("debut <= _block")
     per_class = wanted.join(tallies, [*slot, "label", "_block"], "left")
 
-    new_levels = aggregate(tallies.where("kind = 'level'"), slot, _block="min(_block)", n="1L")
+    learned = tallies.where("kind = 'level' AND n > 0")
+    new_levels = aggregate(learned, slot, _block="min(_block)", n="1L")
     every_block = derive(tallies.where("kind = 'present'").select(*slot, "_block"), n="0L")
     variety = derive(
         aggregate(new_levels.unionByName(every_block), [*keys, "feature", "_block"], n="sum(n)"),

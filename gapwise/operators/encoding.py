@@ -8,7 +8,6 @@ from gapwise.features import Features
 from gapwise.functions.sql import aggregate, array, at_most, derive, quoted
 from gapwise.operators.records import to_cells
 
-# Each encoded record has a slot for every level, so a wider column is refused, never cut short.
 MAX_LEVELS = 100_000
 # A sketch of 2^13 hashes is exact up to that many levels and errs by about 1% beyond.
 _SKETCH_BITS = 13
@@ -16,24 +15,39 @@ _SKETCH_BITS = 13
 DUMMY_NAMES = "transform(vocabulary, dummy -> concat(dummy.feature, '_', dummy.cat))"
 
 
-def vocabulary(records: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per group, the ``vocabulary``: one entry per dummy, by column and then by code point."""
-    refusal = f"concat(feature, ' has over {MAX_LEVELS} levels to encode')"
-    levels = _levels(records, columns, by).distinct()
-    checked = at_most(levels, MAX_LEVELS, [*by, "feature"], refusal)
+def vocabulary(
+    records: DataFrame, columns: Sequence[str], by: Sequence[str] = (), max_levels: int = MAX_LEVELS
+) -> DataFrame:
+    """Per group, the ``vocabulary``: one entry per dummy, by column and then by code point.
+
+    An encoded record has a slot for every level, so a column with more than ``max_levels`` fails
+    the job; none is ever left out.
+    """
+    return vocabulary_of_cells(_levels(records, columns, by), by, max_levels)
+
+
+def vocabulary_of_cells(cells: DataFrame, by: Sequence[str], max_levels: int) -> DataFrame:
+    """Like `vocabulary`, from rows of ``feature_idx``, ``feature`` and a present ``cat``."""
+    refusal = f"concat(feature, ' has over {max_levels} levels to encode')"
+    checked = at_most(cells.distinct(), max_levels, [*by, "feature_idx"], refusal)
     entries = "sort_array(collect_list(struct(feature_idx, feature, cat)))"
     return aggregate(checked, by, vocabulary=entries)
 
 
+def dummies_of(levels: str) -> str:
+    """SQL for the dummies of an array of levels, on a row that has their ``vocabulary``."""
+    dummy = f"dummy -> tinyint({levels}[dummy.feature_idx] <=> dummy.cat)"
+    return f"coalesce(transform(vocabulary, {dummy}), array())"
+
+
 def one_hot(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn the `vocabulary` that each record was given into ``dummies`` and ``dummies_drop_first``.
 
     A null value gives zeros for all the dummies of its column.
     """
     values = array((f"string({quoted(name)})" for name in columns), "string")
-    dummies = f"transform(vocabulary, dummy -> tinyint({values}[dummy.feature_idx] <=> dummy.cat))"
     follows_own_column = "get(vocabulary, i - 1).feature_idx <=> vocabulary[i].feature_idx"
-    encoded = derive(records, dummies=f"coalesce({dummies}, array())")
+    encoded = derive(records, dummies=dummies_of(values))
     return derive(
         encoded, dummies_drop_first=f"filter(dummies, (dummy, i) -> {follows_own_column})"
     ).drop("vocabulary")

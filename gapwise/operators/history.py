@@ -1,6 +1,6 @@
 """Time series of a run: snapshots of its metrics, budget and merits, and summaries of them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -23,7 +23,9 @@ def snapshots(rows: DataFrame, every: int = SNAPSHOT_EVERY) -> DataFrame:
     return rows.where(f"seq % {every} = 0").withColumnRenamed("seq", "step")
 
 
-def run_history(steps: DataFrame, keys: Sequence[str], n_features: int | str) -> DataFrame:
+def run_history(
+    steps: DataFrame, keys: Sequence[str], n_features: int | str, measures: Iterable[str] = ()
+) -> DataFrame:
     """Snapshots of decided and measured records. ``merits`` are those last used, 0 for none."""
     merits = f"transform(array_repeat(0D, {n_features}), (zero, i) -> nvl(get(merits, i), zero))"
     return snapshots(steps).selectExpr(
@@ -31,6 +33,7 @@ def run_history(steps: DataFrame, keys: Sequence[str], n_features: int | str) ->
         "step",
         "kappa",
         "accuracy",
+        *measures,
         "double(spent) AS budget_spent",
         "double((step + 1) * budget_rate) AS budget_received",
         "size(bought) AS features_acquired",

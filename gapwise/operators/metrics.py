@@ -1,15 +1,17 @@
-"""Accuracy and Cohen's kappa of ``predicted`` against ``label``.
+"""Accuracy, Cohen's kappa and the caller's own measures of ``predicted`` against ``label``.
 
 A row is scored when it has both. A metric with nothing to divide by is 0.
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from gapwise.functions.numbers import ratio
-from gapwise.functions.sql import aggregate, derive
+from gapwise.functions.sql import aggregate, derive, listed, quoted
+from gapwise.plans.cluster import pin
 from gapwise.plans.recurrence import Resumable
 from gapwise.plans.streams import Running, Streams
 
@@ -22,42 +24,73 @@ _METRICS = {
     "accuracy": ratio("_hits", "n_scored"),
     "kappa": ratio(f"{_N} * _hits - _chance", f"{_N} * n_scored - _chance"),
 }
+# A class's counts, and what one event adds to each.
+_COUNTS = {
+    "labelled": "if(_is_label, _change, 0)",
+    "predicted": "if(_is_label, 0, _change)",
+    "hits": "if(NOT _is_label AND label = predicted, _change, 0)",
+}
+_CLASS_SUMS = {
+    "n_scored": "{labelled}",
+    "_hits": "{hits}",
+    "_chance": "cast({labelled} AS decimal(13,0)) * cast({predicted} AS decimal(13,0))",
+}
+
+
+@dataclass(frozen=True)
+class Measure:
+    """A weighted mean of one ``score`` per class, which leaves out classes whose score is null.
+
+    Both are SQL over how often a class was ``{labelled}``, ``{predicted}`` and both: ``{hits}``.
+    """
+
+    score: str
+    weight: str = "1"
 
+    def class_sums(self, name: str) -> dict[str, str]:
+        """The numerator and denominator as decimals, in which a class's changes add up exactly."""
+        terms = {"total": f"({self.score}) * ({self.weight})", "weight": self.weight}
+        counts = "{labelled} + {predicted} > 0 AND " + f"({self.score}) IS NOT NULL"
+        return {
+            f"_{name}_{part}": f"cast(if({counts}, {term}, 0) AS decimal(27,14))"
+            for part, term in terms.items()
+        }
 
-def running_metrics(streams: Streams, window_size: int | None = None) -> Streams:
-    """Add ``n_scored``, ``accuracy`` and ``kappa`` through each row, or over its latest window.
 
-    A row is two events: one class gains a label and one gains a prediction. Each event moves the
-    chance agreement by that class's count of the other kind. Kappa is therefore two running sums,
+BALANCED_ACCURACY = Measure("try_divide({hits}, {labelled})")
+MACRO_F1 = Measure("try_divide(2 * {hits}, {labelled} + {predicted})")
+
+
+def running_metrics(
+    streams: Streams, window_size: int | None = None, measures: Mapping[str, Measure] | None = None
+) -> Streams:
+    """Add ``n_scored``, ``accuracy``, ``kappa`` and ``measures`` through each row, or its window.
+
+    A row is two events: one class gains a label and one gains a prediction. Every figure is made
+    of sums over classes, and an event changes only its own class's term. So they are running sums,
     however many classes there are. Leaving a window is the same two events in reverse.
     """
-    events = ["0, 2, true, 1", "0, 3, false, 1"]
+    events, sums, figures = ["0, 2, true, 1", "0, 3, false, 1"], dict(_CLASS_SUMS), dict(_METRICS)
     if window_size is not None:
-        events += [f"{window_size}, 0, true, -1", f"{window_size}, 1, false, -1"]
-    split = f"stack({len(events)}, {', '.join(events)}) AS (_delay, _event, _is_label, _change)"
-    per_class = {
-        "_labels": Running("sum", "if(_is_label, _change, 0)"),
-        "_predictions": Running("sum", "if(_is_label, 0, _change)"),
-    }
-    step = "cast(_change * if(_is_label, _predictions, _labels) AS decimal(18,0))"
-    per_stream = {
-        "n_scored": Running("sum", "if(_is_label, _change, 0)"),
-        "_hits": Running("sum", "if(_is_label AND label = predicted, _change, 0)"),
-        "_chance": Running("sum", step),
-    }
-    return (
-        streams.transform(lambda rows: rows.selectExpr("*", split))
-        .derive(
-            seq="seq + _delay",
-            _change=f"if({SCORED}, _change, 0)",
-            _class="coalesce(string(if(_is_label, label, predicted)), '')",
-        )
-        .running(per_class, by=["_class"], then=["_event"])
-        .running(per_stream, then=["_event"])
-        .where("_event = 3")
-        .derive(**_METRICS)
-        .drop("_delay", "_event", "_is_label", "_change", "_class", "_hits", "_chance", *per_class)
-    )
+        events += [f"{window_size}, 0, false, -1", f"{window_size}, 1, true, -1"]
+    for name, measure in (measures or {}).items():
+        sums |= measure.class_sums(name)
+        figures[name] = ratio(*measure.class_sums(name))
+    keys, sizes = list(streams.keys), streams.sizes
+
+    def whole(rows: DataFrame) -> DataFrame:
+        # Shuffling by stream alone lets later steps follow without another shuffle.
+        return _summed(_as_events(rows, events).repartition(sizes.tasks, *keys), keys, sums)
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        blocks = derive(_as_events(rows, events), _block=f"seq div {sizes.block_rows}")
+        led = blocks.join(_before_blocks(blocks, keys, sums), [*keys, "_block", "_class"])
+        return _summed(led, [*keys, "_block"], sums, continues=True)
+
+    kept = [*map(quoted, streams.frame.columns), "n_scored"]
+    kept += [f"{sql} AS {quoted(name)}" for name, sql in figures.items()]
+    measured = streams.by_length(whole, in_blocks).where("_event = 3")
+    return measured.transform(lambda rows: rows.selectExpr(*kept))
 
 
 def class_tallies(rows: DataFrame, by: Sequence[str], /, **sums: str) -> DataFrame:
@@ -120,3 +153,50 @@ class Agreement(Resumable):
         n = self.n_scored
         room = n * n - self.chance
         return self.hits / max(n, 1), (n * self.hits - self.chance) / room if room else 0.0
+
+
+def _as_events(rows: DataFrame, events: Sequence[str]) -> DataFrame:
+    split = f"stack({len(events)}, {', '.join(events)}) AS (_delay, _event, _is_label, _change)"
+    return derive(
+        rows.selectExpr("*", split),
+        seq="seq + _delay",
+        _change=f"if({SCORED}, _change, 0)",
+        _class="coalesce(string(if(_is_label, label, predicted)), '')",
+    )
+
+
+def _growth(term: str, added: Mapping[str, str]) -> str:
+    """SQL for how much a class's term grew when its counts grew by ``added`` to what they are."""
+    after = term.format(**{count: f"_{count}_now" for count in _COUNTS})
+    before = term.format(**{count: f"(_{count}_now - {added[count]})" for count in _COUNTS})
+    return f"{after} - {before}"
+
+
+def _summed(
+    events: DataFrame, group: Sequence[str], sums: Mapping[str, str], continues: bool = False
+) -> DataFrame:
+    def so_far(value: str, by: Sequence[str], earlier: str) -> str:
+        return Running("sum", value).over(by, ["seq", "_event"]) + f" + {earlier}" * continues
+
+    own_class = [*group, "_class"]
+    counts = {f"_{n}_now": so_far(step, own_class, f"_{n}_earlier") for n, step in _COUNTS.items()}
+    totals = {n: so_far(_growth(term, _COUNTS), group, f"{n}_start") for n, term in sums.items()}
+    return derive(derive(events, **counts), **totals)
+
+
+def _before_blocks(blocks: DataFrame, keys: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
+    """For each block and class in it, the counts of that class and the sums before the block."""
+    own_class, added = [*keys, "_class"], {count: f"_{count}_added" for count in _COUNTS}
+    steps = {added[count]: f"sum({step})" for count, step in _COUNTS.items()}
+    tallies = pin(aggregate(blocks, [*own_class, "_block"], **steps))
+    counts = {f"_{n}_now": Running("sum", added[n]).over(own_class, ["_block"]) for n in _COUNTS}
+    earlier = (
+        f"OVER (PARTITION BY {listed(keys)} ORDER BY _block"
+        " RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    )
+    return derive(tallies, **counts).selectExpr(
+        *own_class,
+        "_block",
+        *(f"_{count}_now - {added[count]} AS _{count}_earlier" for count in _COUNTS),
+        *(f"nvl(sum({_growth(sums[name], added)}) {earlier}, 0) AS {name}_start" for name in sums),
+    )

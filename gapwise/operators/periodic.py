@@ -8,15 +8,13 @@ from datetime import date
 from functools import partial, reduce
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 
 from gapwise.functions.sql import aggregate, array, derive, text
 from gapwise.plans.cluster import pin, side_by_side
 
-# Classes are listed per period outside the cluster, so a job with more than this is refused.
-MAX_PERIOD_CLASSES = 100_000
+MAX_CLASSES = 100_000
 _TRAINING_ROWS_PER_TASK = 50_000
 
 _UNPREDICTED = {"predicted": "string(NULL)", "chances": "cast(NULL AS map<string, double>)"}
@@ -25,21 +23,23 @@ _UNPREDICTED = {"predicted": "string(NULL)", "chances": "cast(NULL AS map<string
 def predict_by_period(
     examples: DataFrame,
     classifier: Estimator,
-    vector: Callable[[date], str],
+    vector: Callable[[Sequence[str]], Column],
     lookback: int | None = None,
+    max_classes: int = MAX_CLASSES,
 ) -> DataFrame:
     """Give every example ``predicted`` and the ``chances`` of each class; null in the first period.
 
     Args:
         examples: One row per ``example_id``, with a text ``label``.
         classifier: An estimator that reads the default ``features`` and ``label`` columns.
-        vector: Gives SQL for the non-empty array of doubles that a period's model works on.
+        vector: Gives an example's vector for a model that knows the given classes.
         lookback: How many of the latest earlier periods to train on; all of them if not given.
+        max_classes: How many classes, counted once per period, may be listed outside the cluster.
     """
     stored = pin(examples.hint("rebalance", "period"), partition_by=["period"])
-    counts = aggregate(stored, ["period", "label"], n="count(*)").take(MAX_PERIOD_CLASSES + 1)
-    if len(counts) > MAX_PERIOD_CLASSES:
-        raise ValueError(f"over {MAX_PERIOD_CLASSES} combinations of period and class")
+    counts = aggregate(stored, ["period", "label"], n="count(*)").take(max_classes + 1)
+    if len(counts) > max_classes:
+        raise ValueError(f"over {max_classes} combinations of period and class: raise max_classes")
     periods = sorted({row.period for row in counts})
 
     def within(chosen: Sequence[date]) -> DataFrame:
@@ -53,12 +53,13 @@ def predict_by_period(
         # the model independent of other periods, the input order and the size of the cluster.
         n_tasks = 1 + sum(row.n for row in seen) // _TRAINING_ROWS_PER_TASK
         training = within(earlier).repartition(n_tasks, "example_id")
-        features = array_to_vector(F.expr(vector(periods[index])))
+        classes = sorted({row.label for row in seen})
+        features = vector(classes)
         return _fit_and_predict(
             classifier,
             training.sortWithinPartitions("example_id").withColumn("features", features),
             within([periods[index]]).withColumn("features", features),
-            classes=sorted({row.label for row in seen}),
+            classes,
         )
 
     later = [partial(predict, index) for index in range(1, len(periods))]

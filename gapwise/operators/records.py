@@ -28,7 +28,8 @@ PACKED_GAPS = "concat(transform(numbers, v -> v IS NULL), transform(levels, v ->
 
 
 def clean(records: DataFrame, features: Features) -> DataFrame:
-    """Make null the only way for a feature to be missing."""
+    """Give the features their columns, and make null the only way for one to be missing."""
+    records = features.shield(records)
     floating = [
         field.name
         for field in records.schema
@@ -44,6 +45,7 @@ def distinct_records(records: DataFrame, features: Features) -> DataFrame:
 
 def check_provider(records: DataFrame, provider: DataFrame, features: Features) -> None:
     """Refuse a provider table whose features or types differ from those of the records."""
+    records, provider = features.shield(records), features.shield(provider)
     wanted = {name: kind for name, kind in records.dtypes if name in features.names}
     offered = {name: kind for name, kind in provider.dtypes if name not in RECORD_COLUMNS}
     problems = [
@@ -81,14 +83,15 @@ def record_streams(
     provider: DataFrame | None = None,
     keys: Sequence[str] = STREAM,
     pair: Callable[[DataFrame, DataFrame, Features], DataFrame] = with_offers,
+    only: str = LABELLED,
 ) -> Streams:
-    """Distinct, labelled and cleaned records in event order, paired with a provider if given."""
+    """The distinct, cleaned records that meet ``only`` in event order, with a provider's values."""
     columns = map(quoted, [*keys, *EVENT_ORDER, "label", *features.names])
-    labelled = clean(records.where(LABELLED).selectExpr(*columns), features)
+    chosen = clean(records.where(only), features).selectExpr(*columns)
     if provider is None:
-        return order_streams(labelled, keys, EVENT_ORDER)
+        return order_streams(chosen, keys, EVENT_ORDER)
     check_provider(records, provider, features)
-    return order_streams(labelled, keys, EVENT_ORDER, lambda rows: pair(rows, provider, features))
+    return order_streams(chosen, keys, EVENT_ORDER, lambda rows: pair(rows, provider, features))
 
 
 def first_records(records: DataFrame, n: int, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
@@ -106,7 +109,7 @@ def to_cells(records: DataFrame, features: Features, keep: Sequence[str]) -> Dat
     """One row per record and feature: ``feature_idx``, ``feature``, and ``num`` or ``cat``."""
     values = [f"double({quoted(name)}), string(NULL)" for name in features.numeric]
     values += [f"double(NULL), string({quoted(name)})" for name in features.categorical]
-    cells = [f"{i}, {text(name)}, {values[i]}" for i, name in enumerate(features.names)]
+    cells = [f"{i}, {text(name)}, {values[i]}" for i, name in enumerate(features.own_names)]
     return records.selectExpr(
         *keep, f"stack({len(cells)}, {', '.join(cells)}) AS (feature_idx, feature, num, cat)"
     )
@@ -123,6 +126,12 @@ def packed(features: Features, truth: bool = False) -> list[str]:
     return columns
 
 
+def unpacked(features: Features) -> dict[str, str]:
+    """SQL for each feature of a packed record, as a double or as text."""
+    numbers = {name: f"numbers[{i}]" for i, name in enumerate(features.numeric)}
+    return numbers | {name: f"levels[{i}]" for i, name in enumerate(features.categorical)}
+
+
 def with_cells(positions: str, number: str, level: str) -> dict[str, str]:
     """SQL for ``numbers`` and ``levels`` with new values, by index ``i``, at feature positions."""
     numbers = f"(v, i) -> if(array_contains({positions}, i), {number}, v)"

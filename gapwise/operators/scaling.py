@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from gapwise.features import true_column
+from gapwise.features import Features, true_column
 from gapwise.functions.numbers import min_max
-from gapwise.functions.sql import quoted
+from gapwise.functions.sql import array, quoted
 from gapwise.plans.recurrence import Resumable
 from gapwise.plans.streams import Running, Streams
 
@@ -38,6 +38,28 @@ def impute_running(streams: Streams, numeric: Sequence[str]) -> Streams:
     return streams.running(totals).derive(**filled, n_imputed=" + ".join(imputed)).drop(*totals)
 
 
+def impute_typical(records: Streams, features: Features) -> Streams:
+    """Fill the gaps of packed records with the mean or the most frequent of the earlier values.
+
+    Ties go to the smallest level. Counts only grow, so the most frequent level is the one with the
+    highest running count at any earlier row, and no table of levels is ever held.
+    """
+    totals, numbers, levels = {}, [], []
+    for i in range(len(features.numeric)):
+        totals[f"_total_{i}"] = Running("sum", f"numbers[{i}]")
+        totals[f"_count_{i}"] = Running("sum", f"int(numbers[{i}] IS NOT NULL)")
+        numbers.append(f"nvl(numbers[{i}], try_divide(_total_{i}, _count_{i}))")
+    for i in range(len(features.categorical)):
+        level, leader = f"levels[{i}]", f"_leader_{i}"
+        lag = {leader: Running("sum", f"-int({level} IS NOT NULL)")}
+        records = records.derive(_level=f"nvl({level}, '')").running(lag, by=["_level"])
+        standing = f"named_struct('lag', {leader}, 'level', {level})"
+        totals[leader] = Running("min", f"nvl2({level}, {standing}, NULL)")
+        levels.append(f"nvl({level}, {leader}.level)")
+    filled = {"numbers": array(numbers, "double"), "levels": array(levels, "string")}
+    return records.running(totals).derive(**filled).drop("_level", *totals)
+
+
 class ObservedRange(Resumable):
     """The scaling of `scale_running` for a stream whose ranges must outlive a batch.
 

@@ -6,12 +6,22 @@ Features that have a merit are ranked by it, ties going to the earlier feature.
 * ``k-global-best`` takes the missing ones among the k best of all features;
 * ``k-max-mean`` takes up to k, each only if it raises the mean merit of what the record has.
 
+A `SelectionRule` of the caller's may stand in for these names.
+
 Rows need the arrays ``merits`` and ``gaps``. Nothing here shuffles.
 """
 
+from collections.abc import Callable, Iterable, Sequence
+from decimal import Decimal
+from itertools import chain, combinations
+from typing import NamedTuple
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gapwise.functions.numbers import comparable, ratio
+from gapwise.functions.money import Amount, from_micros, to_micros
+from gapwise.functions.numbers import SCORE_UNITS, comparable, ratio
 from gapwise.functions.sql import derive
 from gapwise.operators.costs import total_cost
 
@@ -25,6 +35,49 @@ RANKING = f"""
         rated -> rated.deficit IS NOT NULL)).position"""
 
 
+class Rated(NamedTuple):
+    """A feature that has a merit."""
+
+    position: int
+    merit: float
+    price: Decimal
+
+
+# Given a record's known and missing features in order, gives those of the missing to ask for.
+SelectionRule = Callable[[Sequence[Rated], Sequence[Rated]], Iterable[Rated]]
+
+
+def best_set_within(
+    limit: Amount, known: Sequence[Rated], missing: Sequence[Rated]
+) -> Sequence[Rated]:
+    """A rule to plug in: the set that raises the mean merit most for at most ``limit``.
+
+    Ties go to the cheaper, smaller and earlier set. It tries every set, so it suits few features.
+    """
+    total, most = sum(feature.merit for feature in known), from_micros(to_micros(limit))
+    before, best, best_standing = total / max(len(known), 1), (), (0, Decimal("Infinity"))
+    for picks in chain.from_iterable(combinations(missing, n + 1) for n in range(len(missing))):
+        if (cost := sum(feature.price for feature in picks)) <= most:
+            after = sum((feature.merit for feature in picks), total) / (len(known) + len(picks))
+            if (standing := (round((after - before) * SCORE_UNITS), -cost)) > best_standing:
+                best, best_standing = picks, standing
+    return best
+
+
+def picks_by_rule(
+    rule: SelectionRule, merits: Sequence[float | None], gaps: Sequence[bool], costs: Sequence[int]
+) -> list[int]:
+    """The positions that a rule picks for one record whose costs are in millionths."""
+    known, missing = [], []
+    for position, (merit, is_gap, cost) in enumerate(zip(merits, gaps, costs)):
+        if merit is not None:
+            (missing if is_gap else known).append(Rated(position, merit, from_micros(cost)))
+    picks = list(rule(known, missing)) if missing else []
+    if len(set(picks) & set(missing)) < len(picks):
+        raise ValueError("a selection rule may pick only missing features, once each")
+    return [feature.position for feature in picks]
+
+
 def quality(picks: str = NO_PICKS) -> str:
     """SQL for the mean merit of a `rated` record's known features and ``picks``; 0 without any."""
     total = f"aggregate({picks}, known_merit, (total, p) -> total + merits[p])"
@@ -57,9 +110,22 @@ def picks_of(strategy: str, k: int) -> str:
     return f"aggregate({best}, {NO_PICKS}, {take})"
 
 
-def with_picks(rows: DataFrame, strategy: str, k: int) -> DataFrame:
-    """Rate every record and add its ``picks``."""
-    return derive(rated(rows), picks=picks_of(strategy, k))
+def with_picks(
+    rows: DataFrame, strategy: str | SelectionRule, k: int | None = None, costs: str | None = None
+) -> DataFrame:
+    """Rate every record and add its ``picks``: ``k`` by name, or by a rule that sees ``costs``."""
+    if not callable(strategy):
+        return derive(rated(rows), picks=picks_of(strategy, k))
+
+    @F.arrow_udf("array<int>")
+    def choose(merits: pa.Array, gaps: pa.Array, prices: pa.Array) -> pa.Array:
+        records = zip(merits.to_pylist(), gaps.to_pylist(), prices.to_pylist())
+        picks = [picks_by_rule(strategy, *record) for record in records]
+        return pa.array(picks, pa.list_(pa.int32()))
+
+    # As a generator the rule runs once per row, however often its picks are used later.
+    chosen = F.explode(F.array(choose("merits", "gaps", F.expr(costs))))
+    return rated(rows).withColumn("picks", chosen)
 
 
 def with_request(rows: DataFrame, costs: str) -> DataFrame:

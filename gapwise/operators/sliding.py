@@ -60,10 +60,14 @@ def sliding_merits(
     return scored.derive(merits=array(merits, "double"))
 
 
+def drawn_merits(gaps: str, identity: Sequence[str], seed: int = DEFAULT_SEED) -> str:
+    """SQL that gives each of a row's ``gaps`` a fresh uniform merit, and known features none."""
+    return f"transform({gaps}, (gap, i) -> if(gap, {uniform(seed, 'merit', 'i', *identity)}, NULL))"
+
+
 def random_merits(rows: DataFrame, identity: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
-    """Give each of a row's ``gaps`` a fresh uniform merit, and its known features none."""
-    drawn = uniform(seed, "merit", "i", *identity)
-    return derive(rows, merits=f"transform(gaps, (gap, i) -> if(gap, {drawn}, NULL))")
+    """Add `drawn_merits` to rows that have ``gaps``."""
+    return derive(rows, merits=drawn_merits("gaps", identity, seed))
 
 
 def merit_cells(rows: DataFrame, features: Features) -> DataFrame:

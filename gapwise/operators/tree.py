@@ -1,4 +1,4 @@
-"""A decision tree per stream that grows as records arrive.
+"""A decision tree per live stream that grows as records arrive.
 
 This is the Hoeffding tree of Domingos and Hulten (2000) with the adaptive naive Bayes leaves of
 Holmes, Kirkby and Pfahringer (2005). MLlib fits one tree to a finished table; it has nothing for
@@ -12,8 +12,7 @@ from math import log, log2, sqrt
 import numpy as np
 
 from gapwise.operators.bayes import NaiveBayes, predictions
-from gapwise.plans.recurrence import Recurrence, Rows, Stepper, scan, take
-from gapwise.plans.streams import Streams
+from gapwise.plans.recurrence import Recurrence, Rows, Stepper, take
 
 # Numbers are tried at these distances from their mean, in standard deviations.
 _CUTS = np.linspace(-1.5, 1.5, 13)
@@ -40,11 +39,6 @@ def growing_tree(settings: TreeSettings = TreeSettings()) -> Recurrence:
     return predictions(partial(TreeNode, settings))
 
 
-def predict_tree(records: Streams, settings: TreeSettings = TreeSettings()) -> Streams:
-    """Replace the ``numbers`` and ``levels`` of packed records by ``predicted``."""
-    return scan(records, growing_tree(settings))
-
-
 class TreeNode(Stepper):
     """A leaf, until it gets a ``test`` and children for passing it, failing it and a gap."""
 

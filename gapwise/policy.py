@@ -9,7 +9,7 @@ from gapwise.functions.money import DEFAULT_COST, Amount, from_micros, to_micros
 from gapwise.operators.accounts import OVERSPEND_PENALTY, Account, PercentileAccount, SimpleAccount
 from gapwise.operators.costs import COST_SCHEDULES
 from gapwise.operators.scorers import Scorer, WindowSeparation
-from gapwise.operators.selection import STRATEGIES
+from gapwise.operators.selection import STRATEGIES, SelectionRule
 
 BUDGET_POLICIES = ("simple", "ipf")
 SCORERS = ("aed", "random")
@@ -28,8 +28,8 @@ class Policy:
     """A buying policy. Invalid settings are refused here, before any data is read.
 
     Attributes:
-        strategy: How features are picked; see `gapwise.operators.selection`.
-        k: The most features in one request.
+        strategy: How features are picked: a name or a rule; see `gapwise.operators.selection`.
+        k: The most features in one request of a named strategy.
         window_size: How many earlier records the merits are computed from.
         cost_strategy: The schedule that prices features by position, in units of ``base_cost``.
         prices: One price per feature, to use in place of the schedule.
@@ -44,7 +44,7 @@ class Policy:
         seed: The seed of the random scorer.
     """
 
-    strategy: str = "k-best"
+    strategy: str | SelectionRule = "k-best"
     k: int = 2
     window_size: int = 200
     cost_strategy: str = "equal"
@@ -61,7 +61,7 @@ class Policy:
     def __post_init__(self):
         for name, choices in (CHOICES | {"scorer": SCORERS}).items():
             value = getattr(self, name)
-            plugged_in = name in ("budget_policy", "scorer") and callable(value)
+            plugged_in = name != "cost_strategy" and callable(value)
             if value not in choices and not plugged_in:
                 raise ValueError(f"unknown {name} {value!r}; use {', '.join(choices)}")
         for name, minimum in (MINIMUMS | {"budget_window": 1, "penalty": 0}).items():

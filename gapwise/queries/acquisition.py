@@ -13,6 +13,7 @@ from gapwise.jobs.acquisition import (
     purchase_totals,
     rejected_settings,
     run_acquisition,
+    run_classification,
     run_configured,
 )
 from gapwise.jobs.loads import loaded_records, process_load
@@ -56,6 +57,12 @@ def acquire(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def acquire_and_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All records filled under the default policy and classified, also those without a label."""
+    filled = run_classification(*observed_and_provider(spark, data_dir), scratch_folder(spark))
+    return filled.selectExpr(*_RECORD, "label", "bought", _SPENT, "n_gaps", "predicted")
+
+
 def acquire_random_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Randomly chosen gaps bought under the simple budget: what any scorer has to beat."""
     policy = Policy(scorer="random", budget_policy="simple")

@@ -39,6 +39,13 @@ def windowed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def custom_metric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots of the caller's measures: here two that give rare classes equal weight."""
+    measures = {"balanced_accuracy": metrics.BALANCED_ACCURACY, "macro_f1": metrics.MACRO_F1}
+    measured = metrics.running_metrics(_logged(spark, data_dir), measures=measures)
+    return snapshots(measured.frame).select(*_MODEL, "step", "n_scored", *measures)
+
+
 def final_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged classifier's kappa at its last snapshot, and its place in its stream."""
     logged = _logged(spark, data_dir).overall(last_step=f"max(seq - seq % {SNAPSHOT_EVERY})")

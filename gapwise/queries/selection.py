@@ -1,5 +1,7 @@
 """Merits as they move through a stream, and what each strategy would ask for at list prices."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gapwise.functions.numbers import approximate_quantiles, comparable
@@ -9,6 +11,7 @@ from gapwise.operators.costs import cost_array, list_prices
 from gapwise.operators.records import LABELLED, STREAM, distinct_records, record_streams
 from gapwise.operators.selection import (
     STRATEGIES,
+    best_set_within,
     picks_of,
     quality,
     rated,
@@ -20,6 +23,7 @@ from gapwise.plans.streams import Streams
 from gapwise.sources.tables import FEATURE_PRICES, FEATURES, INSTANCES
 
 PICKS = 2
+PRICE_LIMIT = 2
 
 
 def sliding_merits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +82,20 @@ def acquisition_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def custom_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a rule of the caller's would ask for: here the best set within a price limit."""
+    scored, costs = _scored(spark, data_dir)
+    picked = with_picks(scored.frame, partial(best_set_within, PRICE_LIMIT), costs=costs)
+    return with_request(picked.where("size(picks) > 0"), costs).selectExpr(
+        "record_id",
+        *STREAM,
+        "seq",
+        f"{FEATURES.named('picks')} AS features",
+        "double(cost) AS total_cost",
+        "gain",
+    )
+
+
 def strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each selection strategy would ask for in each stream, before any budget applies."""
     scored, costs = _scored(spark, data_dir)

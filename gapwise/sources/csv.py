@@ -2,6 +2,9 @@
 
 Parsing works on a table of lines (``file_id``, ``line_no``, ``line_text``) whose line 0 is the
 header. Spark's own CSV parser forgives stray quotes, which would hide damaged lines.
+
+A declared `CsvLayout` gives named columns. With `CsvInference` each file has a layout of its own,
+values go by position and names stay data, so a header may hold any names, even repeated ones.
 """
 
 import uuid
@@ -10,9 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gapwise.features import RECORD_COLUMNS, Features
+from gapwise.features import Features
 from gapwise.functions.numbers import finite
-from gapwise.functions.sql import aggregate, derive, once, quoted, text
+from gapwise.functions.sql import aggregate, array, derive, once, quoted, text
+from gapwise.plans.cluster import look_up
 from gapwise.plans.streams import order_streams
 from gapwise.sources.store import StoredTable
 
@@ -21,6 +25,7 @@ _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _WELL_FORMED = rf"\A(?:(?:{_FIELD}),)++\z"
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
+_LINE_COLUMNS = {"file_id", "line_no", "line_text", "status", "label"}
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -34,10 +39,7 @@ _ROWS_PER_FILE = 1_000_000
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """The header that files must have, which of its columns are numbers, and the class column.
-
-    Columns that identify or order a record, such as an exported ``seq``, are not features.
-    """
+    """The header that files must have, which of its columns are numbers, and the class column."""
 
     header: tuple[str, ...]
     numeric: tuple[str, ...]
@@ -47,16 +49,41 @@ class CsvLayout:
         unknown = {self.target, *self.numeric} - set(self.header)
         if unknown:
             raise ValueError(f"not in the header: {', '.join(sorted(unknown))}")
+        if taken := sorted(_LINE_COLUMNS.intersection(map(str.lower, self.features.names))):
+            raise ValueError(f"parsed lines use the name {taken[0]}; read such files by inference")
 
     @property
     def features(self) -> Features:
-        names = [name for name in self.header if name not in (self.target, *RECORD_COLUMNS)]
+        names = [name for name in self.header if name != self.target]
         return Features(
             tuple(name for name in names if name in self.numeric),
             tuple(name for name in names if name not in self.numeric),
         )
 
 
+@dataclass(frozen=True)
+class CsvInference:
+    """How each file's layout is found from its own lines.
+
+    Attributes:
+        target: The class column, by name or by position; negative positions count from the end.
+        ignore: Names of columns that are no features.
+        numeric_share: A column is numeric if at least this share of its present fields is. Below
+            1, lines with text in such a column are refused.
+    """
+
+    target: str | int = -1
+    ignore: tuple[str, ...] = ()
+    numeric_share: float = 1.0
+
+    @property
+    def target_position(self) -> str:
+        """SQL for the position of the target among a header's ``fields``."""
+        if isinstance(self.target, str):
+            return f"array_position(fields, {text(self.target)}) - 1"
+        return f"{self.target} + if({self.target} < 0, size(fields), 0)"
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as a table of lines, with each file's path as its ``file_id``."""
     lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
@@ -110,11 +137,14 @@ def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     )
 
 
-def profile_columns(lines: DataFrame) -> DataFrame:
-    """Describe each file's columns: the last is the target, the rest numeric or categorical."""
+def profile_columns(lines: DataFrame, inference: CsvInference = CsvInference()) -> DataFrame:
+    """Describe each file's columns, whose ``kind`` is target, numeric, categorical or ignored."""
     split = _split(lines.where("line_text != ''"))
     columns = split.where("line_no = 0").selectExpr(
-        "file_id", "size(fields) AS width", "posexplode(fields) AS (column_idx, column_name)"
+        "file_id",
+        "size(fields) AS width",
+        f"{inference.target_position} AS target",
+        "posexplode(fields) AS (column_idx, column_name)",
     )
     cells = split.where("line_no != 0").selectExpr(
         "file_id", "size(fields) AS width", "posexplode(fields) AS (column_idx, field)"
@@ -126,41 +156,74 @@ def profile_columns(lines: DataFrame) -> DataFrame:
         n_present=f"sum(if({present}, n, 0))",
         n_missing=f"sum(if({present}, 0, n))",
         n_levels=f"count_if({present})",
-        has_text=f"any({present} AND {_number('field')} IS NULL)",
+        n_numbers=f"sum(nvl2({_number('field')}, n, 0))",
     )
+    kind = f"""
+        CASE WHEN column_idx = target THEN 'target'
+             WHEN array_contains({array(map(text, inference.ignore), "string")}, column_name)
+             THEN 'ignored'
+             WHEN n_numbers < {inference.numeric_share} * n_present THEN 'categorical'
+             ELSE 'numeric' END"""
     return columns.join(counts, column, "left").selectExpr(
         "file_id",
         "column_idx",
         "column_name",
-        "CASE WHEN column_idx = width - 1 THEN 'target' WHEN has_text THEN 'categorical'"
-        " ELSE 'numeric' END AS kind",
+        f"{kind} AS kind",
         *(f"coalesce({name}, 0) AS {name}" for name in ("n_present", "n_missing", "n_levels")),
     )
 
 
-def infer_layout(lines: DataFrame, target: str | None = None) -> CsvLayout:
-    """Take the most common header, and as numeric its columns that mostly hold numbers.
+def file_layouts(columns: DataFrame) -> DataFrame:
+    """One row for each file of `profile_columns`, with the positions of its columns by kind.
+
+    ``columns`` and ``features`` are the features' positions and names, the numeric ones first.
+    """
+
+    def of_kind(kind: str) -> str:
+        column = f"if(kind = '{kind}', struct(column_idx, column_name), NULL)"
+        return f"sort_array(collect_list({column}))"
+
+    kinds = {kind: of_kind(kind) for kind in ("target", "numeric", "categorical")}
+    return aggregate(columns, ["file_id"], width="count(*)", **kinds).selectExpr(
+        "file_id",
+        "width",
+        "get(target, 0).column_idx AS target",
+        "size(numeric) AS n_numeric",
+        "numeric.column_idx AS numeric",
+        "categorical.column_idx AS categorical",
+        "(numeric || categorical).column_idx AS columns",
+        "(numeric || categorical).column_name AS features",
+    )
+
+
+def pack_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Like `parse_lines`, by `file_layouts`, giving ``label``, ``numbers`` and ``levels``.
 
-    The target defaults to the last column.
+    Empty and ``NaN`` fields are missing. Lines of a file that lacks the target are ``no_target``.
     """
-    headers = _split(lines.where("line_no = 0")).where("fields IS NOT NULL")
-    common = aggregate(headers, ["fields"], rarity="-count(*)").orderBy("rarity", "fields").first()
-    if common is None:
-        raise ValueError("no file has a readable header")
-    header = tuple(common.fields)
-    files = headers.where(f"fields = array({', '.join(map(text, header))})")
-    rows = _split(lines.where("line_no != 0")).join(files, "file_id", "left_semi")
-    cells = rows.where(f"size(fields) = {len(header)}").selectExpr(
-        "posexplode(fields) AS (column_idx, field)"
+
+    def field(position: str) -> str:
+        return f"nullif(nullif(get(fields, {position}), ''), 'NaN')"
+
+    body, shapes = lines.where("line_no != 0"), layouts.drop("columns", "features")
+    values = derive(
+        _split(look_up(body, shapes, ["file_id"], "left")),
+        label=field("target"),
+        numbers=f"transform(numeric, i -> {_number('get(fields, i)')})",
+        levels=f"transform(categorical, i -> {field('i')})",
     )
-    textual = aggregate(
-        cells.where("field NOT IN ('', 'NaN')"),
-        ["column_idx"],
-        mostly_text=f"2 * count({_number('field')}) <= count(*)",
+    unreadable = f"zip_with(numeric, numbers, (i, n) -> n IS NULL AND {field('i')} IS NOT NULL)"
+    status = f"""
+        CASE WHEN width IS NULL THEN 'bad_header'
+             WHEN target IS NULL THEN 'no_target'
+             WHEN line_text = '' THEN 'blank'
+             WHEN fields IS NULL OR size(fields) != width THEN 'malformed'
+             WHEN array_contains({unreadable}, true) THEN 'bad_number'
+             WHEN label IS NULL THEN 'no_label'
+             ELSE 'ok' END"""
+    return values.selectExpr(
+        "file_id", "line_no", "line_text", f"{status} AS status", "label", "numbers", "levels"
     )
-    categorical = {row.column_idx for row in textual.where("mostly_text").collect()}
-    numeric = tuple(name for i, name in enumerate(header) if i not in categorical)
-    return CsvLayout(header, numeric, header[-1] if target is None else target)
 
 
 def export_csv(rows: DataFrame, folder: str) -> str:

@@ -30,12 +30,13 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._to_path(self._root, name))
 
-    def take_in(self, source: str, name: str, modified_ms: int) -> None:
-        """Move a finished file into the folder, stamped with the given time."""
-        origin = self._to_path(source)
+    def take_in(self, source: str, name: str, modified_ms: int) -> int:
+        """Move a finished file in and give its time: the one asked for, if the store can set it."""
+        origin, target = self._to_path(source), self._to_path(self._root, name)
         self._files.setTimes(origin, modified_ms, -1)
-        if not self._files.rename(origin, self._to_path(self._root, name)):
+        if not self._files.rename(origin, target):
             raise OSError(f"cannot move {source} into {self.path}")
+        return self._files.getFileStatus(target).getModificationTime()
 
 
 class TemporaryFolder(Folder):

@@ -12,7 +12,6 @@ from gapwise.functions.sql import aggregate, at_most, derive, once, struct
 from gapwise.plans.streams import Streams, order_streams
 
 DATASET = ["dataset_id"]
-# A data set's names are held in one array, so a wider one is refused, never cut short.
 MAX_FEATURES = 1_000_000
 
 _COLUMNS = ("sample_id", "dataset_id", "event_ts", "label", "entries")
@@ -39,17 +38,20 @@ def labelled_samples(samples: DataFrame) -> DataFrame:
     )
 
 
-def feature_lists(samples: DataFrame) -> DataFrame:
-    """Each data set's ``features``, in order of first appearance."""
+def feature_lists(samples: DataFrame, max_features: int = MAX_FEATURES) -> DataFrame:
+    """Each data set's ``features``, in order of first appearance.
+
+    They are held in one array, so more than ``max_features`` fail the job; none is ever left out.
+    """
     mentions = samples.selectExpr(
         "dataset_id", "event_ts", "sample_id", "posexplode(entries.feature) AS (place, feature)"
     )
     firsts = aggregate(
         mentions, [*DATASET, "feature"], debut="min(struct(event_ts, sample_id, place))"
     )
-    refusal = f"concat('data set ', dataset_id, ' has over {MAX_FEATURES} features')"
+    refusal = f"concat('data set ', dataset_id, ' has over {max_features} features')"
     features = "sort_array(collect_list(struct(debut, feature))).feature"
-    return aggregate(at_most(firsts, MAX_FEATURES, DATASET, refusal), DATASET, features=features)
+    return aggregate(at_most(firsts, max_features, DATASET, refusal), DATASET, features=features)
 
 
 def feature_positions(lists: DataFrame) -> DataFrame:
@@ -70,7 +72,7 @@ def flatten_samples(samples: Streams, lists: DataFrame) -> Streams:
     return named.select("sample_id", "label", "numbers")
 
 
-def with_slots(samples: DataFrame, names: str, missing: str = "double(NULL)") -> DataFrame:
+def with_slots(samples: DataFrame, names: str) -> DataFrame:
     """Add ``numbers``, with a slot for each name in a SQL array that holds all those in use.
 
     Only a sample's own entries are looked up; the slots between them are filled in runs. Of
@@ -80,12 +82,12 @@ def with_slots(samples: DataFrame, names: str, missing: str = "double(NULL)") ->
         {
             "place": f"int(array_position({names}, e.feature))",
             "age": "-i",
-            "value": f"nvl({finite('double(e.reading)')}, {missing})",
+            "value": finite("double(e.reading)"),
         }
     )
     skipped = "(e.place - nvl(get(_placed, i - 1).place, 0) - 1)"
-    run = f"if({skipped} < 0, array(), array_repeat({missing}, {skipped}) || array(e.value))"
-    rest = f"array_repeat({missing}, size({names}) - nvl(array_max(_placed.place), 0))"
+    run = f"if({skipped} < 0, array(), array_repeat(double(NULL), {skipped}) || array(e.value))"
+    rest = f"array_repeat(double(NULL), size({names}) - nvl(array_max(_placed.place), 0))"
     placed = derive(samples, _placed=f"sort_array(transform(entries, (e, i) -> {entry}))")
     numbers = f"flatten(transform(_placed, (e, i) -> {run})) || {rest}"
     return derive(placed, numbers=numbers).drop("_placed")

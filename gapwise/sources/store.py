@@ -8,7 +8,7 @@ can read the table that it is about to change.
 import re
 import uuid
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +31,10 @@ class Version(NamedTuple):
 
 
 class StoredTable:
-    """A table in a folder, with one writer at a time. Only a table with a ``key`` takes upserts."""
+    """A table in a folder, with one writer at a time. Only a table with a ``key`` takes upserts.
+
+    A filter on the column ``partition_by``, which a key must include, reads only matching files.
+    """
 
     def __init__(
         self,
@@ -41,9 +44,11 @@ class StoredTable:
         schema: StructType | str | None = None,
         file_format: str = "parquet",
         options: Mapping[str, object] | None = None,
+        partition_by: str | None = None,
     ):
         self._spark, self._folder, self._key = spark, Folder(spark, path), tuple(key)
         self._schema, self._format, self._options = schema, file_format, dict(options or {})
+        self._partition_by = partition_by
 
     def versions(self, before: int | None = None) -> list[Version]:
         """The folders that make up the table, newest first. Older ones are free to be expired."""
@@ -113,7 +118,10 @@ class StoredTable:
         if not versions:
             raise FileNotFoundError(f"nothing is stored in {self._folder.path}")
         paths = [version.path for version in versions]
-        return self._spark.read.load(paths, self._format, self._schema, **self._options)
+        # Spark finds partitions only below a single folder.
+        loads = paths if self._partition_by else [paths]
+        options = {"format": self._format, "schema": self._schema, **self._options}
+        return reduce(DataFrame.union, (self._spark.read.load(path, **options) for path in loads))
 
     def _latest_per_key(self, rows: DataFrame) -> DataFrame:
         if not self._key:
@@ -123,7 +131,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
         path = f"{self._folder.path}/v{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-        rows.write.save(path, self._format, **self._options, **_MARK_SUCCESS)
+        options = {"partitionBy": self._partition_by, **self._options, **_MARK_SUCCESS}
+        rows.write.save(path, self._format, **options)
         self._schema = rows.schema
 
 
@@ -135,6 +144,11 @@ def publish(output: str, /, **tables: DataFrame) -> dict[str, StoredTable]:
     return stored
 
 
+def upsert_schema(rows: DataFrame) -> StructType:
+    """The schema in which a table with a key stores such rows."""
+    return _stamped(rows, 0, "false").schema
+
+
 def _next_number(live: Sequence[Version]) -> int:
     return live[0].number + 1 if live else 0
 

@@ -1,15 +1,34 @@
-"""Where live jobs write, exactly once across stops and restarts."""
+"""Where live jobs write, exactly once across stops and restarts.
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+No job loses a row silently. Those that come too far out of order for a table ``name`` can be read
+as ``name_stale``.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gapwise.plans.cluster import PARTITIONS_SETTING, look_up, shuffle_width
-from gapwise.sources.store import StoredTable
-
+from gapwise.functions.sql import aggregate, derive
+from gapwise.functions.times import in_micros
+from gapwise.operators.records import STREAM
+from gapwise.plans.cluster import PARTITIONS_SETTING, look_up, settings, shuffle_width
+from gapwise.plans.streams import Running
+from gapwise.sources.feed import IS_ROW, Feed, marker
+from gapwise.sources.folders import Folder
+from gapwise.sources.store import StoredTable, upsert_schema
+
+# What a query gets unless the session says otherwise. State lives on disk, not on the heap.
+_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.pollingDelay": "100ms",
+}
 _STARTING = Lock()
 
 
@@ -17,36 +36,80 @@ class Outputs:
     """A folder of tables, each fed by a streaming query with its own checkpoint.
 
     ``trigger`` is as for ``DataStreamWriter.trigger``. By default a job works through what has
-    arrived and stops; starting it again on the same folder resumes it. A query's state keeps its
-    first number of ``partitions`` for good; the default is the session's shuffle width.
+    arrived and `wait` then stops it; starting it again on the same folder resumes it. A query that
+    ``follows`` reads another's output, and runs beside it. A query's state keeps its first number
+    of ``partitions`` for good; the default is the session's shuffle width.
     """
 
     def __init__(self, spark: SparkSession, folder: str, partitions: int | None = None, **trigger):
-        self._spark, self._folder = spark, folder
+        self._spark, self.folder = spark, folder
         self._partitions = partitions or shuffle_width(spark)
         self._trigger = trigger or {"availableNow": True}
         self._readers: dict[str, Callable[[], DataFrame]] = {}
-        self.running: list[StreamingQuery] = []
+        self._leaders: list[StreamingQuery] = []
+        self._followers: list[StreamingQuery] = []
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, follows: bool = False) -> None:
         """Append rows to a Parquet table. Those marked ``stale`` go to a partition of their own."""
-        path, writer = f"{self._folder}/{name}", rows.writeStream.format("parquet")
-        has_stale = "stale" in rows.columns
+        self._append(name, rows, follows, [column for column in rows.columns if column == "stale"])
 
-        def read() -> DataFrame:
-            table = self._spark.read.schema(rows.schema).parquet(path)
-            return table.where("NOT stale").drop("stale") if has_stale else table
+    def pass_on(self, name: str, rows: DataFrame, follows: bool = False) -> DataFrame:
+        """Append the result of a stateful step, and read it again: a query may have only one.
 
-        self._readers[name] = read
-        writer = writer.partitionBy("stale") if has_stale else writer
-        self._start(name, writer.option("path", path))
+        Each stream's rows of a batch are in one file, so they stay in order however files are read.
+        """
+        self._append(name, rows, follows, partition_by=[])
+        reader = self._spark.readStream.option("maxFilesPerTrigger", self._partitions)
+        return _where_stale(reader.schema(rows.schema).parquet(f"{self.folder}/{name}"), False)
+
+    def prepare(
+        self,
+        name: str,
+        feed: Feed,
+        step: Callable[[DataFrame], DataFrame],
+        marks_progress: bool = False,
+    ) -> Feed:
+        """Put each batch through a step that needs to look at it first, and give the new feed.
+
+        ``step`` is also given the whole stream, for its schema. With ``marks_progress``, every
+        batch is followed by a marker of its latest time.
+        """
+        folder = Folder(self._spark, f"{self.folder}/{name}")
+        folder.create()
+
+        def store(batch: DataFrame, number: int) -> None:
+            path = f"{folder.path}/{number:010d}"
+            if not folder.holds(f"{number:010d}/_SUCCESS"):
+                rows = step(batch.where(IS_ROW).drop("_reached"))
+                rows.repartition(self._partitions, *STREAM).write.parquet(path, "append")
+            reached = batch.selectExpr(f"max({feed.micros})").first()[0] if marks_progress else None
+            if reached is not None:
+                marker(batch.sparkSession, reached).write.parquet(f"{path}-reached", "append")
+
+        schema = step(feed.rows()).schema
+        self._start(name, feed.with_markers.writeStream.foreachBatch(store))
+        return replace(feed, path=folder.path, schema=schema, files_per_batch=self._partitions + 1)
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], remove_if: str = "false"
     ) -> None:
-        """Keep a `StoredTable` up to date with the rows that each batch changes."""
+        """Keep a `StoredTable` up to date with the rows that each batch changes.
+
+        A row that has a ``stale_id`` stands for a stale record, and only that id is stored.
+        """
         table = self._table(name, key)
-        self._on_change(name, rows, lambda batch, number: _store(table, batch, number, remove_if))
+        stale = self._table(f"{name}_stale", ["stale_id"]) if "stale_id" in rows.columns else None
+
+        def store(batch: DataFrame, number: int) -> None:
+            if stale is None:
+                return _store(table, batch, number, remove_if)
+            try:
+                _store(stale, batch.persist().select("stale_id").dropna(), number)
+                table.upsert(batch.where("stale_id IS NULL").drop("stale_id"), number, remove_if)
+            finally:
+                batch.unpersist()
+
+        self._on_change(name, rows, store)
 
     def summarise(
         self,
@@ -54,18 +117,25 @@ class Outputs:
         parts: DataFrame,
         part_key: Sequence[str],
         key: Sequence[str],
+        shelf: str,
         summary: Callable[[DataFrame], DataFrame],
     ) -> None:
         """Keep a summary of a streaming aggregate, recomputing it only for the keys that change.
 
         A stream cannot aggregate twice in update mode, so the first aggregate is stored as well.
+        It is partitioned by ``shelf``, an integer function of the key, and a batch reads only the
+        shelves that it has changed.
         """
-        stored_parts, table = self._table(f"{name}_parts", part_key), self._table(name, key)
+        parts, table = derive(parts, shelf=shelf), self._table(name, key)
+        layout = {"schema": upsert_schema(parts), "partition_by": "shelf"}
+        stored_parts = self._table(f"{name}_parts", ["shelf", *part_key], **layout)
 
         def refresh(batch: DataFrame, number: int) -> None:
-            _store(stored_parts, batch, number)
-            changed = stored_parts.last_changes().select(*key).distinct()
-            affected = look_up(stored_parts.read(), changed, key, "semi").persist()
+            _store(stored_parts, batch.repartition("shelf"), number)
+            changed = stored_parts.last_changes()
+            shelves = [row.shelf for row in changed.select("shelf").distinct().collect()]
+            near = stored_parts.read().where(F.col("shelf").isin(shelves)).drop("shelf")
+            affected = look_up(near, changed.select(*key).distinct(), key, "semi").persist()
             try:
                 table.upsert(summary(affected), number)
             finally:
@@ -73,24 +143,65 @@ class Outputs:
 
         self._on_change(name, parts, refresh)
 
+    def keep_stragglers(self, name: str, feed: Feed) -> None:
+        """Store the rows that are the feed's delay or more behind a file delivered before theirs.
+
+        Whatever the batches, these include all rows that a watermark on the feed's clock ignores.
+        """
+        table, latest = self._table(name, [feed.identity]), self._table(f"{name}_clock", ["feed"])
+        before = Running("max", "_micros", before=True).over(["feed"], ["_file"])
+        columns = {"_micros": feed.micros, "_file": "_metadata.file_modification_time"}
+
+        def store(batch: DataFrame, number: int) -> None:
+            files = derive(aggregate(batch, ["_file"], _micros="max(_micros)"), feed="0")
+            if latest.versions(before=number):
+                files = files.unionByName(latest.read(before=number), allowMissingColumns=True)
+            # There is a row for each file of the batch, and one for all earlier batches.
+            marks = F.broadcast(files.selectExpr("_file", f"{before} AS _before"))
+            behind = f"{IS_ROW} AND _micros <= _before - {in_micros(feed.delay)}"
+            found = batch.join(marks, "_file").where(behind)
+            table.upsert(found.drop(*columns, "_before", "_reached").distinct(), number)
+            latest.upsert(aggregate(files, ["feed"], _micros="max(_micros)"), number)
+
+        self._start(name, derive(feed.with_markers, **columns).writeStream.foreachBatch(store))
+
     def wait(self) -> None:
         """Block until the queries have ended. If one fails, the others are stopped."""
         try:
-            while self.running:
-                self.running = [query for query in self.running if not query.awaitTermination(1)]
+            while any(query.isActive for query in self._leaders):
+                for query in self._leaders + self._followers:
+                    query.awaitTermination(0.1)
+            for query in self._leaders:
+                query.awaitTermination()
+            for query in self._followers:
+                query.processAllAvailable()
         finally:
             self.stop()
 
     def stop(self) -> None:
-        while self.running:
-            self.running.pop().stop()
+        for running in (self._leaders, self._followers):
+            while running:
+                running.pop().stop()
 
     def read(self, name: str) -> DataFrame:
         """What has been written to a table so far."""
         return self._readers[name]()
 
-    def _table(self, name: str, key: Sequence[str]) -> StoredTable:
-        table = StoredTable(self._spark, f"{self._folder}/{name}", key)
+    def _append(self, name: str, rows: DataFrame, follows: bool, partition_by: list[str]) -> None:
+        path = f"{self.folder}/{name}"
+
+        def read() -> DataFrame:
+            return self._spark.read.schema(rows.schema).parquet(path)
+
+        self._readers[name] = read
+        if "stale" in rows.columns:
+            self._readers[name] = lambda: _where_stale(read(), False)
+            self._readers[f"{name}_stale"] = lambda: _where_stale(read(), True)
+        writer = rows.writeStream.format("parquet").partitionBy(partition_by)
+        self._start(name, writer.option("path", path), follows)
+
+    def _table(self, name: str, key: Sequence[str], **layout) -> StoredTable:
+        table = StoredTable(self._spark, f"{self.folder}/{name}", key, **layout)
         self._readers[name] = table.read
         return table
 
@@ -99,15 +210,28 @@ class Outputs:
     ) -> None:
         # Updates come only with data, so there is no need for batches that just move the watermark.
         writer = rows.writeStream.outputMode("update").foreachBatch(store)
-        self._start(name, writer, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+        self._start(name, writer, own={"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
 
     def _start(
-        self, name: str, writer: DataStreamWriter, settings: dict[str, str] | None = None
+        self,
+        name: str,
+        writer: DataStreamWriter,
+        follows: bool = False,
+        own: Mapping[str, str] | None = None,
     ) -> None:
-        checkpoint = f"{self._folder}/_checkpoints/{name}"
-        writer = writer.trigger(**self._trigger).option("checkpointLocation", checkpoint)
-        with _temporarily(self._spark, {PARTITIONS_SETTING: self._partitions} | (settings or {})):
-            self.running.append(writer.start())
+        writer = writer.option("checkpointLocation", f"{self.folder}/_checkpoints/{name}")
+        if not follows or "processingTime" in self._trigger:
+            writer = writer.trigger(**self._trigger)
+        # The session's settings change only for as long as a starting query takes to copy them.
+        with _STARTING:
+            values = {key: self._spark.conf.get(key, default) for key, default in _DEFAULTS.items()}
+            values |= {PARTITIONS_SETTING: str(self._partitions), **(own or {})}
+            with settings(self._spark, values):
+                (self._followers if follows else self._leaders).append(writer.start())
+
+
+def _where_stale(rows: DataFrame, stale: bool) -> DataFrame:
+    return rows.where(F.col("stale") == stale).drop("stale")
 
 
 def _store(table: StoredTable, batch: DataFrame, number: int, remove_if: str = "false") -> None:
@@ -116,20 +240,3 @@ def _store(table: StoredTable, batch: DataFrame, number: int, remove_if: str = "
         batch.write.format("noop").mode("append").save()
     else:
         table.upsert(batch, number, remove_if)
-
-
-@contextmanager
-def _temporarily(spark: SparkSession, settings: dict[str, str | int]) -> Iterator[None]:
-    """Change the session's settings for as long as a starting query takes to copy them."""
-    with _STARTING:
-        before = {name: spark.conf.get(name, None) for name in settings}
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)

@@ -8,6 +8,7 @@ import pytest
 from gapwise.plans.recurrence import SEGMENT_SETTING
 from gapwise.plans.streams import SPLIT_SETTING
 from gapwise.session import open_session
+from tests.support.columns import COLUMNS
 from tests.support.odd_tables import write_odd_tables
 from tests.support.tables import Tables
 
@@ -46,8 +47,11 @@ def splitting_spark(spark):
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
     """The folder of each set of tables: the odd ones built here, or a given scale."""
-    odd = write_odd_tables(tmp_path_factory.mktemp("odd"))
-    return lambda name: odd if name == "odd" else os.path.join(os.environ["TEST_DATA_DIR"], name)
+    built = {
+        "odd": write_odd_tables(tmp_path_factory.mktemp("odd")),
+        "extreme times": write_odd_tables(tmp_path_factory.mktemp("times"), extreme_times=True),
+    }
+    return lambda name: built.get(name) or os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")
@@ -55,8 +59,11 @@ def results(request, spark, splitting_spark, folders):
     """Small queries mostly wait on Spark's scheduler, so several are run at a time."""
 
     def run(function, on):
-        session = splitting_spark if on == "odd" else spark
-        return function(session, folders(on)).toArrow().to_pylist()
+        session = spark if on.startswith("sf") else splitting_spark
+        result = function(session, folders(on))
+        columns = ", ".join(map(" ".join, result.dtypes))
+        assert columns == COLUMNS.get(function.__name__, columns)
+        return result.toArrow().to_pylist()
 
     marked = (item for item in request.session.items if item.get_closest_marker("query"))
     pool = ThreadPoolExecutor(6)

@@ -77,6 +77,17 @@ def pick(row, merits, strategy, k):
     return picks
 
 
+def best_set(row, merits, prices, limit):
+    def standing(picks):
+        gain = round(quality(row, merits, picks) - quality(row, merits), 9)
+        return -gain, sum(map(prices.get, picks)), len(picks), [NAMES.index(name) for name in picks]
+
+    missing = [name for name in merits if row[name] is None]
+    sets = [list(picks) for n in range(len(missing)) for picks in combinations(missing, n + 1)]
+    allowed = [picks for picks in sets if standing(picks)[0] < 0 and standing(picks)[1] <= limit]
+    return min(allowed, key=standing, default=[])
+
+
 def quantile(values, share):
     """The exact, linearly interpolated quantile."""
     ranked, position = sorted(values), share * (len(values) - 1)
@@ -143,12 +154,13 @@ def decide(
             ends[name] = known and [min(known), max(known)]
         scores = {name: found for name in costs if (found := score(seen, name)) is not None}
         merits = row.get("merits", {name: per_cost(s, costs[name]) for name, s in scores.items()})
-        picks = pick(row, merits, strategy, k)
+        picks = strategy(row, merits) if callable(strategy) else pick(row, merits, strategy, k)
         cost, gain = sum(map(costs.get, picks)), quality(row, merits, picks) - quality(row, merits)
         approved = bool(picks) and budget.ask(seq, round(gain, 9), cost)
         filled = row | {name: row["truth"][name] for name in picks if approved}
         learned = filled if feedback else row
-        seen.append(learned | {name: scale(learned[name], ends[name]) for name in scaled})
+        if row["label"] is not None:
+            seen.append(learned | {name: scale(learned[name], ends[name]) for name in scaled})
         request = {"picks": picks, "total_cost": cost, "gain": gain, "approved": approved}
         result = {"bought": picks if approved else [], "spent": budget.spent, "observed": row}
         rating = {"seq": seq, "scores": scores, "merits": merits}
@@ -156,6 +168,30 @@ def decide(
     return decided
 
 
+def decide_configured(stream, settings):
+    """A stream decided under a row of settings, or None if these are invalid."""
+    given = {name: value for name, value in settings.items() if value is not None}
+    strategy, rule = given.get("strategy", "k-best"), given.get("budget_policy", "ipf")
+    k, window, rate = given.get("k", 1), given.get("window_size", 100), given.get("budget_rate", 1)
+    schedules = {"equal": [1] * 8, "increasing": range(1, 9), "decreasing": range(8, 0, -1)}
+    prices = schedules.get(given.get("cost_strategy", "equal"))
+    is_known = strategy in ("k-best", "k-global-best", "k-max-mean") and rule in ("simple", "ipf")
+    if not (prices and is_known and k >= 1 and window >= 1 and rate >= 0):
+        return None
+    budget, costs = Budget(rule, rate, window), dict(zip(NAMES, prices))
+    return decide(stream, budget, window_scores(window), strategy, k, costs)
+
+
+def imputed(run):
+    """The records with their gaps filled by the mean or most frequent of the earlier values."""
+    for place, row in enumerate(run):
+        found = {}
+        for name in gaps(row):
+            if earlier := sorted(other[name] for other in run[:place] if other[name] is not None):
+                found[name] = mean(earlier) if name in NUMERIC else statistics.mode(earlier)
+        yield row | found | {"n_imputed": len(found)}
+
+
 @cache
 def default_runs(tables):
     return {key: decide(stream) for key, stream in tables.streams.items()}
@@ -205,6 +241,8 @@ def naive_bayes(stream):
                     scores[label] += math.log((group.count(row[name]) + 1) / (len(group) + variety))
         tied = [label for label in scores if scores[label] >= max(scores.values()) - 1e-6]
         result.append(row | {"predicted": min(tied, default=None)})
+        if row["label"] is None:
+            continue
         sizes[row["label"]] += 1
         for name in set(NAMES) - set(gaps(row)):
             values[row["label"], name].append(row[name])
@@ -223,6 +261,17 @@ def agreement(rows):
     return {"n_scored": len(pairs), "accuracy": accuracy, "kappa": kappa}
 
 
+def class_averages(rows):
+    """Balanced accuracy and macro F1."""
+    scored = [row for row in rows if None not in (row["label"], row["predicted"])]
+    labels, predictions = (Counter(row[name] for row in scored) for name in ("label", "predicted"))
+    hits = Counter(row["label"] for row in scored if row["label"] == row["predicted"])
+    return {
+        "balanced_accuracy": mean(hits[label] / n for label, n in labels.items()),
+        "macro_f1": mean(2 * hits[label] / n for label, n in (labels + predictions).items()),
+    }
+
+
 def outcome(run):
     """The totals of a decided stream, and how well naive Bayes does on it."""
     return agreement(naive_bayes(run)) | totals(run)

@@ -31,7 +31,8 @@ ODD_LINES = [
 ]
 
 
-def write_odd_tables(folder):
+def write_odd_tables(folder, extreme_times=False):
+    """With ``extreme_times``, the first hours move to the end of 1969 and the last week to 9999."""
     dice = random.Random(7)
     ids = count(2**60, 3)
     observed, provider = _records(dice, ids)
@@ -71,11 +72,21 @@ def write_odd_tables(folder):
     }
     for name, (columns, rows) in tables.items():
         shuffled = [dict(zip(columns, row, strict=True)) for row in dice.sample(rows, len(rows))]
+        if extreme_times:
+            shuffled = [{name: _extreme(value) for name, value in row.items()} for row in shuffled]
         table = pa.Table.from_pylist(shuffled, pa.schema(columns))
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
+def _extreme(value):
+    if not isinstance(value, datetime) or START + 36 * HOUR <= value < START + 192 * HOUR:
+        return value
+    if value < START + 36 * HOUR:
+        return datetime(1969, 12, 31) + (value - START)
+    return datetime(9999, 12, 31) + min(value - START - 240 * HOUR, timedelta())
+
+
 def _with_copies(dice, rows):
     """Repeat some rows once, and the last so often that its copies are a third of the table."""
     return rows + dice.sample(rows, 12) + rows[-1:] * (len(rows) // 2)

@@ -19,11 +19,13 @@ def test_generated_files_are_backtested_and_reported(spark, tmp_path, options, n
 
     main(f"drift-data --size 80 --output {tmp_path}/data".split())
     paths = f"--input {tmp_path}/data/records --parts --output {tmp_path}/run"
-    trial = "--target label --max-records 60 --missing-rate 0.5"
+    trial = "--target label --ignore seq --max-records 60 --missing-rate 0.5"
     main(f"backtest-csv {paths} {trial} {options}".split())
 
-    kinds = {row["feature"]: row["kind"] for row in stored("feature_kinds")}
-    assert kinds == {"x": "numeric", "y": "numeric", "color": "categorical", "shape": "categorical"}
+    assert {row["column_name"]: row["kind"] for row in stored("columns")} == (
+        {"x": "numeric", "y": "numeric", "color": "categorical", "shape": "categorical"}
+        | {"seq": "ignored", "label": "target"}
+    )
     history = stored("history")
     assert sorted(row["step"] for row in history) == list(range(0, 61, 10))
     assert len(stored("merit_history")) == n_features * len(history)
@@ -33,6 +35,18 @@ def test_generated_files_are_backtested_and_reported(spark, tmp_path, options, n
     assert not stored("quarantine")
 
 
+def test_a_quoted_header_with_any_names_keeps_every_row_and_feature(spark, tmp_path):
+    def stored(name):
+        return collected(StoredTable(spark, tmp_path / "run" / name).read())
+
+    lines = [f"{'on' if i % 3 else 'off'},{i},{i % 2},{i % 5},s{i % 2},{i / 7}" for i in range(30)]
+    (tmp_path / "a.csv").write_text("\n".join(['"status","seq","y","label",state,cost', *lines]))
+    main(f"backtest-csv --input {tmp_path}/a.csv --target y --output {tmp_path}/run".split())
+    assert max(row["step"] for row in stored("history")) == 30 and not stored("quarantine")
+    names = {"seq", "label", "cost", "status_off", "status_on", "state_s0", "state_s1"}
+    assert {row["feature"] for row in stored("merit_history")} == names
+
+
 @pytest.mark.parametrize(
     ("command", "table"),
     [

@@ -10,10 +10,12 @@ from gapwise.functions.sql import text
 from gapwise.operators import encoding
 from gapwise.sources import store
 from gapwise.sources.csv import (
+    CsvInference,
     CsvLayout,
     export_csv,
-    infer_layout,
-    parse_lines,
+    file_layouts,
+    pack_lines,
+    profile_columns,
     read_export,
     read_lines,
 )
@@ -85,10 +87,10 @@ def test_files_are_read_as_numbered_lines_and_their_layout_is_inferred(spark, tm
     body = [f"{i % 2},{i}.5,bay {i % 3}" for i in range(100)]
     (tmp_path / "a.csv").write_text("\n".join(['grade,"mm, dry",bay', *body, "1,oops,bay 0"]))
     lines = read_lines(session, str(tmp_path))
-    layout = infer_layout(lines, "grade")
-    assert layout.features == Features(("mm, dry",), ("bay",))
-    parsed = collected(parse_lines(lines, layout).orderBy("line_no"))
-    assert [row["mm, dry"] for row in parsed] == [i + 0.5 for i in range(100)] + [None]
+    layouts = file_layouts(profile_columns(lines, CsvInference("grade", numeric_share=0.9)))
+    assert layouts.select("features", "n_numeric").collect() == [(["mm, dry", "bay"], 1)]
+    parsed = collected(pack_lines(lines, layouts).orderBy("line_no"))
+    assert [row["numbers"][0] for row in parsed] == [i + 0.5 for i in range(100)] + [None]
     assert (parsed[-1]["line_no"], parsed[-1]["status"]) == (101, "bad_number")
 
 
@@ -120,14 +122,13 @@ def test_feature_kinds_come_from_the_schema(spark):
     assert Features.of(table, as_categorical=["bin"]) == Features(("f", "d"), ("t", "bin"))
     with pytest.raises(ValueError, match="not a number or text"):
         Features.of(table.selectExpr("array(d) AS nested"))
-    with pytest.raises(ValueError, match="rename the feature"):
-        Features.of(table.selectExpr("d AS cost"))
+    clashing = Features.of(table.selectExpr("d AS cost", "t AS feature_cost"))
+    assert clashing.own_names == ("cost", "feature_cost") and len({"cost", *clashing.names}) == 3
 
 
-def test_a_column_too_wide_to_encode_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_LEVELS", 3)
+def test_a_column_too_wide_to_encode_is_refused(spark):
     with pytest.raises(PySparkException, match="id has over 3 levels"):
-        encoding.vocabulary(spark.range(4), ["id"]).collect()
+        encoding.vocabulary(spark.range(4), ["id"], max_levels=3).collect()
 
 
 def test_level_estimates_of_a_wide_column_ignore_order_and_repeats(spark):

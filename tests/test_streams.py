@@ -1,6 +1,7 @@
 """The layout of ordered work: long streams are spread out, and splitting changes no result."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -8,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from gapwise.operators.records import first_records
-from gapwise.plans.cluster import CHECKPOINT_SETTING, pin, scratch_folder
+from gapwise.operators.refitting import RefitSettings, predict_tree
+from gapwise.plans import streams
+from gapwise.plans.cluster import CHECKPOINT_SETTING, pin, scratch_folder, workspace
 from gapwise.plans.streams import SPLIT_SETTING, Running, measure, order_streams
 from gapwise.queries import budgets, prediction, preparation, scoring, selection
 from tests.support.checks import collected
@@ -40,6 +43,13 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     assert urlparse(file).path.startswith(urlparse(shared).path)
 
 
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    with workspace(spark) as keep:
+        step = keep(spark.range(1, numPartitions=1))
+        files = [Path(urlparse(table.inputFiles()[0]).path) for table in (step, pin(step))]
+    assert [file.exists() for file in files] == [False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
@@ -53,6 +63,13 @@ def test_only_streams_beyond_a_fair_share_are_long(spark, splitting_spark):
     assert (sizes.longest, collected(long)) == (2000, [{"stream_id": 0}])
 
 
+def test_no_short_stream_outgrows_a_task(splitting_spark, monkeypatch):
+    monkeypatch.setattr(streams, "MAX_TASK_ROWS", 90)
+    monkeypatch.setattr(streams, "LONG_ONE_IN", 5)
+    even = splitting_spark.range(4000).selectExpr("id div 100 AS stream_id")
+    assert even.where(measure(even, ["stream_id"]).is_long).count() == 4000
+
+
 def test_rows_without_a_stream_are_refused(spark):
     with pytest.raises(ValueError, match="needs a value in value"):
         measure(skewed(spark), ["value"])
@@ -76,8 +93,8 @@ def test_blocks_give_the_results_of_plain_windows(spark, splitting_spark):
 
     def computed(session):
         names = session.sql("SELECT 0 AS stream_id, 'hot' AS name")
-        streams = ordered(session).running(totals, by=["kind"]).sliding(300, far_back)
-        return collected(streams.overall(total="sum(value)").join(names).frame.orderBy("id"))
+        summed = ordered(session).running(totals, by=["kind"]).sliding(300, far_back)
+        return collected(summed.overall(total="sum(value)").join(names).frame.orderBy("id"))
 
     assert computed(splitting_spark) == computed(spark)
 
@@ -91,6 +108,26 @@ def test_no_task_gets_most_of_a_long_stream(splitting_spark):
     assert max(row["n"] for row in collected(tasks)) <= 2000 / 3
 
 
+def test_trees_are_fitted_by_many_tasks_and_only_on_earlier_rows(spark, splitting_spark):
+    def predicted(session, label="string(value > 0 OR kind = 1)"):
+        packed = ordered(session).select(
+            "id",
+            f"nvl({label}, 'none') AS label",
+            "array(double(value), id % 7D) AS numbers",
+            "array(string(kind)) AS levels",
+        )
+        trees = predict_tree(packed, RefitSettings(refit_every=20, training_rows=90)).frame
+        rows = collected(trees.withColumn("task", F.spark_partition_id()))
+        rows = sorted((row for row in rows if row["stream_id"] == 0), key=lambda row: row["id"])
+        return [[row[name] for row in rows] for name in ("predicted", "label", "task")]
+
+    (whole, labels, _), (split, _, tasks) = predicted(spark), predicted(splitting_spark)
+    assert split == whole and len(set(tasks)) > 3
+    assert sum(guess == label for guess, label in zip(whole, labels)) > 0.9 * len(labels)
+    altered, _, _ = predicted(spark, "if(id < 1000, string(value > 0 OR kind = 1), 'other')")
+    assert altered[:1020] == whole[:1020] and altered[-1] == "other"
+
+
 @pytest.mark.parametrize(
     ("query", "shuffles", "python_stages"),
     [

@@ -90,8 +90,14 @@ def train_model(
     counts = texts.mapInArrow(
         partial(_count, order, n_shards), "shard int, keys array<bigint>, counts array<int>"
     )
+
+    def build(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        yield _shard_row(code, key[0], *_summed(batches))
+
     with workspace(spark):
-        shards = pin(counts.groupBy("shard").applyInArrow(lambda rows: _build(code, rows), _SHARDS))
+        shards = pin(counts.groupBy("shard").applyInArrow(build, _SHARDS))
     totals = shards.agg(F.sum("total"), F.sum("n_words"), F.sum(F.length("bits"))).first()
     n_tokens, n_distinct, filter_bytes = (total or 0 for total in totals)
     smoothing = Smoothing(order, prior, code, n_tokens, n_distinct)
@@ -183,21 +189,31 @@ def _count(
         yield by_shard(shards, keys=keys.view(np.int64), counts=counts.astype(np.int32))
 
 
-def _build(code: LogFrequencyCode, rows: pa.Table) -> pa.Table:
-    keys = from_lists(rows["keys"])[0].view(np.uint64)
-    order = np.argsort(keys)
-    runs = run_bounds(keys[order])
-    keys, counts = keys[order[runs[:-1]]], row_sums(from_lists(rows["counts"])[0][order], runs)
+def _summed(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """A shard's sorted keys and their counts, summed as they come so that each is held once."""
+    keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+    for batch in batches:
+        keys = np.concatenate((keys, from_lists(batch["keys"])[0].view(np.uint64)))
+        counts = np.concatenate((counts, from_lists(batch["counts"])[0]))
+        order = np.argsort(keys)
+        runs = run_bounds(keys[order])
+        keys, counts = keys[order[runs[:-1]]], row_sums(counts[order], runs)
+    return keys, counts
+
+
+def _shard_row(
+    code: LogFrequencyCode, number: pa.Scalar, keys: np.ndarray, counts: np.ndarray
+) -> pa.RecordBatch:
     singles = np.flatnonzero(keys & _SINGLE)
     shard = {
-        "shard": rows["shard"][:1],
+        "shard": [number],
         "bits": [code.write(keys, counts).tobytes()],
         "words": [keys[singles].astype("<u8").tobytes()],
         "word_counts": [counts[singles].astype("<i8").tobytes()],
         "n_words": [len(singles)],
         "total": [int(counts[singles].sum())],
     }
-    return pa.table(shard)
+    return pa.record_batch(shard)
 
 
 def _gather(model: NgramModel) -> _Counts:

@@ -9,9 +9,8 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from gapwise.functions.sql import aggregate, derive
+from gapwise.functions.sql import aggregate, derive, listed
 from gapwise.operators.records import PACKED_INPUTS, PACKED_WIDTHS
-from gapwise.plans.cluster import pin
 from gapwise.plans.recurrence import Recurrence, Rows, Stepper, advance, take
 from gapwise.plans.streams import Running, Streams
 
@@ -189,38 +188,20 @@ def _earlier_statistics(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
             transform(levels, (v, i) -> ('level', i AS col2, v AS col3, 0D))
         )) AS (kind, feature, level, value)"""
     cells = blocks.selectExpr(*keys, "_block", "label", contributions).where("level IS NOT NULL")
-    tallies = pin(
-        aggregate(
-            cells,
-            [*slot, "label", "_block"],
-            n="count(value, label)",
-            mean="avg(value)",
-            variance="var_pop(value)",
-        )
+    tallies = aggregate(
+        cells,
+        [*slot, "label", "_block"],
+        n="count(value, label)",
+        mean="avg(value)",
+        variance="var_pop(value)",
     )
-    debuts = aggregate(
-        tallies.where("n > 0"), [*slot, "label"], debut="min(_block)", origin="min_by(mean, _block)"
-    )
-    wanted = tallies.select(*slot, "_block").distinct().join(debuts, slot).where("debut <= _block")
-    per_class = wanted.join(tallies, [*slot, "label", "_block"], "left")
-
-    learned = tallies.where("kind = 'level' AND n > 0")
-    new_levels = aggregate(learned, slot, _block="min(_block)", n="1L")
-    every_block = derive(tallies.where("kind = 'present'").select(*slot, "_block"), n="0L")
-    variety = derive(
-        aggregate(new_levels.unionByName(every_block), [*keys, "feature", "_block"], n="sum(n)"),
-        kind="'variety'",
-        level="''",
-        label="''",
-    )
-
     sums = {
         "n": "n",
         "total": "n * (mean - origin)",
         "squares": "n * (variance + pow(mean - origin, 2))",
     }
     earlier = derive(
-        per_class.unionByName(variety, allowMissingColumns=True),
+        _completed(tallies, keys, slot),
         **{
             name: Running("sum", value, before=True).over([*slot, "label"], ["_block"])
             for name, value in sums.items()
@@ -230,3 +211,39 @@ def _earlier_statistics(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate(
         earlier.where("n > 0"), [*keys, "_block"], state=f"to_json(collect_list({tally}))"
     )
+
+
+def _completed(tallies: DataFrame, keys: Sequence[str], slot: Sequence[str]) -> DataFrame:
+    """Give each slot of a block a row for every class that it has had so far, with its ``origin``.
+
+    Rows of the kind ``variety`` are added, which count a feature's levels that are new in a block.
+    """
+    debut = "min(if(n > 0, struct(_block AS block, mean AS origin, label), NULL))"
+    dated = derive(
+        tallies.repartition(*slot), debut=f"{debut} OVER (PARTITION BY {listed(slot)}, label)"
+    )
+    by_block = aggregate(
+        derive(dated, debuts=f"collect_set(debut) OVER (PARTITION BY {listed(slot)})"),
+        [*slot, "_block"],
+        debuts="first(debuts)",
+        own="map_from_entries(collect_list(if(n > 0, (label, (n, mean, variance)), NULL)))",
+    )
+    is_new = "kind = 'level' AND array_min(debuts.block) <=> _block"
+    rows = f"""
+        inline(concat(
+            transform(
+                filter(debuts, debut -> debut.block <= _block),
+                debut -> named_struct('kind', kind, 'level', level, 'label', debut.label,
+                                      'origin', debut.origin, 'own', own[debut.label])),
+            if(kind IN ('level', 'present'),
+               array(named_struct('kind', 'variety', 'level', '', 'label', '', 'origin', 0D, 'own',
+                                  named_struct('n', bigint({is_new}), 'mean', 0D, 'variance', 0D))),
+               array())))"""
+    return aggregate(
+        by_block.selectExpr(*keys, "feature", "_block", rows),
+        [*slot, "label", "_block"],
+        n="sum(own.n)",
+        origin="max(origin)",
+        mean="max(own.mean)",
+        variance="max(own.variance)",
+    )

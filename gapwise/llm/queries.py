@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gapwise.llm.chat import format_chats
 from gapwise.llm.language_model import score_texts, train_model
+from gapwise.llm.layout import use_small_batches
 from gapwise.llm.mixing import (
     Inventory,
     MixPlan,
@@ -43,7 +44,7 @@ VOCABULARY, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 2, 4096
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is under a model of six sevenths of the corpus."""
-    docs, held_out = DOCUMENTS.read(spark, data_dir), _held_out(one_in=7)
+    docs, held_out = _documents(spark, data_dir), _held_out(one_in=7)
     model = train_model(docs.where(~held_out))
     return score_texts(docs, model).select(
         "doc_id",
@@ -70,12 +71,12 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by four-word shingles and a similarity of 0.8."""
-    return near_duplicate_groups(DOCUMENTS.read(spark, data_dir), Similarity(shingle_words=4))
+    return near_duplicate_groups(_documents(spark, data_dir), Similarity(shingle_words=4))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each document is good, learned from three quarters of the labels."""
-    features, held_out = document_features(DOCUMENTS.read(spark, data_dir)), _held_out(one_in=4)
+    features, held_out = document_features(_documents(spark, data_dir)), _held_out(one_in=4)
     model = fit_discriminant(features, LABELS.read(spark, data_dir).where(~held_out))
     predicted = (F.col("score") >= GOOD_FROM_SCORE).cast("int")
     return score_quality(features, model).select(
@@ -85,20 +86,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the production mix takes from each document."""
-    inventory = take_inventory(DOCUMENTS.read(spark, data_dir))
+    inventory = take_inventory(_documents(spark, data_dir))
     return taken_words(inventory, production_mix(inventory))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, and its checksum."""
-    pieces = production_pieces(DOCUMENTS.read(spark, data_dir))
+    pieces = production_pieces(_documents(spark, data_dir))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), SEQUENCE_TOKENS)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document repeats from earlier ones, and a digest of the others."""
-    cut = remove_repeats(DOCUMENTS.read(spark, data_dir).select("doc_id", "text"))
+    cut = remove_repeats(_documents(spark, data_dir).select("doc_id", "text"))
     # Single spaces are most of the white space, and need no replacing.
     spaced = F.regexp_replace(F.nvl("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
     digest = F.sha2(F.trim(spaced), 256).alias("kept_sha256")
@@ -107,7 +108,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents the voting rules keep, and how sure they are."""
-    docs = DOCUMENTS.read(spark, data_dir)
+    docs = _documents(spark, data_dir)
     return judge(docs, fit_label_model(docs)).select(
         "doc_id",
         "n_words",
@@ -138,5 +139,10 @@ def production_pieces(docs: DataFrame) -> DataFrame:
     return token_pieces(docs, tokenizer_file(VOCABULARY), END_ID, SEQUENCE_TOKENS, by_word=True)
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
+    return DOCUMENTS.read(spark, data_dir)
+
+
 def _held_out(one_in: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % one_in == 2

@@ -17,7 +17,7 @@ from gapwise.operators.acquisition import (
     fill_packed,
 )
 from gapwise.operators.records import EVENT_ORDER, STREAM, packed, record_streams
-from gapwise.plans.cluster import pin, side_by_side
+from gapwise.plans.cluster import pin, releasing_scratch, side_by_side
 from gapwise.plans.recurrence import Rows, Stepper, scan, take
 from gapwise.policy import Policy
 from gapwise.sources.store import StoredTable
@@ -30,6 +30,7 @@ def loaded_records(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/filled", key=["record_id"])
 
 
+@releasing_scratch()
 def process_load(
     load: DataFrame, provider: DataFrame, folder: str, number: int, policy: Policy = Policy()
 ) -> None:

@@ -20,11 +20,12 @@ from gapwise.operators.records import (
 from gapwise.operators.selection import with_picks, with_request
 from gapwise.operators.separation import PRESENT, labelled_cells, table_merits
 from gapwise.operators.sliding import DEFAULT_WINDOW, sliding_merits
-from gapwise.plans.cluster import look_up
+from gapwise.plans.cluster import look_up, releasing_scratch
 from gapwise.plans.streams import Running, order_table
 from gapwise.sources.store import StoredTable, publish
 
 
+@releasing_scratch()
 def plan_purchases(
     observed: DataFrame,
     prices: DataFrame,
@@ -63,6 +64,7 @@ def plan_purchases(
     return decisions, publish(output, purchases=cells)["purchases"].read()
 
 
+@releasing_scratch()
 def plan_pooled_budget(
     observed: DataFrame, prices: DataFrame, output: str, budget_rate: Amount = 1
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from gapwise.functions.times import week_start
 from gapwise.operators.metrics import overall_metrics
 from gapwise.operators.periodic import MAX_CLASSES, predict_by_period
 from gapwise.operators.records import LABELLED, distinct_records, packed
-from gapwise.plans.cluster import look_up, workspace
+from gapwise.plans.cluster import look_up, pin, releasing_scratch
 from gapwise.plans.streams import Running
 from gapwise.sources.readings import labelled_samples
 from gapwise.sources.store import publish
@@ -26,6 +26,7 @@ READING_SLOTS = 1024
 _PRIOR_RECORDS = 2
 
 
+@releasing_scratch()
 def predict_daily(
     observed: DataFrame,
     classifier: Estimator,
@@ -56,17 +57,17 @@ def predict_daily(
         ]
         return array_to_vector(F.expr(array(["0D", *parts], "double")))
 
-    with workspace(observed.sparkSession, release_shuffles=False) as keep:
-        examples = keep(records)
-        history = keep(_level_history(examples))
-        for i in categorical:
-            own = history.where(f"i = {i}").drop("i").withColumnRenamed("earlier", f"_earlier_{i}")
-            leveled = derive(examples, level=f"levels[{i}]")
-            examples = look_up(leveled, own, ["period", "level"], "left").drop("level")
-        predicted = predict_by_period(examples, classifier, vector, lookback, max_classes)
+    examples = pin(records)
+    history = pin(_level_history(examples))
+    for i in categorical:
+        own = history.where(f"i = {i}").selectExpr("period", "level", f"earlier AS _earlier_{i}")
+        with_level = derive(examples, level=f"levels[{i}]")
+        examples = look_up(with_level, own, ["period", "level"], "left").drop("level")
+    predicted = predict_by_period(examples, classifier, vector, lookback, max_classes)
     return _store(predicted, "record_id", "event_day", output)
 
 
+@releasing_scratch()
 def predict_samples_weekly(
     samples: DataFrame,
     classifier: Estimator,

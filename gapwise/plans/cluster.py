@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 
 from pyspark import inheritable_thread_target
@@ -19,6 +20,8 @@ CONCURRENT_ACTIONS = 8
 
 Pin = Callable[..., DataFrame]
 
+_JOB_FOLDERS: ContextVar[list[TemporaryFolder]] = ContextVar("scratch folders of the current job")
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, or its cores if it names none."""
@@ -28,7 +31,8 @@ def shuffle_width(spark: SparkSession) -> int:
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent Spark actions at the same time and give their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [action.result() for action in running]
 
 
@@ -59,8 +63,23 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder in the shared checkpoint area. It lasts as long as the application."""
-    return TemporaryFolder(spark, _scratch_root(spark)).path
+    """Make a new folder in the shared checkpoint area, for the current job or the application."""
+    folder = TemporaryFolder(spark, _scratch_root(spark))
+    _JOB_FOLDERS.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Mark a job that stores all its results, so that the scratch folders it makes end with it."""
+    folders = []
+    outer = _JOB_FOLDERS.set(folders)
+    try:
+        yield
+    finally:
+        _JOB_FOLDERS.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 def pin(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -69,14 +88,14 @@ def pin(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 
 @contextmanager
-def workspace(spark: SparkSession, release_shuffles: bool = True) -> Iterator[Pin]:
+def workspace(spark: SparkSession) -> Iterator[Pin]:
     """Give a job of many steps a ``pin`` whose tables are removed when the block is left.
 
-    With ``release_shuffles``, the session meanwhile drops each query's shuffle files as it ends.
+    Within the block, each step's shuffle files are also let go as soon as the step is stored.
     """
     folder = TemporaryFolder(spark, _scratch_root(spark))
     try:
-        with settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"} if release_shuffles else {}):
+        with settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
             yield partial(_pin_in, folder.path)
     finally:
         folder.remove()

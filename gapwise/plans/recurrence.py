@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from gapwise.functions.money import MICROS, as_money
 from gapwise.functions.sql import derive, listed, quoted, struct
-from gapwise.plans.cluster import pin, scratch_folder, side_by_side, workspace
+from gapwise.plans.cluster import pin, scratch_folder, side_by_side
 from gapwise.plans.streams import MAX_TASK_ROWS, Streams
 
 SEGMENT_SETTING = "spark.gapwise.segmentRows"
@@ -195,16 +195,16 @@ def _relay(
     spark, longest = streams.long.sparkSession, streams.sizes.longest
     fitting = min(max(longest // PREFERRED_SEGMENTS, MIN_SEGMENT_ROWS), MAX_TASK_ROWS)
     size = int(spark.conf.get(SEGMENT_SETTING, None) or fitting)
-    segments, n_legs = derive(streams.long, _segment=f"seq div {size}"), ceil(longest / size)
-    run = partial(_run_legs, streams, n_legs=max(n_legs, 1), states=states, save=save)
-    if not _passengers(streams, recurrence):
-        with workspace(spark, release_shuffles=False) as keep:
-            return run(keep(segments, ["_segment"]) if n_legs > 1 else segments, recurrence)
-    position = [*streams.keys, "seq"]
-    if n_legs > 1 or not streams.stored:
+    segments = derive(streams.long, _segment=f"seq div {size}")
+    n_legs = max(ceil(longest / size), 1)
+    has_passengers, position = bool(_passengers(streams, recurrence)), [*streams.keys, "seq"]
+    if n_legs > 1 or (has_passengers and not streams.stored):
         segments = pin(segments, partition_by=["_segment"])
+    if not has_passengers:
+        return _run_legs(streams, segments, recurrence, n_legs, states, save)
     others = [name for name in segments.columns if name not in position]
-    outputs = run(segments, replace(recurrence, consumes=others))
+    narrow = replace(recurrence, consumes=others)
+    outputs = _run_legs(streams, segments, narrow, n_legs, states, save)
     return segments.drop("_segment", *recurrence.consumes).join(outputs, position)
 
 

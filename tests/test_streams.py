@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from gapwise.operators.records import first_records
 from gapwise.operators.refitting import RefitSettings, predict_tree
 from gapwise.plans import streams
-from gapwise.plans.cluster import CHECKPOINT_SETTING, pin, scratch_folder, workspace
+from gapwise.plans.cluster import (
+    CHECKPOINT_SETTING,
+    pin,
+    releasing_scratch,
+    scratch_folder,
+    side_by_side,
+    workspace,
+)
 from gapwise.plans.streams import SPLIT_SETTING, Running, measure, order_streams
 from gapwise.queries import budgets, prediction, preparation, scoring, selection
 from tests.support.checks import collected
@@ -50,6 +57,14 @@ def test_a_workspace_removes_its_own_tables_and_no_others(spark):
     assert [file.exists() for file in files] == [False, True]
 
 
+def test_a_job_removes_the_scratch_folders_that_it_made_and_no_others(spark):
+    before = scratch_folder(spark)
+    with releasing_scratch():
+        (during,) = side_by_side(spark, [lambda: scratch_folder(spark)])
+    folders = (before, during, scratch_folder(spark))
+    assert [Path(urlparse(folder).path).exists() for folder in folders] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

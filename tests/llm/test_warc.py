@@ -77,6 +77,13 @@ def test_an_index_of_damaged_archives_is_refused(spark, tmp_path):
         page_index(records)
 
 
+def test_archives_in_a_store_that_only_spark_can_open(spark, tmp_path):
+    (tmp_path / "made-up.warc.gz").write_bytes(SOUND * 2)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./in", tmp_path.as_uri())
+    records = listed(read_archives(spark, "viewfs://store/in"))
+    assert [row["payload"] for row in records] == [b"sound"] * 2
+
+
 def test_an_empty_table(spark, tmp_path):
     assert not listed(write_archives(spark.createDataFrame([], PAGES), str(tmp_path)))
     assert not listed(page_index(read_archives(spark, str(tmp_path))))

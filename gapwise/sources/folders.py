@@ -27,6 +27,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
 
+    def parts(self) -> list[str]:
+        """The names of the files that Spark wrote here, in the order of their partitions."""
+        written = (name for name in self.names() if name.startswith("part-"))
+        return sorted(written, key=lambda name: int(name.split("-")[1]))
+
     def holds(self, name: str) -> bool:
         return self._files.exists(self._to_path(self._root, name))
 

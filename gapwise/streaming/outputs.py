@@ -4,6 +4,7 @@ No job loses a row silently. Those that come too far out of order for a table ``
 as ``name_stale``.
 """
 
+import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from threading import Lock
@@ -71,20 +72,26 @@ class Outputs:
     ) -> Feed:
         """Put each batch through a step that needs to look at it first, and give the new feed.
 
-        ``step`` is also given the whole stream, for its schema. With ``marks_progress``, every
-        batch is followed by a marker of its latest time.
+        ``step`` is also given the whole stream, for its schema. Each stream's rows of a batch go
+        into one file. With ``marks_progress``, a marker of its latest time follows every batch.
         """
         folder = Folder(self._spark, f"{self.folder}/{name}")
         folder.create()
 
+        def deliver(rows: DataFrame, prefix: str) -> None:
+            # A retry finds the rows written, and moves only the files that are still staged.
+            staged = Folder(self._spark, f"{self.folder}/_staged/{name}/{prefix}")
+            if not staged.holds("_SUCCESS"):
+                rows.write.parquet(staged.path, "append")
+            for part in staged.parts():
+                folder.take_in(f"{staged.path}/{part}", f"{prefix}-{part}", int(time.time() * 1000))
+
         def store(batch: DataFrame, number: int) -> None:
-            path = f"{folder.path}/{number:010d}"
-            if not folder.holds(f"{number:010d}/_SUCCESS"):
-                rows = step(batch.where(IS_ROW).drop("_reached"))
-                rows.repartition(self._partitions, *STREAM).write.parquet(path, "append")
+            rows = step(batch.where(IS_ROW).drop("_reached"))
+            deliver(rows.repartition(self._partitions, *STREAM), f"{number:010d}")
             reached = batch.selectExpr(f"max({feed.micros})").first()[0] if marks_progress else None
             if reached is not None:
-                marker(batch.sparkSession, reached).write.parquet(f"{path}-reached", "append")
+                deliver(marker(batch.sparkSession, reached), f"{number:010d}-reached")
 
         schema = step(feed.rows()).schema
         self._start(name, feed.with_markers.writeStream.foreachBatch(store))

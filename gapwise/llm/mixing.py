@@ -105,7 +105,8 @@ def plan_mix(
         )
     )
     contents = _block_contents(inventory.documents, sources, settings)
-    pieces = blocks.join(contents, ["party", "block"])
+    # Spark would judge the blocks by the few shards that they come from, and broadcast them.
+    pieces = blocks.hint("merge").join(contents, ["party", "block"])
     return MixPlan(sources.drop("n_blocks"), quotas, blocks, pieces.drop("party", "block"))
 
 

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gapwise.llm.arrays import bounds_of, ranges, row_sums
-from gapwise.llm.words import Words, chunks
+from gapwise.llm.words import Words, chunks, text_bytes
 
 ID_TYPE = np.dtype("<u4")
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-# A task forgets the words that it has encoded once it holds this many ids.
-_REMEMBERED_IDS = 8 << 20
-_CHUNK_BYTES = 1 << 20
+# The more text a task gets, the more of its words it has met before.
+_TASK_TEXT_BYTES = 256 << 20
+# A task forgets the words that it has encoded once their ids take this much.
+_REMEMBERED_BYTES = 48 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -46,13 +47,17 @@ def token_pieces(
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for chunk in chunks(batches, _CHUNK_BYTES):
+        for chunk in chunks(batches):
             encoder = encoder or (_WordEncoder if by_word else _TextEncoder)(_open(definition))
             ids, counts = encoder.encode(chunk["text"])
             ended = np.insert(ids, np.cumsum(counts), end_id)
             yield _cut(chunk["doc_id"], ended, counts + 1, max_length)
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encode, PIECES)
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    if by_word:
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        texts = texts.coalesce(max(1 + text_bytes(texts) // _TASK_TEXT_BYTES, cores))
+    return texts.mapInArrow(encode, PIECES)
 
 
 class _TextEncoder:
@@ -73,7 +78,7 @@ class _WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and how many each has."""
-        if len(self._ids) > _REMEMBERED_IDS:
+        if len(self._ids) > _REMEMBERED_BYTES:
             self._forget()
         words = Words(texts)
         hashes, kinds = np.unique(words.hashes, return_inverse=True)
@@ -84,17 +89,19 @@ class _WordEncoder:
         self._learn(places[is_new], hashes[is_new], words.spelled(examples[is_new]))
         entries = places + np.cumsum(is_new) - is_new
         starts, sizes = self._starts[entries][kinds], self._sizes[entries][kinds]
-        return self._ids[ranges(starts, sizes)], row_sums(sizes, words.bounds)
+        ids = np.frombuffer(self._ids, ID_TYPE)[ranges(starts, sizes)]
+        return ids, row_sums(sizes, words.bounds)
 
     def _learn(self, places: np.ndarray, hashes: np.ndarray, spellings: list[str]) -> None:
         ids, sizes = _encode(self._tokenizer, spellings)
         self._hashes = np.insert(self._hashes, places, hashes)
-        self._starts = np.insert(self._starts, places, len(self._ids) + bounds_of(sizes)[:-1])
+        starts = len(self._ids) // ID_TYPE.itemsize + bounds_of(sizes)[:-1]
+        self._starts = np.insert(self._starts, places, starts)
         self._sizes = np.insert(self._sizes, places, sizes)
-        self._ids = np.concatenate((self._ids, ids))
+        self._ids += ids.tobytes()
 
     def _forget(self) -> None:
-        self._hashes, self._ids = np.empty(0, np.uint64), np.empty(0, ID_TYPE)
+        self._hashes, self._ids = np.empty(0, np.uint64), bytearray()
         self._starts = self._sizes = np.empty(0, np.int32)
 
 

@@ -77,11 +77,11 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     n_shards = shard_count(spark, text_bytes(texts), SHARD_TEXT_BYTES)
     with workspace(spark) as keep:
         probes = texts.mapInArrow(partial(_probe, block, n_shards), _entries_schema("int"))
-        hits = keep(_places(probes, _meets_block))
+        hits = keep(_places(probes, _meets_block, n_shards))
         around_hits = texts.join(hits, "doc_id").mapInArrow(
             partial(_extend, block, window, n_shards), _entries_schema("bigint")
         )
-        return pin(_chained(_places(around_hits, _follows_another), window))
+        return pin(_chained(_places(around_hits, _follows_another, n_shards), window))
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -92,7 +92,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """
     rows = docs.select(F.struct("*").alias("row"), "doc_id")
     joined = rows.join(repeated_spans(docs, window), "doc_id", "left")
-    cut = F.arrow_udf(_cut, _CUT)("row.text", "spans.start", "spans.end")
+    # Were it deterministic, Spark would cut each text a second time for a filter on the result.
+    cut = F.arrow_udf(_cut, _CUT).asNondeterministic()("row.text", "spans.start", "spans.end")
     row = F.col("row")
     for name in ("text", "n_words", "n_removed"):
         row = row.withField(name, F.col(f"cut.{name}"))
@@ -114,7 +115,8 @@ def _probe(
     for chunk in chunks(batches):
         words = Words(chunk["text"])
         entries, runs = _located(chunk, words, *words.windows(block)).in_runs()
-        yield _settled(entries.pick(np.repeat(np.diff(runs) > 1, np.diff(runs))), n_shards, np.int32)
+        is_repeated = np.repeat(np.diff(runs) > 1, np.diff(runs))
+        yield _settled(entries.pick(is_repeated), n_shards, np.int32)
         firsts = entries.pick(runs[:-1])
         is_block = row_sums(entries.positions % block == 0, runs) > 0
         prints = firsts.keys.astype(np.int32) << 1 | is_block
@@ -165,10 +167,15 @@ def _word_numbers(words: Words, positions: pa.Array) -> np.ndarray:
     return words.bounds[owners] + np.minimum(values, words.counts[owners])
 
 
+def _home(entries: _Entries, n_shards: int) -> np.ndarray:
+    """The shard of each entry's document, which no passage can skew."""
+    return shard_of(mix(entries.doc_ids.view(np.uint64)), n_shards)
+
+
 def _settled(entries: _Entries, n_shards: int, key_type: type) -> pa.RecordBatch:
-    """Entries that are known to match. They are dealt by document, which no passage can skew."""
-    shards = shard_of(mix(entries.doc_ids.view(np.uint64)), n_shards)
-    return _sent(shards, entries._replace(keys=np.zeros(len(shards), key_type)), settled=True)
+    """Entries that are known to match, and so need no key."""
+    keyless = entries._replace(keys=np.zeros(len(entries.keys), key_type))
+    return _sent(_home(entries, n_shards), keyless, settled=True)
 
 
 def _sent(shards: np.ndarray, entries: _Entries, settled: bool) -> pa.RecordBatch:
@@ -178,25 +185,28 @@ def _sent(shards: np.ndarray, entries: _Entries, settled: bool) -> pa.RecordBatc
     return rows.append_column("settled", pa.repeat(settled, len(rows)))
 
 
-def _places(entries: DataFrame, matches: Callable[[_Entries], np.ndarray]) -> DataFrame:
+def _received(rows: pa.Table) -> _Entries:
+    return _Entries(*(from_lists(rows[name])[0] for name in _Entries._fields))
+
+
+def _places(
+    entries: DataFrame, matches: Callable[[_Entries], np.ndarray], n_shards: int
+) -> DataFrame:
     """The positions in each document that are settled or that match within their shard."""
 
-    def read(rows: pa.Table) -> _Entries:
-        return _Entries(*(from_lists(rows[name])[0] for name in _Entries._fields))
+    def compare(rows: pa.Table) -> pa.Table:
+        asked = _received(rows.filter(pc.invert(rows["settled"]))).in_runs()[0]
+        found = _settled(asked.pick(matches(asked)), n_shards, asked.keys.dtype)
+        return pa.concat_tables([pa.table(found).cast(rows.schema), rows.filter(rows["settled"])])
 
-    def by_document(found: _Entries) -> pa.Table:
-        found = found.pick(np.argsort(found.doc_ids))
-        runs = run_bounds(found.doc_ids)
+    def by_document(rows: pa.Table) -> pa.Table:
+        found = _received(rows)
+        found, runs = found._replace(keys=found.doc_ids).in_runs()
         doc_ids, positions = found.doc_ids[runs[:-1]], to_lists(found.positions, runs)
         return pa.table({"doc_id": doc_ids, "positions": positions})
 
-    def compare(rows: pa.Table) -> pa.Table:
-        asked = read(rows.filter(pc.invert(rows["settled"]))).in_runs()[0]
-        found = asked.pick(matches(asked)), read(rows.filter(rows["settled"]))
-        return pa.concat_tables(map(by_document, found))
-
-    parts = entries.groupBy("shard").applyInArrow(compare, _PLACES)
-    return parts.groupBy("doc_id").agg(F.flatten(F.collect_list("positions")).alias("positions"))
+    settled = entries.groupBy("shard").applyInArrow(compare, entries.schema)
+    return settled.groupBy("shard").applyInArrow(by_document, _PLACES)
 
 
 def _chained(places: DataFrame, window: int) -> DataFrame:

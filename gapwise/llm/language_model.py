@@ -42,6 +42,7 @@ SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, sco
 
 _SHARDS = "shard int, bits binary, words binary, word_counts binary, n_words bigint, total bigint"
 _ANSWERS = "block int, shard int, levels array<smallint>, exact array<bigint>"
+_MAX_UNSUMMED = 2_000_000
 # The lowest bit of a key is set for single tokens and clear for longer n-grams.
 _SINGLE = np.uint64(1)
 _END = _SINGLE
@@ -190,15 +191,21 @@ def _count(
 
 
 def _summed(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    """A shard's sorted keys and their counts, summed as they come so that each is held once."""
-    keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+    """A shard's sorted keys and their counts, summed as they come in however many rows."""
+    parts, n_waiting = [], 0
     for batch in batches:
-        keys = np.concatenate((keys, from_lists(batch["keys"])[0].view(np.uint64)))
-        counts = np.concatenate((counts, from_lists(batch["counts"])[0]))
-        order = np.argsort(keys)
-        runs = run_bounds(keys[order])
-        keys, counts = keys[order[runs[:-1]]], row_sums(counts[order], runs)
-    return keys, counts
+        parts.append((from_lists(batch["keys"])[0].view(np.uint64), from_lists(batch["counts"])[0]))
+        n_waiting += len(parts[-1][0])
+        if n_waiting > _MAX_UNSUMMED:
+            parts, n_waiting = [_merged(parts)], 0
+    return _merged(parts)
+
+
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(keys)
+    runs = run_bounds(keys[order])
+    return keys[order[runs[:-1]]], row_sums(counts[order], runs)
 
 
 def _shard_row(

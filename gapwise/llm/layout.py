@@ -16,11 +16,11 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Have texts cross into Python 8 MB at a time, unless the session has a size of its own.
+    """Have texts cross into Python 1 MB at a time, unless the session has a size of its own.
 
     A batch is held several times over, in the JVM and in Python, and larger ones are no faster.
     """
-    spark.conf.set(BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING, None) or "8m")
+    spark.conf.set(BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING, None) or "1m")
 
 
 def shard_count(spark: SparkSession, size: int, shard_size: int) -> int:

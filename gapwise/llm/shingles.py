@@ -106,7 +106,8 @@ def spanning_links(
         return []
     common = _intersections(columns[is_shared & np.repeat(hopeful, sizes)], n_shared[hopeful])
     sizes, labels, links = sizes[hopeful], labels[hopeful], []
-    for own, similar in enumerate(similarity.is_met(common, sizes[:, None], sizes)):
+    for own, shared in enumerate(common):
+        similar = similarity.is_met(shared.astype(np.int64), sizes[own], sizes)
         for other in set(labels[similar & (labels != labels[own])].tolist()):
             links.append((int(labels[own]), other))
             labels[labels == other] = labels[own]
@@ -116,11 +117,11 @@ def spanning_links(
 def _intersections(members: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     rows = np.repeat(np.arange(len(sizes)), sizes)
     distinct, columns = np.unique(members, return_inverse=True)
-    common = np.zeros((len(sizes), len(sizes)), np.int64)
+    common = np.zeros((len(sizes), len(sizes)), np.int32)
     step = min(max(_MATRIX_CELLS // len(sizes), 1), len(distinct))
     for first in range(0, len(distinct), step):
         inside = (columns >= first) & (columns < first + step)
         matrix = np.zeros((len(sizes), step), np.float32)
         matrix[rows[inside], columns[inside] - first] = 1
-        common += (matrix @ matrix.T).astype(np.int64)
+        common += (matrix @ matrix.T).astype(np.int32)
     return common

@@ -59,6 +59,15 @@ class _Entries(NamedTuple):
     def pick(self, chosen: np.ndarray) -> "_Entries":
         return _Entries(*(column[chosen] for column in self))
 
+    def recurring(self) -> "_Entries":
+        """In key order, the few entries whose key another has too, but for its last bit."""
+        order = np.argsort(self.keys)
+        ordered = self.keys[order] >> 1
+        has_twin = np.zeros(len(order), bool)
+        has_twin[1:] = ordered[1:] == ordered[:-1]
+        has_twin[:-1] |= has_twin[1:]
+        return self.pick(order[has_twin])
+
     def in_runs(self) -> tuple["_Entries", np.ndarray]:
         """The entries sorted by key, and the bounds of the runs of equal keys."""
         ordered = self.pick(np.argsort(self.keys))
@@ -195,7 +204,7 @@ def _places(
     """The positions in each document that are settled or that match within their shard."""
 
     def compare(rows: pa.Table) -> pa.Table:
-        asked = _received(rows.filter(pc.invert(rows["settled"]))).in_runs()[0]
+        asked = _received(rows.filter(pc.invert(rows["settled"]))).recurring()
         found = _settled(asked.pick(matches(asked)), n_shards, asked.keys.dtype)
         return pa.concat_tables([pa.table(found).cast(rows.schema), rows.filter(rows["settled"])])
 

@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +20,8 @@ PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids bin
 _TASK_TEXT_BYTES = 256 << 20
 # A task forgets the words that it has encoded once their ids take this much.
 _REMEMBERED_BYTES = 48 << 20
+# The library's result takes a kilobyte even for one word, so only so many are held at a time.
+_ENCODED_AT_ONCE = 256
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -34,7 +36,8 @@ def token_pieces(
 
     ``vocabulary`` is a file of the ``tokenizers`` library, which only the submitting machine needs.
     ``ids`` holds little-endian unsigned 32-bit integers. A null or empty text is one piece with
-    just the end id. Each row is encoded by itself, also if it is repeated or has no ``doc_id``.
+    just the end id, and a special token that a text spells out gets its own id. Each row is
+    encoded by itself, also if it is repeated or has no ``doc_id``.
 
     Set ``by_word`` for a tokenizer that drops white space. Each task then encodes a word only the
     first time that it meets it, which gives the same ids several times faster.
@@ -115,8 +118,12 @@ def _open(definition: str) -> Tokenizer:
 
 
 def _encode(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    ids = [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    return np.fromiter(chain.from_iterable(ids), ID_TYPE), np.fromiter(map(len, ids), np.int64)
+    ids, sizes = [], []
+    for some in batched(texts, _ENCODED_AT_ONCE):
+        for found in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+            ids += found.ids
+            sizes.append(len(found))
+    return np.array(ids, ID_TYPE), np.array(sizes, np.int64)
 
 
 def _drops_white_space(tokenizer: Tokenizer) -> bool:

@@ -9,8 +9,9 @@ in its document, so these non-overlapping blocks are enough as an index:
 3. the windows that match are chained into maximal repeats.
 
 Hits are compared in groups of equal hashes and never in pairs, and equal hashes are settled within
-each chunk of text first. The work is therefore linear, however many documents share a passage.
-Windows are compared by 64-bit hashes.
+each chunk of text first, and again as they arrive at their shard. The work is therefore linear and
+a task's memory bounded, however many documents share a passage. Windows are compared by 64-bit
+hashes.
 
 Texts that are null, empty or shorter than a window stay as they are, as do repeats within one
 document and rows without a ``doc_id``. Rows that share a ``doc_id`` are taken for copies of one
@@ -44,6 +45,8 @@ from gapwise.plans.cluster import pin, workspace
 WINDOW_WORDS = 13
 # A shard gets the probes of about this much text: a million or so.
 SHARD_TEXT_BYTES = 8 << 20
+# A shard that common passages fill beyond that is thinned out after every so many entries.
+THIN_AFTER = 2_000_000
 
 _PLACES = "doc_id bigint, positions array<int>"
 _CUT = "struct<text: string, n_words: bigint, n_removed: bigint>"
@@ -56,6 +59,10 @@ class _Entries(NamedTuple):
     doc_ids: np.ndarray
     positions: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: Iterable["_Entries"]) -> "_Entries":
+        return cls(*map(np.concatenate, zip(*parts)))
+
     def pick(self, chosen: np.ndarray) -> "_Entries":
         return _Entries(*(column[chosen] for column in self))
 
@@ -74,10 +81,25 @@ class _Entries(NamedTuple):
         return ordered, run_bounds(ordered.keys)
 
 
-def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+class _Comparison(NamedTuple):
+    """What a shard does with entries in key order.
+
+    ``matches`` marks those that match once all have come. Before that, ``thin`` gives those that
+    need wait no longer, and those that later entries must still meet.
+    """
+
+    matches: Callable[[_Entries], np.ndarray]
+    thin: Callable[[_Entries], tuple[_Entries, _Entries]]
+    thin_after: int
+
+
+def repeated_spans(
+    docs: DataFrame, window: int = WINDOW_WORDS, thin_after: int = THIN_AFTER
+) -> DataFrame:
     """One row for each document that has repeats, with its maximal ``spans``, in order.
 
-    A span's ``start`` and ``end`` count words from 0, and the end is exclusive.
+    A span's ``start`` and ``end`` count words from 0, and the end is exclusive. ``thin_after``
+    bounds a task's memory and does not change the result.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -86,11 +108,12 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     n_shards = shard_count(spark, text_bytes(texts), SHARD_TEXT_BYTES)
     with workspace(spark) as keep:
         probes = texts.mapInArrow(partial(_probe, block, n_shards), _entries_schema("int"))
-        hits = keep(_places(probes, _meets_block, n_shards))
+        hits = keep(_places(probes, _Comparison(_meets_block, _thin_probes, thin_after), n_shards))
         around_hits = texts.join(hits, "doc_id").mapInArrow(
             partial(_extend, block, window, n_shards), _entries_schema("bigint")
         )
-        return pin(_chained(_places(around_hits, _follows_another, n_shards), window))
+        of_windows = _Comparison(_follows_another, _thin_windows, thin_after)
+        return pin(_chained(_places(around_hits, of_windows, n_shards), window))
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -137,6 +160,12 @@ def _meets_block(entries: _Entries) -> np.ndarray:
     return np.repeat((row_sums(entries.keys & 1, runs) > 0) & (np.diff(runs) > 1), np.diff(runs))
 
 
+def _thin_probes(entries: _Entries) -> tuple[_Entries, _Entries]:
+    """A print that came twice is taken for a hit. Its last entry stays: a block, if any is."""
+    runs = run_bounds(entries.keys >> 1)
+    return entries.pick(np.repeat(np.diff(runs) > 1, np.diff(runs))), entries.pick(runs[1:] - 1)
+
+
 def _extend(
     block: int, window: int, n_shards: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -148,9 +177,8 @@ def _extend(
         firsts, hashes = words.windows(window)
         wanted = reach[firsts]
         entries = _located(chunk, words, firsts[wanted], hashes[wanted]).in_runs()[0]
-        later = _follows_another(entries)
-        yield _settled(entries.pick(later), n_shards, np.int64)
-        rest = entries.pick(~later)
+        later, rest = _thin_windows(entries)
+        yield _settled(later, n_shards, np.int64)
         signed = rest._replace(keys=rest.keys.view(np.int64))
         yield _sent(shard_of(rest.keys, n_shards), signed, settled=False)
 
@@ -161,6 +189,12 @@ def _follows_another(entries: _Entries) -> np.ndarray:
     return entries.doc_ids > np.repeat(first_ids, np.diff(runs))
 
 
+def _thin_windows(entries: _Entries) -> tuple[_Entries, _Entries]:
+    """Only the windows of the first document so far may yet turn out not to be repeats."""
+    is_later = _follows_another(entries)
+    return entries.pick(is_later), entries.pick(~is_later)
+
+
 def _located(
     chunk: pa.RecordBatch, words: Words, firsts: np.ndarray, hashes: np.ndarray
 ) -> _Entries:
@@ -194,19 +228,33 @@ def _sent(shards: np.ndarray, entries: _Entries, settled: bool) -> pa.RecordBatc
     return rows.append_column("settled", pa.repeat(settled, len(rows)))
 
 
-def _received(rows: pa.Table) -> _Entries:
+def _received(rows: pa.Table | pa.RecordBatch) -> _Entries:
     return _Entries(*(from_lists(rows[name])[0] for name in _Entries._fields))
 
 
-def _places(
-    entries: DataFrame, matches: Callable[[_Entries], np.ndarray], n_shards: int
-) -> DataFrame:
+def _compared(
+    comparison: _Comparison, n_shards: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Pass on a shard's settled entries as they come, and settle those that match in it."""
+    held, n_new = [], 0
+    for rows in batches:
+        yield rows.filter(rows["settled"])
+        held.append(_received(rows.filter(pc.invert(rows["settled"]))))
+        n_new += len(held[-1].keys)
+        if n_new > comparison.thin_after:
+            found, rest = comparison.thin(_Entries.joined(held).in_runs()[0])
+            yield _settled(found, n_shards, found.keys.dtype).cast(rows.schema)
+            held, n_new = [rest], 0
+    asked = _Entries.joined(held).recurring()
+    found = asked.pick(comparison.matches(asked))
+    yield _settled(found, n_shards, found.keys.dtype).cast(rows.schema)
+
+
+def _places(entries: DataFrame, comparison: _Comparison, n_shards: int) -> DataFrame:
     """The positions in each document that are settled or that match within their shard."""
 
-    def compare(rows: pa.Table) -> pa.Table:
-        asked = _received(rows.filter(pc.invert(rows["settled"]))).recurring()
-        found = _settled(asked.pick(matches(asked)), n_shards, asked.keys.dtype)
-        return pa.concat_tables([pa.table(found).cast(rows.schema), rows.filter(rows["settled"])])
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _compared(comparison, n_shards, batches)
 
     def by_document(rows: pa.Table) -> pa.Table:
         found = _received(rows)

@@ -1,6 +1,7 @@
 """One classifier for all streams, retrained on a calendar and scored period by period."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
@@ -17,11 +18,10 @@ from gapwise.operators.metrics import overall_metrics
 from gapwise.operators.periodic import MAX_CLASSES, predict_by_period
 from gapwise.operators.records import LABELLED, distinct_records, packed
 from gapwise.plans.cluster import look_up, pin, releasing_scratch
-from gapwise.plans.streams import Running
+from gapwise.plans.streams import Running, order_table
 from gapwise.sources.readings import labelled_samples
 from gapwise.sources.store import publish
 
-READING_SLOTS = 1024
 # A level's class shares start from this many records, spread evenly over the classes.
 _PRIOR_RECORDS = 2
 
@@ -46,7 +46,7 @@ def predict_daily(
         "record_id AS example_id", "date(event_ts) AS period", *packed(features)
     )
 
-    def vector(classes: Sequence[str]) -> Column:
+    def vector(classes: Sequence[str], _: Sequence[date]) -> Column:
         parts = [f"nvl(numbers[{i}], 0D), double(numbers[{i}] IS NULL)" for i in numeric]
         parts += [f"double(levels[{i}] IS NULL)" for i in categorical]
         parts += [
@@ -74,12 +74,11 @@ def predict_samples_weekly(
     output: str,
     lookback: int | None = None,
     max_classes: int = MAX_CLASSES,
-    n_slots: int = READING_SLOTS,
 ) -> DataFrame:
     """Like `predict_daily`, for samples of named readings and by ``week_start``.
 
-    Names are hashed into the ``n_slots`` of a sparse vector, so there may be any number of them.
-    A missing reading counts as 0, and a sample's readings that share a slot add up.
+    Every name has its own slot in a sparse vector, and a missing reading counts as 0. A week's
+    model has slots for just the names of earlier weeks, so later names cannot affect it.
     """
     sample = ["example_id", "period", "label"]
     entries = labelled_samples(samples).dropDuplicates(["sample_id"]).selectExpr(
@@ -90,14 +89,31 @@ def predict_samples_weekly(
     )
     last = finite("double(max_by(entry.reading, place))")
     readings = aggregate(derive(entries, name="entry.feature"), [*sample, "name"], reading=last)
-    slotted = derive(readings, slot=f"int(pmod(xxhash64(name), {n_slots}))")
-    slots = aggregate(slotted, [*sample, "slot"], reading="sum(reading)")
+    index = _name_index(samples)
+    # There is one row for each week, however many names there are.
+    debuts = aggregate(index, ["debut"], n="count(*)").collect()
+
+    def vector(_: Sequence[str], weeks: Sequence[date]) -> Column:
+        n_known = sum(row.n for row in debuts if row.debut <= weeks[-1])
+        return _sparse_vector(f"filter(cells, cell -> cell.slot < {n_known})", max(n_known, 1))
+
+    slotted = look_up(readings, index.drop("debut"), ["name"], "left")
     cells = "sort_array(collect_list(nvl2(reading, struct(slot, reading), NULL)))"
-    examples, vector = aggregate(slots, sample, cells=cells), _sparse_vector("cells", n_slots)
-    predicted = predict_by_period(examples, classifier, lambda _: vector, lookback, max_classes)
+    examples = aggregate(slotted, sample, cells=cells)
+    predicted = predict_by_period(examples, classifier, vector, lookback, max_classes)
     return _store(predicted, "sample_id", "week_start", output)
 
 
+def _name_index(samples: DataFrame) -> DataFrame:
+    """Each name's ``slot``, in order of its ``debut`` week and then of the name itself."""
+    mentions = labelled_samples(samples).selectExpr(
+        f"{week_start('event_ts')} AS period", "explode(entries.feature) AS name"
+    )
+    names = aggregate(mentions, ["name"], debut="min(period)")
+    numbered = order_table(names, ["debut", "name"]).frame
+    return numbered.selectExpr("name", "debut", "int(seq) AS slot")
+
+
 def _level_history(examples: DataFrame) -> DataFrame:
     """For each level and period that has it, its records of each class in all earlier periods."""
     level = ["i", "level"]

@@ -23,7 +23,7 @@ _UNPREDICTED = {"predicted": "string(NULL)", "chances": "cast(NULL AS map<string
 def predict_by_period(
     examples: DataFrame,
     classifier: Estimator,
-    vector: Callable[[Sequence[str]], Column],
+    vector: Callable[[Sequence[str], Sequence[date]], Column],
     lookback: int | None = None,
     max_classes: int = MAX_CLASSES,
 ) -> DataFrame:
@@ -32,7 +32,7 @@ def predict_by_period(
     Args:
         examples: One row per ``example_id``, with a text ``label``.
         classifier: An estimator that reads the default ``features`` and ``label`` columns.
-        vector: Gives an example's vector for a model that knows the given classes.
+        vector: Gives an example's vector for a model that knows the given classes and periods.
         lookback: How many of the latest earlier periods to train on; all of them if not given.
         max_classes: How many classes, counted once per period, may be listed outside the cluster.
     """
@@ -54,7 +54,7 @@ def predict_by_period(
         n_tasks = 1 + sum(row.n for row in seen) // _TRAINING_ROWS_PER_TASK
         training = within(earlier).repartition(n_tasks, "example_id")
         classes = sorted({row.label for row in seen})
-        features = vector(classes)
+        features = vector(classes, earlier)
         return _fit_and_predict(
             classifier,
             training.sortWithinPartitions("example_id").withColumn("features", features),

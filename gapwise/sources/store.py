@@ -121,7 +121,8 @@ class StoredTable:
         # Spark finds partitions only below a single folder.
         loads = paths if self._partition_by else [paths]
         options = {"format": self._format, "schema": self._schema, **self._options}
-        return reduce(DataFrame.union, (self._spark.read.load(path, **options) for path in loads))
+        # The partition column comes last, except in a version without rows.
+        return reduce(DataFrame.unionByName, map(partial(self._spark.read.load, **options), loads))
 
     def _latest_per_key(self, rows: DataFrame) -> DataFrame:
         if not self._key:

@@ -1,5 +1,6 @@
 """Properties of the code that runs inside tasks, on generated streams."""
 
+import json
 from functools import partial
 from itertools import pairwise
 
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 
 from gapwise.operators.acquisition import buying
 from gapwise.operators.bayes import NaiveBayes, predictions
-from gapwise.operators.scorers import MeanSpread
+from gapwise.operators.scorers import MeanSpread, WindowSeparation
 from gapwise.operators.selection import STRATEGIES
 from gapwise.operators.sliding import SlidingSeparation
 from gapwise.operators.tree import TreeSettings, growing_tree
@@ -157,3 +158,14 @@ def test_the_tree_grows_to_learn_what_naive_bayes_cannot():
 
     assert recent_accuracy(predictions(NaiveBayes)) < 0.85
     assert recent_accuracy(growing_tree()) > 0.95
+
+
+def test_a_saved_window_is_compact_and_restores_to_the_last_bit():
+    scorer = WindowSeparation(5, 1, 200)
+    for i, numbers in enumerate(np.random.default_rng(0).random((300, 5)).tolist()):
+        scorer.learn("abc"[i % 3], [*numbers[:4], numbers[4] if i % 7 else None, "uv"[i % 2]])
+    assert len(to_json(scorer)) < 200 * 5 * 14
+    for saved in (to_json(scorer), to_json({"window": list(scorer.window)})):
+        restored = WindowSeparation(5, 1, 200)
+        restored.restore(json.loads(saved))
+        assert restored.scores() == scorer.scores()

@@ -167,3 +167,12 @@ def test_plans_shuffle_and_leave_the_jvm_no_more_than_needed(
 def test_scans_read_only_what_is_used(spark, folders, capsys):
     plan = plan_of(scoring.class_means(spark, folders("sf0.001")), capsys)
     assert "maker" not in plan and "IsNotNull(label)" in plan
+
+
+def test_tasks_multiply_with_the_rows_and_their_variants(splitting_spark, monkeypatch):
+    width = streams.task_count(splitting_spark, 4000)
+    assert streams.task_count(splitting_spark, 90_000_000) >= 360
+    monkeypatch.setattr(streams, "TASK_ROWS", 4000 / (2 * width))
+    once = ordered(splitting_spark)
+    assert once.short.rdd.getNumPartitions() == 2 * width
+    assert once.repeat(rate=["1", "2", "3"]).sizes.tasks == 6 * width

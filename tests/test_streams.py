@@ -8,6 +8,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from gapwise.operators.acquisition import acquire
+from gapwise.operators.bayes import predict_naive_bayes
 from gapwise.operators.records import first_records
 from gapwise.operators.refitting import RefitSettings, predict_tree
 from gapwise.plans import streams
@@ -20,6 +22,7 @@ from gapwise.plans.cluster import (
     workspace,
 )
 from gapwise.plans.streams import SPLIT_SETTING, Running, measure, order_streams
+from gapwise.policy import Policy
 from gapwise.queries import budgets, prediction, preparation, scoring, selection
 from tests.support.checks import collected
 
@@ -176,3 +179,38 @@ def test_tasks_multiply_with_the_rows_and_their_variants(splitting_spark, monkey
     once = ordered(splitting_spark)
     assert once.short.rdd.getNumPartitions() == 2 * width
     assert once.repeat(rate=["1", "2", "3"]).sizes.tasks == 6 * width
+
+
+def bought_at_two_rates(session):
+    records = ordered(session).select(
+        "string(kind) AS label",
+        "array(double(value), id % 7D) AS numbers",
+        "array(string(id % 6)) AS levels",
+        "array(double(kind), 0D) AS true_numbers",
+        "array('') AS true_levels",
+    )
+    return acquire(records.repeat(budget_rate=["0.1", "2.0"]), Policy(), ["budget_rate"])
+
+
+def test_variants_are_copied_decided_and_predicted_in_one_task(
+    spark, splitting_spark, monkeypatch, capsys
+):
+    order = ["stream_id", "budget_rate", "seq"]
+    scattered = bought_at_two_rates(spark).transform(lambda rows: rows.repartition(5))
+    expected = collected(predict_naive_bayes(scattered).frame.orderBy(order))
+    monkeypatch.setattr(streams, "TASK_ROWS", 500)
+    predicted = predict_naive_bayes(bought_at_two_rates(splitting_spark))
+    after_copying = plan_of(predicted.short, capsys).split("Generate explode")[0]
+    assert after_copying.count("MapInArrow") == 2 and "Exchange" not in after_copying
+    assert collected(predicted.frame.orderBy(order)) == expected
+
+
+def test_steps_that_may_move_rows_end_their_known_order(spark):
+    decided = bought_at_two_rates(spark)
+    steps = [
+        decided.derive(twice="2 * seq").select("twice").drop("twice"),
+        decided.derive(n="count(*) OVER (PARTITION BY label)"),
+        decided.derive(seq="-seq"),
+        decided.repeat(copy=["1", "2"]),
+    ]
+    assert [step.in_order is step.short for step in steps] == [True, False, False, False]

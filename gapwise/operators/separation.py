@@ -52,7 +52,9 @@ def class_statistics(cells: DataFrame, by: Sequence[str]) -> DataFrame:
 def level_shares(statistics: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add each level's ``share`` of its class, and the class's ``n_levels``."""
     levels = statistics.where("cat IS NOT NULL")
-    return derive(look_up(levels, _class_sizes(levels, by), [*by, "label"]), share="n / n_values")
+    # Every level has its class. An outer join keeps Spark from broadcasting the levels instead.
+    sized = look_up(levels, _class_sizes(levels, by), [*by, "label"], "left")
+    return derive(sized, share="n / n_values")
 
 
 def numeric_separation(statistics: DataFrame, by: Sequence[str], scaled: bool) -> DataFrame:
@@ -148,7 +150,7 @@ def _overlap_corrections(statistics: DataFrame, by: Sequence[str]) -> DataFrame:
     levels = "max(a_levels + b_levels)"
     distance = "2 - 2 * sum(least(a_share, b_share))"
     return aggregate(
-        one.join(other, [*by, "cat"]).where("a < b"),
+        one.join(other.hint("merge"), [*by, "cat"]).where("a < b"),
         [*by, "a", "b"],
         correction=f"({distance}) / ({levels} - count(*)) - 2 / {levels}",
     ).drop("a", "b")

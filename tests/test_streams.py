@@ -12,6 +12,7 @@ from gapwise.operators.acquisition import acquire
 from gapwise.operators.bayes import predict_naive_bayes
 from gapwise.operators.records import first_records
 from gapwise.operators.refitting import RefitSettings, predict_tree
+from gapwise.operators.separation import categorical_separation
 from gapwise.plans import streams
 from gapwise.plans.cluster import (
     CHECKPOINT_SETTING,
@@ -214,3 +215,11 @@ def test_steps_that_may_move_rows_end_their_known_order(spark):
         decided.repeat(copy=["1", "2"]),
     ]
     assert [step.in_order is step.short for step in steps] == [True, False, False, False]
+
+
+def test_stored_level_counts_are_never_broadcast(spark, capsys):
+    counts = skewed(spark).selectExpr("moment", "kind AS label", "id div 3 AS cat", "1L AS n")
+    scores = categorical_separation(pin(counts), ["moment"])
+    assert [row.n_values for row in scores.collect()] == [4000]
+    joins = re.findall("BroadcastHashJoin.*", plan_of(scores, capsys))
+    assert all("LeftOuter, BuildRight" in join and "cat#" not in join for join in joins)

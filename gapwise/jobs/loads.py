@@ -16,8 +16,8 @@ from gapwise.operators.acquisition import (
     exact_columns,
     fill_packed,
 )
-from gapwise.operators.records import EVENT_ORDER, STREAM, packed, record_streams
-from gapwise.plans.cluster import pin, releasing_scratch, side_by_side
+from gapwise.operators.records import EVENT_ORDER, STREAM, packed, record_streams, with_offers
+from gapwise.plans.cluster import pin, releasing_scratch, side_by_side, sieve
 from gapwise.plans.recurrence import Rows, Stepper, scan, take
 from gapwise.policy import Policy
 from gapwise.sources.store import StoredTable
@@ -62,7 +62,7 @@ def _decide(
     policy: Policy,
     saved: DataFrame | None,
 ) -> DataFrame:
-    records, late = record_streams(load, features, provider), "false"
+    records, late = record_streams(load, features, provider, pair=_with_own_offers), "false"
     if saved is not None:
         records = records.join(saved.drop("state"))
         late = f"coalesce({_POSITION} <= last_record, false)"
@@ -81,6 +81,11 @@ def _decide(
     )
 
 
+def _with_own_offers(records: DataFrame, provider: DataFrame, features: Features) -> DataFrame:
+    """A load needs a small part of the provider's table, and only that part is shuffled."""
+    return with_offers(records, sieve(features.shield(provider), records, "record_id"), features)
+
+
 class _ResumedBuyer(Stepper):
     """Passes over the late records, which lead their stream, and numbers the rest across loads."""
 

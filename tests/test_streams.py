@@ -20,6 +20,7 @@ from gapwise.plans.cluster import (
     releasing_scratch,
     scratch_folder,
     side_by_side,
+    sieve,
     workspace,
 )
 from gapwise.plans.streams import SPLIT_SETTING, Running, measure, order_streams
@@ -223,3 +224,11 @@ def test_stored_level_counts_are_never_broadcast(spark, capsys):
     assert [row.n_values for row in scores.collect()] == [4000]
     joins = re.findall("BroadcastHashJoin.*", plan_of(scores, capsys))
     assert all("LeftOuter, BuildRight" in join and "cat#" not in join for join in joins)
+
+
+def test_a_sieve_passes_every_wanted_row_and_few_others(spark):
+    table = spark.range(-5000, 5000)
+    wanted = table.where("id % 10 = 0")
+    passed = [row.id for row in sieve(table, wanted.union(wanted), "id").collect()]
+    assert set(passed) >= set(range(-5000, 5000, 10)) and len(passed) < 1010
+    assert sieve(table, wanted.selectExpr("int(id) AS id"), "id").count() == 10_000

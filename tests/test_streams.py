@@ -232,3 +232,20 @@ def test_a_sieve_passes_every_wanted_row_and_few_others(spark):
     passed = [row.id for row in sieve(table, wanted.union(wanted), "id").collect()]
     assert set(passed) >= set(range(-5000, 5000, 10)) and len(passed) < 1010
     assert sieve(table, wanted.selectExpr("int(id) AS id"), "id").count() == 10_000
+
+
+def test_the_joins_of_a_large_table_get_as_many_tasks_as_its_sorts(
+    splitting_spark, monkeypatch, capsys
+):
+    def summed():
+        other = splitting_spark.range(4000).selectExpr("id", "id % 11 AS extra")
+        rows, on = skewed(splitting_spark), ["id"]
+        paired = order_streams(rows, ["stream_id"], on, lambda part: part.join(other, on), on)
+        return paired.running({"total": Running("sum", "extra")})
+
+    expected = collected(summed().frame.orderBy("id"))
+    monkeypatch.setattr(streams, "TASK_ROWS", 100)
+    large = summed()
+    for part, key in ((large.short, "\\(id"), (large.long, "_block")):
+        assert re.search(rf"{key}#\d+L, {large.sizes.tasks}\)", plan_of(part, capsys))
+    assert collected(large.frame.orderBy("id")) == expected

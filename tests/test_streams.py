@@ -13,7 +13,7 @@ from gapwise.operators.bayes import predict_naive_bayes
 from gapwise.operators.records import first_records
 from gapwise.operators.refitting import RefitSettings, predict_tree
 from gapwise.operators.separation import categorical_separation
-from gapwise.plans import streams
+from gapwise.plans import recurrence, streams
 from gapwise.plans.cluster import (
     CHECKPOINT_SETTING,
     pin,
@@ -249,3 +249,17 @@ def test_the_joins_of_a_large_table_get_as_many_tasks_as_its_sorts(
     for part, key in ((large.short, "\\(id"), (large.long, "_block")):
         assert re.search(rf"{key}#\d+L, {large.sizes.tasks}\)", plan_of(part, capsys))
     assert collected(large.frame.orderBy("id")) == expected
+
+
+def test_a_relay_starts_one_task_for_each_long_stream(splitting_spark, monkeypatch):
+    advance, layouts = recurrence.advance, []
+
+    def noting(rows, *args, **options):
+        advanced = advance(rows, *args, **options)
+        if options.get("lane") and not layouts:
+            layouts.append(advanced.select("seq").rdd.glom().map(len).collect())
+        return advanced
+
+    monkeypatch.setattr(recurrence, "advance", noting)
+    bought_at_two_rates(splitting_spark)
+    assert layouts == [[200, 200]]

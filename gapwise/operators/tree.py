@@ -5,13 +5,14 @@ Holmes, Kirkby and Pfahringer (2005). MLlib fits one tree to a finished table; i
 thousands of streams that each need a tree of their own at every record.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from math import log, log2, sqrt
 
 import numpy as np
 
-from gapwise.operators.bayes import NaiveBayes, predictions
+from gapwise.operators.bayes import NaiveBayes, joint_predictions, predict_then_learn, spans
 from gapwise.plans.recurrence import Recurrence, Rows, Stepper, take
 
 # Numbers are tried at these distances from their mean, in standard deviations.
@@ -36,7 +37,7 @@ class TreeSettings:
 
 def growing_tree(settings: TreeSettings = TreeSettings()) -> Recurrence:
     """The recurrence that predicts each packed record and then learns from it."""
-    return predictions(partial(TreeNode, settings))
+    return joint_predictions(partial(TreeNode, settings), _predict_and_grow)
 
 
 class TreeNode(Stepper):
@@ -56,48 +57,41 @@ class TreeNode(Stepper):
             child.restore(state)
 
     def advance(self, rows: Rows) -> dict[str, list]:
-        predicted, grace = [], self.settings.grace_period
-        while self.test is None and len(rows["label"]):
-            room = grace - int(self.model.sizes.sum()) % grace
-            predicted.extend(self._predict_here(take(rows, slice(room))))
-            if room <= len(rows["label"]):
-                self._consider_split()
-            rows = take(rows, slice(room, None))
-        if len(rows["label"]):
-            predicted.extend(self._predict_below(rows))
-        return {"predicted": predicted}
-
-    def _predict_here(self, rows: Rows) -> np.ndarray:
-        """Answer by naive Bayes or the majority, whichever has been right more often here."""
-        prior, likelihood = self.model.score_then_learn(rows)
-        majority, bayes = self.model.best(prior), self.model.best(prior + likelihood)
-        wins = (bayes == rows["label"]).astype(int) - (majority == rows["label"])
-        predicted = np.where(self.bayes_lead + wins.cumsum() - wins >= 0, bayes, majority)
-        self.bayes_lead += int(wins.sum())
-        return np.where(np.equal(predicted, None), np.array(self.fallback, object), predicted)
-
-    def _predict_below(self, rows: Rows) -> np.ndarray:
+        return {"predicted": _predict_and_grow([self], rows, [len(rows["label"])]).tolist()}
+
+    def leaves(self, rows: Rows, places: np.ndarray) -> Iterator[tuple["TreeNode", np.ndarray]]:
+        """The leaves that the rows at these places reach, each with the places of its own."""
+        if not len(places):
+            return
+        if self.test is None:
+            yield self, places
+            return
         kind, feature, value = self.test
-        values = rows[kind][:, feature]
+        values = rows[kind][places, feature]
         if kind == "numbers":
             branches = np.where(np.isnan(values), 2, values > value)
         else:
-            branches = np.array([2 if level is None else level != value for level in values])
-        predicted = np.empty(len(values), object)
+            branches = np.where(np.equal(values, None), 2, values != np.array(value, object))
         for branch, child in enumerate(self.children):
-            chosen = branches == branch
-            predicted[chosen] = child.advance(take(rows, chosen))["predicted"]
-        return predicted
+            yield from child.leaves(rows, places[branches == branch])
 
-    def _consider_split(self) -> None:
+    def room(self) -> int | None:
+        """How many records this leaf takes until it is examined, or None if it may not split."""
+        if self.depth >= self.settings.max_depth:
+            return None
+        grace = self.settings.grace_period
+        return grace - int(sum(self.model.sizes.tolist())) % grace
+
+    def consider_split(self) -> None:
+        """Get a test and children, if the records so far justify it."""
         sizes, settings = self.model.sizes, self.settings
-        if len(sizes) < 2 or self.depth >= settings.max_depth:
+        if len(sizes) < 2:
             return
         candidates = [*self._numeric_tests(), *self._level_tests(), (0.0, None), (0.0, None)]
         (best, test), (second, _) = sorted(candidates, key=lambda found: -found[0])[:2]
         margin = log2(len(sizes)) * sqrt(-log(settings.risk) / (2 * sizes.sum()))
         if best - second > margin or margin < min(settings.tie, best):
-            majority = self.model.best(sizes[None])[0]
+            majority = self.model.majority()
             self.test, self.children = test, [self._child(majority) for _ in range(3)]
             self.model = NaiveBayes(*self.widths)
 
@@ -140,6 +134,35 @@ class TreeNode(Stepper):
         return child
 
 
+def _predict_and_grow(trees: Sequence[TreeNode], rows: Rows, lengths: Sequence[int]) -> np.ndarray:
+    """Leaves are independent, so all go on together, each as far as its next examination."""
+    predicted = np.empty(len(rows["label"]), object)
+    due = [(tree, np.arange(span.start, span.stop)) for tree, span in zip(trees, spans(lengths))]
+    while reached := [found for node, places in due for found in node.leaves(rows, places)]:
+        rooms = {leaf: leaf.room() for leaf, _ in reached}
+        taken = [places[: rooms[leaf]] for leaf, places in reached]
+        chosen, counts = np.concatenate(taken), list(map(len, taken))
+        predicted[chosen] = _predict_in_leaves(list(rooms), take(rows, chosen), counts)
+        for (leaf, room), n in zip(rooms.items(), counts):
+            if n == room:
+                leaf.consider_split()
+        due = [(leaf, places[n:]) for (leaf, places), n in zip(reached, counts) if n < len(places)]
+    return predicted
+
+
+def _predict_in_leaves(leaves: Sequence[TreeNode], rows: Rows, counts: Sequence[int]) -> np.ndarray:
+    """Answer by naive Bayes or the majority, whichever has been right more often in the leaf."""
+    majority, bayes = predict_then_learn([leaf.model for leaf in leaves], rows, counts)
+    wins = (bayes == rows["label"]).astype(int) - (majority == rows["label"])
+    won, bounds = np.append(0, wins.cumsum()), np.cumsum([0, *counts])
+    carried = np.array([leaf.bayes_lead for leaf in leaves]) - won[bounds[:-1]]
+    predicted = np.where(carried.repeat(counts) + won[:-1] >= 0, bayes, majority)
+    for leaf, lead in zip(leaves, (carried + won[bounds[1:]]).tolist()):
+        leaf.bayes_lead = lead
+    fallbacks = np.array([leaf.fallback for leaf in leaves], object).repeat(counts)
+    return np.where(np.equal(predicted, None), fallbacks, predicted)
+
+
 def _bits(counts: np.ndarray) -> np.ndarray:
     """The entropy of class counts along the last axis, times their number."""
     shares = counts / np.maximum(counts.sum(axis=-1, keepdims=True), 1e-12)

@@ -8,6 +8,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gapwise.operators import bayes
 from gapwise.operators.acquisition import buying
 from gapwise.operators.bayes import NaiveBayes, predictions
 from gapwise.operators.scorers import MeanSpread, WindowSeparation
@@ -169,3 +170,29 @@ def test_a_saved_window_is_compact_and_restores_to_the_last_bit():
         restored = WindowSeparation(5, 1, 200)
         restored.restore(json.loads(saved))
         assert restored.scores() == scorer.scores()
+
+
+@generated
+@given(seeds, st.lists(st.integers(1, 60), min_size=2, max_size=5))
+def test_trees_that_advance_together_equal_trees_that_advance_alone(seed, lengths):
+    recurrence = growing_tree(TreeSettings(grace_period=10, risk=0.5, tie=0.5, max_depth=2))
+    streams = [pack(stream(seed + i, length)) for i, length in enumerate(lengths)]
+    together = recurrence.advance_all((recurrence.open(WIDTHS, None), rows) for rows in streams)
+    for rows, (tree, outputs) in zip(streams, together, strict=True):
+        alone = recurrence.open(WIDTHS, None)
+        assert outputs == alone.advance(rows) and to_json(tree) == to_json(alone)
+
+
+def test_short_streams_share_steps_of_a_bounded_size(monkeypatch):
+    recurrence, score, steps = growing_tree(), bayes._Step.run, []
+    monkeypatch.setattr(bayes._Step, "run", lambda own, rows: steps.append(own) or score(own, rows))
+
+    def advanced():
+        steps.clear()
+        turns = ((recurrence.open(WIDTHS, None), pack(stream(seed, 9))) for seed in range(50))
+        return [(to_json(tree), outputs) for tree, outputs in recurrence.advance_all(turns)]
+
+    at_once = advanced()
+    assert len(steps) == 1
+    monkeypatch.setattr(bayes, "_MAX_STEP_CELLS", 600)
+    assert advanced() == at_once and max(step.slots.size for step in steps) <= 100

@@ -1,10 +1,15 @@
 """What jobs on stored records ask of a task: how often rows are sorted, shuffled and held."""
 
 import re
+import threading
 
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.sql import functions as F
 
 from gapwise.features import Features
+from gapwise.jobs import retraining
+from gapwise.operators import periodic
 from gapwise.operators.acquisition import acquire_records
 from gapwise.operators.bayes import predict_naive_bayes
 from gapwise.operators.records import record_streams
@@ -92,3 +97,35 @@ def test_running_values_follow_seq_once_an_ordering_column_is_replaced(records):
     reversed_clock = records.derive(event_ts="timestamp_seconds(-seq)")
     counted = reversed_clock.running({"n": Running("sum", "1", before=True)}).select("n")
     assert [row["n"] for row in rows_of(counted)] == [*range(30)] * 4
+
+
+def test_daily_models_read_plain_counts_and_lose_no_class_beyond_them(
+    observed, tmp_path, monkeypatch
+):
+    n_maps, vectors = [], []
+
+    def noting(examples, classifier, vector, *limits):
+        n_maps.append(examples.schema.simpleString().count("map<"))
+        vectors.append(dict(examples.select("example_id", vector(["0", "1", "2"], [])).collect()))
+
+    monkeypatch.setattr(retraining, "predict_by_period", noting)
+    monkeypatch.setattr(retraining, "_store", lambda *_: None)
+    retraining.predict_daily(observed, DecisionTreeClassifier(), tmp_path)
+    monkeypatch.setattr(retraining, "_PLAIN_COUNTS", 1)
+    retraining.predict_daily(observed, DecisionTreeClassifier(), tmp_path)
+    assert n_maps == [0, 1] and vectors[0] == vectors[1] and len(vectors[0]) == 120
+
+
+def test_models_too_large_to_share_the_cache_are_trained_in_turn(session, monkeypatch):
+    examples = session.range(8, numPartitions=1).selectExpr(
+        "id AS example_id", "date_add(DATE'2025-01-01', int(id % 4)) AS period", "'a' AS label"
+    )
+    threads = set()
+
+    def vector(*_):
+        threads.add(threading.get_ident())
+        return F.lit(0)
+
+    monkeypatch.setattr(periodic, "_CACHED_ROWS_PER_CORE", 0)
+    predicted = periodic.predict_by_period(examples, DecisionTreeClassifier(), vector)
+    assert len(threads) == 1 and predicted.where("predicted = 'a'").count() == 6

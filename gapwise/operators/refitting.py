@@ -13,7 +13,7 @@ from itertools import groupby
 import numpy as np
 
 from gapwise.operators.bayes import predictions
-from gapwise.plans.recurrence import Rows, Stepper, advance, take
+from gapwise.plans.recurrence import Rows, Stepper, slide, take
 from gapwise.plans.streams import Streams
 
 # A number is tried at the bounds of this many equally filled bins.
@@ -47,8 +47,7 @@ def predict_tree(records: Streams, settings: RefitSettings = RefitSettings()) ->
     """Replace the ``numbers`` and ``levels`` of packed records by ``predicted``."""
     learner = predictions(partial(RefittedTree, settings))
     numbered = replace(learner, inputs=learner.inputs | {"seq": "seq"}, settings={})
-    reach = settings.training_rows + settings.refit_every
-    return records.sliding(reach, partial(advance, recurrence=numbered, tasks=records.sizes.tasks))
+    return slide(records, numbered, settings.training_rows + settings.refit_every)
 
 
 class RefittedTree(Stepper):

@@ -13,6 +13,7 @@ from gapwise.operators import periodic
 from gapwise.operators.acquisition import acquire_records
 from gapwise.operators.bayes import predict_naive_bayes
 from gapwise.operators.records import record_streams
+from gapwise.operators.refitting import predict_tree
 from gapwise.plans.streams import Running
 from gapwise.policy import Policy
 from tests.support.checks import collected
@@ -129,3 +130,17 @@ def test_models_too_large_to_share_the_cache_are_trained_in_turn(session, monkey
     monkeypatch.setattr(periodic, "_CACHED_ROWS_PER_CORE", 0)
     predicted = periodic.predict_by_period(examples, DecisionTreeClassifier(), vector)
     assert len(threads) == 1 and predicted.where("predicted = 'a'").count() == 6
+
+
+def test_variants_are_joined_in_as_many_tasks_as_their_rows_need(session, records, monkeypatch):
+    monkeypatch.setattr("gapwise.plans.streams.TASK_ROWS", 30)
+    cutoffs = session.range(8).selectExpr("id div 2 AS stream_id", "int(id % 2) AS seed", "id")
+    joined = records.select().repeat(seed=["0", "1"]).join(cutoffs).frame
+    assert joined.rdd.getNumPartitions() == 8
+    assert joined.where("id = 2 * stream_id + seed").count() == 240
+
+
+def test_trees_are_refitted_in_the_task_that_decided_their_records(records, plan):
+    decided = acquire_records(records, FEATURES, Policy())
+    assert sorts_by_stream(plan(predict_tree(decided).frame)) == 1
+    assert rows_of(predict_tree(decided)) == rows_of(predict_tree(scattered(decided)))

@@ -8,7 +8,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from gapwise.features import Features
-from gapwise.jobs import retraining
+from gapwise.jobs import experiments, retraining
 from gapwise.operators import periodic
 from gapwise.operators.acquisition import acquire_records
 from gapwise.operators.bayes import predict_naive_bayes
@@ -144,3 +144,13 @@ def test_trees_are_refitted_in_the_task_that_decided_their_records(records, plan
     decided = acquire_records(records, FEATURES, Policy())
     assert sorts_by_stream(plan(predict_tree(decided).frame)) == 1
     assert rows_of(predict_tree(decided)) == rows_of(predict_tree(scattered(decided)))
+
+
+def test_buying_nothing_and_buying_everything_share_one_sort(observed, provider, plan):
+    lift = experiments.measure_lift(observed, provider)
+    assert sorts_by_stream(plan(lift)) == 2
+    gaps = [(row, name) for row in observed.collect() for name in FEATURES.names]
+    gaps = [(row.record_id, name) for row, name in gaps if row[name] is None]
+    unsold = [gap for gap in gaps if gap[1] == "y" and gap[0] % 7 == 3]
+    totals = {row[0]: row[1:] for row in lift.groupBy("scenario").sum("spent", "n_gaps").collect()}
+    assert (totals["none"], totals["all"]) == ((0, len(gaps)), (len(gaps), len(unsold)))

@@ -12,6 +12,7 @@ from gapwise.jobs import experiments, retraining
 from gapwise.operators import periodic
 from gapwise.operators.acquisition import acquire_records
 from gapwise.operators.bayes import predict_naive_bayes
+from gapwise.operators.metrics import running_metrics
 from gapwise.operators.records import record_streams
 from gapwise.operators.refitting import predict_tree
 from gapwise.plans.streams import Running
@@ -154,3 +155,11 @@ def test_buying_nothing_and_buying_everything_share_one_sort(observed, provider,
     unsold = [gap for gap in gaps if gap[1] == "y" and gap[0] % 7 == 3]
     totals = {row[0]: row[1:] for row in lift.groupBy("scenario").sum("spent", "n_gaps").collect()}
     assert (totals["none"], totals["all"]) == ((0, len(gaps)), (len(gaps), len(unsold)))
+
+
+def test_predictions_are_measured_in_the_task_that_made_them(records, plan):
+    partly_labelled = records.derive(label="if(seq % 5 = 2, NULL, label)")
+    predicted = predict_naive_bayes(acquire_records(partly_labelled, FEATURES, Policy()))
+    measured = running_metrics(predicted, in_place=True)
+    assert sorts_by_stream(plan(measured.frame)) == 1
+    assert rows_of(measured) == rows_of(running_metrics(scattered(predicted)))

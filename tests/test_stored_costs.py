@@ -8,15 +8,16 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from gapwise.features import Features
-from gapwise.jobs import experiments, retraining
+from gapwise.jobs import acquisition, experiments, retraining
 from gapwise.operators import periodic
 from gapwise.operators.acquisition import acquire_records
 from gapwise.operators.bayes import predict_naive_bayes
 from gapwise.operators.metrics import running_metrics
 from gapwise.operators.records import record_streams
 from gapwise.operators.refitting import predict_tree
-from gapwise.plans.streams import Running
+from gapwise.plans.streams import Running, Streams
 from gapwise.policy import Policy
+from gapwise.sources.tables import STREAM_SETTINGS
 from tests.support.checks import collected
 
 FEATURES = Features(("x", "y"), ("color",))
@@ -163,3 +164,17 @@ def test_predictions_are_measured_in_the_task_that_made_them(records, plan):
     measured = running_metrics(predicted, in_place=True)
     assert sorts_by_stream(plan(measured.frame)) == 1
     assert rows_of(measured) == rows_of(running_metrics(scattered(predicted)))
+
+
+def test_streams_keep_their_order_when_they_get_their_settings(
+    session, observed, provider, tmp_path, monkeypatch, plan
+):
+    own = [(0, None, 0, None, None, None, None), (1, None, 3, 5, None, "simple", None)]
+    settings = session.createDataFrame(own, STREAM_SETTINGS.schema)
+    monkeypatch.setattr(acquisition, "_store", lambda decided, *_, **__: decided)
+    decided = acquisition.run_configured(observed, provider, settings, tmp_path)
+    assert sorts_by_stream(plan(decided.frame)) == 1
+    monkeypatch.setattr(Streams, "join_in_order", Streams.join)
+    sorted_again = acquisition.run_configured(observed, provider, settings, tmp_path)
+    rows = rows_of(decided)
+    assert rows == rows_of(sorted_again) and len(rows) == 90

@@ -106,7 +106,8 @@ def acquire_by_merits(
     scored: Streams, policy: Policy, snapshot_every: int | None = None
 ) -> Streams:
     """Decide rows that already have ``gaps`` and ``merits``. No provider is needed."""
-    requests = scored.transform(_requests, policy).derive(budget_rate=money(policy.budget_rate))
+    requests = scored.project(partial(_requests, policy=policy))
+    requests = requests.derive(budget_rate=money(policy.budget_rate))
     if snapshot_every:
         used = Running("last", "if(array_contains(gaps, true), merits, NULL)")
         at_snapshots = f"if(seq % {snapshot_every} = 0, merits, NULL)"

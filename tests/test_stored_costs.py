@@ -178,3 +178,9 @@ def test_streams_keep_their_order_when_they_get_their_settings(
     sorted_again = acquisition.run_configured(observed, provider, settings, tmp_path)
     rows = rows_of(decided)
     assert rows == rows_of(sorted_again) and len(rows) == 90
+
+
+def test_the_open_and_the_closed_loop_share_one_sort(observed, provider, plan):
+    compared = experiments.compare_feedback(observed, provider)
+    assert sorts_by_stream(plan(compared)) == 1
+    assert [row.n_records for row in compared.collect()] == [30] * 4

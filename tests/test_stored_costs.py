@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from gapwise.features import Features
 from gapwise.jobs import acquisition, experiments, retraining
 from gapwise.operators import periodic
-from gapwise.operators.acquisition import acquire_records
+from gapwise.operators.acquisition import acquire, acquire_records
 from gapwise.operators.bayes import predict_naive_bayes
 from gapwise.operators.metrics import running_metrics
-from gapwise.operators.records import record_streams
+from gapwise.operators.records import packed, record_streams
 from gapwise.operators.refitting import predict_tree
 from gapwise.plans.streams import Running, Streams
 from gapwise.policy import Policy
@@ -184,3 +184,10 @@ def test_the_open_and_the_closed_loop_share_one_sort(observed, provider, plan):
     compared = experiments.compare_feedback(observed, provider)
     assert sorts_by_stream(plan(compared)) == 1
     assert [row.n_records for row in compared.collect()] == [30] * 4
+
+
+def test_known_features_are_filled_without_lambdas(records, plan):
+    spelled_out = acquire_records(records, FEATURES, Policy())
+    assert "lambdafunction" not in plan(spelled_out.frame)
+    of_any_width = acquire(records.select(*packed(FEATURES, truth=True)), Policy())
+    assert rows_of(spelled_out) == rows_of(of_any_width)

@@ -44,7 +44,7 @@ def valid_rates(settings: DataFrame) -> DataFrame:
 
 def with_rate(streams: Streams, settings: DataFrame) -> Streams:
     """Add each stream's ``budget_rate``; the default stands in for an absent or negative one."""
-    return streams.join(valid_rates(settings)).derive(budget_rate=RATE_OR_DEFAULT)
+    return streams.join_in_order(valid_rates(settings)).derive(budget_rate=RATE_OR_DEFAULT)
 
 
 def ledger(streams: Streams, paid: str = "cost") -> Streams:

@@ -12,9 +12,11 @@ from gapwise.jobs import acquisition, experiments, retraining
 from gapwise.operators import periodic
 from gapwise.operators.acquisition import acquire, acquire_records
 from gapwise.operators.bayes import predict_naive_bayes
+from gapwise.operators.budget import with_rate
 from gapwise.operators.metrics import running_metrics
 from gapwise.operators.records import packed, record_streams
 from gapwise.operators.refitting import predict_tree
+from gapwise.operators.scorers import MeanSpread
 from gapwise.plans.streams import Running, Streams
 from gapwise.policy import Policy
 from gapwise.sources.tables import STREAM_SETTINGS
@@ -191,3 +193,13 @@ def test_known_features_are_filled_without_lambdas(records, plan):
     assert "lambdafunction" not in plan(spelled_out.frame)
     of_any_width = acquire(records.select(*packed(FEATURES, truth=True)), Policy())
     assert rows_of(spelled_out) == rows_of(of_any_width)
+
+
+def test_streams_keep_their_order_when_they_get_their_rates(session, records, plan):
+    def decided(streams):
+        rates = session.range(3).selectExpr("id AS stream_id", "id * 0.25 AS budget_rate")
+        policy = Policy(scorer=MeanSpread)
+        return acquire_records(with_rate(streams, rates), FEATURES, policy, (), ["budget_rate"])
+
+    assert sorts_by_stream(plan(decided(records).frame)) == 1
+    assert rows_of(decided(records)) == rows_of(decided(scattered(records)))

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from gapwise.features import Features
 from gapwise.jobs import acquisition, experiments, retraining
 from gapwise.operators import periodic
+from gapwise.operators.accounts import SimpleAccount
 from gapwise.operators.acquisition import acquire, acquire_records
 from gapwise.operators.bayes import predict_naive_bayes
-from gapwise.operators.budget import with_rate
+from gapwise.operators.budget import approve, with_rate
 from gapwise.operators.metrics import running_metrics
 from gapwise.operators.records import packed, record_streams
 from gapwise.operators.refitting import predict_tree
 from gapwise.operators.scorers import MeanSpread
-from gapwise.plans.streams import Running, Streams
+from gapwise.plans import recurrence
+from gapwise.plans.streams import Running, Sizes, Streams
 from gapwise.policy import Policy
 from gapwise.sources.tables import STREAM_SETTINGS
 from tests.support.checks import collected
@@ -203,3 +205,31 @@ def test_streams_keep_their_order_when_they_get_their_rates(session, records, pl
 
     assert sorts_by_stream(plan(decided(records).frame)) == 1
     assert rows_of(decided(records)) == rows_of(decided(scattered(records)))
+
+
+def long_requests(session, lengths):
+    """Long streams that all lie in one task, and can pay for every second request."""
+    rows = session.range(max(lengths), numPartitions=1).selectExpr(
+        f"posexplode(array({', '.join(map(str, lengths))})) AS (stream_id, length)",
+        "id AS seq",
+        "1D AS gain",
+        "2 AS cost",
+        "1 AS budget_rate",
+    )
+    sizes = Sizes(max(lengths), 20, 1, "true", n_rows=sum(lengths))
+    return Streams(("stream_id",), sizes, None, rows.where("seq < length"))
+
+
+def test_a_long_stream_is_cut_into_segments_by_many_tasks(session, monkeypatch):
+    pin, layouts = recurrence.pin, []
+
+    def noting(rows, **options):
+        layouts.extend(n for _, n in rows.groupBy(F.spark_partition_id()).count().collect())
+        return pin(rows, **options)
+
+    monkeypatch.setattr(recurrence, "pin", noting)
+    monkeypatch.setattr(recurrence, "MIN_SEGMENT_ROWS", 40)
+    monkeypatch.setattr("gapwise.plans.streams.TASK_ROWS", 10)
+    decided = approve(long_requests(session, [80]), SimpleAccount)
+    assert sum(layouts) == 80 and max(layouts) <= 40
+    assert [row["spent"] for row in rows_of(decided)] == [seq // 2 * 2 for seq in range(80)]

@@ -8,7 +8,7 @@ thousands of streams that each need a tree of their own at every record.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from math import log, log2, sqrt
+from math import e, log, log2, sqrt
 
 import numpy as np
 
@@ -19,6 +19,8 @@ from gapwise.plans.recurrence import Recurrence, Rows, Stepper, take
 _CUTS = np.linspace(-1.5, 1.5, 13)
 # A logistic curve of this slope is within 0.01 of the normal distribution function.
 _LOGISTIC_SLOPE = 1.702
+# Far more bits than rounding can add to a gain.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -41,14 +43,19 @@ def growing_tree(settings: TreeSettings = TreeSettings()) -> Recurrence:
 
 
 class TreeNode(Stepper):
-    """A leaf, until it gets a ``test`` and children for passing it, failing it and a gap."""
+    """A leaf, until it gets a ``test`` and children for passing it, failing it and a gap.
+
+    ``unexplained`` holds, by categorical feature, bits that remain whichever level is tested. More
+    records only add to those, so they limit the gain until the levels are next tried. A leaf with
+    little to gain thus goes through its levels ever more rarely, and still misses no split.
+    """
 
     remembers = ("model", "bayes_lead", "fallback", "test", "children")
 
     def __init__(self, settings: TreeSettings, n_numeric: int, n_categorical: int, depth: int = 0):
         self.settings, self.widths, self.depth = settings, (n_numeric, n_categorical), depth
         self.model, self.bayes_lead, self.fallback = NaiveBayes(*self.widths), 0, None
-        self.test, self.children = None, []
+        self.test, self.children, self.unexplained = None, [], [0.0] * n_categorical
 
     def restore(self, saved: dict) -> None:
         super().restore(saved)
@@ -87,9 +94,13 @@ class TreeNode(Stepper):
         sizes, settings = self.model.sizes, self.settings
         if len(sizes) < 2:
             return
-        candidates = [*self._numeric_tests(), *self._level_tests(), (0.0, None), (0.0, None)]
-        (best, test), (second, _) = sorted(candidates, key=lambda found: -found[0])[:2]
         margin = log2(len(sizes)) * sqrt(-log(settings.risk) / (2 * sizes.sum()))
+        numeric = self._numeric_tests()
+        ceilings = (_bits(self.model.n_present.T) - self.unexplained) / sizes.sum() + _ROUNDING
+        if all(gain < margin for gain, _ in numeric) and all(ceilings < margin):
+            return
+        candidates = [*numeric, *self._level_tests(), (0.0, None), (0.0, None)]
+        (best, test), (second, _) = sorted(candidates, key=lambda found: -found[0])[:2]
         if best - second > margin or margin < min(settings.tie, best):
             majority = self.model.majority()
             self.test, self.children = test, [self._child(majority) for _ in range(3)]
@@ -114,14 +125,19 @@ class TreeNode(Stepper):
     def _level_tests(self) -> list[tuple[float, tuple]]:
         """Each categorical feature's best level to set against the rest.
 
-        A level seen once says nothing about its class, so it is not tried.
+        A level seen once says nothing about its class, so it is not tried. Among n records it
+        explains at most log2(e * n) bits.
         """
-        n_classes, tests = len(self.model.sizes), []
+        n_classes, n, tests = len(self.model.sizes), self.model.sizes.sum(), []
+        bits = _bits(self.model.n_present.T)
         for i, table in enumerate(self.model.level_counts):
+            explained = log2(e * n)
             if levels := [level for level, tally in table.items() if sum(tally) > 1]:
                 tallies = [table[level] + [0] * (n_classes - len(table[level])) for level in levels]
                 gains = self._gains(np.array(tallies, float), self.model.n_present[:, i])
                 tests.append((gains.max(), ("levels", i, levels[gains.argmax()])))
+                explained = max(explained, n * gains.max())
+            self.unexplained[i] = bits[i] - explained
         return tests
 
     def _gains(self, passing: np.ndarray, present: np.ndarray) -> np.ndarray:

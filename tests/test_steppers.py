@@ -3,6 +3,7 @@
 import json
 from functools import partial
 from itertools import pairwise
+from unittest.mock import patch
 
 import numpy as np
 from hypothesis import given, settings
@@ -14,7 +15,7 @@ from gapwise.operators.bayes import NaiveBayes, predictions
 from gapwise.operators.scorers import MeanSpread, WindowSeparation
 from gapwise.operators.selection import STRATEGIES
 from gapwise.operators.sliding import SlidingSeparation
-from gapwise.operators.tree import TreeSettings, growing_tree
+from gapwise.operators.tree import TreeNode, TreeSettings, growing_tree
 from gapwise.plans.recurrence import to_json
 from gapwise.policy import BUDGET_POLICIES, Policy
 from tests.support import brute_force as brute
@@ -196,3 +197,30 @@ def test_short_streams_share_steps_of_a_bounded_size(monkeypatch):
     assert len(steps) == 1
     monkeypatch.setattr(bayes, "_MAX_STEP_CELLS", 600)
     assert advanced() == at_once and max(step.slots.size for step in steps) <= 100
+
+
+def test_a_leaf_with_little_to_gain_tries_its_levels_ever_more_rarely(monkeypatch):
+    tests, tried = TreeNode._level_tests, []
+    monkeypatch.setattr(TreeNode, "_level_tests", lambda leaf: tried.append(leaf) or tests(leaf))
+    dice, leaf, counts = np.random.default_rng(0), TreeNode(TreeSettings(), 1, 1), []
+    for _ in range(4):
+        tried.clear()
+        labels, levels = (dice.integers(n, size=20_000).astype(str).astype(object) for n in (3, 50))
+        leaf.advance({"label": labels, "numbers": np.ones((20_000, 1)), "levels": levels[:, None]})
+        counts.append(len(tried))
+    assert leaf.test is None and 2 * counts[-1] < counts[0] < 100
+
+
+@settings(generated, max_examples=20)
+@given(seeds, st.sampled_from([3, 20]), st.sampled_from([1e-7, 0.01, 0.5]))
+def test_passing_over_hopeless_levels_misses_no_split(seed, grace_period, risk):
+    rows, tree = pack(stream(seed, 900)), TreeSettings(grace_period, risk, tie=0.2)
+    rows["label"][:500] = np.random.default_rng(seed).permutation(rows["label"][:500])
+
+    def grown():
+        root = TreeNode(tree, 5, 3)
+        return root.advance(rows), to_json(root)
+
+    sparing = grown()
+    with patch("gapwise.operators.tree._ROUNDING", np.inf):
+        assert grown() == sparing
